@@ -97,8 +97,11 @@ def _euclidean(gaps: Point) -> Column:
 def _minkowski(power: float) -> Callable[[Point], Column]:
     def norm(gaps: Point) -> Column:
         if power == 3:
-            return F.cbrt(_cityblock([gap * gap * gap for gap in gaps]))
-        return F.pow(_cityblock([F.pow(gap, power) for gap in gaps]), 1 / power)
+            root = F.cbrt(_cityblock([gap * gap * gap for gap in gaps]))
+        else:
+            root = F.pow(_cityblock([F.pow(gap, power) for gap in gaps]), 1 / power)
+        # Rounding must not bring the root below the largest gap.
+        return F.greatest(root, *gaps)
 
     return norm
 

@@ -169,10 +169,11 @@ class SiteGrid:
     def _child_slot(self) -> Column:
         """Cut a tile's bounding box along its two longest sides; deal out sites that share one position."""
         sides = []
-        for (low, high), axis in zip(self._corners, self._site_axes):
+        for number, ((low, high), axis) in enumerate(zip(self._corners, self._site_axes)):
             length = F.col(high) - F.col(low)
-            slot = F.floor(F.try_divide(axis - F.col(low), length) * _SLOTS_PER_AXIS)
-            sides.append(F.struct(length.alias("length"), F.least(slot, F.lit(_SLOTS_PER_AXIS - 1)).alias("slot")))
+            share = F.try_divide(axis - F.col(low), length)
+            slot = F.least(F.floor(share * _SLOTS_PER_AXIS), F.lit(_SLOTS_PER_AXIS - 1))
+            sides.append(F.struct(length.alias("length"), F.lit(number).alias("axis"), slot.alias("slot")))
         longest, second = (F.get(F.sort_array(F.array(*sides), asc=False), i) for i in range(2))
         by_position = longest["slot"] * _SLOTS_PER_AXIS + F.coalesce(second["slot"], F.lit(0))
         by_payload = F.pmod(F.xxhash64(_TILE, *cols(self.sites.columns)), F.lit(_CHILDREN))

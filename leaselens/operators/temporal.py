@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leaselens.functions.aggregates import MAX, Stats, Summary, Values
+from leaselens.functions.aggregates import MAX, SUM, Stats, Summary, Values
 from leaselens.functions.cells import col, cols, nan_as_null
 from leaselens.functions.times import epoch_micros, micros
 from leaselens.operators.frames import TICK, answer_frames

@@ -1,8 +1,8 @@
--- The neighborhood price under three distance measures.
+-- The neighborhood price under three distance measures, none of which is below either difference.
 WITH gaps AS (
     SELECT t.listing_id, h.price, abs(t.latitude - h.latitude) AS a, abs(t.longitude - h.longitude) AS b
     FROM test_listings t JOIN train_listings h
-        ON abs(t.latitude - h.latitude) < 0.002 AND abs(t.longitude - h.longitude) < 0.002
+        ON abs(t.latitude - h.latitude) < 0.001 AND abs(t.longitude - h.longitude) < 0.001
 ), asked AS (
     SELECT listing_id, unnest(['cityblock', 'euclidean', 'minkowski3']) AS metric FROM test_listings
 ), pairs AS (

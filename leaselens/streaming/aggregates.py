@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,26 +85,25 @@ def stream_neighbor_means(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_weekly_price(spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 7) -> DataFrame:
-    """Keep the market price over the seven days up to each midnight.
-
-    Listings with an unreadable time are kept in a second store, in the subfolder ``quarantine``.
-    """
+    """Keep the market price over the seven days up to each midnight. Unreadable times are quarantined."""
     outputs = Store(spark, output_dir)
-    quarantine = Store(spark, posixpath.join(outputs.folder, "quarantine"))
-    feed = with_created_at(stream_table(spark, data_dir, "listing_feed"))
-    unreadable = feed.where(F.col("created_at").isNull()).dropDuplicates(["listing_id"])
-    unreadable = unreadable.drop("created_at").withColumn("reason", F.lit("unreadable_time"))
-    catch_up(unreadable, quarantine, lambda rows: quarantine.append("quarantined_rows", rows))
+
+    def update(changed: DataFrame) -> None:
+        rejected = changed.where(F.col("period_end").isNull())
+        outputs.append("quarantined_rows", rejected.select("undated.*", F.lit("unreadable_time").alias("reason")))
+        outputs.upsert("weekly_prices", changed.dropna(subset="period_end").drop("undated"), ["period_end"])
 
     # A period includes its end, so a listing made at midnight counts towards the day before.
     day = F.to_date(F.col("created_at") - F.lit(timedelta(microseconds=1)))
-    ends = F.array(*[F.date_add(day, later).cast("timestamp_ntz") for later in range(1, days + 1)])
-    listings = with_created_at(first_deliveries(spark, data_dir, "created", "price")).where(day.isNotNull())
-    periods = listings.withColumn("period_end", F.explode(ends)).groupBy("period_end")
+    ends = F.array_compact(F.array(*[F.date_add(day, later).cast("timestamp_ntz") for later in range(1, days + 1)]))
+    # An undated listing passes through the aggregation as a group of its own.
+    undated = F.when(day.isNull(), F.struct("listing_id", "created", "price")).alias("undated")
+    listings = with_created_at(first_deliveries(spark, data_dir, "created", "price"))
+    periods = listings.withColumn("period_end", F.explode_outer(ends)).groupBy("period_end", undated)
     prices = periods.agg(
         F.count("*").alias("listing_count"), F.count("price").alias("price_count"), F.avg("price").alias("mean_price")
     )
-    catch_up(prices, outputs, lambda changed: outputs.upsert("weekly_prices", changed, ["period_end"]), mode="update")
+    catch_up(prices, outputs, update, mode="update")
     return outputs.read("weekly_prices")
 
 

@@ -30,7 +30,8 @@ def catch_up(stream: DataFrame, outputs: Store, apply: Callable[[DataFrame], obj
     """Pass everything that has arrived since the last run to ``apply``, batch by batch, then return.
 
     What ``apply`` writes to ``outputs`` is published in one step with the batch's number. A batch that
-    Spark delivers again after a stop is thus either still unapplied or recognized and skipped.
+    Spark delivers again after a stop is thus either still unapplied or recognized and skipped. If
+    nothing has ever arrived, an empty batch creates the tables.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
@@ -47,6 +48,9 @@ def catch_up(stream: DataFrame, outputs: Store, apply: Callable[[DataFrame], obj
         query.awaitTermination()
     finally:
         query.stop()
+    if outputs.last_batch < 0:
+        with outputs.transaction():
+            apply(stream.sparkSession.createDataFrame([], stream.schema))
 
 
 @contextmanager

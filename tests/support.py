@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -17,26 +16,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from leaselens.expected import expected_sql
 from leaselens.listings import SCHEMAS
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 # Makes small tables take the paths of large ones: shuffle joins, salting and totals carried across slices.
-AS_IF_LARGE = {**NO_BROADCAST, **MANY_SLICES}
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    session = spark.newSession()
     for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        session.conf.set(name, value)
+    return session
 
 
 def add_rows(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
