@@ -42,7 +42,7 @@ def test_cells_of_another_json_type_are_null_and_never_coerced(spark):
         "2.0": (None, 2.0, None, None),
         "1e2": (None, 100.0, None, None),
         '"7"': (None, None, "7", None),
-        r'"café 🌿\n"': (None, None, "café 🌿\n", None),
+        r'"caf\u00e9 \ud83c\udf3f\n"': (None, None, "café 🌿\n", None),
         '["a", null]': (None, None, None, ["a", None]),
         **dict.fromkeys(["true", "null", '["a", 1]', '[["a"]]', '{"a": "b"}'], (None,) * 4),
     }
@@ -115,7 +115,7 @@ def test_files_that_lack_a_requested_column_are_reported(spark, tmp_path):
     assert_same_rows(skipped.collect(), [(1, "missing_columns", ["bedrooms"]), (2, "wrong_shape", None)])
 
 
-texts = st.none() | st.text(st.sampled_from(',"\\\r\n\t #\x00﻿ aé🌿'), max_size=6)
+texts = st.none() | st.text(st.sampled_from(',"\\\r\n\t #\x00\ufeff aé🌿'), max_size=6)
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
