@@ -22,7 +22,7 @@ TICK = "_tick"
 
 _ROLE = "_role"
 _ENTERS, _LEAVES, _ASKS = range(3)
-_LARGEST_BASE = 32
+_LARGEST_BASE = 20
 
 
 def answer_frames(ends: DataFrame, history: DataFrame, width: int, summary: Summary) -> DataFrame:
@@ -87,7 +87,7 @@ def _frame_ranks(asks: DataFrame, history: DataFrame, width: int, values: Values
             searches = searches.withColumn(values.count_name, F.element_at("_counts", -1))
             searches = searches.select("*", F.posexplode(F.array(*targets.values())).alias("_target", "_rank"))
             searches = searches.where(F.col("_rank").between(0, values.count - 1))
-        searches = _choose_digit(searches, base)
+        searches = checkpoint(_choose_digit(searches, base))
 
     found = Lookup(codes.table, ["_code"], codes.size_bytes).join(searches, "inner", on=[F.col("_prefix")])
     sum_through = F.col("_sum_below") + (F.col("_rank") + 1) * F.col(VALUE)

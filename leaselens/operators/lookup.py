@@ -18,6 +18,8 @@ from leaselens.storage import checkpoint_and_measure
 
 _SALT = "_salt"
 _BYTES_PER_FIELD = 8
+# While a task's share of the table is this small, hashing it spares the sort of the much wider rows.
+_HASHED_BYTES_PER_TASK = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -69,18 +71,19 @@ class Lookup:
         if self.is_small:
             table = F.broadcast(table)
         else:
-            rows, table = _salt_hot_keys(rows, row_keys, table, table_keys)
+            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            rows, table = _salt_hot_keys(rows, row_keys, table, table_keys, tasks)
+            if self.size_bytes <= tasks * _HASHED_BYTES_PER_TASK:
+                table = table.hint("shuffle_hash")
             row_keys, table_keys = [*row_keys, F.col(_SALT)], [*table_keys, f"{_SALT}_copy"]
         matches = [value == F.col(key) for value, key in zip(row_keys, table_keys)]
         return rows.join(table, matches, how).drop(_SALT, *table_keys)
 
 
 def _salt_hot_keys(
-    rows: DataFrame, row_keys: Sequence[Column], table: DataFrame, table_keys: Sequence[str]
+    rows: DataFrame, row_keys: Sequence[Column], table: DataFrame, table_keys: Sequence[str], tasks: int
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of each hot key over several salts, and copy its table rows to each of them."""
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     row_hash = F.xxhash64(*[value.try_cast(table.schema[key].dataType) for value, key in zip(row_keys, table_keys)])
 
     # A hot key has more rows than one task's share, so there are fewer hot keys than tasks.
@@ -88,7 +91,7 @@ def _salt_hot_keys(
     largest = dict(counts.orderBy(F.desc("count"), "hash").limit(tasks + 1).collect())
     total = largest.pop(None, 0)
     hot = [(key, -(-count * tasks // total)) for key, count in largest.items() if count * tasks > total]
-    salts = F.broadcast(small_table(spark, hot, "_hot_hash bigint, _salts int"))
+    salts = F.broadcast(small_table(rows.sparkSession, hot, "_hot_hash bigint, _salts int"))
 
     salt_count = F.coalesce(F.col("_salts"), F.lit(1))
     rows = rows.join(salts, row_hash == F.col("_hot_hash"), "left")

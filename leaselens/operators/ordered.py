@@ -55,7 +55,9 @@ def running_totals(
     """Append running totals that restart for each value of ``partition_by``. Ties fall in any order."""
     ranged = df.repartitionByRange(*cols([*partition_by, *order_by])).withColumn(_SLICE, F.spark_partition_id())
     sliced, last_slice = checkpoint_and_measure(ranged, F.max(_SLICE))
-    within_slices = sliced.withColumns(
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    one_per_task = sliced.repartitionById(last_slice + 1, _SLICE) if last_slice else sliced.coalesce(1)
+    within_slices = one_per_task.withColumns(
         {
             name: total.combine.many(total.term).over(_frame([_SLICE, *partition_by], order_by, total.reach))
             for name, total in totals.items()

@@ -49,4 +49,4 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
 def use_all_cores(df: DataFrame) -> DataFrame:
     """Spread a table of a few files over all cores before heavy per-row work. Larger ones stay put."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() <= cores else df

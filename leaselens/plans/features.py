@@ -17,6 +17,8 @@ from leaselens.sources.store import Store
 
 Stages = list[Estimator | Transformer]
 
+LABELED_KEYS = ("listing_id", "label", "is_holdout")
+
 
 def price_gap(name: str, usual_price: str) -> Formula:
     """How far a listing's price lies above what is usual around it or for its group."""
@@ -106,9 +108,11 @@ def training_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
     with outputs.transaction():
         listings = load_labeled(spark, data_dir, outputs).withColumn("is_holdout", is_holdout())
         state = fit_recipe(full_recipe(), listings.where(~F.col("is_holdout")))
-        outputs.write_files("feature_state", state.save)
-        features = keep_features(state.transform(listings), ["listing_id", "label", "is_holdout"])
-        return outputs.replace("training_features", features)
+        outputs.write_together(
+            lambda: outputs.write_files("feature_state", state.save),
+            lambda: outputs.replace("training_features", keep_features(state.transform(listings), LABELED_KEYS)),
+        )
+    return outputs.read("training_features")
 
 
 def save_feature_state(spark: SparkSession, data_dir: str, outputs: Store) -> str:

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from leaselens import storage
 from leaselens.functions.cells import col
 from leaselens.operators.tables import latest_rows
+from leaselens.session import run_concurrently
 from leaselens.sources.csv_files import write_csv
 
 _MOST_PARTS = 12
@@ -85,6 +86,11 @@ class Store:
         finally:
             self._in_transaction = False
 
+    def write_together(self, *writes: Callable[[], object]) -> None:
+        """Run independent writes to different outputs side by side, and publish them as one change."""
+        with self.transaction():
+            run_concurrently(self.spark, lambda write: write(), writes)
+
     def write_files(self, name: str, write: Callable[[str], object]) -> str:
         """Replace an output by whatever ``write(folder)`` produces, and return that folder."""
         with self.transaction():

@@ -98,7 +98,7 @@ def test_rows_are_numbered_without_gaps_when_most_of_them_tie(as_if_large):
 
 
 def test_a_lookup_is_broadcast_only_when_measured_as_small(spark, as_if_large):
-    for session, strategy in ((spark, "BroadcastHashJoin [key"), (as_if_large, "SortMergeJoin [key")):
+    for session, strategy in ((spark, "BroadcastHashJoin [key"), (as_if_large, "ShuffledHashJoin [key")):
         lookup = Lookup.build(session.range(5).select(F.col("id").alias("key"), F.lit("x").alias("found")), ["key"])
         assert strategy in plan_of(lookup.join(session.range(9).toDF("key")))
 
