@@ -28,7 +28,8 @@ class TagFlags(FeatureStage, Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         given = self.settings
-        return flag_patterns(dataset, given.column, {given.prefix + flag: text for flag, text in given.patterns.items()})
+        patterns = {given.prefix + flag: pattern for flag, pattern in given.patterns.items()}
+        return flag_patterns(dataset, given.column, patterns)
 
 
 class CopyColumns(FeatureStage, Transformer):

@@ -43,9 +43,10 @@ def group_stats_out_of_fold(
     others = own.withColumn(fold, F.explode(other_folds)).groupBy(*cols(keys))
     groups = Lookup.build(others.agg(F.sum(SUPPORT).alias(SUPPORT), *summary.totals_of_totals()), keys)
 
-    common = groups.narrowed(lambda table: table.where(frequent.holds()).select(*cols(keys), *named(summary.results)))
-    pools = groups.table.where(~frequent.holds()).groupBy(col(fold).alias("_pool_fold"))
-    pools = pools.agg(*summary.totals_of_totals()).select("_pool_fold", F.struct(*named(summary.results)).alias("_pool"))
-    # The pools hold one row per fold.
-    joined = common.join(df).join(F.broadcast(pools), col(fold) == F.col("_pool_fold"), "left")
-    return joined.withColumns({name: F.coalesce(col(name), F.col("_pool")[name]) for name in stats}).drop(*pools.columns)
+    results = named(summary.results)
+    common = groups.narrowed(lambda table: table.where(frequent.holds()).select(*cols(keys), *results))
+    rare = groups.table.where(~frequent.holds()).groupBy(col(fold).alias("_pool_fold"))
+    one_pool_per_fold = rare.agg(*summary.totals_of_totals()).select("_pool_fold", F.struct(*results).alias("_pool"))
+    joined = common.join(df).join(F.broadcast(one_pool_per_fold), col(fold) == F.col("_pool_fold"), "left")
+    encoded = {name: F.coalesce(col(name), F.col("_pool")[name]) for name in stats}
+    return joined.withColumns(encoded).drop("_pool_fold", "_pool")

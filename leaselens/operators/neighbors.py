@@ -75,7 +75,11 @@ def neighbor_stats(df: DataFrame, history: DataFrame, area: Neighborhood, stats:
 
 
 def radius_join(
-    df: DataFrame, history: DataFrame, area: Neighborhood, columns: Mapping[str, str], history_columns: Mapping[str, str]
+    df: DataFrame,
+    history: DataFrame,
+    area: Neighborhood,
+    columns: Mapping[str, str],
+    history_columns: Mapping[str, str],
 ) -> DataFrame:
     """One row, with its ``distance``, for each pair of a row and a history row in its neighborhood.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from enum import Enum, auto
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from leaselens.functions.aggregates import Combine
 from leaselens.functions.cells import col, cols, named
+from leaselens.session import small_table
 from leaselens.storage import checkpoint, checkpoint_and_measure
 
 _SLICE = "_slice"
@@ -42,10 +44,9 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, in the given order."""
     in_order = df.repartitionByRange(*cols(order_by)).sortWithinPartitions(*cols(order_by))
     sliced = checkpoint(in_order.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
-    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("rows"), F.max(col(name)).alias("last"))
-    rows_so_far = F.sum("rows").over(Window.partitionBy(F.lit(0)).orderBy(_SLICE))
-    shifts = sizes.select(_SLICE, (rows_so_far - F.col("last")).alias("_shift"))
-    numbered = sliced.join(F.broadcast(shifts), _SLICE)
+    sizes = sorted(sliced.groupBy(_SLICE).agg(F.count("*").alias("rows"), F.max(col(name)).alias("last")).collect())
+    shifts = [(size[_SLICE], so_far - size.last) for size, so_far in zip(sizes, accumulate(row.rows for row in sizes))]
+    numbered = sliced.join(F.broadcast(small_table(df.sparkSession, shifts, f"{_SLICE} int, _shift bigint")), _SLICE)
     return numbered.select(*cols(df.columns), (col(name) + F.col("_shift")).alias(name))
 
 

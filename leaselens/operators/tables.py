@@ -35,9 +35,9 @@ def update_by_key(table: DataFrame, updates: DataFrame, key: str, *, only_matche
     """Overwrite the cells that ``updates``, with one row per key, fills. Unknown keys add no rows."""
     fields = [field for field in updates.schema if field.name != key and field.name in table.columns]
     new_cells = updates.select(col(key), *[nan_as_null(field).alias(f"_new_{field.name}") for field in fields])
+    updated = {field.name: F.coalesce(col(f"_new_{field.name}"), col(field.name)) for field in fields}
     joined = table.join(new_cells, key, "inner" if only_matched else "left")
-    updated = joined.withColumns({field.name: F.coalesce(col(f"_new_{field.name}"), col(field.name)) for field in fields})
-    return updated.select(*cols(table.columns))
+    return joined.withColumns(updated).select(*cols(table.columns))
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

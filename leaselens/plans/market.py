@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaselens.functions.aggregates import Stat, Stats
+from leaselens.functions.aggregates import Aggregate, Stat, Stats, trimmed_mean
 from leaselens.functions.times import strictly_within
 from leaselens.listings import read_table, with_created_at, with_label
 from leaselens.operators import temporal
@@ -43,9 +43,8 @@ def listings_in_prior_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def asof_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest history price that was known when each unlabeled listing was created."""
     columns = {f"history_{name}": name for name in ("listing_id", "created_at", "price")}
-    priced = _series(spark, data_dir).dropna(subset="price")
-    matched = temporal.asof_join(_prices(spark, data_dir, "test_listings"), priced, "created_at", columns, ["listing_id"])
-    return matched.select("listing_id", *columns)
+    listings, priced = _prices(spark, data_dir, "test_listings"), _series(spark, data_dir).dropna(subset="price")
+    return temporal.asof_join(listings, priced, "created_at", columns, ["listing_id"]).select("listing_id", *columns)
 
 
 def trailing_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +57,11 @@ def trailing_day_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return _over_prior_day(spark, data_dir, _price_stats(["count", "median"]))
 
 
+def trailing_day_trimmed_mean(spark: SparkSession, data_dir: str, aggregate: Aggregate = trimmed_mean) -> DataFrame:
+    """An aggregate of the caller's over the market prices of the 24 hours before each unlabeled listing."""
+    return _over_prior_day(spark, data_dir, {**_price_stats(["count"]), "trimmed_price": Stat("price", aggregate)})
+
+
 def rolling_row_stats(spark: SparkSession, data_dir: str, rows: int = 7, min_values: int = 1) -> DataFrame:
     """Price statistics over each listing and those just before it; ``full_mean`` needs every price."""
     stats = {
@@ -74,6 +78,12 @@ def rolling_week_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return temporal.rolling_by_time(_series(spark, data_dir), "created_at", WEEK, stats).select("listing_id", *stats)
 
 
+def rolling_week_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median price over the seven days up to each listing's time: a market level that outliers spare."""
+    stats = _price_stats(["median"])
+    return temporal.rolling_by_time(_series(spark, data_dir), "created_at", WEEK, stats).select("listing_id", *stats)
+
+
 def price_rollup_by_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The history's latest mean price over seven listings, and its gap to each unlabeled listing's price."""
     return _price_rollup(spark, data_dir, output_dir, "rows")
@@ -86,7 +96,8 @@ def price_rollup_by_days(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def rolling_with_test_rows(spark: SparkSession, data_dir: str, rows: int = 7, fill: int = 0) -> DataFrame:
     """A mean price rolled over history and unlabeled listings together, with missing prices filled."""
-    history, listings = (_prices(spark, data_dir, name).fillna(fill, "price") for name in ("train_listings", "test_listings"))
+    history = _prices(spark, data_dir, "train_listings").fillna(fill, "price")
+    listings = _prices(spark, data_dir, "test_listings").fillna(fill, "price")
     stats = {f"feature_price_rollup_{rows}_days": Stat("price", "mean")}
     rolled = temporal.rolling_with_history(listings, history, "created_at", ["listing_id"], rows, stats)
     return rolled.select("listing_id", *stats)

@@ -35,10 +35,13 @@ def apply_listing_patches(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stack_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put labeled and unlabeled listings into one table; ``is_stored`` is true for the labeled ones."""
-    return stack(read_table(spark, data_dir, "train_listings"), read_table(spark, data_dir, "test_listings"), "is_stored")
+    history, listings = (read_table(spark, data_dir, name) for name in ("train_listings", "test_listings"))
+    return stack(history, listings, "is_stored")
 
 
-def holdout_split(spark: SparkSession, data_dir: str, fraction: float = HOLDOUT_FRACTION, seed: int = SEED) -> DataFrame:
+def holdout_split(
+    spark: SparkSession, data_dir: str, fraction: float = HOLDOUT_FRACTION, seed: int = SEED
+) -> DataFrame:
     """Hold out an exact share of the listings, chosen by the seed and the listing ids alone."""
     ids = read_table(spark, data_dir, "train_listings").select("listing_id")
     return exact_split(ids, "listing_id", fraction, seed, "is_holdout")

@@ -35,10 +35,10 @@ def fit_price_features(outputs: Store, history: DataFrame, listings: DataFrame)
 
 def refresh_price_features(outputs: Store, patches: DataFrame) -> None:
     """Bring stored state and features up to date with all patches so far. Those already applied change nothing."""
-    corrections = latest_corrections(patches)
     cells = F.struct(*_HISTORY_CELLS)
     history = outputs.read("price_history").withColumn("before", cells)
-    changed = checkpoint(update_by_key(history, corrections, "listing_id", only_matched=True).where(cells != F.col("before")))
+    patched = update_by_key(history, latest_corrections(patches), "listing_id", only_matched=True)
+    changed = checkpoint(patched.where(cells != F.col("before")))
     if changed.isEmpty():
         return
     entries = _entries(changed.select("before.*"), sign=-1).union(_entries(changed, sign=1))
@@ -52,7 +52,8 @@ def refresh_features_after_patches(spark: SparkSession, data_dir: str, output_di
     """Update the unlabeled listings' price features for the corrections, after fitting them if none are stored."""
     outputs = Store(spark, output_dir)
     if "price_features" not in outputs:
-        fit_price_features(outputs, *(read_table(spark, data_dir, name) for name in ("train_listings", "test_listings")))
+        history, listings = (read_table(spark, data_dir, name) for name in ("train_listings", "test_listings"))
+        fit_price_features(outputs, history, listings)
     refresh_price_features(outputs, read_table(spark, data_dir, "listing_patches"))
     return outputs.read("price_features").select("listing_id", "neighbor_price", *_GROUP_FEATURES)
 
@@ -75,7 +76,7 @@ def _book(outputs: Store, entries: DataFrame, features: DataFrame, totals: dict[
         ledger = entries.select(group.key, "price_count", "price_sum")
         if group.key in totals:
             ledger = ledger.union(totals[group.key])
-        summed = ledger.groupBy(group.key).agg(*[F.sum(column).alias(column) for column in ("price_count", "price_sum")])
+        summed = ledger.groupBy(group.key).sum("price_count", "price_sum").toDF(*ledger.columns)
         features = _mean_price_encoding(outputs.replace(f"{group.key}_totals", summed), group, name).encode(features)
     outputs.replace("price_features", features)
 

@@ -11,7 +11,8 @@ WITH series AS (
             THEN try_strptime(created, '%Y-%m-%d %H:%M:%S') END AS created_at
     FROM test_listings
 ), rolled AS (
-    SELECT *, avg(price) OVER (ORDER BY created_at RANGE INTERVAL '167:59:59.999999' PRECEDING) AS mean_price FROM series
+    SELECT *, avg(price) OVER (ORDER BY created_at RANGE INTERVAL '167:59:59.999999' PRECEDING) AS mean_price
+    FROM series
 ), known AS (
     SELECT created_at, arg_max(mean_price, listing_id) AS mean_price
     FROM rolled WHERE rolled.mean_price IS NOT NULL GROUP BY created_at

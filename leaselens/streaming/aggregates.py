@@ -68,14 +68,15 @@ def stream_neighbor_means(spark: SparkSession, data_dir: str, output_dir: str |
         "price_count": Stat("price", "count"),
         "price_sum": Stat("price", "sum"),
     }
-    nothing_yet = {"neighbor_count": F.lit(0).cast("long"), "price_count": F.lit(0).cast("long"), "price_sum": F.lit(0.0)}
+    nothing_yet = {name: F.lit(0).cast("double" if name == "price_sum" else "long") for name in totals}
     watched = read_table(spark, data_dir, "test_listings").select("listing_id", *POSITION, *named(nothing_yet))
     outputs.read_or_build("neighborhoods", lambda: watched)
 
     def add(arrivals: DataFrame) -> None:
         added = {f"added_{name}": stat for name, stat in totals.items()}
         arrivals = arrivals.withColumn("price", F.col("price").cast("double"))
-        affected = neighbor_stats(outputs.read("neighborhoods"), arrivals, NEARBY, added).where("added_neighbor_count > 0")
+        searched = neighbor_stats(outputs.read("neighborhoods"), arrivals, NEARBY, added)
+        affected = searched.where(F.col("added_neighbor_count") > 0)
         grown = affected.withColumns({name: F.col(name) + F.col(f"added_{name}") for name in totals})
         outputs.upsert("neighborhoods", grown.drop(*added), ["listing_id"])
 
@@ -117,15 +118,22 @@ def stream_trailing_day_mean(spark: SparkSession, data_dir: str, output_dir: str
     stats = {"price_count": Stat("price", "count"), "mean_price": Stat("price", "mean")}
 
     def revise(batch: DataFrame) -> None:
-        arrivals = with_created_at(batch).select("listing_id", "created_at", F.to_date("created_at").alias("day"), "price")
+        arrivals = with_created_at(batch).drop("created").withColumn("day", F.to_date("created_at"))
         outputs.append("feed_prices", arrivals.sortWithinPartitions("day"))
-
-        offsets = arrivals.select("day").dropna().distinct().withColumn("offset", F.explode(F.lit([-1, 0, 1])))
-        days = offsets.groupBy(F.date_add("day", "offset").alias("day")).agg((F.max("offset") >= 0).alias("is_revised"))
-        near = checkpoint(Lookup.build(days, ["day"]).join(outputs.read("feed_prices"), "inner"))
+        near = _days_around(outputs.read("feed_prices"), arrivals)
         revised = near.where("is_revised").drop("is_revised").union(arrivals.where(F.col("day").isNull()))
         means = trailing_stats(revised, near, "created_at", timedelta(days=1), stats)
         outputs.upsert("trailing_means", means.select("listing_id", *stats), ["listing_id"])
 
     catch_up(first_deliveries(spark, data_dir, "created", "price"), outputs, revise)
     return outputs.read("trailing_means")
+
+
+def _days_around(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored rows within a day of an arrival's day; those not before it are marked ``is_revised``."""
+    offsets = arrivals.select("day").dropna().distinct().withColumn("offset", F.explode(F.lit([-1, 0, 1])))
+    days = offsets.groupBy(F.date_add("day", "offset").alias("day")).agg((F.max("offset") >= 0).alias("is_revised"))
+    lookup = Lookup.build(days, ["day"])
+    # A constant bound reaches the Parquet scan, which then skips the files of older batches.
+    first_day = F.date_from_unix_date(F.lit(lookup.table.agg(F.min(F.unix_date("day"))).first()[0]))
+    return checkpoint(lookup.join(stored.where(F.col("day") >= first_day), "inner"))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leaselens.listings import stream_table
 from leaselens.sources.store import Store
@@ -19,11 +20,18 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_REPEAT_SALTS = 4096
 
 
 def first_deliveries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The listing feed with each listing once, however late its repeats come, narrowed to ``columns``."""
-    return stream_table(spark, data_dir, "listing_feed").select("listing_id", *columns).dropDuplicates(["listing_id"])
+    """The listing feed with each listing once, however late its repeats come, narrowed to ``columns``.
+
+    A stream drops repeats only after its shuffle. They are therefore thinned out under a salt first, so
+    that a flood of copies of one listing does not land on a single task.
+    """
+    salt = (F.col("_metadata.row_index") % _REPEAT_SALTS).alias("_salt")
+    feed = stream_table(spark, data_dir, "listing_feed").select("listing_id", *columns, salt)
+    return feed.dropDuplicates(["listing_id", "_salt"]).drop("_salt").dropDuplicates(["listing_id"])
 
 
 def catch_up(stream: DataFrame, outputs: Store, apply: Callable[[DataFrame], object], mode: str = "append") -> None:

@@ -20,6 +20,11 @@ def _ninetieth(values):
     return values[0] if len(values) == 1 else statistics.quantiles(values, n=10, method="inclusive")[-1]
 
 
+def _trimmed(values):
+    dropped = len(values) // 10
+    return statistics.fmean(values[dropped : len(values) - dropped])
+
+
 _CUSTOM = {"q90": quantile(0.9), "trimmed": trimmed_mean, "rms": root_mean_square}
 _PLAIN = {
     "count": len,
@@ -32,7 +37,7 @@ _PLAIN = {
     "rms": _at_least(1, lambda values: math.sqrt(statistics.fmean(value**2 for value in values))),
     "median": _at_least(1, statistics.median),
     "q90": _at_least(1, _ninetieth),
-    "trimmed": _at_least(1, lambda values: statistics.fmean(values[len(values) // 10 : len(values) - len(values) // 10])),
+    "trimmed": _at_least(1, _trimmed),
 }
 EVERY_AGGREGATE = tuple(_PLAIN)
 

@@ -47,7 +47,10 @@ ODD_POSITIONS = [
     (95.0, 10.0),
     (95.0002, 10.0),
 ]
-RULES = [("^roof", "roof"), ("^pets", "pets"), ("cats?", "pets"), ("café|двор", "abroad"), ("Elevator", "never"), ("z*", "any")]
+ODD_PRICES = [None, -1, 0, 1000, 10_000, 999_999]
+ODD_CELLS = ["12", 2.0, 3, True, ["a", 1], {"a": 1}]
+ODD_BODIES = [None, "", "[]", "null", "{}", '{"price": null}', '{"price": {}}', '{"price": [1]}']
+RULES = {"^roof": "roof", "^pets": "pets", "cats?": "pets", "café|двор": "abroad", "Elevator": "never", "z*": "any"}
 
 
 def listing(draw: random.Random, listing_id: int) -> dict:
@@ -56,11 +59,11 @@ def listing(draw: random.Random, listing_id: int) -> dict:
     def is_hot() -> bool:
         return draw.random() < 1 / 3
 
-    def sometimes(odd: list, usual: object) -> object:
-        return draw.choice(odd) if draw.random() < 0.15 else usual
+    def sometimes(odd: list, usual: object, share: float = 0.15) -> object:
+        return draw.choice(odd) if draw.random() < share else usual
 
     position = (round(44 + draw.randrange(30) / 1e4, 4), round(-62 + draw.randrange(30) / 1e4, 4))
-    latitude, longitude = (44.001, -61.999) if is_hot() else sometimes(ODD_POSITIONS, sometimes(ODD_POSITIONS, position))
+    latitude, longitude = (44.001, -61.999) if is_hot() else sometimes(ODD_POSITIONS, position, share=0.3)
     time = datetime(2024, 3, 1) + timedelta(hours=6 * draw.randrange(80), seconds=draw.choice([0, 0, 1]))
     unpadded = f"{time.year}-{time.month}-{time.day} {time.hour}:{time.minute}:{time.second}"
     return {
@@ -69,7 +72,7 @@ def listing(draw: random.Random, listing_id: int) -> dict:
         "building_id": None if is_hot() else sometimes(["0", ""], f"b{int(draw.expovariate(0.1))}"),
         "latitude": latitude,
         "longitude": longitude,
-        "price": None if 12 <= time.day <= 14 else sometimes([None, -1, 0, 1000, 10_000, 999_999], draw.randrange(20, 70) * 100),
+        "price": None if 12 <= time.day <= 14 else sometimes(ODD_PRICES, draw.randrange(20, 70) * 100),
         "bedrooms": sometimes([None], draw.randrange(3)),
         "bathrooms": sometimes([None, NAN, 0.0], draw.choice([1.0, 1.5])),
         # The hot second is one that daylight saving skips in New York.
@@ -96,11 +99,11 @@ def export(draw: random.Random, file_id: int) -> dict:
         if draw.random() < 0.93:
             keys = [key for key in draw.sample(sorted(rows), len(rows)) if draw.random() < 0.9]
             cells = {key: rows[key].get(name, draw.randrange(9)) for key in keys}
-            cells = {key: None if isinstance(cell, float) and not math.isfinite(cell) else cell for key, cell in cells.items()}
-            mistyped = {key: draw.choice(["12", 2.0, 3, True, ["a", 1], {"a": 1}]) for key in keys if draw.random() < 0.04}
+            cells = {key: None if cell in (NAN, INF) else cell for key, cell in cells.items()}
+            mistyped = {key: draw.choice(ODD_CELLS) for key in keys if draw.random() < 0.04}
             document[name] = cells | mistyped
     body = json.dumps(document, indent=draw.choice([None, 1]), ensure_ascii=draw.random() < 0.5)
-    broken = [None, "", body[:-9], body + " {}", "[]", "null", "{}", '{"price": null}', '{"price": {}}', '{"price": [1]}']
+    broken = [*ODD_BODIES, body[:-9], body + " {}"]
     return {
         "file_id": file_id,
         "kind": draw.choice(["train", "train", "test"]),
@@ -122,7 +125,7 @@ def build() -> dict[str, list[dict]]:
         "listing_feed": with_repeats(feed),
         "listing_patches": with_repeats([patch(draw, key) for key in range(300)]),
         "listing_files": [export(draw, key) for key in range(-3, 40)],
-        "tag_rules": [{"tag_regex": pattern, "flag_name": flag} for pattern, flag in RULES],
+        "tag_rules": [{"tag_regex": pattern, "flag_name": flag} for pattern, flag in RULES.items()],
     }
 
 

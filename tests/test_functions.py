@@ -19,8 +19,8 @@ def evaluate(spark, schema, rows, expression):
 
 
 def test_a_formula_takes_powers_and_dotted_names(spark):
-    result = evaluate(spark, "a bigint, `b.01` bigint", zip(range(5), range(10, 15)), formula("{0}*{1}**2-{0}", cols(["a", "b.01"])))
-    assert result == [0, 120, 286, 504, 780]
+    curve = formula("{0}*{1}**2-{0}", cols(["a", "b.01"]))
+    assert evaluate(spark, "a bigint, `b.01` bigint", zip(range(5), range(10, 15)), curve) == [0, 120, 286, 504, 780]
 
 
 @pytest.mark.parametrize(
@@ -40,7 +40,9 @@ def test_formulas_follow_python_and_give_null_instead_of_errors(spark, template,
     assert evaluate(spark, "a double, b int", rows, formula(template, cols(["a", "b"]))) == expected
 
 
-@pytest.mark.parametrize("template", ["{0}", "{0}+{1}+{2}", "{0}+{2}", "{0}+*{1}", "open({0})+{1}", "{0}.real+{1}", "{0}+{1}+x"])
+@pytest.mark.parametrize(
+    "template", ["{0}", "{0}+{1}+{2}", "{0}+{2}", "{0}+*{1}", "open({0})+{1}", "{0}.real+{1}", "{0}+{1}+x"]
+)
 def test_formulas_with_wrong_slots_or_anything_but_arithmetic_are_rejected(spark, template):
     with pytest.raises(ValueError, match="Formula"):
         formula(template, cols(["a", "b"]))
@@ -60,7 +62,11 @@ def test_times_are_read_strictly_and_without_a_zone(spark):
 
 @pytest.mark.parametrize(
     ("time_format", "text"),
-    [("%m/%d/%Y at %I:%M %p", "3/10/2024 at 2:30 AM"), ("%Y%m%dT%H%M", "20240310T0230"), ("%d %b %y %H.%M", "10 Mar 24 02.30")],
+    [
+        ("%m/%d/%Y at %I:%M %p", "3/10/2024 at 2:30 AM"),
+        ("%Y%m%dT%H%M", "20240310T0230"),
+        ("%d %b %y %H.%M", "10 Mar 24 02.30"),
+    ],
 )
 def test_other_time_formats_are_written_with_strptime_directives(spark, time_format, text):
     result = evaluate(spark, "text string", [(text,), ("soon",)], parse_time(F.col("text"), time_format))

@@ -12,14 +12,22 @@ from leaselens.operators.ordered import Reach, Running, number_rows, running_tot
 from tests.brute_force import aggregated, stats_of
 from tests.support import assert_same_rows, plan_of
 
-HISTORY = [("a", 10.0, 0.0), ("a", 20.0, 2.0), ("b", 100.0, 1.0), ("c", 40.0, 0.0), ("c", math.nan, 2.0), (None, 70.0, 2.0)]
+HISTORY = [
+    ("a", 10.0, 0.0),
+    ("a", 20.0, 2.0),
+    ("b", 100.0, 1.0),
+    ("c", 40.0, 0.0),
+    ("c", math.nan, 2.0),
+    (None, 70.0, 2.0),
+]
 SCHEMA = "key string, price double, y double"
 TWO_PRICES = Frequent("key", counted="price", min_count=2)
 
 
 def skewed(count=400):
     draw = random.Random(1)
-    return [(n, draw.choice(["hot", "hot", None, f"k{n % 40}"]), draw.choice([None, *range(-9, 90)])) for n in range(count)]
+    values = [None, *range(-9, 90)]
+    return [(n, draw.choice(["hot", "hot", None, f"k{n % 40}"]), draw.choice(values)) for n in range(count)]
 
 
 def encoded(spark, history, stats, fallback_stats=None):

@@ -16,7 +16,8 @@ EASILY_CROWDED = {"crowded_cell": 30, "crowded_tile": 12}
 
 def great_circle(a, b):
     north, east = (math.sin(math.radians(p - q) / 2) for p, q in zip(a, b))
-    return 2 * 6_371_000 * math.asin(math.sqrt(north**2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * east**2))
+    narrowing = math.cos(math.radians(a[0])) * math.cos(math.radians(b[0]))
+    return 2 * 6_371_000 * math.asin(math.sqrt(north**2 + narrowing * east**2))
 
 
 DISTANCES = {
@@ -46,7 +47,8 @@ def neighbors_of(row, history, area):
         point = candidate[1 : 1 + len(area.coordinates)]
         return point if all(value is not None and math.isfinite(value) for value in point) else None
 
-    distances = [(DISTANCES[area.metric](position(row), position(other)), other) for other in history if position(row) and position(other)]
+    candidates = filter(position, history) if position(row) else []
+    distances = [(DISTANCES[area.metric](position(row), position(other)), other) for other in candidates]
     return [(gap, other) for gap, other in distances if gap < area.radius and (gap > 0 or area.include_same_position)]
 
 
@@ -54,7 +56,8 @@ def check_against_all_pairs(session, rows, history, area, names):
     result = neighbor_stats(
         session.createDataFrame(rows, SCHEMA), session.createDataFrame(history, SCHEMA), area, stats_of("v", names)
     )
-    expected = [(row[0], *aggregated([other[-1] for _, other in neighbors_of(row, history, area)], names)) for row in rows]
+    values = {row[0]: [other[-1] for _, other in neighbors_of(row, history, area)] for row in rows}
+    expected = [(key, *aggregated(found, names)) for key, found in values.items()]
     assert_same_rows(result.select("id", *names).collect(), expected)
 
 
@@ -68,7 +71,8 @@ def check_against_all_pairs(session, rows, history, area, names):
 )
 def test_both_bounds_are_strict(spark, metric, include_same_position, expected):
     points = [(0.0, 0.0), (0.0, 0.0), (0.5, 0.5), (1.0, 0.0), (-0.75, -0.75), (9.0, 9.0)]
-    df = spark.createDataFrame([(n, x, y, 10.0 * n) for n, (x, y) in enumerate(points, 1)], "id int, x double, `y.1` double, v double")
+    rows = [(n, x, y, 10.0 * n) for n, (x, y) in enumerate(points, 1)]
+    df = spark.createDataFrame(rows, "id int, x double, `y.1` double, v double")
     area = Neighborhood(["x", "y.1"], 1.0, metric, include_same_position)
     result = neighbor_stats(df, df, area, {"mean": Stat("v", "mean")})
     assert result.columns == [*df.columns, "mean"]
@@ -109,12 +113,13 @@ def test_radius_join_lists_each_pair_once_even_for_hot_positions(spark):
     pairs = radius_join(
         spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(history, SCHEMA), area, {"a": "id"}, {"b": "id"}
     )
-    assert_same_rows(pairs.collect(), [(row[0], other[0], gap) for row in rows for gap, other in neighbors_of(row, history, area)])
+    expected = [(row[0], other[0], gap) for row in rows for gap, other in neighbors_of(row, history, area)]
+    assert_same_rows(pairs.collect(), expected)
 
 
 def test_a_dense_spot_is_not_searched_pair_by_pair(spark):
     side, area = 150, Neighborhood(["x", "y"], 1.0)
-    points = spark.range(side**2).select((F.col("id") % side / side).alias("x"), (F.floor(F.col("id") / side) / side).alias("y"))
+    points = spark.range(side**2).selectExpr(f"id % {side} / {side} AS x", f"id div {side} / {side} AS y")
     sites = area.located(points, area.site_columns).select(*area.site_columns, F.lit(1).alias("rows"))
     grid = SiteGrid(sites, area, lambda tiles, keys: tiles.groupBy(*keys).agg(F.sum("rows").alias("rows")))
     matches, pairs = grid.matches(area.located(points, area.probe_columns)).agg(F.count("*"), F.sum("rows")).first()
@@ -125,14 +130,17 @@ def test_a_dense_spot_is_not_searched_pair_by_pair(spark):
 def test_box_estimate_lies_between_the_exact_counts_of_a_smaller_and_a_larger_radius(spark):
     rows = scattered(8, 600)
     df = spark.createDataFrame(rows, SCHEMA)
-    estimates = dict(approximate_box_stats(df, df, ["x", "y"], 0.5, {"n": Stat("id", "count")}).select("id", "n").collect())
+    result = approximate_box_stats(df, df, ["x", "y"], 0.5, {"n": Stat("id", "count")})
+    estimates = dict(result.select("id", "n").collect())
+    bounds = [Neighborhood(["x", "y"], radius, include_same_position=True) for radius in (0.45, 0.55)]
     for row in rows:
-        least, most = (len(neighbors_of(row, rows, Neighborhood(["x", "y"], radius, "chebyshev", True))) for radius in (0.45, 0.55))
+        least, most = (len(neighbors_of(row, rows, area)) for area in bounds)
         assert least <= estimates[row[0]] <= most
 
 
 def test_empty_history_keeps_every_row(spark):
-    check_against_all_pairs(spark, scattered(9, 5), [], Neighborhood(["x", "y"], 1.0), ("count", "sum", "mean", "median"))
+    area = Neighborhood(["x", "y"], 1.0)
+    check_against_all_pairs(spark, scattered(9, 5), [], area, ("count", "sum", "mean", "median"))
 
 
 @pytest.mark.parametrize("arguments", [([], 1.0), (["x"], 0.0), (["x"], math.inf), (["x"], 1.0, "cosine")])

@@ -1,5 +1,6 @@
 """Column-oriented JSON, CSV and the output store. The corrupted documents are made up for the tests."""
 
+import json
 import math
 from datetime import datetime
 from pathlib import Path
@@ -7,7 +8,6 @@ from pathlib import Path
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leaselens.plans import exports
@@ -30,7 +30,8 @@ def rows_of(spark, body, schema, **options):
 def test_cells_are_matched_by_row_key_without_a_shuffle(spark):
     body = '{"price": {"4": 2400, "10": 3000}, "features": {"10": [], "4": ["Elevator"], "7": [null]}}'
     rows = rows_of(spark, body, "price bigint, features array<string>, absent string")
-    assert_same_rows(rows.collect(), [("4", 2400, ["Elevator"], None), ("10", 3000, [], None), ("7", None, [None], None)])
+    expected = [("4", 2400, ["Elevator"], None), ("10", 3000, [], None), ("7", None, [None], None)]
+    assert_same_rows(rows.collect(), expected)
     assert "Exchange" not in plan_of(rows)
 
 
@@ -53,11 +54,12 @@ def test_cells_of_another_json_type_are_null_and_never_coerced(spark):
 
 
 def test_only_one_whole_object_of_objects_is_usable(spark):
+    with_trailing_text = ["{} {}", "{},{}", "{} x", "{},{}]}"]
     statuses = {
         "missing": [None],
         "usable": ["{}", ' {"a":\n{}} \n'],
         "wrong_shape": ["null", "[]", "1", '"{}"', '{"a": null}', '{"a": {}, "b": []}', '[{"a": {}}]', '{"a": ""}'],
-        "malformed": ["", '{"a": {}', "{} {}", "{},{}", "{} x", '{"a": {"1": NaN}}', "{'a': {}}", '{"a": {},}', "{},{}]}"],
+        "malformed": ["", '{"a": {}', '{"a": {"1": NaN}}', "{'a': {}}", '{"a": {},}', *with_trailing_text],
     }
     expected = [(body, status) for status, bodies in statuses.items() for body in bodies]
     parsed = column_json.parse_documents(files(spark, *[body for body, _ in expected]))
@@ -65,7 +67,7 @@ def test_only_one_whole_object_of_objects_is_usable(spark):
 
 
 def test_value_types_are_discovered_and_turned_into_a_schema(spark):
-    first = '{"big": {"1": 123456789012345678901}, "n": {"1": 1}, "N": {"1": 1, "2": "x"}, "none": {}, "tags": {"1": []}}'
+    first = json.dumps({"big": {"1": 10**20}, "n": {"1": 1}, "N": {"1": 1, "2": "x"}, "none": {}, "tags": {"1": []}})
     second = '{"big": {"1": null}, "n": {"1": 1.0}, "none": {"1": null}, "tags": {"1": ["a"]}, "a.b": {"1": true}}'
     table = files(spark, first, second, "[]")
     expected = [
@@ -83,8 +85,10 @@ def test_value_types_are_discovered_and_turned_into_a_schema(spark):
 
 def test_a_folder_can_be_read_with_no_schema_or_with_chosen_columns(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"floor": {"1": 3}, "note": {"1": "quiet", "2": "loud"}}')
-    assert_same_rows(column_json.read(spark, str(tmp_path)).drop("file_path").collect(), [("1", 3, "quiet"), ("2", None, "loud")])
-    assert column_json.read(spark, str(tmp_path), columns=["note", "floor"]).columns == ["file_path", "row_key", "note", "floor"]
+    everything = column_json.read(spark, str(tmp_path))
+    assert_same_rows(everything.drop("file_path").collect(), [("1", 3, "quiet"), ("2", None, "loud")])
+    chosen = column_json.read(spark, str(tmp_path), columns=["note", "floor"])
+    assert chosen.columns == ["file_path", "row_key", "note", "floor"]
     with pytest.raises(ValueError, match="Unknown columns"):
         column_json.read(spark, str(tmp_path), columns=["Floor"])
     (tmp_path / "b.json").write_text('{"floor": ')

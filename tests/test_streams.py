@@ -78,10 +78,12 @@ def test_a_stream_can_start_before_anything_has_arrived(session, job, tmp_path):
 
 
 def test_an_unreadable_time_is_quarantined_once(session, tmp_path):
+    rows = [{"listing_id": 1, "created": "soon"}, {"listing_id": 2, "created": "2024-3-5 0:0:0"}]
     for _ in range(2):
-        add_rows(tmp_path, "listing_feed", [{"listing_id": 1, "created": "soon"}, {"listing_id": 2, "created": "2024-3-5 0:0:0"}])
+        add_rows(tmp_path, "listing_feed", rows)
         periods = aggregates.stream_weekly_price(session, str(tmp_path), str(tmp_path / "out"))
-    assert sorted((row.period_end.day, row.listing_count) for row in periods.collect()) == [(day, 1) for day in range(5, 12)]
+    counts = sorted((row.period_end.day, row.listing_count) for row in periods.collect())
+    assert counts == [(day, 1) for day in range(5, 12)]
     quarantined = Store(session, tmp_path / "out").read("quarantined_rows")
     assert [(row.listing_id, row.reason) for row in quarantined.collect()] == [(1, "unreadable_time")]
 

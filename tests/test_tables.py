@@ -22,7 +22,9 @@ def assert_near_rank(estimate, values, fraction, error):
     assert bisect_right(values, estimate) >= (fraction - error) * len(values) - 1
 
 
-@pytest.mark.parametrize(("rows", "fraction", "wanted"), [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (30_001, 0.4, 12_001)])
+@pytest.mark.parametrize(
+    ("rows", "fraction", "wanted"), [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (30_001, 0.4, 12_001)]
+)
 def test_an_exact_split_has_its_exact_size(spark, rows, fraction, wanted):
     assert exact_split(spark.range(rows), "id", fraction, 1, "chosen").where("chosen").count() == wanted
 
@@ -67,7 +69,8 @@ def test_the_pet_pattern_is_taken_literally(spark):
 def test_rules_beyond_one_batch_are_all_applied(spark):
     rules = small_table(spark, [(f"^t{n}$", f"f{n % 250}") for n in range(260)], "pattern string, flag string")
     df = small_table(spark, [(1, ["T3", "t253", "t249"]), (2, None)], "id int, features array<string>")
-    assert_same_rows(tags.match_rules(df, "features", rules, "flags").drop("features").collect(), [(1, ["f249", "f3"]), (2, [])])
+    flagged = tags.match_rules(df, "features", rules, "flags").drop("features")
+    assert_same_rows(flagged.collect(), [(1, ["f249", "f3"]), (2, [])])
     found = tags.search_vocabulary(tags.tag_counts(df, "features"), rules.select("pattern"))
     assert_same_rows(found.collect(), [(f"^t{n}$", f"t{n}", 1) for n in (3, 249, 253)])
 
@@ -101,7 +104,8 @@ def test_only_the_last_bin_includes_its_upper_edge(spark):
 
 
 def test_absent_classes_are_reported(spark):
-    assert_same_rows(profile.class_shares(small_table(spark, [], "label int"), "label", 2).collect(), [(0, 0, None), (1, 0, None)])
+    shares = profile.class_shares(small_table(spark, [], "label int"), "label", 2)
+    assert_same_rows(shares.collect(), [(0, 0, None), (1, 0, None)])
 
 
 def test_estimated_quartiles_are_close_in_rank(spark):
@@ -116,10 +120,13 @@ def test_estimated_quartiles_are_close_in_rank(spark):
 
 
 def test_estimated_building_medians_are_close_in_rank(spark):
-    sql = "SELECT building_id, list(price) FROM train_listings WHERE price NOTNULL AND building_id NOTNULL GROUP BY 1 HAVING count(*) > 9"
+    sql = """
+        SELECT building_id, list(price) FROM train_listings
+        WHERE price NOTNULL AND building_id NOTNULL GROUP BY 1 HAVING count(*) >= 10
+    """
     prices = dict(run_sql(data_dir("sf0.1"), sql)[1])
     estimates = exploration.approx_building_medians(spark, data_dir("sf0.1")).collect()
-    assert {row.building_id: row.price_count for row in estimates} == {key: len(values) for key, values in prices.items()}
+    assert {row.building_id: row.price_count for row in estimates} == {key: len(prices[key]) for key in prices}
     for row in estimates:
         assert_near_rank(row.median_price, prices[row.building_id], 0.5, 0.01)
 
@@ -131,7 +138,8 @@ def test_wide_area_interest_lies_between_its_exact_bounds(spark):
             FROM train_listings WHERE label IS NOT NULL
         )
         SELECT t.listing_id, [count(h.label), coalesce(sum(h.label), 0)]
-        FROM labeled t LEFT JOIN labeled h ON abs(t.latitude - h.latitude) < {0} AND abs(t.longitude - h.longitude) < {0}
+        FROM labeled t LEFT JOIN labeled h
+            ON abs(t.latitude - h.latitude) < {0} AND abs(t.longitude - h.longitude) < {0}
         GROUP BY 1
     """
     least, most = (dict(run_sql(data_dir("sf0.01"), sql.format(radius))[1]) for radius in (0.045, 0.055))

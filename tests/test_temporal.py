@@ -38,7 +38,7 @@ def test_trailing_stats_equal_a_scan_per_row(as_if_large, include_end, names):
     result = temporal.trailing_stats(*tables, "t", 5 * HOUR, stats_of("v", names), include_end=include_end)
 
     def frame(end):
-        return [v for _, t, v in in_order(history) if end and end - 5 * HOUR < t and (t <= end if include_end else t < end)]
+        return [v for _, t, v in in_order(history) if end and (end - 5 * HOUR < t < end or (include_end and t == end))]
 
     assert_same_rows(result.select("id", *names).collect(), [(n, *aggregated(frame(t), names)) for n, t, _ in rows])
 
@@ -49,10 +49,12 @@ def test_trailing_stats_equal_a_scan_per_row(as_if_large, include_end, names):
 )
 def test_row_frames_equal_slices_of_the_sorted_series(as_if_large, count, length, names):
     rows = in_order(series(3, count))
-    result = temporal.rolling_by_rows(as_if_large.createDataFrame(rows[::-1], SCHEMA), ["t", "id"], length, stats_of("v", names))
+    df = as_if_large.createDataFrame(rows[::-1], SCHEMA)
+    result = temporal.rolling_by_rows(df, ["t", "id"], length, stats_of("v", names))
     frames = [[v for *_, v in rows[max(0, place + 1 - length) : place + 1]] for place in range(len(rows))]
     assert result.columns == ["id", "t", "v", *names]
-    assert_same_rows(result.drop("t", "v").collect(), [(row[0], *aggregated(frame, names)) for row, frame in zip(rows, frames)])
+    expected = [(row[0], *aggregated(frame, names)) for row, frame in zip(rows, frames)]
+    assert_same_rows(result.drop("t", "v").collect(), expected)
 
 
 @pytest.mark.parametrize("strict", [False, True])
