@@ -13,7 +13,7 @@ from leaselens import plans, streaming
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages that needs nothing but a session and folders."""
+    """Every public function of the job packages that takes a session and folders to a DataFrame."""
     jobs = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
@@ -24,7 +24,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _is_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    signature = inspect.signature(function)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
     takes_folders = required[:1] == ["spark"] and all(name.endswith("_dir") for name in required[1:])
-    return takes_folders and not function.__name__.startswith("_")
+    return takes_folders and signature.return_annotation == "DataFrame" and not function.__name__.startswith("_")

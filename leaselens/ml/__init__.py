@@ -1 +1,19 @@
 """``pyspark.ml`` stages: feature transformers, boosted trees, evaluation and tuning."""
+
+from leaselens.ml.history_stages import GroupStats, NeighborStats, Rollup
+from leaselens.ml.learners import BoostedClassifier, BoostedRegressor
+from leaselens.ml.row_stages import CopyColumns, Formula, KeepFeatures, MapCells, TagFlags, TimeParts
+
+__all__ = [
+    "BoostedClassifier",
+    "BoostedRegressor",
+    "CopyColumns",
+    "Formula",
+    "GroupStats",
+    "KeepFeatures",
+    "MapCells",
+    "NeighborStats",
+    "Rollup",
+    "TagFlags",
+    "TimeParts",
+]

@@ -12,7 +12,18 @@ from leaselens.ml.evaluation import log_loss, misclassified
 from leaselens.operators.groups import Frequent, GroupEncoding
 
 
-def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline's multiclass log loss on the hold-out."""
+    return log_loss(_predictions(spark, data_dir), CLASSES)
+
+
+def baseline_misclassified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hold-out listings that the baseline gets wrong."""
+    wrong = misclassified(_predictions(spark, data_dir))
+    return wrong.select("listing_id", "manager_id", "price", "label", *CLASSES, "predicted")
+
+
+def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out listings with their manager's class shares as probabilities, and the ``predicted`` class.
 
     Managers with under ten training listings share one pool. If that is empty, all classes are equally likely.
@@ -23,14 +34,3 @@ def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     managers = GroupEncoding.fit(history, Frequent("manager_id", counted="label"), shares)
     scored = managers.encode(listings.where(is_holdout())).fillna(1 / len(CLASSES), list(CLASSES))
     return scored.withColumn("predicted", most_probable([F.col(name) for name in CLASSES]))
-
-
-def baseline_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline's multiclass log loss on the hold-out."""
-    return log_loss(baseline_predictions(spark, data_dir), CLASSES)
-
-
-def baseline_misclassified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hold-out listings that the baseline gets wrong."""
-    wrong = misclassified(baseline_predictions(spark, data_dir))
-    return wrong.select("listing_id", "manager_id", "price", "label", *CLASSES, "predicted")
