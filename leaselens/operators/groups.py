@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leaselens.functions.aggregates import Stats, Summary
 from leaselens.functions.cells import col, cols, named, nan_as_null
 from leaselens.operators.lookup import Lookup
-from leaselens.operators.ranks import answer_ranks, side_by_side, value_counts
+from leaselens.operators.ranks import answer_ranks, has_few_values, side_by_side, value_counts
 
 SUPPORT = "_support"
 
@@ -101,5 +101,8 @@ class GroupEncoding:
 
 
 def _with_ranks(totals: DataFrame, rows: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
-    ranks = [answer_ranks(value_counts(rows, keys, values), keys, values) for values in summary.ordered]
+    ranks = [
+        answer_ranks(value_counts(rows, keys, values), keys, values, has_few_values(rows, values.cell))
+        for values in summary.ordered
+    ]
     return side_by_side([totals, *ranks], keys)

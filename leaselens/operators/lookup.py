@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import operator
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from leaselens.functions.cells import col, cols
-from leaselens.session import small_table
+from leaselens.session import small_table, small_table_bytes
 from leaselens.storage import checkpoint_and_measure
 
 _SALT = "_salt"
@@ -45,15 +44,10 @@ class Lookup:
         """Measure a table that is already cheap to read again."""
         return cls(table, keys, table.agg(_total_bytes(table)).first()[0])
 
-    @property
-    def is_empty(self) -> bool:
-        """Whether the table was measured to have no rows."""
-        return self.size_bytes == 0
-
     @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
-        return self.size_bytes <= _broadcast_limit(self.table.sparkSession)
+        return self.size_bytes <= small_table_bytes(self.table.sparkSession)
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Lookup:
         """Filter or project the table. The measured size stays as its bound."""
@@ -108,9 +102,3 @@ def _total_bytes(table: DataFrame) -> Column:
         if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
             sizes.append(F.coalesce(F.octet_length(col(field.name).cast("string")), F.lit(0)))
     return F.coalesce(F.sum(reduce(operator.add, sizes)), F.lit(0))
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)

@@ -13,7 +13,15 @@ from leaselens.functions.cells import col, cols, finite_or_null
 from leaselens.functions.distances import resolve_metric
 from leaselens.operators.grid import Neighborhood, SiteGrid
 from leaselens.operators.lookup import Lookup
-from leaselens.operators.ranks import VALUE, WEIGHT, answer_ranks, attach_results, side_by_side, value_counts
+from leaselens.operators.ranks import (
+    VALUE,
+    WEIGHT,
+    answer_ranks,
+    attach_results,
+    has_few_values,
+    side_by_side,
+    value_counts,
+)
 from leaselens.storage import checkpoint
 
 _ROWS_PER_BUNDLE = 256
@@ -57,13 +65,12 @@ class NeighborIndex:
         positions = self._area.located(df, keys).select(*keys).distinct()
         if len(self._grids) > 1 or not self._grids[0].reads_probes_once:
             positions = checkpoint(positions)
-        totals, *counts = [grid.matches(positions) for grid in self._grids]
-        ranks = [
-            answer_ranks(_merge_counts(matches, keys), keys, values)
-            for matches, values in zip(counts, self._summary.ordered)
-        ]
-        answers = side_by_side([self._merge_totals(totals, keys), *ranks], keys)
-        return attach_results(df, self._area.point(), Lookup.build(answers, keys), self._summary)
+        totals_grid, *count_grids = self._grids
+        answers = [self._merge_totals(totals_grid.matches(positions), keys)]
+        for grid, values in zip(count_grids, self._summary.ordered):
+            counts = _merge_counts(grid.matches(positions), keys)
+            answers.append(answer_ranks(counts, keys, values, has_few_values(grid.sites, F.col(VALUE))))
+        return attach_results(df, self._area.point(), Lookup.build(side_by_side(answers, keys), keys), self._summary)
 
     def _merge_totals(self, sites: DataFrame, keys: Sequence[str]) -> DataFrame:
         return sites.groupBy(*keys).agg(*self._summary.totals_of_totals())

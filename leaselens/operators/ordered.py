@@ -58,12 +58,7 @@ def running_totals(
     sliced, last_slice = checkpoint_and_measure(ranged, F.max(_SLICE))
     # Hashing the slice numbers would give some tasks several slices and others none.
     one_per_task = sliced.repartitionById(last_slice + 1, _SLICE) if last_slice else sliced.coalesce(1)
-    within_slices = one_per_task.withColumns(
-        {
-            name: total.combine.many(total.term).over(_frame([_SLICE, *partition_by], order_by, total.reach))
-            for name, total in totals.items()
-        }
-    )
+    within_slices = window_totals(one_per_task, order_by, totals, [_SLICE, *partition_by])
     if not last_slice:
         return within_slices.drop(_SLICE)
 
@@ -80,6 +75,18 @@ def running_totals(
     return joined.select(*cols(df.columns), *named(complete))
 
 
+def window_totals(
+    df: DataFrame, order_by: Sequence[str], totals: Mapping[str, Running], partition_by: Sequence[str]
+) -> DataFrame:
+    """The same totals from plain windows, for partitions that are known to be small."""
+    return df.withColumns(
+        {
+            name: total.combine.many(total.term).over(_frame(partition_by, order_by, total.reach))
+            for name, total in totals.items()
+        }
+    )
+
+
 def _carried_totals(sliced: DataFrame, totals: Mapping[str, Running], partition_by: Sequence[str]) -> DataFrame:
     """What other slices add to the first and the last partition of each slice, the only ones cut."""
     pieces = sliced.groupBy(_SLICE, *cols(partition_by)).agg(

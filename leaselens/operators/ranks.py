@@ -1,7 +1,8 @@
 """Exact order statistics for groups of any size.
 
 Repeated values are first collapsed to counts. Each distinct value then learns which ranks it
-occupies from a running total, after which medians and trimmed sums are ordinary aggregates.
+occupies from a running total, after which medians and trimmed sums are ordinary aggregates. A
+group is cut across tasks unless the whole column is measured to have few distinct values.
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 from leaselens.functions.aggregates import SUM, Summary, Values
 from leaselens.functions.cells import col, cols, named
 from leaselens.operators.lookup import Lookup
-from leaselens.operators.ordered import Reach, Running, running_totals
+from leaselens.operators.ordered import Reach, Running, running_totals, window_totals
+from leaselens.session import small_table_bytes
 
 VALUE = "_value"
 WEIGHT = "_weight"
 
+_BYTES_PER_COUNT = 256
+
 
 def value_counts(df: DataFrame, keys: Sequence[str], values: Values) -> DataFrame:
     """Count how often each non-missing value occurs in each group."""
@@ -27,11 +31,16 @@ def value_counts(df: DataFrame, keys: Sequence[str], values: Values) -> DataFram
     return present.groupBy(*cols(keys), values.cell.cast("double").alias(VALUE)).agg(F.count("*").alias(WEIGHT))
 
 
-def answer_ranks(counts: DataFrame, keys: Sequence[str], values: Values) -> DataFrame:
+def has_few_values(df: DataFrame, value: Column) -> bool:
+    """Whether one task can hold a count for every distinct value, and so the counts of any group."""
+    return df.agg(F.approx_count_distinct(value)).first()[0] * _BYTES_PER_COUNT <= small_table_bytes(df.sparkSession)
+
+
+def answer_ranks(counts: DataFrame, keys: Sequence[str], values: Values, few_values: bool) -> DataFrame:
     """Answer the rank requests of ``values`` from value counts, in one row per group."""
     value, weight = F.col(VALUE), F.col(WEIGHT)
     running = {"_stop": Running(weight, SUM), values.count_name: Running(weight, SUM, Reach.WHOLE)}
-    placed = running_totals(counts, [VALUE], running, partition_by=keys)
+    placed = (window_totals if few_values else running_totals)(counts, [VALUE], running, partition_by=keys)
     stop = F.col("_stop")
     start = stop - weight
 

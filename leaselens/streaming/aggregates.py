@@ -24,7 +24,7 @@ def stream_tag_counts(spark: SparkSession, data_dir: str, output_dir: str | None
     """Keep the feed's tag vocabulary with its counts. Each batch writes only the tags it has changed."""
     outputs = Store(spark, output_dir)
     counts = tag_counts(first_deliveries(spark, data_dir, "features"), "features")
-    catch_up(counts, outputs, lambda changed: outputs.upsert("tag_counts", changed, ["tag"]), mode="update")
+    catch_up(counts, outputs, lambda changed: outputs.upsert("tag_counts", changed, ["tag"]))
     return outputs.read("tag_counts")
 
 
@@ -48,7 +48,7 @@ def stream_group_encoder(spark: SparkSession, data_dir: str, output_dir: str | N
         *[F.count(name).alias(f"{name}_count") for name in measures],
         *[F.sum(F.col(name).cast("double")).alias(f"{name}_sum") for name in measures],
     )
-    catch_up(totals, outputs, update, mode="update")
+    catch_up(totals, outputs, update)
 
     fallback = outputs.read("fallback").first()
     own = {name: F.when(F.col("is_frequent"), F.try_divide(f"{name}_sum", f"{name}_count")) for name in measures}
@@ -72,9 +72,9 @@ def stream_neighbor_means(spark: SparkSession, data_dir: str, output_dir: str |
     watched = read_table(spark, data_dir, "test_listings").select("listing_id", *POSITION, *named(nothing_yet))
     outputs.read_or_build("neighborhoods", lambda: watched)
 
-    def add(arrivals: DataFrame) -> None:
+    def add(batch: DataFrame) -> None:
         added = {f"added_{name}": stat for name, stat in totals.items()}
-        arrivals = arrivals.withColumn("price", F.col("price").cast("double"))
+        arrivals = checkpoint(batch).withColumn("price", F.col("price").cast("double"))
         searched = neighbor_stats(outputs.read("neighborhoods"), arrivals, NEARBY, added)
         affected = searched.where(F.col("added_neighbor_count") > 0)
         grown = affected.withColumns({name: F.col(name) + F.col(f"added_{name}") for name in totals})
@@ -89,7 +89,8 @@ def stream_weekly_price(spark: SparkSession, data_dir: str, output_dir: str | No
     """Keep the market price over the seven days up to each midnight. Unreadable times are quarantined."""
     outputs = Store(spark, output_dir)
 
-    def update(changed: DataFrame) -> None:
+    def update(batch: DataFrame) -> None:
+        changed = checkpoint(batch)
         rejected = changed.where(F.col("period_end").isNull())
         outputs.append("quarantined_rows", rejected.select("undated.*", F.lit("unreadable_time").alias("reason")))
         outputs.upsert("weekly_prices", changed.dropna(subset="period_end").drop("undated"), ["period_end"])
@@ -104,7 +105,7 @@ def stream_weekly_price(spark: SparkSession, data_dir: str, output_dir: str | No
     prices = periods.agg(
         F.count("*").alias("listing_count"), F.count("price").alias("price_count"), F.avg("price").alias("mean_price")
     )
-    catch_up(prices, outputs, update, mode="update")
+    catch_up(prices, outputs, update)
     return outputs.read("weekly_prices")
 
 
@@ -118,7 +119,7 @@ def stream_trailing_day_mean(spark: SparkSession, data_dir: str, output_dir: str
     stats = {"price_count": Stat("price", "count"), "mean_price": Stat("price", "mean")}
 
     def revise(batch: DataFrame) -> None:
-        arrivals = with_created_at(batch).drop("created").withColumn("day", F.to_date("created_at"))
+        arrivals = with_created_at(checkpoint(batch)).drop("created").withColumn("day", F.to_date("created_at"))
         outputs.append("feed_prices", arrivals.sortWithinPartitions("day"))
         near = _days_around(outputs.read("feed_prices"), arrivals)
         revised = near.where("is_revised").drop("is_revised").union(arrivals.where(F.col("day").isNull()))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from leaselens.listings import stream_table
 from leaselens.sources.store import Store
-from leaselens.storage import checkpoint
 
 # Deliveries may repeat or be late without limit, so stream state grows and has to live on disk.
 _STATE_DEFAULTS = {
@@ -34,22 +33,24 @@ def first_deliveries(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     return feed.dropDuplicates(["listing_id", "_salt"]).drop("_salt").dropDuplicates(["listing_id"])
 
 
-def catch_up(stream: DataFrame, outputs: Store, apply: Callable[[DataFrame], object], mode: str = "append") -> None:
+def catch_up(stream: DataFrame, outputs: Store, apply: Callable[[DataFrame], object]) -> None:
     """Pass everything that has arrived since the last run to ``apply``, batch by batch, then return.
 
     What ``apply`` writes to ``outputs`` is published in one step with the batch's number. A batch that
     Spark delivers again after a stop is thus either still unapplied or recognized and skipped. If
-    nothing has ever arrived, an empty batch creates the tables.
+    nothing has ever arrived, an empty batch creates the tables. A batch holds the rows that are new or
+    changed; ``apply`` has to checkpoint it in order to read it more than once.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        # A batch is computed even if it is skipped, since that is what advances the stream's state.
-        rows = checkpoint(batch)
         if number > outputs.last_batch:
             with outputs.transaction(batch=number):
-                apply(rows)
+                apply(batch)
+        else:
+            # Computing a batch is what advances the stream's own state.
+            batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_once).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(availableNow=True)
     with _state_defaults(stream.sparkSession):
         query = writer.start(checkpointLocation=posixpath.join(outputs.folder, "_stream"))
     try:

@@ -11,6 +11,7 @@ from leaselens.plans.features import save_feature_state
 from leaselens.plans.submission import SUBMISSION_COLUMNS
 from leaselens.plans.training import interest_run
 from leaselens.sources.store import Store
+from leaselens.storage import checkpoint
 from leaselens.streaming.runner import catch_up, first_deliveries
 
 
@@ -22,7 +23,7 @@ def stream_listing_features(spark: SparkSession, data_dir: str, output_dir: str
     state = PipelineModel.load(outputs.path("feature_state"))
 
     def featurize(listings: DataFrame) -> None:
-        outputs.append("feed_features", keep_features(state.transform(listings), ["listing_id"]))
+        outputs.append("feed_features", keep_features(state.transform(checkpoint(listings)), ["listing_id"]))
 
     catch_up(first_deliveries(spark, data_dir, *MODEL_INPUTS), outputs, featurize)
     return outputs.read("feed_features")
@@ -34,7 +35,7 @@ def score_feed(spark: SparkSession, data_dir: str, model_dir: str, output_dir: s
     model = PipelineModel.load(model_dir)
 
     def score(listings: DataFrame) -> None:
-        outputs.append("feed_scores", model.transform(listings).select(*SUBMISSION_COLUMNS))
+        outputs.append("feed_scores", model.transform(checkpoint(listings)).select(*SUBMISSION_COLUMNS))
 
     catch_up(first_deliveries(spark, data_dir, *MODEL_INPUTS), outputs, score)
     return outputs.read("feed_scores")

@@ -10,6 +10,7 @@ from leaselens.operators.tables import latest_rows, update_by_key, use_all_cores
 from leaselens.plans.exports import load_exports
 from leaselens.plans.preparation import latest_corrections
 from leaselens.sources.store import Store
+from leaselens.storage import checkpoint
 from leaselens.streaming.runner import catch_up
 
 _RECENCY = ("received_at", "file_id", "row_key")
@@ -45,9 +46,9 @@ def stream_apply_patches(spark: SparkSession, data_dir: str, output_dir: str | N
     outputs.read_or_build("listings", lambda: read_table(spark, data_dir, "train_listings"))
 
     def merge(touched: DataFrame) -> None:
-        patched = update_by_key(outputs.read("listings"), touched, "listing_id", only_matched=True)
+        patched = update_by_key(outputs.read("listings"), checkpoint(touched), "listing_id", only_matched=True)
         outputs.upsert("listings", patched, ["listing_id"])
 
     corrections = latest_corrections(stream_table(spark, data_dir, "listing_patches"))
-    catch_up(corrections, outputs, merge, mode="update")
+    catch_up(corrections, outputs, merge)
     return outputs.read("listings").select(*corrections.columns)

@@ -6,11 +6,13 @@ from tests.support import AS_IF_LARGE, session_with
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, so that any dependence on the session's zone shows.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        # Tests run thousands of short jobs, which never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

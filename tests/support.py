@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -31,6 +34,25 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+@contextmanager
+def in_background(work: Callable, items: Iterable) -> Iterator[dict[object, Future]]:
+    """Start slow, independent scenarios side by side; each mostly waits on small Spark jobs."""
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {item: pool.submit(work, item) for item in items}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected_jobs(request: pytest.FixtureRequest) -> list[Callable]:
+    """The ``job`` parameters of the selected tests that use the requesting fixture."""
+    return [item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames]
+
+
+def for_each_job(jobs: Iterable[Callable]) -> pytest.MarkDecorator:
+    return pytest.mark.parametrize("job", list(jobs), ids=lambda job: job.__name__)
+
+
 def add_rows(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Add one file to an input table; columns that a row leaves out are null."""
     target = folder / f"{table}.parquet"

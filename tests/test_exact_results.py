@@ -1,35 +1,47 @@
 """Every job whose result SQL can state, held to that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from leaselens.catalog import find_jobs
 from leaselens.expected import expected_sql
 from tests import odd_tables
-from tests.support import AS_IF_LARGE, assert_matches_sql, data_dir, session_with
-
-EXACT_JOBS = {name: job for name, job in find_jobs().items() if expected_sql(job)}
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    data_dir,
+    for_each_job,
+    in_background,
+    selected_jobs,
+    session_with,
+)
 
+EXACT_JOBS = [job for job in find_jobs().values() if expected_sql(job)]
 
-@pytest.fixture(scope="module", params=["given", "odd"])
-def comparisons(request, spark, tmp_path_factory):
-    """The selected comparisons, running side by side since each mostly waits on small Spark jobs."""
-    if request.param == "given":
-        folder, settings = data_dir("sf0.01"), {}
-    else:
-        folder, settings = odd_tables.write(tmp_path_factory.mktemp("odd")), AS_IF_LARGE
 
+def comparing(request, spark, folder, settings):
     def compare(job):
         assert_matches_sql(job(session_with(spark, settings), folder), job, folder)
 
-    wanted = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    names = [params["name"] for params in wanted if params["comparisons"] == request.param]
-    pool = ThreadPoolExecutor(5)
-    yield {name: pool.submit(compare, EXACT_JOBS[name]) for name in names}
-    pool.shutdown(cancel_futures=True)
+    return in_background(compare, selected_jobs(request))
+
+
+@pytest.fixture(scope="module")
+def on_given_tables(request, spark):
+    with comparing(request, spark, data_dir("sf0.01"), {}) as comparisons:
+        yield comparisons
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, spark, tmp_path_factory):
+    with comparing(request, spark, odd_tables.write(tmp_path_factory.mktemp("odd")), AS_IF_LARGE) as comparisons:
+        yield comparisons
+
+
+@for_each_job(EXACT_JOBS)
+def test_job_matches_its_sql(on_given_tables, job):
+    on_given_tables[job].result()
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_sql(comparisons, name):
-    comparisons[name].result()
+@for_each_job(EXACT_JOBS)
+def test_job_matches_its_sql_on_odd_rows_without_broadcasts(on_odd_tables, job):
+    on_odd_tables[job].result()

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from leaselens.plans import amenities, encodings, exploration, exports, features, market, neighborhoods, preparation
-from tests.support import data_dir, plan_of
+from tests.support import data_dir, for_each_job, plan_of
 
 
 @pytest.fixture
@@ -26,15 +26,13 @@ def plans_of(as_if_large, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize(
-    "job",
+@for_each_job(
     [
         features.scoring_feature_table,
         neighborhoods.radius_pairs,
         market.trailing_day_stats,
         encodings.manager_aggregates,
-    ],
-    ids=lambda job: job.__name__,
+    ]
 )
 def test_features_use_equi_joins_stay_in_the_jvm_and_skip_the_long_texts(plans_of, job):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|description", plans_of(job))

@@ -1,5 +1,7 @@
 """Streams fed in several deliveries, with late and repeated rows, and stopped at the worst moments."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,8 +10,9 @@ from leaselens.plans.refresh import refresh_features_after_patches
 from leaselens.sources.store import Store
 from leaselens.streaming import aggregates, scoring, upserts
 from tests import odd_tables
-from tests.support import add_rows, assert_matches_sql, session_with
+from tests.support import add_rows, assert_matches_sql, for_each_job, in_background, selected_jobs, session_with
 
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}
 STREAMED_TABLES = {
     upserts.stream_upsert_listing_files: "listing_files",
     upserts.stream_apply_patches: "listing_patches",
@@ -24,7 +27,7 @@ STREAMED_TABLES = {
 
 @pytest.fixture(scope="module")
 def session(spark):
-    return session_with(spark, {"spark.sql.shuffle.partitions": "2"})
+    return session_with(spark, FEW_PARTITIONS)
 
 
 def deliveries(folder, streamed):
@@ -36,45 +39,55 @@ def deliveries(folder, streamed):
     return rows[: len(rows) // 2], rows[len(rows) // 2 : -4], rows[-4:]
 
 
-def stop_at_publication(patch, output_dir, published):
-    """Fail just before or just after a batch's results become visible, and before Spark notes the batch."""
-    create_file = storage.create_file
+@pytest.fixture(scope="module")
+def stops():
+    """Output folders whose next publication fails, mapped to whether it becomes visible first.
+
+    Either way Spark has not yet noted the batch, and will deliver it again.
+    """
+    planned, create_file = {}, storage.create_file
 
-    def create_and_stop(spark, path, content):
-        is_publication = path.startswith(f"{output_dir}/_manifests")
-        if published or not is_publication:
+    def create_or_stop(spark, path, content):
+        becomes_visible = planned.pop(path.partition("/_manifests")[0], None)
+        if becomes_visible is not False:
             create_file(spark, path, content)
-        if is_publication:
+        if becomes_visible is not None:
             raise OSError("stopped by the test")
 
-    patch.setattr(storage, "create_file", create_and_stop)
-
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(storage, "create_file", create_or_stop)
+        yield planned
 
-@pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
-def test_restarts_lose_and_repeat_nothing(session, job, tmp_path, monkeypatch):
-    table, folders = STREAMED_TABLES[job], (str(tmp_path), str(tmp_path / "out"))
-    first, second, third = deliveries(tmp_path, table)
-    add_rows(tmp_path, table, first)
-    job(session, *folders)
 
-    add_rows(tmp_path, table, second)
-    for published in (False, True):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-            stop_at_publication(patch, folders[1], published)
-            job(session, *folders)
-
-    add_rows(tmp_path, table, third)
-    assert_matches_sql(job(session, *folders), job, tmp_path)
-    assert Store(session, folders[1]).last_batch == 2
-
-
-@pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
-def test_a_stream_can_start_before_anything_has_arrived(session, job, tmp_path):
-    deliveries(tmp_path, STREAMED_TABLES[job])
-    (tmp_path / f"{STREAMED_TABLES[job]}.parquet").mkdir()
-    result = job(session, str(tmp_path))
-    add_rows(tmp_path, STREAMED_TABLES[job], [])
-    assert_matches_sql(result, job, tmp_path)
+@pytest.fixture(scope="module")
+def eventful_runs(request, spark, stops, tmp_path_factory):
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in selected_jobs(request)}
+
+    def scenario(job):
+        folder, table, session = folders[job], STREAMED_TABLES[job], session_with(spark, FEW_PARTITIONS)
+        run = partial(job, session, str(folder), str(folder / "out"))
+        first, second, third = deliveries(folder, table)
+        (folder / f"{table}.parquet").mkdir()
+        run().collect()
+
+        add_rows(folder, table, first)
+        run()
+        add_rows(folder, table, second)
+        for becomes_visible in (False, True):
+            stops[str(folder / "out")] = becomes_visible
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                run()
+        add_rows(folder, table, third)
+        assert_matches_sql(run(), job, folder)
+        assert Store(session, folder / "out").last_batch == 2
+
+    with in_background(scenario, folders) as runs:
+        yield runs
+
+
+@for_each_job(STREAMED_TABLES)
+def test_an_empty_start_and_restarts_lose_and_repeat_nothing(eventful_runs, job):
+    eventful_runs[job].result()
 
 
 def test_an_unreadable_time_is_quarantined_once(session, tmp_path):
