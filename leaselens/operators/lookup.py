@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from leaselens.functions.cells import col, cols
-from leaselens.session import small_table, small_table_bytes
+from leaselens.session import shuffle_tasks, small_table, small_table_bytes
 from leaselens.storage import checkpoint_and_measure
 
 _SALT = "_salt"
@@ -65,7 +65,7 @@ class Lookup:
         if self.is_small:
             table = F.broadcast(table)
         else:
-            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            tasks = shuffle_tasks(rows.sparkSession)
             rows, table = _salt_hot_keys(rows, row_keys, table, table_keys, tasks)
             if self.size_bytes <= tasks * _HASHED_BYTES_PER_TASK:
                 table = table.hint("shuffle_hash")

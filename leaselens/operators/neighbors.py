@@ -22,6 +22,7 @@ from leaselens.operators.ranks import (
     side_by_side,
     value_counts,
 )
+from leaselens.session import shuffle_tasks
 from leaselens.storage import checkpoint
 
 _ROWS_PER_BUNDLE = 256
@@ -64,7 +65,7 @@ class NeighborIndex:
         keys = self._area.probe_columns
         positions = self._area.located(df, keys).select(*keys).distinct()
         if len(self._grids) > 1 or not self._grids[0].reads_probes_once:
-            positions = checkpoint(positions)
+            positions = _dealt_out(positions)
         totals_grid, *count_grids = self._grids
         answers = [self._merge_totals(totals_grid.matches(positions), keys)]
         for grid, values in zip(count_grids, self._summary.ordered):
@@ -93,7 +94,7 @@ def radius_join(
     The two mappings go from output names to the columns taken from each side. Rows at one position
     travel through the search in bundles and are unpacked only once their positions have matched.
     """
-    probes = checkpoint(_bundles(df, area, area.probe_columns, columns, "_rows"))
+    probes = _dealt_out(_bundles(df, area, area.probe_columns, columns, "_rows"))
     grid = SiteGrid(_bundles(history, area, area.site_columns, history_columns, "_history_rows"), area)
     distance = resolve_metric(area.metric).distance(cols(area.probe_columns), cols(area.site_columns))
     pairs = grid.matches(probes).select(F.inline("_rows"), "_history_rows", distance.alias("distance"))
@@ -124,6 +125,11 @@ def approximate_box_stats(
     return attach_results(df, cell, Lookup.build(boxes, keys), summary)
 
 
+def _dealt_out(probes: DataFrame) -> DataFrame:
+    """Store probes evenly over all tasks. They are few bytes but much work, which Spark's own sizing misses."""
+    return checkpoint(probes.repartition(shuffle_tasks(probes.sparkSession)))
+
+
 def _merge_counts(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sites.groupBy(*keys, VALUE).agg(F.sum(WEIGHT).alias(WEIGHT))
 

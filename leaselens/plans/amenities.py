@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leaselens.listings import AMENITY_PATTERNS, labeled, read_table
 from leaselens.operators import tags
 from leaselens.operators.profile import flag_lift
+from leaselens.operators.tables import use_all_cores
 from leaselens.session import small_table
 
 
@@ -36,11 +37,11 @@ def tag_vocabulary_search(spark: SparkSession, data_dir: str, candidates: Sequen
 
 def tag_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags that the rules of ``tag_rules`` set for each listing."""
-    listings = read_table(spark, data_dir, "train_listings").select("listing_id", "features")
+    listings = use_all_cores(read_table(spark, data_dir, "train_listings").select("listing_id", "features"))
     return tags.match_rules(listings, "features", read_table(spark, data_dir, "tag_rules"), "flags").drop("features")
 
 
 def amenity_interest_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean interest with and without each of the model's amenity flags, and the ratio of the two."""
-    flagged = tags.flag_patterns(labeled(read_table(spark, data_dir, "train_listings")), "features", AMENITY_PATTERNS)
-    return flag_lift(flagged, list(AMENITY_PATTERNS), "label")
+    listings = use_all_cores(labeled(read_table(spark, data_dir, "train_listings")))
+    return flag_lift(tags.flag_patterns(listings, "features", AMENITY_PATTERNS), list(AMENITY_PATTERNS), "label")

@@ -12,6 +12,7 @@ from leaselens.listings import AMENITY_PATTERNS, NEARBY, is_holdout, labeled, re
 from leaselens.ml.history_stages import GroupStats, NeighborStats, Rollup
 from leaselens.ml.row_stages import CopyColumns, Formula, MapCells, TagFlags, TimeParts
 from leaselens.operators.columns import keep_features
+from leaselens.operators.tables import use_all_cores
 from leaselens.session import run_concurrently
 from leaselens.sources.store import Store
 
@@ -95,6 +96,11 @@ def fit_recipe(stages: Sequence[Estimator | Transformer], history: DataFrame) ->
     return PipelineModel(run_concurrently(history.sparkSession, fitted, stages))
 
 
+def feature_table(state: PipelineModel, listings: DataFrame, keys: Sequence[str] = ("listing_id",)) -> DataFrame:
+    """Apply fitted state to stored listings, and keep only ``keys`` and the features."""
+    return keep_features(state.transform(use_all_cores(listings)), keys)
+
+
 def load_labeled(spark: SparkSession, data_dir: str, outputs: Store) -> DataFrame:
     """The labeled training listings. The others are set aside in ``quarantined_rows``."""
     listings = read_table(spark, data_dir, "train_listings")
@@ -110,7 +116,7 @@ def training_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
         state = fit_recipe(full_recipe(), listings.where(~F.col("is_holdout")))
         outputs.write_together(
             lambda: outputs.write_files("feature_state", state.save),
-            lambda: outputs.replace("training_features", keep_features(state.transform(listings), LABELED_KEYS)),
+            lambda: outputs.replace("training_features", feature_table(state, listings, LABELED_KEYS)),
         )
     return outputs.read("training_features")
 
@@ -124,13 +130,13 @@ def save_feature_state(spark: SparkSession, data_dir: str, outputs: Store) -> st
 def scoring_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the 30 features for unlabeled listings from saved state alone, without the training table."""
     state = PipelineModel.load(save_feature_state(spark, data_dir, Store(spark, output_dir)))
-    return keep_features(state.transform(read_table(spark, data_dir, "test_listings")), ["listing_id"])
+    return feature_table(state, read_table(spark, data_dir, "test_listings"))
 
 
 def build_compact_features(spark: SparkSession, data_dir: str, outputs: Store) -> DataFrame:
     """The 17 features of all labeled listings, fitted on those same listings."""
     listings = load_labeled(spark, data_dir, outputs)
-    return keep_features(fit_recipe(compact_recipe(), listings).transform(listings), ["listing_id", "label"])
+    return feature_table(fit_recipe(compact_recipe(), listings), listings, ["listing_id", "label"])
 
 
 def compact_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

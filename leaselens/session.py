@@ -41,6 +41,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_table_bytes(spark: SparkSession) -> int:
     """The size up to which the session lets one task hold a table: its broadcast threshold."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from leaselens.listings import stream_table
 from leaselens.sources.store import Store
 
+# With this session setting, such as "1 minute", streams keep running instead of returning once caught up.
+INTERVAL_SETTING = "spark.leaselens.streamInterval"
+
 # Deliveries may repeat or be late without limit, so stream state grows and has to live on disk.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,7 +53,9 @@ def catch_up(stream: DataFrame, outputs: Store, apply: Callable[[DataFrame], obj
             # Computing a batch is what advances the stream's own state.
             batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(availableNow=True)
+    interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
     with _state_defaults(stream.sparkSession):
         query = writer.start(checkpointLocation=posixpath.join(outputs.folder, "_stream"))
     try:

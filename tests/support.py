@@ -54,11 +54,12 @@ def for_each_job(jobs: Iterable[Callable]) -> pytest.MarkDecorator:
 
 
 def add_rows(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
-    """Add one file to an input table; columns that a row leaves out are null."""
+    """Add one file to an input table, all at once; columns that a row leaves out are null."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     part = target / f"part-{len(list(target.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), part)
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), target / ".unfinished")
+    (target / ".unfinished").rename(part)
 
 
 def given_rows(scale: str, table: str) -> list[dict]:

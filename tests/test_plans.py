@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from leaselens.operators.tables import use_all_cores
 from leaselens.plans import amenities, encodings, exploration, exports, features, market, neighborhoods, preparation
 from tests.support import data_dir, for_each_job, plan_of
 
@@ -53,7 +54,14 @@ def test_features_use_equi_joins_stay_in_the_jvm_and_skip_the_long_texts(plans_o
 )
 def test_row_work_and_reports_need_one_scan(plans_of, job, shuffles):
     plan = plans_of(job)
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
+    # Round-robin exchanges only spread a table of a few files over the cores.
+    assert (plan.count("FileScan"), len(re.findall("Exchange (?!RoundRobin)", plan))) == (1, shuffles)
+
+
+def test_only_tables_of_few_partitions_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert "RoundRobin" in plan_of(use_all_cores(spark.range(0, 100, 1, 1)))
+    assert "Exchange" not in plan_of(use_all_cores(spark.range(0, 100, 1, cores + 1)))
 
 
 def test_filters_and_column_choices_reach_the_scan(plans_of):

@@ -1,5 +1,6 @@
 """Streams fed in several deliveries, with late and repeated rows, and stopped at the worst moments."""
 
+import time
 from functools import partial
 
 import pytest
@@ -9,6 +10,7 @@ from leaselens import storage
 from leaselens.plans.refresh import refresh_features_after_patches
 from leaselens.sources.store import Store
 from leaselens.streaming import aggregates, scoring, upserts
+from leaselens.streaming.runner import INTERVAL_SETTING
 from tests import odd_tables
 from tests.support import add_rows, assert_matches_sql, for_each_job, in_background, selected_jobs, session_with
 
@@ -101,6 +103,23 @@ def test_an_unreadable_time_is_quarantined_once(session, tmp_path):
     assert [(row.listing_id, row.reason) for row in quarantined.collect()] == [(1, "unreadable_time")]
 
 
+def test_a_stream_with_an_interval_keeps_running_until_stopped(spark, tmp_path):
+    session = session_with(spark, {**FEW_PARTITIONS, INTERVAL_SETTING: "200 milliseconds"})
+    (tmp_path / "listing_feed.parquet").mkdir()
+    job = aggregates.stream_tag_counts
+    with in_background(lambda job: job(session, str(tmp_path), str(tmp_path / "out")), [job]) as runs:
+        while not session.streams.active and not runs[job].done():
+            time.sleep(0.1)
+        (query,) = session.streams.active
+        try:
+            for key in range(2):
+                add_rows(tmp_path, "listing_feed", [{"listing_id": key, "features": ["Pool"]}])
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert runs[job].result().collect() == [("pool", 2)]
+
+
 def test_repeated_refreshes_equal_a_fresh_fit(session, tmp_path):
     folders = (str(tmp_path), str(tmp_path / "out"))
     for part in deliveries(tmp_path, "listing_patches")[:2]:
