@@ -11,7 +11,7 @@ import copy
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 
@@ -36,7 +36,7 @@ class Store:
         self.folder = str(folder) if folder else storage.run_folder(spark, "outputs")
         self._manifests = posixpath.join(self.folder, "_manifests")
         self._in_transaction = False
-        self._manifest = {"version": 0, "last_batch": -1, "outputs": {}}
+        self._manifest = {"version": 0, "batches": {}, "outputs": {}}
         if published := storage.list_names(spark, self._manifests):
             self._manifest = json.loads(storage.read_file(spark, posixpath.join(self._manifests, published[-1])))
 
@@ -46,10 +46,9 @@ class Store:
     def __iter__(self) -> Iterator[str]:
         return iter(self._manifest["outputs"])
 
-    @property
-    def last_batch(self) -> int:
-        """The last stream batch whose changes were published, or -1."""
-        return self._manifest["last_batch"]
+    def last_batch(self, stream: str) -> int:
+        """The last batch of a stream whose changes were published, or -1."""
+        return self._manifest["batches"].get(stream, -1)
 
     def paths(self, name: str) -> list[str]:
         """The folders that currently hold an output, oldest first."""
@@ -66,8 +65,8 @@ class Store:
         return self._read_parts(output, output["parts"])
 
     @contextmanager
-    def transaction(self, batch: int | None = None) -> Iterator[None]:
-        """Publish all writes of the block together, and with them the number of a stream batch."""
+    def transaction(self, batches: Mapping[str, int] | None = None) -> Iterator[None]:
+        """Publish all writes of the block together, and with them the stream batches that they stem from."""
         if self._in_transaction:
             yield
             return
@@ -76,8 +75,7 @@ class Store:
         try:
             yield
             self._manifest["version"] += 1
-            if batch is not None:
-                self._manifest["last_batch"] = batch
+            self._manifest["batches"].update(batches or {})
             path = posixpath.join(self._manifests, f"{self._manifest['version']:012d}.json")
             storage.create_file(self.spark, path, json.dumps(self._manifest).encode())
         except BaseException:

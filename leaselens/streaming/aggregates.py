@@ -24,7 +24,7 @@ def stream_tag_counts(spark: SparkSession, data_dir: str, output_dir: str | None
     """Keep the feed's tag vocabulary with its counts. Each batch writes only the tags it has changed."""
     outputs = Store(spark, output_dir)
     counts = tag_counts(first_deliveries(spark, data_dir, "features"), "features")
-    catch_up(counts, outputs, lambda changed: outputs.upsert("tag_counts", changed, ["tag"]))
+    catch_up("tags", counts, outputs, lambda changed: outputs.upsert("tag_counts", changed, ["tag"]))
     return outputs.read("tag_counts")
 
 
@@ -48,7 +48,7 @@ def stream_group_encoder(spark: SparkSession, data_dir: str, output_dir: str | N
         *[F.count(name).alias(f"{name}_count") for name in measures],
         *[F.sum(F.col(name).cast("double")).alias(f"{name}_sum") for name in measures],
     )
-    catch_up(totals, outputs, update)
+    catch_up("managers", totals, outputs, update)
 
     fallback = outputs.read("fallback").first()
     own = {name: F.when(F.col("is_frequent"), F.try_divide(f"{name}_sum", f"{name}_count")) for name in measures}
@@ -80,7 +80,7 @@ def stream_neighbor_means(spark: SparkSession, data_dir: str, output_dir: str |
         grown = affected.withColumns({name: F.col(name) + F.col(f"added_{name}") for name in totals})
         outputs.upsert("neighborhoods", grown.drop(*added), ["listing_id"])
 
-    catch_up(first_deliveries(spark, data_dir, *POSITION, "price"), outputs, add)
+    catch_up("neighborhoods", first_deliveries(spark, data_dir, *POSITION, "price"), outputs, add)
     mean_price = F.try_divide("price_sum", "price_count").alias("mean_price")
     return outputs.read("neighborhoods").select("listing_id", "neighbor_count", mean_price)
 
@@ -92,7 +92,7 @@ def stream_weekly_price(spark: SparkSession, data_dir: str, output_dir: str | No
     def update(batch: DataFrame) -> None:
         changed = checkpoint(batch)
         rejected = changed.where(F.col("period_end").isNull())
-        outputs.append("quarantined_rows", rejected.select("undated.*", F.lit("unreadable_time").alias("reason")))
+        outputs.append("quarantined_times", rejected.select("undated.*", F.lit("unreadable_time").alias("reason")))
         outputs.upsert("weekly_prices", changed.dropna(subset="period_end").drop("undated"), ["period_end"])
 
     # A period includes its end, so a listing made at midnight counts towards the day before.
@@ -105,7 +105,7 @@ def stream_weekly_price(spark: SparkSession, data_dir: str, output_dir: str | No
     prices = periods.agg(
         F.count("*").alias("listing_count"), F.count("price").alias("price_count"), F.avg("price").alias("mean_price")
     )
-    catch_up(prices, outputs, update)
+    catch_up("weekly_prices", prices, outputs, update)
     return outputs.read("weekly_prices")
 
 
@@ -126,7 +126,7 @@ def stream_trailing_day_mean(spark: SparkSession, data_dir: str, output_dir: str
         means = trailing_stats(revised, near, "created_at", timedelta(days=1), stats)
         outputs.upsert("trailing_means", means.select("listing_id", *stats), ["listing_id"])
 
-    catch_up(first_deliveries(spark, data_dir, "created", "price"), outputs, revise)
+    catch_up("trailing_means", first_deliveries(spark, data_dir, "created", "price"), outputs, revise)
     return outputs.read("trailing_means")
 
 

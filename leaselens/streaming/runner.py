@@ -36,18 +36,19 @@ def first_deliveries(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     return feed.dropDuplicates(["listing_id", "_salt"]).drop("_salt").dropDuplicates(["listing_id"])
 
 
-def catch_up(stream: DataFrame, outputs: Store, apply: Callable[[DataFrame], object]) -> None:
-    """Pass everything that has arrived since the last run to ``apply``, batch by batch, then return.
+def catch_up(name: str, stream: DataFrame, outputs: Store, apply: Callable[[DataFrame], object]) -> None:
+    """Pass the rows that are new or changed since the last run under ``name`` to ``apply``, batch by batch.
 
     What ``apply`` writes to ``outputs`` is published in one step with the batch's number. A batch that
-    Spark delivers again after a stop is thus either still unapplied or recognized and skipped. If
-    nothing has ever arrived, an empty batch creates the tables. A batch holds the rows that are new or
-    changed; ``apply`` has to checkpoint it in order to read it more than once.
+    Spark delivers again after a stop is thus either still unapplied or recognized and skipped.
+
+    ``apply`` has to checkpoint a batch in order to read it more than once. If nothing has ever arrived,
+    it gets an empty batch, so that its tables exist.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        if number > outputs.last_batch:
-            with outputs.transaction(batch=number):
+        if number > outputs.last_batch(name):
+            with outputs.transaction({name: number}):
                 apply(batch)
         else:
             # Computing a batch is what advances the stream's own state.
@@ -57,12 +58,12 @@ def catch_up(stream: DataFrame, outputs: Store, apply: Callable[[DataFrame], obj
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
     with _state_defaults(stream.sparkSession):
-        query = writer.start(checkpointLocation=posixpath.join(outputs.folder, "_stream"))
+        query = writer.start(checkpointLocation=posixpath.join(outputs.folder, "_streams", name))
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if outputs.last_batch < 0:
+    if outputs.last_batch(name) < 0:
         with outputs.transaction():
             apply(stream.sparkSession.createDataFrame([], stream.schema))
 

@@ -25,7 +25,7 @@ def stream_listing_features(spark: SparkSession, data_dir: str, output_dir: str
     def featurize(listings: DataFrame) -> None:
         outputs.append("feed_features", keep_features(state.transform(checkpoint(listings)), ["listing_id"]))
 
-    catch_up(first_deliveries(spark, data_dir, *MODEL_INPUTS), outputs, featurize)
+    catch_up("features", first_deliveries(spark, data_dir, *MODEL_INPUTS), outputs, featurize)
     return outputs.read("feed_features")
 
 
@@ -37,11 +37,11 @@ def score_feed(spark: SparkSession, data_dir: str, model_dir: str, output_dir: s
     def score(listings: DataFrame) -> None:
         outputs.append("feed_scores", model.transform(checkpoint(listings)).select(*SUBMISSION_COLUMNS))
 
-    catch_up(first_deliveries(spark, data_dir, *MODEL_INPUTS), outputs, score)
+    catch_up("scores", first_deliveries(spark, data_dir, *MODEL_INPUTS), outputs, score)
     return outputs.read("feed_scores")
 
 
 def stream_score_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the interest model unless the output folder has it, then score the feed from the saved copy."""
     run = interest_run(spark, data_dir, output_dir)
-    return score_feed(spark, data_dir, run.train(), run.outputs.folder)
+    return score_feed(spark, data_dir, run.model_dir(), run.outputs.folder)

@@ -32,7 +32,7 @@ def stream_upsert_listing_files(spark: SparkSession, data_dir: str, output_dir:
         outputs.append("quarantined_rows", nameless)
         outputs.upsert("listings", winners, ["listing_id"])
 
-    catch_up(stream_table(spark, data_dir, "listing_files"), outputs, upsert)
+    catch_up("exports", stream_table(spark, data_dir, "listing_files"), outputs, upsert)
     return outputs.read("listings").select(*LISTING_SCHEMA.names, "file_id", "kind")
 
 
@@ -50,5 +50,5 @@ def stream_apply_patches(spark: SparkSession, data_dir: str, output_dir: str | N
         outputs.upsert("listings", patched, ["listing_id"])
 
     corrections = latest_corrections(stream_table(spark, data_dir, "listing_patches"))
-    catch_up(corrections, outputs, merge)
+    catch_up("patches", corrections, outputs, merge)
     return outputs.read("listings").select(*corrections.columns)

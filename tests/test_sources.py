@@ -14,6 +14,7 @@ from leaselens.plans import exports
 from leaselens.session import small_table
 from leaselens.sources import column_json
 from leaselens.sources.csv_files import read_csv
+from leaselens.sources.discovery import discover_columns, infer_schema, read_column_json
 from leaselens.sources.store import Store
 from tests.support import add_rows, assert_same_rows, plan_of
 
@@ -78,22 +79,22 @@ def test_value_types_are_discovered_and_turned_into_a_schema(spark):
         ("none", 2, 1, 1, "empty"),
         ("tags", 2, 2, 0, "array"),
     ]
-    assert_same_rows(column_json.discover_columns(table).collect(), expected)
+    assert_same_rows(discover_columns(table).collect(), expected)
     inferred = "struct<N:variant,a.b:boolean,big:variant,n:double,none:variant,tags:array<string>>"
-    assert column_json.infer_schema(table).simpleString() == inferred
+    assert infer_schema(table).simpleString() == inferred
 
 
 def test_a_folder_can_be_read_with_no_schema_or_with_chosen_columns(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"floor": {"1": 3}, "note": {"1": "quiet", "2": "loud"}}')
-    everything = column_json.read(spark, str(tmp_path))
+    everything = read_column_json(spark, str(tmp_path))
     assert_same_rows(everything.drop("file_path").collect(), [("1", 3, "quiet"), ("2", None, "loud")])
-    chosen = column_json.read(spark, str(tmp_path), columns=["note", "floor"])
+    chosen = read_column_json(spark, str(tmp_path), columns=["note", "floor"])
     assert chosen.columns == ["file_path", "row_key", "note", "floor"]
     with pytest.raises(ValueError, match="Unknown columns"):
-        column_json.read(spark, str(tmp_path), columns=["Floor"])
+        read_column_json(spark, str(tmp_path), columns=["Floor"])
     (tmp_path / "b.json").write_text('{"floor": ')
     with pytest.raises(Exception, match=r"b\.json is malformed"):
-        column_json.read(spark, str(tmp_path)).collect()
+        read_column_json(spark, str(tmp_path)).collect()
 
 
 def test_ingest_keeps_undeclared_columns_and_quarantines_bad_files(spark, tmp_path):
@@ -143,12 +144,12 @@ def test_a_second_export_replaces_the_first_and_can_omit_the_key(spark, tmp_path
 def test_a_failed_transaction_publishes_nothing(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.replace("a", spark.range(1))
-    with pytest.raises(KeyboardInterrupt), store.transaction(batch=4):
+    with pytest.raises(KeyboardInterrupt), store.transaction({"feed": 4}):
         store.replace("a", spark.range(2))
         store.append("b", spark.range(3))
         raise KeyboardInterrupt
     for view in (store, Store(spark, tmp_path)):
-        assert (list(view), view.read("a").count(), view.last_batch) == (["a"], 1, -1)
+        assert (list(view), view.read("a").count(), view.last_batch("feed")) == (["a"], 1, -1)
 
 
 def test_a_second_writer_cannot_overwrite_a_published_version(spark, tmp_path):

@@ -81,7 +81,8 @@ def eventful_runs(request, spark, stops, tmp_path_factory):
                 run()
         add_rows(folder, table, third)
         assert_matches_sql(run(), job, folder)
-        assert Store(session, folder / "out").last_batch == 2
+        (stream,) = (folder / "out" / "_streams").iterdir()
+        assert Store(session, folder / "out").last_batch(stream.name) == 2
 
     with in_background(scenario, folders) as runs:
         yield runs
@@ -99,7 +100,7 @@ def test_an_unreadable_time_is_quarantined_once(session, tmp_path):
         periods = aggregates.stream_weekly_price(session, str(tmp_path), str(tmp_path / "out"))
     counts = sorted((row.period_end.day, row.listing_count) for row in periods.collect())
     assert counts == [(day, 1) for day in range(5, 12)]
-    quarantined = Store(session, tmp_path / "out").read("quarantined_rows")
+    quarantined = Store(session, tmp_path / "out").read("quarantined_times")
     assert [(row.listing_id, row.reason) for row in quarantined.collect()] == [(1, "unreadable_time")]
 
 
