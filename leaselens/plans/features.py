@@ -50,13 +50,14 @@ def group_recipe() -> Stages:
 
 
 def full_recipe() -> Stages:
-    """The 30 features of the interest model."""
+    """The 30 features of the interest model. The two lists are reduced first, so that no join shuffles them."""
     return [
         TagFlags(column="features", patterns=AMENITY_PATTERNS),
+        MapCells(columns=["photos"], function=len, prefix=""),
         NeighborStats(columns=["interest_level", "price"], coordinates=NEARBY.coordinates, radius=NEARBY.radius),
         raw_columns(),
         price_gap("price_diff", "feature_price_mean_nbr_chebyshev"),
-        MapCells(columns=["photos"], function=len),
+        CopyColumns(columns=["photos_len"]),
         *group_recipe(),
         TimeParts(column="created", parts=["month", "day"]),
         *price_ratios(),

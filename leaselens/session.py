@@ -16,22 +16,23 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+_START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Results do not depend on any of them."""
-    builder = SparkSession.builder.appName("leaselens").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session that suits these jobs. They give the same results in any other session."""
+    builder = SparkSession.builder.appName("leaselens").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.conf.get(_BROADCAST_THRESHOLD, None) is None:
+        spark.conf.set(_BROADCAST_THRESHOLD, "64m")
+    return spark
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -48,7 +49,7 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 def small_table_bytes(spark: SparkSession) -> int:
     """The size up to which the session lets one task hold a table: its broadcast threshold."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    setting = spark.conf.get(_BROADCAST_THRESHOLD).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 

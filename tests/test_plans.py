@@ -58,6 +58,12 @@ def test_row_work_and_reports_need_one_scan(plans_of, job, shuffles):
     assert (plan.count("FileScan"), len(re.findall("Exchange (?!RoundRobin)", plan))) == (1, shuffles)
 
 
+def test_no_join_of_the_feature_table_shuffles_a_list(as_if_large, capsys):
+    features.scoring_feature_table(as_if_large, data_dir("sf0.001")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)\nArguments: hashpartitioning", capsys.readouterr().out)
+    assert shuffled and not any("photos#" in columns or "features#" in columns for columns in shuffled)
+
+
 def test_only_tables_of_few_partitions_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "RoundRobin" in plan_of(use_all_cores(spark.range(0, 100, 1, 1)))

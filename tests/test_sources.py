@@ -137,8 +137,8 @@ def test_a_second_export_replaces_the_first_and_can_omit_the_key(spark, tmp_path
     add_rows(tmp_path, "train_listings", [{"listing_id": 1, "price": 5}])
     exports.export_listings_csv(spark, str(tmp_path), str(tmp_path / "out"))
     assert exports.export_listings_csv(spark, str(tmp_path), str(tmp_path / "out"), with_key=False).count() == 1
-    (part,) = Path(Store(spark, tmp_path / "out").path("listings_csv")).glob("*.csv")
-    assert part.read_text().startswith("manager_id,building_id,")
+    parts = list(Path(Store(spark, tmp_path / "out").path("listings_csv")).glob("*.csv"))
+    assert parts and all(part.read_text().startswith("manager_id,building_id,") for part in parts)
 
 
 def test_a_failed_transaction_publishes_nothing(spark, tmp_path):
