@@ -2,7 +2,7 @@
 
 Every write goes to a new subfolder. A small numbered manifest then names the subfolders that make up
 each output, so readers see all of a change or none of it, and a failed rerun leaves the earlier
-result in place. Subfolders that the latest manifest does not name can be expired by the owner.
+result in place.
 """
 
 from __future__ import annotations
@@ -59,6 +59,12 @@ class Store:
         (path,) = self.paths(name)
         return path
 
+    def superseded_paths(self) -> list[str]:
+        """Folders left by earlier or failed writes, which the owner may expire while no job is using them."""
+        written = [f"{name}/{part}" for name in self for part in storage.list_names(self.spark, self._absolute(name))]
+        current = {part for output in self._manifest["outputs"].values() for part in output["parts"]}
+        return [self._absolute(part) for part in written if part not in current]
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Later changes do not affect the returned DataFrame."""
         output = self._manifest["outputs"][name]

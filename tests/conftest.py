@@ -1,6 +1,7 @@
 import pytest
 
 from leaselens.session import build_session
+from tests import odd_tables
 from tests.support import AS_IF_LARGE, session_with
 
 
@@ -22,3 +23,8 @@ def spark():
 @pytest.fixture(scope="session")
 def as_if_large(spark):
     return session_with(spark, AS_IF_LARGE)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())

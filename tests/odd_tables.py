@@ -129,8 +129,8 @@ def build() -> dict[str, list[dict]]:
     }
 
 
-def write(folder: Path) -> str:
-    for table, rows in build().items():
+def write(folder: Path, tables: dict[str, list[dict]]) -> str:
+    for table, rows in tables.items():
         for part in range(2):
             add_rows(folder, table, rows[part::2])
     return str(folder)

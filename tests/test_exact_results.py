@@ -4,7 +4,6 @@ import pytest
 
 from leaselens.catalog import find_jobs
 from leaselens.expected import expected_sql
-from tests import odd_tables
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
@@ -32,8 +31,8 @@ def on_given_tables(request, spark):
 
 
 @pytest.fixture(scope="module")
-def on_odd_tables(request, spark, tmp_path_factory):
-    with comparing(request, spark, odd_tables.write(tmp_path_factory.mktemp("odd")), AS_IF_LARGE) as comparisons:
+def on_odd_tables(request, spark, odd_dir):
+    with comparing(request, spark, odd_dir, AS_IF_LARGE) as comparisons:
         yield comparisons
 
 

@@ -150,6 +150,8 @@ def test_a_failed_transaction_publishes_nothing(spark, tmp_path):
         raise KeyboardInterrupt
     for view in (store, Store(spark, tmp_path)):
         assert (list(view), view.read("a").count(), view.last_batch("feed")) == (["a"], 1, -1)
+    (abandoned,) = store.superseded_paths()
+    assert spark.read.parquet(abandoned).count() == 2
 
 
 def test_a_second_writer_cannot_overwrite_a_published_version(spark, tmp_path):

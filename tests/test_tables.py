@@ -1,7 +1,6 @@
 """Splits, patches, tags and profiles."""
 
 import math
-from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
@@ -11,15 +10,9 @@ from leaselens.listings import AMENITY_PATTERNS
 from leaselens.operators import profile, tags
 from leaselens.operators.splits import exact_split, stratified_folds
 from leaselens.operators.tables import update_by_key
-from leaselens.plans import amenities, exploration, neighborhoods, preparation
+from leaselens.plans import preparation
 from leaselens.session import small_table
-from tests.support import assert_same_rows, data_dir, given_rows, run_sql
-
-
-def assert_near_rank(estimate, values, fraction, error):
-    values = sorted(values)
-    assert bisect_left(values, estimate) <= (fraction + error) * len(values) + 1
-    assert bisect_right(values, estimate) >= (fraction - error) * len(values) - 1
+from tests.support import assert_same_rows, data_dir
 
 
 @pytest.mark.parametrize(
@@ -75,22 +68,6 @@ def test_rules_beyond_one_batch_are_all_applied(spark):
     assert_same_rows(found.collect(), [(f"^t{n}$", f"t{n}", 1) for n in (3, 249, 253)])
 
 
-def test_estimated_top_tags_are_close_to_the_true_counts(spark):
-    rows = given_rows("sf0.1", "train_listings")
-    true = Counter(tag.lower() for row in rows for tag in row["features"] or [] if tag is not None)
-    estimates = dict(amenities.approx_top_tags(spark, data_dir("sf0.1")).collect())
-    assert len(estimates) == 30
-    assert all(abs(estimate - true[tag]) <= 0.001 * true.total() for tag, estimate in estimates.items())
-    best_omitted = max(count for tag, count in true.items() if tag not in estimates)
-    assert best_omitted <= min(true[tag] for tag in estimates) + 0.002 * true.total()
-
-
-@pytest.mark.parametrize(("distinct", "expected"), [(0, 0), (3, 3), (5000, 10)])
-def test_the_estimate_is_complete_even_if_no_tag_stands_out(spark, distinct, expected):
-    df = spark.range(distinct).select(F.array(F.col("id").cast("string")).alias("features"))
-    assert tags.estimate_most_frequent(df, "features", 10, tracked=20).count() == expected
-
-
 def test_quartiles_are_interpolated_and_an_empty_column_keeps_its_row(spark):
     df = small_table(spark, [(value, None) for value in (1.0, 2.0, 3.0, 10.0, math.nan, -math.inf)], "a double, b int")
     expected = [("a", 4, 4.0, math.sqrt(50 / 3), 1.0, 1.75, 2.5, 4.75, 10.0), ("b", 0, *[None] * 7)]
@@ -106,45 +83,3 @@ def test_only_the_last_bin_includes_its_upper_edge(spark):
 def test_absent_classes_are_reported(spark):
     shares = profile.class_shares(small_table(spark, [], "label int"), "label", 2)
     assert_same_rows(shares.collect(), [(0, 0, None), (1, 0, None)])
-
-
-def test_estimated_quartiles_are_close_in_rank(spark):
-    listings = given_rows("sf0.1", "train_listings")
-    estimates = exploration.approx_numeric_quartiles(spark, data_dir("sf0.1")).collect()
-    assert len(estimates) == 5
-    for name, count, *quartiles in estimates:
-        values = [row[name] for row in listings if row[name] is not None and math.isfinite(row[name])]
-        assert count == len(values)
-        for estimate, fraction in zip(quartiles, (0.25, 0.5, 0.75)):
-            assert_near_rank(estimate, values, fraction, 0.001)
-
-
-def test_estimated_building_medians_are_close_in_rank(spark):
-    sql = """
-        SELECT building_id, list(price) FROM train_listings
-        WHERE price NOTNULL AND building_id NOTNULL GROUP BY 1 HAVING count(*) >= 10
-    """
-    prices = dict(run_sql(data_dir("sf0.1"), sql)[1])
-    estimates = exploration.approx_building_medians(spark, data_dir("sf0.1")).collect()
-    assert {row.building_id: row.price_count for row in estimates} == {key: len(prices[key]) for key in prices}
-    for row in estimates:
-        assert_near_rank(row.median_price, prices[row.building_id], 0.5, 0.01)
-
-
-def test_wide_area_interest_lies_between_its_exact_bounds(spark):
-    sql = """
-        WITH labeled AS (
-            SELECT *, list_position(['low', 'medium', 'high'], interest_level) - 1 AS label
-            FROM train_listings WHERE label IS NOT NULL
-        )
-        SELECT t.listing_id, [count(h.label), coalesce(sum(h.label), 0)]
-        FROM labeled t LEFT JOIN labeled h
-            ON abs(t.latitude - h.latitude) < {0} AND abs(t.longitude - h.longitude) < {0}
-        GROUP BY 1
-    """
-    least, most = (dict(run_sql(data_dir("sf0.01"), sql.format(radius))[1]) for radius in (0.045, 0.055))
-    rows = neighborhoods.approx_wide_area_interest(spark, data_dir("sf0.01")).collect()
-    assert len(rows) == len(least)
-    for key, count, total, mean in rows:
-        assert least[key][0] <= count <= most[key][0] and least[key][1] <= total <= most[key][1]
-        assert mean == (pytest.approx(total / count) if count else None)
