@@ -77,7 +77,8 @@ def search_vocabulary(vocabulary: DataFrame, patterns: DataFrame) -> DataFrame:
     for number, batch in enumerate(_batches(patterns.distinct())):
         hits = F.array_compact(F.array(*[F.when(_contains(F.col("tag"), pattern), pattern) for (pattern,) in batch]))
         found = (checkpoint(found) if number else found).withColumn("_found", F.concat("_found", hits))
-    return found.select(F.explode("_found").alias(name), *vocabulary.columns)
+    # From a plain explode Catalyst infers a filter, and would push the patterns down to every occurrence.
+    return found.select(F.explode_outer("_found").alias(name), *vocabulary.columns).dropna(subset=name)
 
 
 def _searchable(tags: str) -> Column:

@@ -64,6 +64,11 @@ def test_no_join_of_the_feature_table_shuffles_a_list(as_if_large, capsys):
     assert shuffled and not any("photos#" in columns or "features#" in columns for columns in shuffled)
 
 
+def test_patterns_are_tried_on_the_vocabulary_and_not_on_every_occurrence(plans_of):
+    after_counting, _, before_counting = plans_of(amenities.tag_vocabulary_search).partition("Exchange")
+    assert "RLIKE" in after_counting and "RLIKE" not in before_counting
+
+
 def test_only_tables_of_few_partitions_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "RoundRobin" in plan_of(use_all_cores(spark.range(0, 100, 1, 1)))
