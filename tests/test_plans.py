@@ -64,8 +64,9 @@ def test_no_join_of_the_feature_table_shuffles_a_list(as_if_large, capsys):
     assert shuffled and not any("photos#" in columns or "features#" in columns for columns in shuffled)
 
 
-def test_patterns_are_tried_on_the_vocabulary_and_not_on_every_occurrence(plans_of):
-    after_counting, _, before_counting = plans_of(amenities.tag_vocabulary_search).partition("Exchange")
+def test_patterns_are_tried_on_the_vocabulary_and_not_on_every_occurrence(spark, capsys):
+    amenities.tag_vocabulary_search(spark, data_dir("sf0.001")).explain("formatted")
+    before_counting, _, after_counting = capsys.readouterr().out.partition(") Exchange")
     assert "RLIKE" in after_counting and "RLIKE" not in before_counting
 
 
