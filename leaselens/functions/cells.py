@@ -1,4 +1,4 @@
-"""Column references, missing values and per-cell helpers."""
+"""Exact column names, missing values and per-cell helpers."""
 
 from __future__ import annotations
 
