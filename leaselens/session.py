@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -24,6 +26,8 @@ _START_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 _BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS_LOCK = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,6 +58,23 @@ def small_table_bytes(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let the queries run within drop their shuffle files as they end, not at the next garbage collection.
+
+    This suits a query whose result is stored. Any other query would merely shuffle again if it were rerun.
+    """
+    with _SETTINGS_LOCK:
+        was_off = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            with _SETTINGS_LOCK:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

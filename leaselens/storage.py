@@ -9,7 +9,10 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -34,6 +37,23 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder in shared storage, and remove it again with all that was put into it."""
+    folder = qualified(spark, run_folder(spark, purpose))
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def mounted_path(folder: str) -> str | None:
+    """The path by which ordinary file functions reach a qualified folder, or None if they cannot."""
+    return folder.removeprefix("file:") if urlsplit(folder).scheme == "file" else None
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage and cut its lineage."""
     shared_folder(df.sparkSession)
