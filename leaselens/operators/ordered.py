@@ -1,8 +1,8 @@
 """Row numbers and running totals over an order that no single task has to hold.
 
 A plain window sends a whole partition to one task. Here the rows are cut into contiguous slices of
-the order by a range shuffle, which also splits a hot key. Each slice is handled on its own, and a
-table with at most two rows per slice carries totals across the cuts.
+the order, which also splits a hot key. Each slice is handled on its own, and a table with at most
+two rows per slice carries totals across the cuts.
 """
 
 from __future__ import annotations
@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from leaselens.functions.aggregates import Combine
 from leaselens.functions.cells import col, cols, named
-from leaselens.session import small_table
+from leaselens.session import shuffle_tasks, small_table
 from leaselens.storage import checkpoint, checkpoint_and_measure
 
 _SLICE = "_slice"
+_LEAST_ROWS_PER_SLICE = 20_000
+_SAMPLED_PER_SLICE = 40
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
 
 class Reach(Enum):
@@ -54,12 +57,12 @@ def running_totals(
     df: DataFrame, order_by: Sequence[str], totals: Mapping[str, Running], partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Append running totals that restart for each value of ``partition_by``. Ties fall in any order."""
-    ranged = df.repartitionByRange(*cols([*partition_by, *order_by])).withColumn(_SLICE, F.spark_partition_id())
-    sliced, last_slice = checkpoint_and_measure(ranged, F.max(_SLICE))
+    stored, rows = checkpoint_and_measure(df, F.count("*"))
+    sliced, slices = _cut_into_slices(stored, rows, [*partition_by, *order_by])
     # Hashing the slice numbers would give some tasks several slices and others none.
-    one_per_task = sliced.repartitionById(last_slice + 1, _SLICE) if last_slice else sliced.coalesce(1)
+    one_per_task = sliced.repartitionById(slices, _SLICE) if slices > 1 else sliced.coalesce(1)
     within_slices = window_totals(one_per_task, order_by, totals, [_SLICE, *partition_by])
-    if not last_slice:
+    if slices == 1:
         return within_slices.drop(_SLICE)
 
     keys = [_SLICE, *partition_by]
@@ -87,6 +90,34 @@ def window_totals(
     )
 
 
+def _cut_into_slices(stored: DataFrame, rows: int, order_by: Sequence[str]) -> tuple[DataFrame, int]:
+    """Give each row the number of its slice, by a binary search among cuts taken from a sample.
+
+    Unlike the partition of a range shuffle, that number is known before the rows move, so they move once.
+    """
+    spark = stored.sparkSession
+    slices = shuffle_tasks(spark)
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        slices = min(slices, rows // _LEAST_ROWS_PER_SLICE)
+    if min(slices, rows) <= 1:
+        return stored.withColumn(_SLICE, F.lit(0)), 1
+
+    keyed = stored.withColumn("_key", F.struct(*[col(name).alias(f"k{i}") for i, name in enumerate(order_by)]))
+    sample = keyed.select("_key").sample(min(1.0, _SAMPLED_PER_SLICE * slices / rows), seed=0)
+    evenly_spaced = F.transform(
+        F.sequence(F.lit(1), F.lit(slices - 1)), lambda cut: F.get("_keys", (cut / slices * F.size("_keys")).cast("int"))
+    )
+    in_order = sample.agg(F.sort_array(F.collect_list("_key")).alias("_keys"))
+    (written,) = in_order.select(F.to_json(evenly_spaced, _EXACT_TIMES)).first()
+    cuts = F.sort_array(F.from_json(F.lit(written), in_order.schema["_keys"].dataType, _EXACT_TIMES))
+
+    keyed = keyed.withColumn(_SLICE, F.lit(0))
+    for power in reversed(range((slices - 1).bit_length())):
+        is_beyond = F.get(cuts, F.col(_SLICE) + 2**power - 1) <= F.col("_key")
+        keyed = keyed.withColumn(_SLICE, F.col(_SLICE) + F.when(is_beyond, 2**power).otherwise(0))
+    return keyed.drop("_key"), slices
+
+
 def _carried_totals(sliced: DataFrame, totals: Mapping[str, Running], partition_by: Sequence[str]) -> DataFrame:
     """What other slices add to the first and the last partition of each slice, the only ones cut."""
     pieces = sliced.groupBy(_SLICE, *cols(partition_by)).agg(
