@@ -1,3 +1,10 @@
 """Feature engineering, profiling and interest scoring for rental listings, on PySpark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks receive this package's functions with their code, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

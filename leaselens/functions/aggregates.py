@@ -8,22 +8,26 @@ asks for totals and for values by rank, and combines the answers::
 
 Operators answer totals by merging partial results and ranks by a distributed sort, so an aggregate
 written this way stays exact and parallel even when one group holds most of the table.
+
+Stock functions such as ``np.mean`` stand for the built-in aggregate that computes the same. Whatever
+totals and ranks cannot express is written in plain Python as a :class:`~leaselens.functions.folds.Fold`.
 """
 
 from __future__ import annotations
 
+import statistics
 from collections.abc import Callable, Mapping
 from fractions import Fraction
-from typing import TYPE_CHECKING, NamedTuple
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from leaselens.functions.cells import nan_as_null
-
-if TYPE_CHECKING:
-    import pandas as pd
+from leaselens.functions.folds import Fold, Folding
 
 
 class Combine(NamedTuple):
@@ -55,10 +59,11 @@ class Values:
         self.cell = nan_as_null(field)
         self.is_integral = isinstance(field.dataType, IntegralType)
         self.count_name = f"{prefix}_count"
+        self.cell_name = f"{prefix}_cell"
         self.totals = {self.count_name: Total(self.cell.isNotNull().cast("long"), SUM)}
         self.picks: dict[str, Column] = {}
         self.spans: dict[str, tuple[Column, Column]] = {}
-        self.lists: dict[str, int] = {}
+        self.folds: dict[str, Fold] = {}
         self._prefix = prefix
         self._total_names: dict[tuple, str] = {}
 
@@ -70,7 +75,7 @@ class Values:
     @property
     def needs_order(self) -> bool:
         """Whether any request depends on the sorted order of the values."""
-        return bool(self.picks or self.spans or self.lists)
+        return bool(self.picks or self.spans)
 
     def sum(self, term: Callable[[Column], Column] | None = None) -> Column:
         """The sum of the values, or of ``term`` of each; null without values."""
@@ -92,9 +97,9 @@ class Values:
         """The sum of the sorted values from rank ``start`` up to, but not including, rank ``stop``."""
         return self._request(self.spans, "span", (start.cast("long"), stop.cast("long")))
 
-    def as_list(self, at_most: int) -> Column:
-        """All values in one sorted array. More than ``at_most`` of them is an error."""
-        return self._request(self.lists, "list", at_most)
+    def fold(self, fold: Fold) -> Column:
+        """The result of a fold written in Python."""
+        return self._request(self.folds, "fold", fold)
 
     def _total(self, combine: Combine, term: Callable[[Column], Column] | None) -> Column:
         name = self._total_names.setdefault((combine, term), f"{self._prefix}_total{len(self.totals)}")
@@ -159,27 +164,6 @@ def trimmed_mean(values: Values, share: Fraction = Fraction(1, 10)) -> Column:
     return F.try_divide(values.sum_between(dropped, values.count - dropped), values.count - 2 * dropped)
 
 
-def from_series_function(function: Callable[[pd.Series], float], at_most: int = 1_000_000) -> Aggregate:
-    """Adapt a pandas function to groups of a bounded size.
-
-    The function needs a whole group in one task, so a group of more than ``at_most`` values fails
-    the job before it is gathered. For larger groups, state the aggregate by totals and ranks.
-    """
-
-    def call(sorted_values: list[float] | None) -> float | None:
-        import pandas as pd
-
-        if sorted_values is None or len(sorted_values) == 0:
-            return None
-        return float(function(pd.Series(sorted_values)))
-
-    def apply(values: Values) -> Column:
-        return F.nanvl(F.udf(call, "double", useArrow=True)(values.as_list(at_most)), F.lit(None))
-
-    apply.__name__ = function.__name__
-    return apply
-
-
 AGGREGATES: dict[str, Aggregate] = {
     "count": lambda values: values.count,
     "sum": lambda values: F.coalesce(values.sum(), F.lit(0)),
@@ -193,9 +177,35 @@ AGGREGATES: dict[str, Aggregate] = {
     "std_pop": lambda values: F.sqrt(_variance(values, 0)),
 }
 
+# The stock functions that compute each built-in aggregate. NumPy's spreads are those of a population.
+_STOCK_FUNCTIONS = {
+    "count": (len, np.size, pd.Series.count),
+    "sum": (sum, np.sum, np.nansum, pd.Series.sum),
+    "mean": (np.mean, np.nanmean, np.average, pd.Series.mean, statistics.mean, statistics.fmean),
+    "min": (min, np.min, np.amin, np.nanmin, pd.Series.min),
+    "max": (max, np.max, np.amax, np.nanmax, pd.Series.max),
+    "median": (np.median, np.nanmedian, pd.Series.median, statistics.median),
+    "var": (pd.Series.var, statistics.variance),
+    "std": (pd.Series.std, statistics.stdev),
+    "var_pop": (np.var, np.nanvar, statistics.pvariance),
+    "std_pop": (np.std, np.nanstd, statistics.pstdev),
+}
+
+
+def aggregate_name(aggregate: str | Aggregate | Fold) -> str:
+    """What an aggregate is called in the names of its columns."""
+    if isinstance(aggregate, str):
+        return aggregate
+    return aggregate.name if isinstance(aggregate, Fold) else aggregate.__name__
+
 
-def resolve_aggregate(aggregate: str | Aggregate) -> Aggregate:
-    """Look up a built-in aggregate by name; a function is returned as it is."""
+def resolve_aggregate(aggregate: str | Aggregate | Fold) -> Aggregate:
+    """Look up a built-in aggregate by its name or by a stock function. Any other function is returned as it is."""
+    if isinstance(aggregate, Fold):
+        return lambda values: values.fold(aggregate)
+    for name, functions in _STOCK_FUNCTIONS.items():
+        if aggregate in functions:
+            return AGGREGATES[name]
     if callable(aggregate):
         return aggregate
     if aggregate not in AGGREGATES:
@@ -207,7 +217,7 @@ class Stat(NamedTuple):
     """An aggregate of one column, which is null where fewer than ``min_values`` values are present."""
 
     column: str
-    aggregate: str | Aggregate
+    aggregate: str | Aggregate | Fold
     min_values: int = 0
 
 
@@ -215,7 +225,7 @@ Stats = Mapping[str, Stat]
 
 
 class Summary:
-    """Named statistics, broken down into the totals and ranks that an operator has to supply."""
+    """Named statistics, broken down into the totals, ranks and folds that an operator has to supply."""
 
     def __init__(self, stats: Stats, schema: StructType, prefix: str = "_stat") -> None:
         if not stats:
@@ -230,6 +240,14 @@ class Summary:
             self.results[name] = F.when(values.count >= stat.min_values, result) if stat.min_values else result
         self.totals = {name: total for values in by_column.values() for name, total in values.totals.items()}
         self.ordered = [values for values in by_column.values() if values.needs_order]
+        self.folded_cells = {values.cell_name: values.cell for values in by_column.values() if values.folds}
+        folds = {name: (values.cell_name, fold) for values in by_column.values() for name, fold in values.folds.items()}
+        self.folding = Folding(folds) if folds else None
+
+    @property
+    def has_only_totals(self) -> bool:
+        """Whether merged totals answer every statistic."""
+        return not self.ordered and not self.folding
 
     def totals_of_rows(self) -> list[Column]:
         """Aggregate expressions that compute the totals from input rows."""

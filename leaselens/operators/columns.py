@@ -3,34 +3,42 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField
 
 from leaselens.functions.cells import col, cols, finite_or_null, nan_as_null
 from leaselens.functions.times import as_time, time_part
 
 FEATURE_PREFIX = "feature_"
 
-CellFunction = Callable[[Column], Column]
 
-
-def copy_columns(df: DataFrame, columns: Sequence[str], prefix: str = FEATURE_PREFIX) -> DataFrame:
-    """Append ``{prefix}{column}`` for each column, with NaN as null."""
-    return df.withColumns({prefix + name: nan_as_null(df.schema[name]) for name in columns})
+def copy_columns(df: DataFrame, columns: Sequence[str] | Mapping[str, str], prefix: str = FEATURE_PREFIX) -> DataFrame:
+    """Append ``{prefix}{column}`` for each column, with NaN as null. A mapping goes from new names to columns."""
+    sources = columns if isinstance(columns, Mapping) else dict(zip(columns, columns))
+    return df.withColumns({prefix + name: nan_as_null(df.schema[source]) for name, source in sources.items()})
 
 
 def map_cells(
-    df: DataFrame, columns: Sequence[str], function: CellFunction, prefix: str = FEATURE_PREFIX
+    df: DataFrame,
+    columns: Sequence[str],
+    function: Callable,
+    prefix: str = FEATURE_PREFIX,
+    return_type: str | None = None,
 ) -> DataFrame:
     """Append ``{prefix}{column}_{function name}`` for each column.
 
-    ``function`` is Python's ``len``, a function from column to column, or a UDF.
+    ``function`` is Python's ``len``, a function from column to column, or a UDF. With a ``return_type``
+    it is a plain function of one cell, which runs in Arrow batches; a missing cell then gives null.
     """
 
     def mapped(name: str) -> Column:
+        if return_type:
+            return _per_cell(function, DataType.fromDDL(return_type))(nan_as_null(df.schema[name]))
         return _length(df.schema[name]) if function is len else function(col(name))
 
     return df.withColumns({f"{prefix}{name}_{function.__name__}": mapped(name) for name in columns})
@@ -65,6 +73,16 @@ def fill_and_pack(df: DataFrame, columns: Sequence[str], fill: float, name: str,
     )
 
 
+def _per_cell(function: Callable, return_type: DataType) -> Callable[[Column], Column]:
+    kind = to_arrow_type(return_type)
+
+    def apply(cells: pa.Array) -> pa.Array:
+        results = [None if cell is None else function(cell) for cell in cells.to_pylist()]
+        return pa.array(results, kind, from_pandas=True)
+
+    return F.arrow_udf(apply, return_type)
+
+
 def _length(field: StructField) -> Column:
     cell = col(field.name)
     is_collection = isinstance(field.dataType, (ArrayType, MapType))

@@ -31,11 +31,17 @@ def neighbor_stats_out_of_fold(
 
 
 def group_stats_out_of_fold(
-    df: DataFrame, history: DataFrame, fold: str, folds: int, frequent: Frequent, stats: Stats
+    df: DataFrame,
+    history: DataFrame,
+    fold: str,
+    folds: int,
+    frequent: Frequent,
+    stats: Stats,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Append each row's group encoding as fitted on the other folds, pooled fallback included."""
     summary = Summary(stats, history.schema)
-    if summary.ordered:
+    if not summary.has_only_totals:
         raise ValueError("Out-of-fold encodings take statistics made of totals")
     keys = [frequent.key, fold]
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), col(fold).cast("int"))
@@ -47,6 +53,6 @@ def group_stats_out_of_fold(
     common = groups.narrowed(lambda table: table.where(frequent.holds()).select(*cols(keys), *results))
     rare = groups.table.where(~frequent.holds()).groupBy(col(fold).alias("_pool_fold"))
     one_pool_per_fold = rare.agg(*summary.totals_of_totals()).select("_pool_fold", F.struct(*results).alias("_pool"))
-    joined = common.join(df).join(F.broadcast(one_pool_per_fold), col(fold) == F.col("_pool_fold"), "left")
+    joined = common.join(df, census=census).join(F.broadcast(one_pool_per_fold), col(fold) == F.col("_pool_fold"), "left")
     encoded = {name: F.coalesce(col(name), F.col("_pool")[name]) for name in stats}
     return joined.withColumns(encoded).drop("_pool_fold", "_pool")

@@ -7,12 +7,14 @@ does not depend on how many rows it holds, and no row is paired with the frames
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.functions.aggregates import SUM, Summary, Values
-from leaselens.functions.cells import named
+from leaselens.functions.cells import cols, named
+from leaselens.operators.folding import PLACE, START, STOP, fold_ranges
 from leaselens.operators.lookup import Lookup
 from leaselens.operators.ordered import Reach, Running, number_rows, running_totals
 from leaselens.operators.ranks import VALUE, WEIGHT, side_by_side, value_counts
@@ -25,14 +27,20 @@ _ENTERS, _LEAVES, _ASKS = range(3)
 _LARGEST_BASE = 20
 
 
-def answer_frames(ends: DataFrame, history: DataFrame, width: int, summary: Summary) -> DataFrame:
-    """Answer ``summary`` for the frame that ends at each distinct ``TICK`` of ``ends``."""
+def answer_frames(
+    ends: DataFrame, history: DataFrame, width: int, summary: Summary, tie_break: Sequence[str] = ()
+) -> DataFrame:
+    """Answer ``summary`` for the frame that ends at each distinct ``TICK`` of ``ends``.
+
+    Folds see the history in the order of its ticks, then of ``tie_break``, and then of the values.
+    """
     if width < 1:
         raise ValueError("A frame must not be empty")
     asks = ends.select(TICK).dropna().distinct().withColumn(_ROLE, F.lit(_ASKS))
     history = history.where(F.col(TICK).isNotNull())
     ranks = [_frame_ranks(asks, history, width, values) for values in summary.ordered]
-    return side_by_side([_frame_totals(asks, history, width, summary), *ranks], [TICK])
+    folds = [_frame_folds(asks, history, width, summary, tie_break)] if summary.folding else []
+    return side_by_side([_frame_totals(asks, history, width, summary), *ranks, *folds], [TICK])
 
 
 def _entering_and_leaving(instants: DataFrame, width: int) -> DataFrame:
@@ -59,6 +67,22 @@ def _frame_totals(asks: DataFrame, history: DataFrame, width: int, summary: Summ
     return answered.where(F.col(_ROLE) == _ASKS).select(TICK, *named(frames))
 
 
+def _frame_folds(
+    asks: DataFrame, history: DataFrame, width: int, summary: Summary, tie_break: Sequence[str]
+) -> DataFrame:
+    """In the numbered history, a frame runs from the number of rows that have left to the number that have entered."""
+    cells = history.select(TICK, *cols(tie_break), *named(summary.folded_cells))
+    series = number_rows(cells, cells.columns, PLACE).withColumn(PLACE, F.col(PLACE) - 1)
+    events = _entering_and_leaving(series.groupBy(TICK).count(), width).unionByName(asks, allowMissingColumns=True)
+    edges = {
+        name: Running(F.when(F.col(_ROLE) == role, F.col("count")).otherwise(0), SUM)
+        for name, role in ((START, _LEAVES), (STOP, _ENTERS))
+    }
+    frames = checkpoint(running_totals(events, [TICK, _ROLE], edges).where(F.col(_ROLE) == _ASKS).select(TICK, *edges))
+    results = Lookup.build(fold_ranges(series, frames, summary.folding), list(edges))
+    return results.join(frames, "inner").drop(*edges)
+
+
 def _frame_ranks(asks: DataFrame, history: DataFrame, width: int, values: Values) -> DataFrame:
     """Find the value at each requested rank of each frame, one digit of its code at a time.
 
@@ -66,8 +90,6 @@ def _frame_ranks(asks: DataFrame, history: DataFrame, width: int, values: Values
     search how many values of its frame continue the digits found so far in each possible way. The
     number of passes grows with the logarithm of the number of distinct values.
     """
-    if values.lists:
-        raise ValueError("Frames of unbounded size are never gathered; aggregate them by totals or ranks")
     counts = checkpoint(value_counts(history, [TICK], values))
     numbered = number_rows(counts.select(VALUE).distinct(), [VALUE], "_code")
     codes = Lookup.build(numbered.withColumn("_code", F.col("_code") - 1), [VALUE])

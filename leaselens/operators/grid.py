@@ -9,9 +9,11 @@ so a dense spot costs far less than all pairs and is spread over many join keys.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,8 @@ from leaselens.operators.lookup import Lookup
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+WITHIN = "_within"
+
 _TILE = "_tile"
 _CHILD = "_child"
 _GRID_AXES = 3
@@ -66,6 +70,25 @@ class Neighborhood:
         """The coordinates of an input row, as doubles."""
         return [col(name).cast("double") for name in self.coordinates]
 
+    def cell(self, point: Sequence[Column]) -> list[Column]:
+        """The grid cell of a valid position. Cells are two radii wide."""
+        return [F.floor(axis / (2 * self.radius)) for axis in resolve_metric(self.metric).axes(point)[:_GRID_AXES]]
+
+    def cells_in_reach(self, df: DataFrame, point: Sequence[Column], names: Sequence[str]) -> DataFrame:
+        """Repeat each row for every cell that its radius touches, two along each axis, given under ``names``."""
+        metric = resolve_metric(self.metric)
+        reach = self.radius * (1 + 1e-9) + metric.tolerance
+        for name, axis in zip(names, metric.axes(point)):
+            ends = (F.floor((axis + step) / (2 * self.radius)) for step in (-reach, reach))
+            df = df.withColumn(name, F.explode(F.sequence(*ends)))
+        return df
+
+    def contains(self, probe: Sequence[Column], site: Sequence[Column]) -> Column:
+        """Whether a site lies in the neighborhood of a probe."""
+        metric = resolve_metric(self.metric)
+        is_near = metric.distance(probe, site) < self.radius
+        return is_near if self.include_same_position else is_near & metric.apart(probe, site)
+
     def located(self, df: DataFrame, names: Sequence[str]) -> DataFrame:
         """The rows that have a valid position, with its coordinates appended under ``names``."""
         return df.where(resolve_metric(self.metric).accepts(self.point())).withColumns(dict(zip(names, self.point())))
@@ -88,15 +111,15 @@ class SiteGrid:
 
     def __init__(self, sites: DataFrame, area: Neighborhood, merge: Merge | None = None, stored: bool = False) -> None:
         self._area = area
-        self._metric = resolve_metric(area.metric)
-        self._site_axes = self._metric.axes(cols(area.site_columns))
+        self._site_axes = resolve_metric(area.metric).axes(cols(area.site_columns))
         self._cells = [f"_cell{i}" for i in range(min(len(self._site_axes), _GRID_AXES))]
         self._keys = [*self._cells, _TILE]
         self._corners = [(f"_low{i}", f"_high{i}") for i in range(len(self._site_axes))]
 
-        placed = sites.withColumns({name: self._cell(axis) for name, axis in zip(self._cells, self._site_axes)})
+        placed = sites.withColumns(dict(zip(self._cells, area.cell(cols(area.site_columns)))))
         top = (Lookup.of_stored if stored else Lookup.build)(placed.withColumn(_TILE, _whole_cell()), self._keys)
         self.sites = top.table.select(*cols(sites.columns))
+        self._tiled_sites: list[DataFrame] = []
         self._levels = self._divide(top, merge)
 
     @property
@@ -104,37 +127,45 @@ class SiteGrid:
         """Whether a search is a single broadcast join."""
         return len(self._levels) == 1 and self._levels[0].sites.is_small
 
-    def matches(self, probes: DataFrame) -> DataFrame:
-        """Pair each probe with the payloads in its neighborhood. Merged payloads have no position."""
-        area, metric = self._area, self._metric
-        probe, site = cols(area.probe_columns), cols(area.site_columns)
-        is_neighbor = metric.distance(probe, site) < area.radius
-        if not area.include_same_position:
-            is_neighbor &= metric.apart(probe, site)
+    def matches(self, probes: DataFrame, areas: Sequence[Neighborhood] = ()) -> DataFrame:
+        """Pair each probe with the payloads in its neighborhood. Merged payloads have no position.
+
+        With ``areas``, none of which has a larger radius than the grid's own, one search serves them all.
+        The array ``WITHIN`` then says which of them hold a payload.
+        """
+        own = self._area
+        probe, site = cols(own.probe_columns), cols(own.site_columns)
+        visitors = own.cells_in_reach(probes.withColumn(_TILE, _whole_cell()), probe, self._cells)
 
-        reach = area.radius * (1 + 1e-9) + metric.tolerance
-        visitors = probes.withColumn(_TILE, _whole_cell())
-        for name, axis in zip(self._cells, metric.axes(probe)):
-            touched = F.sequence(self._cell(axis - reach), self._cell(axis + reach))
-            visitors = visitors.withColumn(name, F.explode(touched))
+        def held(pairs: DataFrame, tests: Sequence[Column]) -> DataFrame:
+            return pairs.where(reduce(operator.or_, tests)).withColumns({WITHIN: F.array(*tests)} if areas else {})
 
         found = []
         for level in self._levels:
-            found.append(level.sites.join(visitors, "inner").where(is_neighbor))
+            is_neighbor = [area.contains(probe, site) for area in areas or [own]]
+            found.append(held(level.sites.join(visitors, "inner"), is_neighbor))
             if level.child_boxes is None:
                 break
-            touches, inside = self._box_tests()
-            met = level.child_boxes.join(visitors, "inner").where(touches).withColumn(_TILE, F.col(_CHILD))
-            if level.child_payloads is not None:
-                found.append(level.child_payloads.join(met.where(inside).select(*cols(visitors.columns)), "inner"))
-                met = met.where(~inside)
+            touches, inside = zip(*map(self._box_tests, areas or [own]))
+            on_a_rim = reduce(operator.or_, [touched & ~whole for touched, whole in zip(touches, inside)])
+            met = level.child_boxes.join(visitors, "inner").withColumn(_TILE, F.col(_CHILD))
+            if level.child_payloads is None:
+                met = met.where(reduce(operator.or_, touches))
+            else:
+                whole_tiles = held(met.where(~on_a_rim), inside).drop(_CHILD, "_sites", *chain(*self._corners))
+                found.append(level.child_payloads.join(whole_tiles, "inner"))
+                met = met.where(on_a_rim)
             visitors = met.select(*cols(visitors.columns))
         together = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), found)
         return together.drop(*self._keys)
 
-    def _cell(self, axis: Column) -> Column:
-        """Cells are two radii wide, so a probe touches two of them along each axis."""
-        return F.floor(axis / (2 * self._area.radius))
+    def representatives(self) -> DataFrame:
+        """Each site's position with every payload that can stand for it: its own, and that of each tile around it."""
+        merged = [
+            level.child_payloads.join(tiled.select(*self._keys, *self._area.site_columns), "inner").drop(*self._keys)
+            for level, tiled in zip(self._levels, self._tiled_sites)
+        ]
+        return reduce(DataFrame.unionByName, merged, self.sites)
 
     def _divide(self, sites: Lookup, merge: Merge | None) -> list[_Level]:
         levels: list[_Level] = []
@@ -147,6 +178,7 @@ class SiteGrid:
             child = F.col(_TILE) * _CHILDREN + self._child_slot()
             moved = parents.join(sites.table, "inner").withColumn(_TILE, child).select(*cols(sites.table.columns))
             children = Lookup.build(moved, self._keys)
+            self._tiled_sites.append(children.table)
             boxes = self._boxes(children.table).withColumns(
                 {_CHILD: F.col(_TILE), _TILE: F.floor(F.col(_TILE) / _CHILDREN)}
             )
@@ -179,9 +211,9 @@ class SiteGrid:
         by_payload = F.pmod(F.xxhash64(_TILE, *cols(self.sites.columns)), F.lit(_CHILDREN))
         return F.when(longest["length"] > 0, by_position).otherwise(by_payload)
 
-    def _box_tests(self) -> tuple[Column, Column]:
+    def _box_tests(self, area: Neighborhood) -> tuple[Column, Column]:
         """Whether a tile's box may hold neighbors of the probe, and whether it holds nothing else."""
-        area, metric = self._area, self._metric
+        metric = resolve_metric(area.metric)
         least_gaps, greatest_gaps = [], []
         for (low, high), axis in zip(self._corners, metric.axes(cols(area.probe_columns))):
             least_gaps.append(F.greatest(F.col(low) - axis, axis - F.col(high), F.lit(0.0)))

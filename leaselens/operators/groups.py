@@ -9,10 +9,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaselens.functions.aggregates import Stats, Summary
+from leaselens.functions.aggregates import Stats, Summary, Values
 from leaselens.functions.cells import col, cols, named, nan_as_null
+from leaselens.operators.folding import finish_groups, fold_groups
 from leaselens.operators.lookup import Lookup
-from leaselens.operators.ranks import answer_ranks, has_few_values, side_by_side, value_counts
+from leaselens.operators.ranks import VALUE, WEIGHT, answer_ranks, has_few_values, side_by_side
+from leaselens.storage import checkpoint_and_measure
 
 SUPPORT = "_support"
 
@@ -20,8 +22,9 @@ SUPPORT = "_support"
 def summarize_groups(df: DataFrame, keys: Sequence[str], stats: Stats) -> DataFrame:
     """One row of statistics per distinct key; a null key is a group too. No keys means one group."""
     summary = Summary(stats, df.schema)
-    totals = df.groupBy(*cols(keys)).agg(*summary.totals_of_rows())
-    return _with_ranks(totals, df, keys, summary).select(*cols(keys), *named(summary.results))
+    tally = _Tally(df, keys, [summary])
+    answers = [tally.totals, *tally.ranks(tally.cells, keys, summary), *_folded(df, keys, summary)]
+    return side_by_side(answers, keys).select(*cols(keys), *named(summary.results))
 
 
 @dataclass(frozen=True)
@@ -61,25 +64,26 @@ class GroupEncoding:
         """Fit ``stats`` for each frequent key, and ``fallback_stats`` over all other rows together.
 
         The fallback is a statistic of rows, not of group statistics. It defaults to ``stats``; a name
-        that ``fallback_stats`` leaves out falls back to null. Unless a statistic needs ranks, the
-        history is read once, because the pool is merged from the totals of the rare keys.
+        that ``fallback_stats`` leaves out falls back to null. Unless a statistic is a Python fold, the
+        history is read once, because the pool is merged from what was counted for the rare keys.
         """
         keys = [frequent.key]
         fallback_stats = stats if fallback_stats is None else fallback_stats
         summary = Summary(stats, history.schema)
         pooled = Summary(fallback_stats, history.schema, "_pool") if fallback_stats else None
-        totals = history.groupBy(*cols(keys)).agg(
-            frequent.support(history), *summary.totals_of_rows(), *(pooled.totals_of_rows() if pooled else [])
-        )
-        groups = Lookup.build(_with_ranks(totals, history, keys, summary).withColumns(summary.results), keys)
+        tally = _Tally(history, keys, [summary, pooled] if pooled else [summary], frequent.support(history))
+        answers = [tally.totals, *tally.ranks(tally.cells, keys, summary), *_folded(history, keys, summary)]
+        groups = Lookup.build(side_by_side(answers, keys).withColumns(summary.results), keys)
         lookup = groups.narrowed(lambda table: table.where(frequent.holds()).select(*cols([*keys, *stats])))
 
         fallback = dict.fromkeys(stats)
         if pooled:
-            pool = groups.table.where(~frequent.holds()).agg(*pooled.totals_of_totals())
+            pool = [groups.table.where(~frequent.holds()).agg(*pooled.totals_of_totals())]
             if pooled.ordered:
-                pool = _with_ranks(pool, lookup.join(history, "left_anti"), [], pooled)
-            fallback.update(pool.select(*named(pooled.results)).first().asDict())
+                pool += tally.ranks(lookup.join(tally.cells, "left_anti"), [], pooled)
+            if pooled.folding:
+                pool += _folded(lookup.join(history, "left_anti"), [], pooled)
+            fallback.update(side_by_side(pool, []).select(*named(pooled.results)).first().asDict())
         return cls(lookup, fallback)
 
     @classmethod
@@ -88,9 +92,9 @@ class GroupEncoding:
         fallback = table.where(col(key).isNull()).drop(key).first().asDict()
         return cls(Lookup.of_stored(table.where(col(key).isNotNull()), [key]), fallback)
 
-    def encode(self, df: DataFrame) -> DataFrame:
+    def encode(self, df: DataFrame, census: DataFrame | None = None) -> DataFrame:
         """Append each row's statistics. The fallback also stands in for a frequent key's null."""
-        joined = self.lookup.join(df.drop(*self.fallback))
+        joined = self.lookup.join(df.drop(*self.fallback), census=census)
         return joined.withColumns({name: F.coalesce(col(name), F.lit(value)) for name, value in self.fallback.items()})
 
     def as_table(self) -> DataFrame:
@@ -100,9 +104,38 @@ class GroupEncoding:
         return table.unionByName(table.sparkSession.range(1, numPartitions=1).select(*named(pool)))
 
 
-def _with_ranks(totals: DataFrame, rows: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
-    ranks = [
-        answer_ranks(value_counts(rows, keys, values), keys, values, has_few_values(rows, values.cell))
-        for values in summary.ordered
-    ]
-    return side_by_side([totals, *ranks], keys)
+class _Tally:
+    """One scan of the rows for some summaries. ``totals`` has their totals and the ``SUPPORT`` of each key.
+
+    Where ranks are asked for, the rows are first collapsed to stored ``cells``, one per key and combination
+    of ranked values, from which both the totals and the ranks follow.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], summaries: Sequence[Summary], support: Column | None = None
+    ) -> None:
+        ranked = {values.cell_name: values.cell.cast("double") for each in summaries for values in each.ordered}
+        self.totals = self.cells = rows.groupBy(*cols(keys), *named(ranked)).agg(
+            F.count("*").alias(WEIGHT),
+            F.count("*").alias(SUPPORT) if support is None else support,
+            *[total for each in summaries for total in each.totals_of_rows()],
+        )
+        if ranked:
+            few = F.struct(*[has_few_values(rows.sparkSession, F.col(name)).alias(name) for name in ranked])
+            self.cells, self._has_few_values = checkpoint_and_measure(self.cells, few)
+            merged = [total for each in summaries for total in each.totals_of_totals()]
+            self.totals = self.cells.groupBy(*cols(keys)).agg(F.sum(SUPPORT).alias(SUPPORT), *merged)
+
+    def ranks(self, cells: DataFrame, keys: Sequence[str], summary: Summary) -> list[DataFrame]:
+        """Answer a summary's rank requests from some or all of the cells."""
+
+        def answer(values: Values) -> DataFrame:
+            present = cells.withColumnRenamed(values.cell_name, VALUE).dropna(subset=VALUE)
+            counts = present.groupBy(*cols(keys), VALUE).agg(F.sum(WEIGHT).alias(WEIGHT))
+            return answer_ranks(counts, keys, values, self._has_few_values[values.cell_name])
+
+        return [answer(values) for values in summary.ordered]
+
+
+def _folded(rows: DataFrame, keys: Sequence[str], summary: Summary) -> list[DataFrame]:
+    return [finish_groups(fold_groups(rows, keys, summary), keys, summary.folding)] if summary.folding else []

@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
 from leaselens.functions.cells import col, cols
 from leaselens.session import shuffle_tasks, small_table, small_table_bytes
@@ -53,11 +53,16 @@ class Lookup:
         """Filter or project the table. The measured size stays as its bound."""
         return replace(self, table=narrow(self.table))
 
-    def join(self, rows: DataFrame, how: str = "left", on: Sequence[Column] | None = None) -> DataFrame:
+    def join(
+        self, rows: DataFrame, how: str = "left", on: Sequence[Column] | None = None, census: DataFrame | None = None
+    ) -> DataFrame:
         """Append the table's other columns to ``rows``, or filter ``rows`` by it.
 
         ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``on`` gives the key values
         of a row, by default its columns with the names of the keys. Null keys match nothing.
+
+        A shuffle join first counts the keys. If ``rows`` are costly to compute, give a cheap table with
+        the same key columns as ``census``, and they are counted there.
         """
         aliases = {key: f"_lookup_key{i}" for i, key in enumerate(self.keys)}
         table = self.table.withColumnsRenamed(aliases)
@@ -66,7 +71,7 @@ class Lookup:
             table = F.broadcast(table)
         else:
             tasks = shuffle_tasks(rows.sparkSession)
-            rows, table = _salt_hot_keys(rows, row_keys, table, table_keys, tasks)
+            rows, table = _salt_hot_keys(rows, rows if census is None else census, row_keys, table, table_keys)
             if self.size_bytes <= tasks * _HASHED_BYTES_PER_TASK:
                 table = table.hint("shuffle_hash")
             row_keys, table_keys = [*row_keys, F.col(_SALT)], [*table_keys, f"{_SALT}_copy"]
@@ -75,23 +80,27 @@ class Lookup:
 
 
 def _salt_hot_keys(
-    rows: DataFrame, row_keys: Sequence[Column], table: DataFrame, table_keys: Sequence[str], tasks: int
+    rows: DataFrame, census: DataFrame, row_keys: Sequence[Column], table: DataFrame, table_keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of each hot key over several salts, and copy its table rows to each of them."""
+    tasks = shuffle_tasks(rows.sparkSession)
     row_hash = F.xxhash64(*[value.try_cast(table.schema[key].dataType) for value, key in zip(row_keys, table_keys)])
 
     # A hot key has more rows than one task's share, so there are fewer hot keys than tasks.
-    counts = rows.select(row_hash.alias("hash")).rollup("hash").count()
+    counts = census.select(row_hash.alias("hash")).rollup("hash").count()
     largest = dict(counts.orderBy(F.desc("count"), "hash").limit(tasks + 1).collect())
     total = largest.pop(None, 0)
     hot = [(key, -(-count * tasks // total)) for key, count in largest.items() if count * tasks > total]
     salts = F.broadcast(small_table(rows.sparkSession, hot, "_hot_hash bigint, _salts int"))
 
+    # Ids tell the rows of one partition apart. Hashing every column would keep the wide ones from being pruned.
+    ids = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    identity = F.xxhash64(F.spark_partition_id(), col(rows.columns[0]).cast("string"), *cols(ids))
     salt_count = F.coalesce(F.col("_salts"), F.lit(1))
     rows = rows.join(salts, row_hash == F.col("_hot_hash"), "left")
     table = table.join(salts, F.xxhash64(*table_keys) == F.col("_hot_hash"), "left")
     return (
-        rows.withColumn(_SALT, F.spark_partition_id() % salt_count).drop(*salts.columns),
+        rows.withColumn(_SALT, F.pmod(identity, salt_count).cast("int")).drop(*salts.columns),
         table.withColumn(f"{_SALT}_copy", F.explode(F.sequence(F.lit(0), salt_count - 1))).drop(*salts.columns),
     )
 

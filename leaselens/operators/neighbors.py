@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.functions.aggregates import Stats, Summary
-from leaselens.functions.cells import col, cols, finite_or_null
+from leaselens.functions.cells import col, cols, finite_or_null, named
 from leaselens.functions.distances import resolve_metric
-from leaselens.operators.grid import Neighborhood, SiteGrid
+from leaselens.operators.folding import finish_groups, fold_groups, merge_groups
+from leaselens.operators.grid import WITHIN, Neighborhood, SiteGrid
 from leaselens.operators.lookup import Lookup
 from leaselens.operators.ranks import (
     VALUE,
@@ -40,11 +42,9 @@ class NeighborIndex:
     ) -> None:
         self._area = area
         self._summary = summary
-        totals, *counts = site_tables
-        self._grids = [
-            SiteGrid(totals, area, self._merge_totals, stored),
-            *[SiteGrid(table, area, _merge_counts, stored) for table in counts],
-        ]
+        merges = [partial(_merge_totals, summary=summary), *[_merge_counts] * len(summary.ordered)]
+        merges.append(partial(merge_groups, folding=summary.folding))
+        self._grids = [SiteGrid(table, area, merge, stored) for table, merge in zip(site_tables, merges)]
 
     @classmethod
     def fit(cls, history: DataFrame, area: Neighborhood, stats: Stats) -> NeighborIndex:
@@ -53,28 +53,31 @@ class NeighborIndex:
         located = area.located(history, area.site_columns)
         totals = located.groupBy(*area.site_columns).agg(*summary.totals_of_rows())
         counts = [value_counts(located, area.site_columns, values) for values in summary.ordered]
-        return cls(area, summary, [totals, *counts])
+        states = [fold_groups(located, area.site_columns, summary)] if summary.folding else []
+        return cls(area, summary, [totals, *counts, *states])
 
     @property
     def site_tables(self) -> list[DataFrame]:
         """All that has to be saved to build the index again without the history."""
         return [grid.sites for grid in self._grids]
 
-    def attach(self, df: DataFrame) -> DataFrame:
-        """Append the statistics of each row's neighbors. Every row is kept."""
-        keys = self._area.probe_columns
-        positions = self._area.located(df, keys).select(*keys).distinct()
+    def attach(self, df: DataFrame, census: DataFrame | None = None) -> DataFrame:
+        """Append the statistics of each row's neighbors. Every row is kept.
+
+        ``census`` may be a table with the same positions as ``df`` that is cheaper to read.
+        """
+        keys, summary = self._area.probe_columns, self._summary
+        positions = self._area.located(df if census is None else census, keys).select(*keys).distinct()
         if len(self._grids) > 1 or not self._grids[0].reads_probes_once:
             positions = _dealt_out(positions)
-        totals_grid, *count_grids = self._grids
-        answers = [self._merge_totals(totals_grid.matches(positions), keys)]
-        for grid, values in zip(count_grids, self._summary.ordered):
-            counts = _merge_counts(grid.matches(positions), keys)
-            answers.append(answer_ranks(counts, keys, values, has_few_values(grid.sites, F.col(VALUE))))
-        return attach_results(df, self._area.point(), Lookup.build(side_by_side(answers, keys), keys), self._summary)
-
-    def _merge_totals(self, sites: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return sites.groupBy(*keys).agg(*self._summary.totals_of_totals())
+        answers = [_merge_totals(self._grids[0].matches(positions), keys, summary)]
+        for grid, values in zip(self._grids[1:], summary.ordered):
+            (few_values,) = grid.sites.agg(has_few_values(df.sparkSession, F.col(VALUE))).first()
+            answers.append(answer_ranks(_merge_counts(grid.matches(positions), keys), keys, values, few_values))
+        if summary.folding:
+            states = merge_groups(self._grids[-1].matches(positions), keys, summary.folding)
+            answers.append(finish_groups(states, keys, summary.folding))
+        return attach_results(df, self._area.point(), Lookup.build(side_by_side(answers, keys), keys), summary, census)
 
 
 def neighbor_stats(df: DataFrame, history: DataFrame, area: Neighborhood, stats: Stats) -> DataFrame:
@@ -82,6 +85,35 @@ def neighbor_stats(df: DataFrame, history: DataFrame, area: Neighborhood, stats:
     return NeighborIndex.fit(history, area, stats).attach(df)
 
 
+def neighbor_stats_by_area(
+    df: DataFrame, history: DataFrame, areas: Sequence[Neighborhood], stats: Stats, number: str
+) -> DataFrame:
+    """Repeat each row for each of ``areas``, counted from 0 in the column ``number``, with its statistics there.
+
+    The areas may differ in radius and in their flat metric. One search with the largest radius serves all.
+    """
+    summary = Summary(stats, history.schema)
+    if len({(tuple(area.coordinates), type(resolve_metric(area.metric))) for area in areas}) != 1:
+        raise ValueError("Areas that are searched together have the same coordinates, all flat or all on the globe")
+    if not summary.has_only_totals:
+        raise ValueError("Areas are compared by statistics made of totals")
+    widest = max(areas, key=lambda area: area.radius)
+    keys = widest.probe_columns
+    sites = widest.located(history, widest.site_columns).groupBy(*widest.site_columns).agg(*summary.totals_of_rows())
+    grid = SiteGrid(sites, widest, partial(_merge_totals, summary=summary))
+
+    def totals_within(place: int) -> Column:
+        is_held = F.col(WITHIN)[place]
+        totals = {name: total.combine.many(F.when(is_held, F.col(name))) for name, total in summary.totals.items()}
+        return F.struct(F.lit(place).alias("_area"), *named(totals))
+
+    matches = grid.matches(_dealt_out(widest.located(df, keys).select(*keys).distinct()), areas)
+    by_area = matches.groupBy(*keys).agg(F.array(*map(totals_within, range(len(areas)))).alias("_areas"))
+    answers = Lookup.build(by_area.select(*keys, F.inline("_areas")), [*keys, "_area"])
+    repeated = df.withColumn(number, F.explode(F.sequence(F.lit(0), F.lit(len(areas) - 1))))
+    return attach_results(repeated, [*widest.point(), col(number)], answers, summary)
+
+
 def radius_join(
     df: DataFrame,
     history: DataFrame,
@@ -110,7 +142,7 @@ def approximate_box_stats(
     true radius. The work depends on the number of occupied cells, not on the number of neighbors.
     """
     summary = Summary(stats, history.schema)
-    if summary.ordered:
+    if not summary.has_only_totals:
         raise ValueError("Only statistics made of totals can be estimated over boxes")
     cells_each_way = math.floor(0.5 / tolerance + 0.5)
     cell_width = radius / (cells_each_way + 0.5)
@@ -130,6 +162,10 @@ def _dealt_out(probes: DataFrame) -> DataFrame:
     return checkpoint(probes.repartition(shuffle_tasks(probes.sparkSession)))
 
 
+def _merge_totals(sites: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
+    return sites.groupBy(*keys).agg(*summary.totals_of_totals())
+
+
 def _merge_counts(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sites.groupBy(*keys, VALUE).agg(F.sum(WEIGHT).alias(WEIGHT))
 

@@ -8,9 +8,11 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaselens.functions.aggregates import Stat, quantile
+from leaselens.functions.aggregates import Stat, Summary, quantile
 from leaselens.functions.cells import col, finite_or_null, named, nan_as_null
-from leaselens.operators.groups import summarize_groups
+from leaselens.operators.ranks import VALUE, WEIGHT, answer_ranks, has_few_values, side_by_side
+from leaselens.session import small_table
+from leaselens.storage import checkpoint_and_measure
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -57,25 +59,32 @@ def flag_lift(df: DataFrame, flags: Sequence[str], value: str) -> DataFrame:
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
-    finite = {name: finite_or_null(col(name)) for name in columns}
-    moments = _aggregate_to_rows(
-        df,
-        (
-            {
-                "column_name": F.lit(name),
-                "value_count": F.count(value),
-                "mean": F.avg(value),
-                "std": F.stddev_samp(value),
-                "min_value": F.min(value),
-                "max_value": F.max(value),
-            }
-            for name, value in finite.items()
-        ),
-    )
-    cells = df.select(_as_rows({"column_name": F.lit(name), "value": value} for name, value in finite.items()))
-    stats = {name: Stat("value", quantile(fraction)) for name, fraction in QUARTILES.items()}
-    described = moments.join(summarize_groups(cells, ["column_name"], stats), "column_name", "left")
+    """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values.
+
+    One scan counts the distinct values, and everything else is derived from those stored counts.
+    """
+    spark, keys, value, weight = df.sparkSession, ["column_name"], F.col(VALUE), F.col(WEIGHT)
+    cells = df.select(_as_rows({"column_name": F.lit(name), VALUE: finite_or_null(col(name))} for name in columns))
+    counted = cells.dropna().groupBy(*keys, VALUE).agg(F.count("*").alias(WEIGHT))
+
+    def moments(name: str) -> Column:
+        own = F.when(F.col("column_name") == name, value)
+        count = F.coalesce(F.sum(F.when(own.isNotNull(), weight)), F.lit(0))
+        return F.struct(F.lit(name), count, F.try_divide(F.sum(own * weight), count), F.min(own), F.max(own))
+
+    facts = F.struct(has_few_values(spark, value), *map(moments, columns))
+    counts, (few_values, *by_column) = checkpoint_and_measure(counted, facts)
+    schema = "column_name string, value_count bigint, mean double, min_value double, max_value double"
+    known = small_table(spark, by_column, schema)
+
+    # Deviations are taken from the mean, which keeps their digits when the spread is tiny.
+    deviation = F.when(F.col("min_value") < F.col("max_value"), value - F.col("mean")).otherwise(0.0)
+    variance = F.try_divide(F.sum(weight * deviation * deviation), F.sum(weight) - 1)
+    spread = counts.join(F.broadcast(known), keys).groupBy(*keys).agg(F.sqrt(variance).alias("std"))
+    summary = Summary({name: Stat(VALUE, quantile(fraction)) for name, fraction in QUARTILES.items()}, counts.schema)
+    (values,) = summary.ordered
+    described = side_by_side([known, spread, answer_ranks(counts, keys, values, few_values)], keys)
+    described = described.withColumn(values.count_name, F.col("value_count")).withColumns(summary.results)
     return described.select("column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 

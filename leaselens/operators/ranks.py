@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselens.functions.aggregates import SUM, Summary, Values
@@ -31,9 +31,9 @@ def value_counts(df: DataFrame, keys: Sequence[str], values: Values) -> DataFram
     return present.groupBy(*cols(keys), values.cell.cast("double").alias(VALUE)).agg(F.count("*").alias(WEIGHT))
 
 
-def has_few_values(df: DataFrame, value: Column) -> bool:
-    """Whether one task can hold a count for every distinct value, and so the counts of any group."""
-    return df.agg(F.approx_count_distinct(value)).first()[0] * _BYTES_PER_COUNT <= small_table_bytes(df.sparkSession)
+def has_few_values(spark: SparkSession, value: Column) -> Column:
+    """An aggregate: whether one task can hold a count for every distinct value, and so the counts of any group."""
+    return F.approx_count_distinct(value) * _BYTES_PER_COUNT <= small_table_bytes(spark)
 
 
 def answer_ranks(counts: DataFrame, keys: Sequence[str], values: Values, few_values: bool) -> DataFrame:
@@ -48,15 +48,9 @@ def answer_ranks(counts: DataFrame, keys: Sequence[str], values: Values, few_val
         overlap = F.least(stop, last) - F.greatest(start, first)
         return F.sum(F.when(overlap > 0, value * overlap))
 
-    def whole_list(at_most: int) -> Column:
-        too_many = F.raise_error(f"A group has more than {at_most} values; aggregate it by totals or ranks")
-        repeats = F.when(values.count > at_most, too_many).otherwise(F.array_repeat(value, weight.cast("int")))
-        return F.sort_array(F.flatten(F.collect_list(repeats)))
-
     answers = {
         **{name: F.max(F.when((start <= rank) & (rank < stop), value)) for name, rank in values.picks.items()},
         **{name: span_sum(*span) for name, span in values.spans.items()},
-        **{name: whole_list(at_most) for name, at_most in values.lists.items()},
     }
     return placed.groupBy(*cols(keys)).agg(*named(answers))
 
@@ -70,6 +64,8 @@ def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return stacked.groupBy(*cols(keys)).agg(*[F.first(col(name), ignorenulls=True).alias(name) for name in others])
 
 
-def attach_results(df: DataFrame, on: Sequence[Column], answers: Lookup, summary: Summary) -> DataFrame:
+def attach_results(
+    df: DataFrame, on: Sequence[Column], answers: Lookup, summary: Summary, census: DataFrame | None = None
+) -> DataFrame:
     """Give each row the statistics of its group, or those of an empty group if it has none."""
-    return answers.join(df, on=on).withColumns(summary.results).drop(*answers.table.columns)
+    return answers.join(df, on=on, census=census).withColumns(summary.results).drop(*answers.table.columns)

@@ -31,7 +31,7 @@ def rolling_by_rows(
     """Append statistics of each row and the ``rows - 1`` before it; missing values still take a place.
 
     Short frames are evaluated in blocks of consecutive rows, each of which borrows the end of the
-    block before it. Long frames use running totals, whose cost does not grow with the frame.
+    block before it. Long frames and Python folds use plans whose cost does not grow with the frame.
     ``position`` names an optional column for each row's place in the series.
     """
     if rows < 1:
@@ -39,7 +39,7 @@ def rolling_by_rows(
     summary = Summary(stats, df.schema)
     place = F.col(TICK)
     numbered = number_rows(df, order_by, TICK).withColumns({position: place} if position else {})
-    if rows > _LONGEST_DIRECT_FRAME:
+    if rows > _LONGEST_DIRECT_FRAME or summary.folding:
         answers = Lookup.build(answer_frames(numbered, numbered, rows, summary), [TICK])
         return attach_results(numbered, [place], answers, summary)
 
@@ -61,15 +61,27 @@ def rolling_by_time(df: DataFrame, time: str, duration: timedelta, stats: Stats)
 
 
 def trailing_stats(
-    df: DataFrame, history: DataFrame, time: str, duration: timedelta, stats: Stats, *, include_end: bool = False
+    df: DataFrame,
+    history: DataFrame,
+    time: str,
+    duration: timedelta,
+    stats: Stats,
+    *,
+    include_end: bool = False,
+    tie_break: Sequence[str] = (),
+    census: DataFrame | None = None,
 ) -> DataFrame:
-    """Append statistics of the history strictly between each row's ``time - duration`` and its ``time``."""
+    """Append statistics of the history strictly between each row's ``time - duration`` and its ``time``.
+
+    ``tie_break`` orders history rows of equal times for a fold. ``census`` may be a table with the same
+    times as ``df`` that is cheaper to read.
+    """
     summary = Summary(stats, history.schema)
     left_out = 0 if include_end else 1
     tick = epoch_micros(col(time))
-    ends = df.select((tick - left_out).alias(TICK))
-    answers = answer_frames(ends, history.withColumn(TICK, tick), micros(duration) - left_out, summary)
-    return attach_results(df, [tick - left_out], Lookup.build(answers, [TICK]), summary)
+    ends = (df if census is None else census).select((tick - left_out).alias(TICK))
+    answers = answer_frames(ends, history.withColumn(TICK, tick), micros(duration) - left_out, summary, tie_break)
+    return attach_results(df, [tick - left_out], Lookup.build(answers, [TICK]), summary, census)
 
 
 def rolling_with_history(
@@ -111,18 +123,20 @@ def asof_join(
     tie_break: Sequence[str] = (),
     *,
     strict: bool = False,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Append columns of the latest history row at or before each row's time, or before it if ``strict``.
 
-    A match never expires. Among tied history rows the greatest ``tie_break`` wins.
+    A match never expires. Among tied history rows the greatest ``tie_break`` wins. ``census`` may be a
+    table with the same times as ``df`` that is cheaper to read.
     """
     known = last_per_instant(history, time, columns, tie_break)
     known = known.select(col(time), F.lit(False).alias("_asks"), F.struct(*cols(known.columns)).alias("_known"))
-    asked = df.select(col(time)).dropna().distinct().withColumn("_asks", F.lit(True))
+    asked = (df if census is None else census).select(col(time)).dropna().distinct().withColumn("_asks", F.lit(True))
     events = known.unionByName(asked, allowMissingColumns=True).withColumn("_turn", F.col("_asks") != strict)
     matched = running_totals(events, [time, "_turn"], {"_match": Running(F.col("_known"), MAX, Reach.BEFORE)})
     answers = matched.where("_asks").select(col(time), *[F.col("_match")[name].alias(name) for name in columns])
-    return Lookup.build(answers, [time]).join(df.drop(*columns))
+    return Lookup.build(answers, [time]).join(df.drop(*columns), census=census)
 
 
 def _answer_short_frames(framed: DataFrame, frame: WindowSpec, values: Values) -> DataFrame:
@@ -136,7 +150,6 @@ def _answer_short_frames(framed: DataFrame, frame: WindowSpec, values: Values) -
     answers = {
         **{name: F.get(contents, rank.cast("int")) for name, rank in values.picks.items()},
         **{name: span_sum(*span) for name, span in values.spans.items()},
-        **dict.fromkeys(values.lists, contents),
     }
     gathered = F.sort_array(F.collect_list(values.cell.cast("double")).over(frame))
     return framed.withColumn("_contents", gathered).withColumns(answers)
