@@ -59,15 +59,17 @@ def most_frequent(vocabulary: DataFrame, count: int) -> DataFrame:
 def estimate_most_frequent(df: DataFrame, tags: str, count: int, tracked: int = 10_000) -> DataFrame:
     """The most frequent tags from a fixed-size sketch, which shuffles no vocabulary.
 
-    Estimates are off by at most about ``3.5 / tracked`` of all occurrences. If fewer than ``count``
-    tags stand out from that error, the tags are counted exactly instead.
+    Estimates are off by at most about ``3.5 / tracked`` of all occurrences. Tags that do not stand out
+    from that error are all equally good answers. Where places are left, they go to the least tag of each
+    of ``tracked`` hash buckets, with an estimate of 1.
     """
-    sketch = each_tag(df, tags).agg(F.expr(f"approx_top_k(tag, {count:d}, {tracked:d})"))
-    estimates = sketch.first()[0]
-    if len(estimates) == count:
-        return small_table(df.sparkSession, estimates, "tag string, estimated_occurrences bigint")
-    exact = most_frequent(tag_counts(df, tags), count)
-    return exact.select("tag", F.col("occurrences").alias("estimated_occurrences"))
+    occurrences = each_tag(df, tags)
+    estimates = dict(occurrences.agg(F.expr(f"approx_top_k(tag, {count:d}, {tracked:d})")).first()[0])
+    if len(estimates) < count:
+        buckets = occurrences.groupBy(F.pmod(F.hash("tag"), F.lit(tracked))).agg(F.min("tag").alias("tag"))
+        others = buckets.where(~F.col("tag").isin(*estimates)).orderBy("tag").limit(count - len(estimates))
+        estimates.update((row.tag, 1) for row in others.collect())
+    return small_table(df.sparkSession, estimates.items(), "tag string, estimated_occurrences bigint")
 
 
 def search_vocabulary(vocabulary: DataFrame, patterns: DataFrame) -> DataFrame:
