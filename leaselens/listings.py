@@ -13,6 +13,7 @@ from leaselens.functions.times import parse_time
 from leaselens.operators.grid import Neighborhood
 from leaselens.operators.groups import Frequent
 from leaselens.operators.splits import in_hashed_share
+from leaselens.sources.text_files import fingerprint
 
 # The interest classes, in the order of their codes 0, 1 and 2.
 CLASSES = ("low", "medium", "high")
@@ -89,6 +90,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A fingerprint of the table's files, by which stored results are known to stem from it."""
+    return fingerprint(spark, posixpath.join(data_dir, f"{name}.parquet"))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read the same table as a stream that picks up its files as they appear."""
     # A stream takes a single file only through a pattern; the braces match a file or a folder.
@@ -106,10 +112,14 @@ def labeled(listings: DataFrame) -> DataFrame:
     return with_label(listings.where(F.col("interest_level").isin(*CLASSES)))
 
 
+def label_objection() -> Column:
+    """Why a listing cannot be learned from; null if its label is known."""
+    return F.when(label_code(F.col("interest_level"), CLASSES).isNull(), "unknown_label")
+
+
 def unknown_labels(listings: DataFrame) -> DataFrame:
     """The listings that :func:`labeled` leaves out, with the ``reason``."""
-    rejected = with_label(listings).where(F.col("label").isNull()).drop("label")
-    return rejected.withColumn("reason", F.lit("unknown_label"))
+    return listings.withColumn("reason", label_objection()).where(F.col("reason").isNotNull())
 
 
 def with_created_at(listings: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from leaselens.sources.text_files import read_files
 _PLAIN_TYPES = [T.LongType(), T.DoubleType(), T.StringType(), T.BooleanType()]
 # The types that inference tries, narrowest first.
 _CANDIDATE_TYPES = [*_PLAIN_TYPES, *map(T.ArrayType, _PLAIN_TYPES), T.VariantType()]
-_MOST_INFERRED_COLUMNS = 10_000
 _TEXT_DOCUMENT = "map<string,map<string,string>>"
 
 
@@ -55,9 +54,7 @@ def infer_schema(files: DataFrame) -> T.StructType:
     is_too_long = F.col("is_integer") & (F.col("type") != "BIGINT")
     fits = {place: is_accepted(F.col("type"), each) & ~is_too_long for place, each in enumerate(_CANDIDATE_TYPES)}
     chosen = _count_cells(files).groupBy("column_name").agg(_first_that_fits_all(fits, without_cells=-1, otherwise=-1))
-    columns = chosen.orderBy("column_name").take(_MOST_INFERRED_COLUMNS + 1)
-    if len(columns) > _MOST_INFERRED_COLUMNS:
-        raise ValueError(f"The files hold more than {_MOST_INFERRED_COLUMNS} columns; declare the ones to load")
+    columns = chosen.orderBy("column_name").collect()
     return T.StructType([T.StructField(name, _CANDIDATE_TYPES[place]) for name, place in columns])
 
 

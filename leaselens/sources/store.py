@@ -8,26 +8,37 @@ result in place.
 from __future__ import annotations
 
 import copy
+import hashlib
 import json
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leaselens import storage
-from leaselens.functions.cells import col
+from leaselens.functions.cells import col, cols
 from leaselens.operators.tables import latest_rows
 from leaselens.session import run_concurrently
+from leaselens.sources.buckets import write_by_bucket
 from leaselens.sources.csv_files import write_csv
 
 _MOST_PARTS = 12
 
 
+@dataclass
+class _Ledger:
+    """What all views of one store share."""
+
+    manifest: dict
+    in_transaction: bool = False
+
+
 class Store:
     """Named tables and files under one folder, for one writer at a time."""
 
@@ -35,24 +46,33 @@ class Store:
         self.spark = spark
         self.folder = str(folder) if folder else storage.run_folder(spark, "outputs")
         self._manifests = posixpath.join(self.folder, "_manifests")
-        self._in_transaction = False
-        self._manifest = {"version": 0, "batches": {}, "outputs": {}}
+        self._basis: str | None = None
+        self._ledger = _Ledger({"version": 0, "batches": {}, "outputs": {}})
         if published := storage.list_names(spark, self._manifests):
-            self._manifest = json.loads(storage.read_file(spark, posixpath.join(self._manifests, published[-1])))
+            self._ledger.manifest = json.loads(storage.read_file(spark, posixpath.join(self._manifests, published[-1])))
+
+    def based_on(self, *inputs: object) -> Store:
+        """A view for outputs made from ``inputs``, such as fingerprints of files and settings.
+
+        It sees only what was written on the same basis. Anything else counts as absent and is built anew.
+        """
+        view = copy.copy(self)
+        view._basis = hashlib.sha256(repr((self._basis, *inputs)).encode()).hexdigest()[:32]
+        return view
 
     def __contains__(self, name: str) -> bool:
-        return name in self._manifest["outputs"]
+        return name in self._outputs and self._basis in (None, self._outputs[name].get("basis"))
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._manifest["outputs"])
+        return (name for name in self._outputs if name in self)
 
     def last_batch(self, stream: str) -> int:
         """The last batch of a stream whose changes were published, or -1."""
-        return self._manifest["batches"].get(stream, -1)
+        return self._ledger.manifest["batches"].get(stream, -1)
 
     def paths(self, name: str) -> list[str]:
         """The folders that currently hold an output, oldest first."""
-        return [self._absolute(part) for part in self._manifest["outputs"][name]["parts"]]
+        return [self._absolute(part) for part in self._outputs[name]["parts"]]
 
     def path(self, name: str) -> str:
         """The folder of an output that was written in one piece."""
@@ -62,33 +82,34 @@ class Store:
     def superseded_paths(self) -> list[str]:
         """Folders left by earlier or failed writes, which the owner may expire while no job is using them."""
         written = [f"{name}/{part}" for name in self for part in storage.list_names(self.spark, self._absolute(name))]
-        current = {part for output in self._manifest["outputs"].values() for part in output["parts"]}
+        current = {"/".join(part.split("/")[:2]) for output in self._outputs.values() for part in output["parts"]}
         return [self._absolute(part) for part in written if part not in current]
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table. Later changes do not affect the returned DataFrame."""
-        output = self._manifest["outputs"][name]
-        return self._read_parts(output, output["parts"])
+    def read(self, name: str, buckets: Column | None = None) -> DataFrame:
+        """The current rows of a table, or of some of its ``buckets``. Later changes do not affect the result."""
+        output = self._outputs[name]
+        return self._read_parts(output, output["parts"], buckets)
 
     @contextmanager
     def transaction(self, batches: Mapping[str, int] | None = None) -> Iterator[None]:
         """Publish all writes of the block together, and with them the stream batches that they stem from."""
-        if self._in_transaction:
+        ledger = self._ledger
+        if ledger.in_transaction:
             yield
             return
-        before = copy.deepcopy(self._manifest)
-        self._in_transaction = True
+        before = copy.deepcopy(ledger.manifest)
+        ledger.in_transaction = True
         try:
             yield
-            self._manifest["version"] += 1
-            self._manifest["batches"].update(batches or {})
-            path = posixpath.join(self._manifests, f"{self._manifest['version']:012d}.json")
-            storage.create_file(self.spark, path, json.dumps(self._manifest).encode())
+            ledger.manifest["version"] += 1
+            ledger.manifest["batches"].update(batches or {})
+            path = posixpath.join(self._manifests, f"{ledger.manifest['version']:012d}.json")
+            storage.create_file(self.spark, path, json.dumps(ledger.manifest).encode())
         except BaseException:
-            self._manifest = before
+            ledger.manifest = before
             raise
         finally:
-            self._in_transaction = False
+            ledger.in_transaction = False
 
     def write_together(self, *writes: Callable[[], object]) -> None:
         """Run independent writes to different outputs side by side, and publish them as one change."""
@@ -98,7 +119,7 @@ class Store:
     def write_files(self, name: str, write: Callable[[str], object]) -> str:
         """Replace an output by whatever ``write(folder)`` produces, and return that folder."""
         with self.transaction():
-            self._manifest["outputs"][name] = {"parts": [self._write_part(name, write)]}
+            self._enter(name, parts=[self._write_part(name, write)])
         return self.path(name)
 
     def write_csv(self, name: str, df: DataFrame) -> str:
@@ -108,10 +129,18 @@ class Store:
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table, and return it as read back from storage."""
         with self.transaction():
-            self.write_files(name, df.write.parquet)
-            self._manifest["outputs"][name]["schema"] = df.schema.jsonValue()
+            self._enter(name, parts=[self._write_table(name, df)], schema=df.schema.jsonValue())
         return self.read(name)
 
+    def replace_several(self, df: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables in one pass. ``table`` names each row's table, and ``columns`` has those of each."""
+        with self.transaction():
+            writer = df.withColumn("table", table).write.partitionBy("table")
+            part = self._write_part(next(iter(columns)), writer.parquet)
+            for name, own in columns.items():
+                storage.make_folder(self.spark, self._absolute(f"{part}/table={name}"))
+                self._enter(name, parts=[f"{part}/table={name}"], schema=df.select(*cols(own)).schema.jsonValue())
+
     def read_or_build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Return a table, building it only if no earlier run has finished it."""
         return self.read(name) if name in self else self.replace(name, build())
@@ -123,32 +152,47 @@ class Store:
     def upsert(self, name: str, df: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, one per key, that supersede stored rows with the same keys. Only they are written."""
         with self.transaction():
-            output = self._manifest["outputs"].setdefault(name, {"parts": [], "schema": df.schema.jsonValue()})
+            if name not in self:
+                self._enter(name, parts=[], schema=df.schema.jsonValue())
+            output = self._outputs[name]
             output["keys"] = list(keys)
-            output["parts"].append(self._write_part(name, df.write.parquet))
+            output["parts"].append(self._write_table(name, df))
             if len(output["parts"]) > _MOST_PARTS:
                 self._fold_newest_parts(name, output)
 
+    @property
+    def _outputs(self) -> dict[str, dict]:
+        return self._ledger.manifest["outputs"]
+
+    def _enter(self, name: str, **description: object) -> None:
+        self._outputs[name] = {"basis": self._basis, **description}
+
     def _fold_newest_parts(self, name: str, output: dict) -> None:
         """Keep reads short. A large old part is rewritten only once the newer ones outweigh it."""
         parts = output["parts"]
         sizes = [storage.folder_bytes(self.spark, self._absolute(part)) for part in parts]
         first = next((i for i in range(len(parts)) if sizes[i] <= sum(sizes[i + 1 :])), len(parts) - 2)
-        parts[first:] = [self._write_part(name, self._read_parts(output, parts[first:]).write.parquet)]
-
-    def _read_parts(self, output: dict, parts: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(output["schema"]))
-        keys, paths = output.get("keys"), [self._absolute(part) for part in parts]
-        if not keys or len(paths) == 1:
-            return reader.parquet(*paths)
-        oldest, *newer = [reader.parquet(path) for path in paths]
+        parts[first:] = [self._write_table(name, self._read_parts(output, parts[first:]))]
+
+    def _read_parts(self, output: dict, parts: Sequence[str], buckets: Column | None = None) -> DataFrame:
+        def read(*some: str) -> DataFrame:
+            rows = self.spark.read.schema(StructType.fromJson(output["schema"])).parquet(*map(self._absolute, some))
+            return rows if buckets is None else rows.where(buckets)
+
+        keys = output.get("keys")
+        if not keys or len(parts) == 1:
+            return read(*parts)
+        oldest, *newer = map(read, parts)
         changes = reduce(DataFrame.union, [part.withColumn("_part", F.lit(i)) for i, part in enumerate(newer)])
         changed = changes.select(*[col(key).alias(f"_changed_{key}") for key in keys])
         unchanged = oldest.join(changed, [col(key).eqNullSafe(col(f"_changed_{key}")) for key in keys], "left_anti")
         return unchanged.union(latest_rows(changes, keys, ["_part"]).drop("_part"))
 
+    def _write_table(self, name: str, df: DataFrame) -> str:
+        return self._write_part(name, partial(write_by_bucket, df))
+
     def _write_part(self, name: str, write: Callable[[str], object]) -> str:
-        part = f"{name}/{self._manifest['version'] + 1:06d}-{uuid.uuid4().hex[:12]}"
+        part = f"{name}/{self._ledger.manifest['version'] + 1:06d}-{uuid.uuid4().hex[:12]}"
         write(self._absolute(part))
         return part
 

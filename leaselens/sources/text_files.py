@@ -7,38 +7,63 @@ import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaselens.storage import qualified
+from leaselens.storage import listed_files, make_folder, qualified
+
+_FILES_PER_SUBFOLDER = 1000
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
-    """Read each file under a folder as one row, with its ``file_path``. Spark passes over files of zero bytes."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-    return files.select(
+    """Read each file under a folder as one row, with its ``file_path``. A file of zero bytes has an empty body."""
+    return _all_files(spark, folder, pattern).select(
         F.col("path").alias("file_path"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string").alias("body"),
+        F.coalesce(F.col("content").cast("string"), F.lit("")).alias("body"),
     )
 
 
+def fingerprint(spark: SparkSession, path: str, pattern: str = "*") -> str:
+    """A text that changes whenever a file under ``path`` is added, removed or rewritten. No content is read."""
+    identity = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return str(_all_files(spark, path, pattern).agg(F.sum(identity)).first()[0])
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row as a file of its own, from the executors. A repeated task writes the same files.
 
-    Every file ends in a line break, so that even one without a body can be read and reported.
+    The files are dealt by name into subfolders, which executors can list side by side.
     """
+    make_folder(files.sparkSession, folder)
     address = quote(re.sub(r"^s3[an]:", "s3:", qualified(files.sparkSession, folder)), safe=":/@")
 
-    def write(rows: Iterator[Row]) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(address)
-        file_system.create_dir(root)
-        for row in rows:
-            draft = f"{root}/.draft-{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft) as stream:
-                stream.write(f"{row.body or ''}\n".encode())
-            file_system.move(draft, f"{root}/{row.file_name}")
-
-    write(iter(()))
-    files.select("file_name", "body").foreachPartition(write)
+        for batch in batches:
+            for subfolder in batch["subfolder"].unique():
+                file_system.create_dir(f"{root}/{subfolder}")
+            for subfolder, name, body in zip(*batch.columns):
+                draft = f"{root}/{subfolder}/.draft-{uuid.uuid4().hex}"
+                with file_system.open_output_stream(draft) as stream:
+                    stream.write(body.as_buffer())
+                file_system.move(draft, f"{root}/{subfolder}/{name}")
+            yield batch.select(["file_name"])
+
+    subfolder = F.pmod(F.hash("file_name"), F.lit(files.count() // _FILES_PER_SUBFOLDER + 1)).alias("subfolder")
+    named = files.select(subfolder, "file_name", F.coalesce("body", F.lit("")).alias("body"))
+    named.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+
+
+def _all_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """Spark lists files of zero bytes but scans none of them, so they are taken from the listing."""
+    scanned = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(path)
+    listed = listed_files(scanned).select(_as_scanned(F.col("address")).alias("path"))
+    return scanned.unionByName(listed.exceptAll(scanned.select("path")), allowMissingColumns=True)
+
+
+def _as_scanned(address: Column) -> Column:
+    """The listing has percent-encoded addresses, where the scan has plain paths."""
+    return F.regexp_replace(F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))), "^([^/]+):///", "$1:/")

@@ -6,7 +6,9 @@ disk, so they outlive any executor.
 
 from __future__ import annotations
 
+import atexit
 import posixpath
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,13 +22,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the cluster's shared folder. Only a local session may go without one."""
+    """Return the cluster's shared folder. A local session without one gets a new one for as long as it runs."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="leaselens-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -41,11 +44,11 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new folder in shared storage, and remove it again with all that was put into it."""
     folder = qualified(spark, run_folder(spark, purpose))
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
+    make_folder(spark, folder)
     try:
         yield folder
     finally:
+        file_system, location = _locate(spark, folder)
         file_system.delete(location, True)
 
 
@@ -73,6 +76,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make sure that a folder exists."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def listed_files(df: DataFrame) -> DataFrame:
+    """The ``address`` of every file that Spark has listed for ``df``. The list never enters Python."""
+    jvm = df.sparkSession._jvm
+    addresses = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(df._jdf.inputFiles())
+    table = df.sparkSession._jsparkSession.createDataset(addresses, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), df.sparkSession).toDF("address")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List the visible entries of a folder in order; a folder that does not exist has none."""
     file_system, location = _locate(spark, folder)
