@@ -1,6 +1,7 @@
 """``pyspark.ml`` stages: feature transformers, boosted trees, evaluation and tuning."""
 
-from leaselens.ml.history_stages import GroupStats, NeighborStats, Rollup
+from leaselens.ml.chains import apply_chain, fit_chain
+from leaselens.ml.history_stages import GroupStats, IntervalStats, NeighborStats, Rollup
 from leaselens.ml.learners import BoostedClassifier, BoostedRegressor
 from leaselens.ml.row_stages import CopyColumns, Formula, KeepFeatures, MapCells, TagFlags, TimeParts
 
@@ -10,10 +11,13 @@ __all__ = [
     "CopyColumns",
     "Formula",
     "GroupStats",
+    "IntervalStats",
     "KeepFeatures",
     "MapCells",
     "NeighborStats",
     "Rollup",
     "TagFlags",
     "TimeParts",
+    "apply_chain",
+    "fit_chain",
 ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import pkgutil
 import posixpath
+from dataclasses import is_dataclass
 from types import SimpleNamespace
 from typing import Any
 
@@ -12,6 +13,7 @@ from pyspark.ml.param import Param, Params
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import SparkSession
 
+from leaselens.functions.folds import Fold
 from leaselens.storage import create_file, read_file
 
 _REQUIRED = object()
@@ -46,6 +48,10 @@ class Stage(Params, MLReadable, MLWritable):
         """The current value of every setting."""
         return SimpleNamespace(**{setting.name: self.getOrDefault(setting) for setting in self.params})
 
+    def describe(self) -> str:
+        """The stage's kind and settings, alike in every run. Functions appear by name."""
+        return json.dumps([type(self).__name__, vars(self.settings)], default=_describe_setting)
+
     def write(self) -> MLWriter:
         return _StageWriter(self)
 
@@ -90,8 +96,14 @@ class _StageReader(MLReader):
         return stage._resetUid(metadata["uid"])
 
 
-def _import_path(function: Any) -> dict[str, str]:
+def _describe_setting(value: Any) -> Any:
+    return vars(value) if is_dataclass(value) else getattr(value, "__qualname__", repr(value))
+
+
+def _import_path(function: Any) -> dict[str, Any]:
     """Functions among the settings are saved by name, never as code."""
+    if isinstance(function, Fold):
+        return {"$fold": vars(function)}
     try:
         path = f"{function.__module__}:{function.__name__}"
         if pkgutil.resolve_name(path) is function:
@@ -102,4 +114,6 @@ def _import_path(function: Any) -> dict[str, str]:
 
 
 def _imported(value: dict) -> Any:
+    if value.keys() == {"$fold"}:
+        return Fold(**value["$fold"])
     return pkgutil.resolve_name(value["$function"]) if value.keys() == {"$function"} else value

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from leaselens.functions.aggregates import Aggregate, Stat, Stats, Summary
+from leaselens.functions.aggregates import Aggregate, Stat, Stats, Summary, aggregate_name
 from leaselens.functions.cells import col, cols
 from leaselens.functions.distances import resolve_metric
 from leaselens.functions.times import as_time
@@ -22,25 +23,50 @@ from leaselens.operators.temporal import asof_join, last_per_instant, rolling_by
 from leaselens.storage import checkpoint, create_file, read_file
 
 
-def _name_of(aggregate: str | Aggregate) -> str:
-    return aggregate if isinstance(aggregate, str) else aggregate.__name__
+class HistoryStage(FeatureStage):
+    """A stage that describes rows by the history rows that they match."""
 
+    @property
+    @abstractmethod
+    def match_columns(self) -> list[str]:
+        """The columns by which a row finds its history."""
 
-class _NeighborSettings(FeatureStage):
+    @property
+    def history_columns(self) -> list[str]:
+        """All columns that fitting reads."""
+        return [*self.match_columns, *self.settings.columns]
+
+
+class HistoryModel(HistoryStage, Model):
+    """A fitted :class:`HistoryStage`."""
+
+    @abstractmethod
+    def attach(self, dataset: DataFrame, census: DataFrame | None = None) -> DataFrame:
+        """Transform ``dataset``. ``census`` may be a cheaper table with the same values in ``match_columns``."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.attach(dataset)
+
+
+class _NeighborSettings(HistoryStage):
     columns = Setting("history columns to aggregate")
     coordinates = Setting("numeric columns that give a row's position")
     radius = Setting("neighbors are strictly closer than this")
-    aggregate = Setting("name of a built-in aggregate, or an aggregate function", "mean")
+    aggregate = Setting("name of a built-in aggregate, a stock function, an aggregate function or a fold", "mean")
     metric = Setting("distance measure", "chebyshev")
     include_same_position = Setting("whether rows at distance 0, and so a row itself, count", False)
 
+    @property
+    def match_columns(self) -> list[str]:
+        return list(self.settings.coordinates)
+
     def _area(self) -> Neighborhood:
         given = self.settings
         return Neighborhood(given.coordinates, given.radius, given.metric, given.include_same_position)
 
     def _stats(self) -> Stats:
         given = self.settings
-        suffix = f"{_name_of(given.aggregate)}_nbr_{resolve_metric(given.metric).name}"
+        suffix = f"{aggregate_name(given.aggregate)}_nbr_{resolve_metric(given.metric).name}"
         return {f"{given.prefix}{column}_{suffix}": Stat(column, given.aggregate) for column in given.columns}
 
 
@@ -54,14 +80,14 @@ class NeighborStats(_NeighborSettings, Estimator):
         return model
 
 
-class NeighborStatsModel(_NeighborSettings, Model):
+class NeighborStatsModel(_NeighborSettings, HistoryModel):
     """The history of a :class:`NeighborStats`, collapsed to one row per position."""
 
     index: NeighborIndex
     value_schema: StructType
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.index.attach(dataset)
+    def attach(self, dataset: DataFrame, census: DataFrame | None = None) -> DataFrame:
+        return self.index.attach(dataset, census)
 
     def save_state(self, spark: SparkSession, folder: str) -> None:
         create_file(spark, f"{folder}/value_schema.json", self.value_schema.json().encode())
@@ -71,20 +97,25 @@ class NeighborStatsModel(_NeighborSettings, Model):
     def load_state(self, spark: SparkSession, folder: str) -> None:
         self.value_schema = StructType.fromJson(json.loads(read_file(spark, f"{folder}/value_schema.json")))
         summary = Summary(self._stats(), self.value_schema)
-        tables = [spark.read.parquet(f"{folder}/sites{number}") for number in range(1 + len(summary.ordered))]
+        count = 1 + len(summary.ordered) + bool(summary.folding)
+        tables = [spark.read.parquet(f"{folder}/sites{number}") for number in range(count)]
         self.index = NeighborIndex(self._area(), summary, tables, stored=True)
 
 
-class _GroupSettings(FeatureStage):
+class _GroupSettings(HistoryStage):
     key = Setting("column to group by")
     columns = Setting("history columns to aggregate; the first decides whether a key is frequent")
-    aggregate = Setting("name of a built-in aggregate, or an aggregate function", "mean")
+    aggregate = Setting("name of a built-in aggregate, a stock function, an aggregate function or a fold", "mean")
     on_rare = Setting("aggregate over the rows of all rare keys: 'same', another aggregate, or None for null", "same")
     min_count = Setting("values that a key needs in order to be frequent", 10)
 
+    @property
+    def match_columns(self) -> list[str]:
+        return [self.settings.key]
+
     def _stats(self, aggregate: str | Aggregate) -> Stats:
         given = self.settings
-        suffix = f"groupby_{given.key}_{_name_of(given.aggregate)}_min_{given.min_count}"
+        suffix = f"groupby_{given.key}_{aggregate_name(given.aggregate)}_min_{given.min_count}"
         return {f"{given.prefix}{column}_{suffix}": Stat(column, aggregate) for column in given.columns}
 
 
@@ -107,13 +138,13 @@ class GroupStats(_GroupSettings, Estimator):
         return model
 
 
-class GroupStatsModel(_GroupSettings, Model):
+class GroupStatsModel(_GroupSettings, HistoryModel):
     """The lookup table and fallback of a :class:`GroupStats`."""
 
     encoding: GroupEncoding
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.encoding.encode(dataset)
+    def attach(self, dataset: DataFrame, census: DataFrame | None = None) -> DataFrame:
+        return self.encoding.encode(dataset, census)
 
     def save_state(self, spark: SparkSession, folder: str) -> None:
         self.encoding.as_table().write.parquet(folder)
@@ -122,23 +153,76 @@ class GroupStatsModel(_GroupSettings, Model):
         self.encoding = GroupEncoding.from_table(spark.read.parquet(folder), self.settings.key)
 
 
-class _RollupSettings(FeatureStage):
-    column = Setting("history column to roll")
+class _SeriesSettings(HistoryStage):
     time = Setting("text or timestamp column that orders the series")
+    aggregate = Setting("name of a built-in aggregate, a stock function, an aggregate function or a fold", "mean")
+    tie_break = Setting("columns that order rows with equal times", ())
+    time_format = Setting("strptime format, if the text is not like 2024-03-05 07:04:09", None)
+
+    @property
+    def match_columns(self) -> list[str]:
+        return [self.settings.time]
+
+    def _with_time(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("_time", as_time(dataset.schema[self.settings.time], self.settings.time_format))
+
+
+class _IntervalSettings(_SeriesSettings):
+    columns = Setting("history columns to aggregate")
+    hours = Setting("length of the interval", 24)
+
+    @property
+    def history_columns(self) -> list[str]:
+        return [*super().history_columns, *self.settings.tie_break]
+
+
+class IntervalStats(_IntervalSettings, Estimator):
+    """Adds ``{prefix}{column}_{aggregate}_prior_{hours}h``: a statistic of the history just before a row's time.
+
+    Both ends of the interval are left out.
+    """
+
+    def _fit(self, dataset: DataFrame) -> IntervalStatsModel:
+        model = IntervalStatsModel(**vars(self.settings))
+        series = self._with_time(dataset).where(col("_time").isNotNull())
+        model.series = checkpoint(series.select("_time", *cols(dict.fromkeys(self.history_columns))))
+        return model
+
+
+class IntervalStatsModel(_IntervalSettings, HistoryModel):
+    """The dated history of an :class:`IntervalStats`."""
+
+    series: DataFrame
+
+    def attach(self, dataset: DataFrame, census: DataFrame | None = None) -> DataFrame:
+        given = self.settings
+        suffix, length = f"{aggregate_name(given.aggregate)}_prior_{given.hours}h", timedelta(hours=given.hours)
+        stats = {f"{given.prefix}{column}_{suffix}": Stat(column, given.aggregate) for column in given.columns}
+        timed, times = self._with_time(dataset), census and self._with_time(census)
+        described = trailing_stats(timed, self.series, "_time", length, stats, tie_break=given.tie_break, census=times)
+        return described.drop("_time")
+
+    def save_state(self, spark: SparkSession, folder: str) -> None:
+        self.series.write.parquet(folder)
+
+    def load_state(self, spark: SparkSession, folder: str) -> None:
+        self.series = spark.read.parquet(folder)
+
+
+class _RollupSettings(_SeriesSettings):
+    column = Setting("history column to roll")
     window = Setting("length of the frame, in the given unit")
     unit = Setting("'rows' or 'days'", "rows")
-    aggregate = Setting("name of a built-in aggregate, or an aggregate function", "mean")
     min_values = Setting("values that a frame needs in order to have a statistic", 1)
-    tie_break = Setting("columns that order rows with equal times", ())
-    time_format = Setting("strptime format, if the text is not like 2024-03-05 07:04:09", None)
+
+    @property
+    def history_columns(self) -> list[str]:
+        return [*self.match_columns, self.settings.column, *self.settings.tie_break]
 
     def _output(self) -> str:
         given = self.settings
         return f"{given.prefix}{given.column}_rollup_{given.window}_days"
 
-    def _with_time(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("_time", as_time(dataset.schema[self.settings.time], self.settings.time_format))
-
 
 class Rollup(_RollupSettings, Estimator):
     """Adds ``{prefix}{column}_rollup_{window}_days``: the latest rolled history value at a row's time.
@@ -164,13 +248,14 @@ class Rollup(_RollupSettings, Estimator):
         return model
 
 
-class RollupModel(_RollupSettings, Model):
+class RollupModel(_RollupSettings, HistoryModel):
     """The rolled history of a :class:`Rollup`, with one value per instant."""
 
     rolled: DataFrame
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return asof_join(self._with_time(dataset), self.rolled, "_time", {self._output(): "rolled"}).drop("_time")
+    def attach(self, dataset: DataFrame, census: DataFrame | None = None) -> DataFrame:
+        timed, times = self._with_time(dataset), census and self._with_time(census)
+        return asof_join(timed, self.rolled, "_time", {self._output(): "rolled"}, census=times).drop("_time")
 
     def save_state(self, spark: SparkSession, folder: str) -> None:
         self.rolled.write.parquet(folder)

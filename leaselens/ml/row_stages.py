@@ -35,7 +35,7 @@ class TagFlags(FeatureStage, Transformer):
 class CopyColumns(FeatureStage, Transformer):
     """Adds ``{prefix}{column}``: a raw column used as a feature, with NaN as null."""
 
-    columns = Setting("columns to copy")
+    columns = Setting("columns to copy, or a mapping from new names to them")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return copy_columns(dataset, self.settings.columns, self.settings.prefix)
@@ -61,11 +61,12 @@ class MapCells(FeatureStage, Transformer):
     """Adds ``{prefix}{column}_{function name}``: a function of each cell."""
 
     columns = Setting("columns to map")
-    function = Setting("len, a function from column to column, or a UDF")
+    function = Setting("len, a function from column to column, a UDF, or a plain function of one cell")
+    return_type = Setting("the Spark type of a plain function's result, such as 'int'", None)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         given = self.settings
-        return map_cells(dataset, given.columns, given.function, given.prefix)
+        return map_cells(dataset, given.columns, given.function, given.prefix, given.return_type)
 
 
 class TimeParts(FeatureStage, Transformer):
