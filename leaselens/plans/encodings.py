@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leaselens.functions.aggregates import Aggregate, Stat, trimmed_mean
 from leaselens.listings import BUILDINGS, MANAGERS, NEARBY, labeled, read_table, with_label
+from leaselens.ml.chains import apply_chain
 from leaselens.ml.history_stages import GroupStats
 from leaselens.operators.columns import keep_features
 from leaselens.operators.folds import group_stats_out_of_fold, neighbor_stats_out_of_fold
@@ -17,6 +18,7 @@ from leaselens.operators.neighbors import neighbor_stats
 from leaselens.plans.features import Stages, fit_recipe, group_recipe
 from leaselens.session import run_concurrently
 from leaselens.sources.store import Store
+from leaselens.storage import checkpoint
 
 
 def manager_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +58,21 @@ def group_mean_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encode_test_listings(spark, data_dir, group_recipe())
 
 
-def group_median_encoding(spark: SparkSession, data_dir: str, min_count: int = 10) -> DataFrame:
-    """Encode by median price, which outliers do not move. Rare managers are pooled; rare buildings get null."""
+def group_median_encoding(
+    spark: SparkSession,
+    data_dir: str,
+    min_count: int = 10,
+    statistic: str | Aggregate = "median",
+    on_rare_managers: str | Aggregate = "same",
+    on_rare_buildings: str | Aggregate = "",
+) -> DataFrame:
+    """Encode by median price, which outliers do not move. Rare managers are pooled; rare buildings get null.
+
+    An action on rare keys is ``same``, another aggregate of their pooled prices, or empty for null.
+    """
     stages = [
-        GroupStats(key="manager_id", columns=["price"], aggregate="median", on_rare="median", min_count=min_count),
-        GroupStats(key="building_id", columns=["price"], aggregate="median", on_rare=None, min_count=min_count),
+        GroupStats(key=key, columns=["price"], aggregate=statistic, on_rare=on_rare, min_count=min_count)
+        for key, on_rare in (("manager_id", on_rare_managers), ("building_id", on_rare_buildings))
     ]
     return _encode_test_listings(spark, data_dir, stages)
 
@@ -70,7 +82,7 @@ def custom_aggregate_features(spark: SparkSession, data_dir: str, aggregate: Agg
     history, listings = (read_table(spark, data_dir, name) for name in ("train_listings", "test_listings"))
     stat = Stat("price", aggregate)
     managers = GroupEncoding.fit(history, MANAGERS, {"manager_trimmed_price": stat})
-    described = managers.encode(neighbor_stats(listings, history, NEARBY, {"neighbor_trimmed_price": stat}))
+    described = managers.encode(neighbor_stats(listings, history, NEARBY, {"neighbor_trimmed_price": stat}), listings)
     return described.select("listing_id", "neighbor_trimmed_price", "manager_trimmed_price")
 
 
@@ -78,13 +90,16 @@ def out_of_fold_encoding(spark: SparkSession, data_dir: str, folds: int = 3) ->
     """Label-based features from the other folds only, so that no listing's own label leaks into them."""
     fold = F.pmod("listing_id", F.lit(folds)).cast("int")
     listings = labeled(read_table(spark, data_dir, "train_listings")).withColumn("fold", fold)
+    matched_by = (MANAGERS.key, BUILDINGS.key, *NEARBY.coordinates)
+    listings = checkpoint(listings.select("listing_id", "fold", "label", "price", *matched_by))
     interest = Stat("label", "mean")
     encoded = neighbor_stats_out_of_fold(listings, listings, "fold", folds, NEARBY, {"neighbor_interest": interest})
     for name, frequent in {"manager_interest": MANAGERS, "building_interest": BUILDINGS}.items():
-        encoded = group_stats_out_of_fold(encoded, listings, "fold", folds, frequent, {name: interest})
+        encoded = group_stats_out_of_fold(encoded, listings, "fold", folds, frequent, {name: interest}, listings)
     return encoded.select("listing_id", "fold", "neighbor_interest", "manager_interest", "building_interest")
 
 
 def _encode_test_listings(spark: SparkSession, data_dir: str, stages: Stages) -> DataFrame:
     state = fit_recipe(stages, with_label(read_table(spark, data_dir, "train_listings")))
-    return keep_features(state.transform(read_table(spark, data_dir, "test_listings")), ["listing_id"])
+    listings = read_table(spark, data_dir, "test_listings")
+    return keep_features(apply_chain(state, listings, census=listings), ["listing_id"])

@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselens.functions.aggregates import Stat
-from leaselens.listings import BUILDINGS, CLASSES, NEARBY_AND_SELF, POSITION, labeled, read_table, unknown_labels
+from leaselens.listings import (
+    BUILDINGS,
+    CLASSES,
+    NEARBY_AND_SELF,
+    POSITION,
+    label_objection,
+    labeled,
+    read_table,
+    with_label,
+)
 from leaselens.operators import profile
 from leaselens.operators.groups import SUPPORT
 from leaselens.operators.neighbors import neighbor_stats
-from leaselens.plans.exports import load_exports, read_exports, unpack_archive
+from leaselens.plans.exports import read_exports, store_exports, unpack_archive
 from leaselens.sources.store import Store
 
 NUMERIC_COLUMNS = ("bathrooms", "bedrooms", "latitude", "longitude", "price")
@@ -67,13 +76,11 @@ def most_expensive_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_exports(spark: SparkSession, exports_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the labeled listings of a folder of exports with their neighborhood's interest, and compare classes."""
     outputs = Store(spark, output_dir)
-    rows, unusable = load_exports(read_exports(spark, exports_dir).where(F.col("kind") == "train"))
-    listings = labeled(rows)
-    enriched = neighbor_stats(listings, listings, NEARBY_AND_SELF, {"average_neighbor_interest": Stat("label", "mean")})
+    files = read_exports(spark, exports_dir).where(F.col("kind") == "train")
+    stats = {"average_neighbor_interest": Stat("label", "mean")}
     with outputs.transaction():
-        outputs.replace("quarantined_files", unusable)
-        outputs.replace("quarantined_rows", unknown_labels(rows))
-        stored = outputs.replace("listings", enriched)
+        listings = with_label(store_exports(outputs, "labeled_listings", files, label_objection()))
+        stored = outputs.replace("listings", neighbor_stats(listings, listings, NEARBY_AND_SELF, stats))
     means = {f"mean_{name}": name for name in NUMERIC_COLUMNS} | {"mean_neighbor_interest": "average_neighbor_interest"}
     return profile.class_profile(stored, "label", len(CLASSES), means)
 

@@ -2,23 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaselens.listings import AMENITY_PATTERNS, NEARBY, is_holdout, labeled, read_table, unknown_labels
-from leaselens.ml.history_stages import GroupStats, NeighborStats, Rollup
+from leaselens.listings import (
+    AMENITY_PATTERNS,
+    NEARBY,
+    is_holdout,
+    label_objection,
+    labeled,
+    read_table,
+    table_version,
+    unknown_labels,
+    with_created_at,
+)
+from leaselens.ml.chains import apply_chain
+from leaselens.ml.history_stages import GroupStats, HistoryStage, NeighborStats, Rollup
 from leaselens.ml.row_stages import CopyColumns, Formula, MapCells, TagFlags, TimeParts
-from leaselens.operators.columns import keep_features
+from leaselens.operators.columns import FEATURE_PREFIX, keep_features
 from leaselens.operators.tables import use_all_cores
 from leaselens.session import run_concurrently
 from leaselens.sources.store import Store
+from leaselens.storage import checkpoint
 
 Stages = list[Estimator | Transformer]
+Formulas = Mapping[str, tuple[str, Sequence[str]]]
 
 LABELED_KEYS = ("listing_id", "label", "is_holdout")
+# The measures that the model takes as they are, and the price per bedroom and per bathroom.
+RAW_MEASURES = ("bathrooms", "bedrooms", "price")
+PRICE_RATIOS = {
+    "price_bedroom_ratio": ("{0}/{1}", ["price", "bedrooms"]),
+    "price_bathrooms_ratio": ("{0}/{1}", ["price", "bathrooms"]),
+}
 
 
 def price_gap(name: str, usual_price: str) -> Formula:
@@ -26,17 +45,9 @@ def price_gap(name: str, usual_price: str) -> Formula:
     return Formula(name=name, template="{0}-{1}", columns=["price", usual_price])
 
 
-def price_ratios() -> Stages:
-    """Price per bedroom and per bathroom."""
-    return [
-        Formula(name="price_bedroom_ratio", template="{0}/{1}", columns=["price", "bedrooms"]),
-        Formula(name="price_bathrooms_ratio", template="{0}/{1}", columns=["price", "bathrooms"]),
-    ]
-
-
-def raw_columns() -> CopyColumns:
-    """The measures that the model takes as they are."""
-    return CopyColumns(columns=["bathrooms", "bedrooms", "price"])
+def formula_stages(formulas: Formulas, prefix: str = FEATURE_PREFIX) -> Stages:
+    """One stage for each name with its template and columns."""
+    return [Formula(name=name, template=text, columns=used, prefix=prefix) for name, (text, used) in formulas.items()]
 
 
 def group_recipe() -> Stages:
@@ -53,14 +64,14 @@ def full_recipe() -> Stages:
     """The 30 features of the interest model. The two lists are reduced first, so that no join shuffles them."""
     return [
         TagFlags(column="features", patterns=AMENITY_PATTERNS),
-        MapCells(columns=["photos"], function=len, prefix=""),
+        MapCells(columns=["photos"], function=len, prefix="intermediate_"),
         NeighborStats(columns=["interest_level", "price"], coordinates=NEARBY.coordinates, radius=NEARBY.radius),
-        raw_columns(),
+        CopyColumns(columns=RAW_MEASURES),
         price_gap("price_diff", "feature_price_mean_nbr_chebyshev"),
-        CopyColumns(columns=["photos_len"]),
+        CopyColumns(columns={"photos_len": "intermediate_photos_len"}),
         *group_recipe(),
         TimeParts(column="created", parts=["month", "day"]),
-        *price_ratios(),
+        *formula_stages(PRICE_RATIOS),
     ]
 
 
@@ -71,7 +82,7 @@ def compact_recipe() -> Stages:
         NeighborStats(
             columns=["interest_level"], coordinates=NEARBY.coordinates, radius=NEARBY.radius, include_same_position=True
         ),
-        raw_columns(),
+        CopyColumns(columns=RAW_MEASURES),
     ]
 
 
@@ -83,6 +94,12 @@ def price_history_recipe(unit: str = "rows", prefix: str = "intermediate_") -> S
     ]
 
 
+def stored_history(stages: Sequence[Estimator | Transformer], listings: DataFrame, *carried: str) -> DataFrame:
+    """Store the few columns of labeled listings that a recipe is fitted on, so that all its stages share one scan."""
+    read = [name for stage in stages if isinstance(stage, HistoryStage) for name in stage.history_columns]
+    return checkpoint(listings.select(*dict.fromkeys([*carried, "label", *read])))
+
+
 def fit_recipe(stages: Sequence[Estimator | Transformer], history: DataFrame) -> PipelineModel:
     """Fit a recipe on listings that have a ``label``, which stands in for their ``interest_level``.
 
@@ -97,9 +114,14 @@ def fit_recipe(stages: Sequence[Estimator | Transformer], history: DataFrame) ->
     return PipelineModel(run_concurrently(history.sparkSession, fitted, stages))
 
 
-def feature_table(state: PipelineModel, listings: DataFrame, keys: Sequence[str] = ("listing_id",)) -> DataFrame:
-    """Apply fitted state to stored listings, and keep only ``keys`` and the features."""
-    return keep_features(state.transform(use_all_cores(listings)), keys)
+def feature_table(
+    state: PipelineModel, listings: DataFrame, keys: Sequence[str] = ("listing_id",), census: DataFrame | None = None
+) -> DataFrame:
+    """Apply fitted state to stored listings, and keep only ``keys`` and the features.
+
+    ``census`` may be the :func:`stored_history` of the same listings.
+    """
+    return keep_features(apply_chain(state, use_all_cores(listings), census), keys)
 
 
 def load_labeled(spark: SparkSession, data_dir: str, outputs: Store) -> DataFrame:
@@ -109,23 +131,33 @@ def load_labeled(spark: SparkSession, data_dir: str, outputs: Store) -> DataFram
     return labeled(listings)
 
 
+def load_dated(spark: SparkSession, data_dir: str, outputs: Store) -> DataFrame:
+    """The labeled training listings with a readable ``created_at``. The others go to ``quarantined_rows``."""
+    listings, is_undated = with_created_at(read_table(spark, data_dir, "train_listings")), F.isnull("created_at")
+    reason = F.coalesce(label_objection(), F.when(is_undated, "unreadable_time"))
+    outputs.replace("quarantined_rows", listings.withColumn("reason", reason).dropna(subset="reason"))
+    return labeled(listings.where(~is_undated))
+
+
 def training_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the 30 features for training and hold-out listings, from state fitted on the training side."""
     outputs = Store(spark, output_dir)
     with outputs.transaction():
         listings = load_labeled(spark, data_dir, outputs).withColumn("is_holdout", is_holdout())
-        state = fit_recipe(full_recipe(), listings.where(~F.col("is_holdout")))
+        recipe = full_recipe()
+        narrow = stored_history(recipe, listings, "is_holdout")
+        state = fit_recipe(recipe, narrow.where(~F.col("is_holdout")))
         outputs.write_together(
             lambda: outputs.write_files("feature_state", state.save),
-            lambda: outputs.replace("training_features", feature_table(state, listings, LABELED_KEYS)),
+            lambda: outputs.replace("training_features", feature_table(state, listings, LABELED_KEYS, narrow)),
         )
     return outputs.read("training_features")
 
 
 def save_feature_state(spark: SparkSession, data_dir: str, outputs: Store) -> str:
     """Fit the 30 features on the training side, save them as ``feature_state``, and return its folder."""
-    history = labeled(read_table(spark, data_dir, "train_listings")).where(~is_holdout())
-    return outputs.write_files("feature_state", fit_recipe(full_recipe(), history).save)
+    recipe, history = full_recipe(), labeled(read_table(spark, data_dir, "train_listings")).where(~is_holdout())
+    return outputs.write_files("feature_state", fit_recipe(recipe, stored_history(recipe, history)).save)
 
 
 def scoring_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -142,6 +174,6 @@ def build_compact_features(spark: SparkSession, data_dir: str, outputs: Store) -
 
 def compact_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the 17-feature table that the quick experiment starts from."""
-    outputs = Store(spark, output_dir)
+    outputs = Store(spark, output_dir).based_on(table_version(spark, data_dir, "train_listings"))
     with outputs.transaction():
         return outputs.replace("compact_features", build_compact_features(spark, data_dir, outputs))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,7 @@ from pyspark.sql import functions as F
 from leaselens.functions.aggregates import Stat, Stats
 from leaselens.listings import NEARBY, POSITION, labeled, read_table, with_label
 from leaselens.operators.grid import Neighborhood
-from leaselens.operators.neighbors import approximate_box_stats, neighbor_stats, radius_join
-from leaselens.session import run_concurrently
+from leaselens.operators.neighbors import approximate_box_stats, neighbor_stats, neighbor_stats_by_area, radius_join
 
 _COUNT = Stat("listing_id", "count")
 _MEAN_LABEL = Stat("label", "mean")
@@ -54,12 +52,10 @@ def neighbor_means_by_metric(
 ) -> DataFrame:
     """The neighborhood price of each unlabeled listing under several distance measures, to compare them."""
     stats = {"neighbor_count": _COUNT, "mean_price": _MEAN_PRICE}
-
-    def under(metric: str) -> DataFrame:
-        described = _around_test_listings(spark, data_dir, Neighborhood(POSITION, radius, metric), stats)
-        return described.select("listing_id", F.lit(metric).alias("metric"), *stats)
-
-    return reduce(DataFrame.union, run_concurrently(spark, under, metrics))
+    history, listings = (read_table(spark, data_dir, name) for name in ("train_listings", "test_listings"))
+    areas = [Neighborhood(POSITION, radius, metric) for metric in metrics]
+    described = neighbor_stats_by_area(listings, history, areas, stats, "area")
+    return described.select("listing_id", F.get(F.lit(list(metrics)), "area").alias("metric"), *stats)
 
 
 def neighbor_means_great_circle(spark: SparkSession, data_dir: str, meters: float = 100.0) -> DataFrame:

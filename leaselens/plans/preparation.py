@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,17 @@ from pyspark.sql import functions as F
 from leaselens.functions.cells import finite_or_null, words
 from leaselens.functions.labels import class_indicators
 from leaselens.listings import CLASSES, HOLDOUT_FRACTION, SEED, read_table, with_created_at
-from leaselens.ml.row_stages import Formula, KeepFeatures, MapCells
-from leaselens.operators.columns import add_time_parts, feature_names, fill_and_pack, keep_features
+from leaselens.ml.row_stages import CopyColumns, MapCells
+from leaselens.operators.columns import FEATURE_PREFIX, add_time_parts, fill_and_pack, keep_features
 from leaselens.operators.splits import exact_split
 from leaselens.operators.tables import latest_cells, stack, update_by_key
-from leaselens.plans.features import load_labeled, price_ratios, raw_columns
+from leaselens.plans.features import PRICE_RATIOS, RAW_MEASURES, Formulas, formula_stages, load_labeled
 from leaselens.sources.store import Store
 
 CALENDAR_PARTS = ("year", "month", "day", "hour", "minute", "second", "weekday")
+PRICE_CURVE = {"price_curve": ("{0}*{1}**2-{0}", ["price", "bathrooms"])}
+CELL_FUNCTIONS = {len: ("photos", "features", "description"), words: ("description", "street_address")}
+PACKED_COLUMNS = (*RAW_MEASURES, "photos_len", *PRICE_RATIOS)
 
 
 def latest_corrections(patches: DataFrame) -> DataFrame:
@@ -53,21 +57,39 @@ def encode_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return listings.select("listing_id", "label").withColumns(class_indicators(F.col("label"), CLASSES))
 
 
-def row_expression_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the raw measures and derive price ratios and a price curve from formulas."""
-    curve = Formula(name="price_curve", template="{0}*{1}**2-{0}", columns=["price", "bathrooms"])
-    stages = [raw_columns(), *price_ratios(), curve, KeepFeatures(keys=["listing_id"])]
-    return PipelineModel(stages).transform(read_table(spark, data_dir, "train_listings"))
+def row_expression_features(
+    spark: SparkSession,
+    data_dir: str,
+    copied: Sequence[str] = RAW_MEASURES,
+    formulas: Formulas = PRICE_RATIOS | PRICE_CURVE,
+    prefix: str = FEATURE_PREFIX,
+) -> DataFrame:
+    """Copy the raw measures and derive price ratios and a price curve from formulas.
+
+    ``formulas`` maps each name to a template and its columns.
+    """
+    stages = [CopyColumns(columns=copied, prefix=prefix), *formula_stages(formulas, prefix)]
+    derived = PipelineModel(stages).transform(read_table(spark, data_dir, "train_listings"))
+    return keep_features(derived, ["listing_id"], re.escape(prefix))
+
 
+def mapped_cell_features(
+    spark: SparkSession,
+    data_dir: str,
+    functions: Mapping[Callable, Sequence[str]] = CELL_FUNCTIONS,
+    return_types: Mapping[Callable, str] | None = None,
+    prefix: str = FEATURE_PREFIX,
+) -> DataFrame:
+    """Measure how much a listing shows and tells: lengths of its lists and text, and word counts.
 
-def mapped_cell_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much a listing shows and tells: lengths of its lists and text, and word counts."""
+    ``functions`` maps each function to its columns. A plain function of one cell needs an entry in ``return_types``.
+    """
     stages = [
-        MapCells(columns=["photos", "features", "description"], function=len),
-        MapCells(columns=["description", "street_address"], function=words),
-        KeepFeatures(keys=["listing_id"]),
+        MapCells(columns=columns, function=function, prefix=prefix, return_type=(return_types or {}).get(function))
+        for function, columns in functions.items()
     ]
-    return PipelineModel(stages).transform(read_table(spark, data_dir, "train_listings"))
+    mapped = PipelineModel(stages).transform(read_table(spark, data_dir, "train_listings"))
+    return keep_features(mapped, ["listing_id"], re.escape(prefix))
 
 
 def created_time_parts(
@@ -80,10 +102,14 @@ def created_time_parts(
     return keep_features(add_time_parts(listings, "created_at", parts), ["listing_id", "created_at"])
 
 
-def filled_model_input(spark: SparkSession, data_dir: str, fill: float = 0.0) -> DataFrame:
-    """Pack size, price, photo count and price ratios into arrays for a learner that takes no missing values."""
+def filled_model_input(
+    spark: SparkSession, data_dir: str, fill: float = 0.0, columns: Sequence[str] = PACKED_COLUMNS
+) -> DataFrame:
+    """Pack size, price, photo count and price ratios into arrays for a learner that takes no missing values.
+
+    ``columns`` may name any numeric column of the listings, ``photos_len`` and the two ratios.
+    """
     listings = read_table(spark, data_dir, "train_listings").withColumn("bathrooms", finite_or_null(F.col("bathrooms")))
-    stages = [raw_columns(), MapCells(columns=["photos"], function=len), *price_ratios()]
-    features = PipelineModel(stages).transform(listings)
-    packed = fill_and_pack(features, feature_names(features), fill, "model_input", "filled_count")
+    stages = [MapCells(columns=["photos"], function=len, prefix=""), *formula_stages(PRICE_RATIOS, prefix="")]
+    packed = fill_and_pack(PipelineModel(stages).transform(listings), columns, fill, "model_input", "filled_count")
     return packed.select("listing_id", "model_input", "filled_count")
