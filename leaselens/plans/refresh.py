@@ -1,8 +1,9 @@
 """Keeping stored price features equal to a fresh fit while corrections change the history.
 
 The state consists of price counts and sums, for each manager, each building and each listing's
-neighborhood. A corrected listing withdraws its old price from them and adds its new one, so the radius
-search runs over the changed listings only.
+neighborhood. A corrected listing withdraws its old price from them and adds its new one, so only the
+keys and grid cells that it touches are read and written. A manager's or building's mean is stored once
+and joined to the listings when they are read, since one correction can change it for most of them.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselens.functions.aggregates import Stat
-from leaselens.listings import BUILDINGS, MANAGERS, NEARBY, POSITION, read_table
-from leaselens.operators.groups import SUPPORT, Frequent, GroupEncoding
-from leaselens.operators.lookup import Lookup
+from leaselens.listings import BUILDINGS, MANAGERS, NEARBY, POSITION, read_table, table_version
+from leaselens.operators.groups import Frequent
 from leaselens.operators.neighbors import neighbor_stats
 from leaselens.operators.tables import update_by_key
 from leaselens.plans.preparation import latest_corrections
+from leaselens.sources.buckets import BUCKET, buckets_in_reach, key_bucket, place_bucket, touched_buckets
+from leaselens.sources.pooled_totals import PooledTotals
 from leaselens.sources.store import Store
 from leaselens.storage import checkpoint
 
@@ -27,35 +29,48 @@ _GROUP_FEATURES = {"manager_price": MANAGERS, "building_price": BUILDINGS}
 
 def fit_price_features(outputs: Store, history: DataFrame, listings: DataFrame) -> None:
     """Store the state for ``history``, and the ``price_features`` of ``listings`` that follow from it."""
-    blank = listings.select("listing_id", *_PLACEMENT, F.lit(0).alias("nearby_count"), F.lit(0).alias("nearby_sum"))
+    nothing_yet = {"nearby_count": F.lit(0), "nearby_sum": F.lit(0), BUCKET: place_bucket(NEARBY)}
+    cells = history.select("listing_id", *_HISTORY_CELLS).withColumn(BUCKET, key_bucket("listing_id"))
     with outputs.transaction():
-        stored = outputs.replace("price_history", history.select("listing_id", *_HISTORY_CELLS))
-        _book(outputs, _entries(stored, sign=1), blank, totals={})
+        entries = _entries(outputs.replace("price_history", cells), sign=1)
+        _book(outputs, entries, _add_nearby(listings.select("listing_id", *_PLACEMENT).withColumns(nothing_yet), entries))
 
 
 def refresh_price_features(outputs: Store, patches: DataFrame) -> None:
     """Bring stored state and features up to date with all patches so far. Those already applied change nothing."""
-    cells = F.struct(*_HISTORY_CELLS)
-    history = outputs.read("price_history").withColumn("before", cells)
-    patched = update_by_key(history, latest_corrections(patches), "listing_id", only_matched=True)
+    cells, corrections = F.struct(*_HISTORY_CELLS), checkpoint(latest_corrections(patches).drop("features"))
+    history = outputs.read("price_history", touched_buckets(corrections, key_bucket("listing_id")))
+    patched = update_by_key(history.withColumn("before", cells), corrections, "listing_id", only_matched=True)
     changed = checkpoint(patched.where(cells != F.col("before")))
     if changed.isEmpty():
         return
     entries = _entries(changed.select("before.*"), sign=-1).union(_entries(changed, sign=1))
-    totals = {group.key: outputs.read(f"{group.key}_totals") for group in _GROUP_FEATURES.values()}
+    searched = _add_nearby(outputs.read("price_features", buckets_in_reach(entries, NEARBY)), entries)
     with outputs.transaction():
         outputs.upsert("price_history", changed.drop("before"), ["listing_id"])
-        _book(outputs, entries, outputs.read("price_features"), totals)
+        _book(outputs, entries, searched.where("is_affected"))
+
+
+def read_price_features(outputs: Store) -> DataFrame:
+    """The stored features of each listing."""
+    features = stored = outputs.read("price_features")
+    for name, group in _GROUP_FEATURES.items():
+        features = _totals(outputs, group).mean_encoding({name: "price"}).encode(features, census=stored)
+    return features.select("listing_id", "neighbor_price", *_GROUP_FEATURES)
 
 
 def refresh_features_after_patches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the unlabeled listings' price features for the corrections, after fitting them if none are stored."""
-    outputs = Store(spark, output_dir)
+    tables = ("train_listings", "test_listings")
+    outputs = Store(spark, output_dir).based_on(*[table_version(spark, data_dir, name) for name in tables])
     if "price_features" not in outputs:
-        history, listings = (read_table(spark, data_dir, name) for name in ("train_listings", "test_listings"))
-        fit_price_features(outputs, history, listings)
+        fit_price_features(outputs, *[read_table(spark, data_dir, name) for name in tables])
     refresh_price_features(outputs, read_table(spark, data_dir, "listing_patches"))
-    return outputs.read("price_features").select("listing_id", "neighbor_price", *_GROUP_FEATURES)
+    return read_price_features(outputs)
+
+
+def _totals(outputs: Store, group: Frequent) -> PooledTotals:
+    return PooledTotals(outputs, f"{group.key}_totals", f"{group.key}_pool", group, ["price"])
 
 
 def _entries(history: DataFrame, sign: int) -> DataFrame:
@@ -65,24 +80,20 @@ def _entries(history: DataFrame, sign: int) -> DataFrame:
     return priced.select(*_PLACEMENT, F.lit(sign).cast("long").alias("price_count"), amount.alias("price_sum"))
 
 
-def _book(outputs: Store, entries: DataFrame, features: DataFrame, totals: dict[str, DataFrame]) -> None:
-    """Add entries to the earlier totals, and store the new totals and the features that follow from them."""
+def _add_nearby(features: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add to each listing's neighborhood totals the entries around it, and say whether it ``is_affected``."""
     added = {"added_count": Stat("price_count", "sum"), "added_sum": Stat("price_sum", "sum")}
     count, amount = F.col("nearby_count") + F.col("added_count"), F.col("nearby_sum") + F.col("added_sum")
-    nearby = {"nearby_count": count, "nearby_sum": amount, "neighbor_price": F.try_divide(amount.cast("double"), count)}
-    features = neighbor_stats(features, entries, NEARBY, added).withColumns(nearby).drop(*added)
-
-    for name, group in _GROUP_FEATURES.items():
-        ledger = entries.select(group.key, "price_count", "price_sum")
-        if group.key in totals:
-            ledger = ledger.union(totals[group.key])
-        summed = ledger.groupBy(group.key).sum("price_count", "price_sum").toDF(*ledger.columns)
-        features = _mean_price_encoding(outputs.replace(f"{group.key}_totals", summed), group, name).encode(features)
-    outputs.replace("price_features", features)
-
-
-def _mean_price_encoding(totals: DataFrame, group: Frequent, name: str) -> GroupEncoding:
-    totals = totals.select(group.key, F.col("price_count").alias(SUPPORT), F.col("price_sum").cast("double"))
-    means = totals.where(group.holds()).select(group.key, F.try_divide("price_sum", SUPPORT).alias(name))
-    pool = totals.where(~group.holds()).agg(F.try_divide(F.sum("price_sum"), F.sum(SUPPORT)).alias(name))
-    return GroupEncoding(Lookup.of_stored(means, [group.key]), pool.first().asDict())
+    nearby = {
+        "nearby_count": count,
+        "nearby_sum": amount,
+        "neighbor_price": F.try_divide(amount.cast("double"), count),
+        "is_affected": (F.col("added_count") != 0) | (F.col("added_sum") != 0),
+    }
+    return neighbor_stats(features, entries, NEARBY, added).withColumns(nearby).drop(*added)
+
+
+def _book(outputs: Store, entries: DataFrame, features: DataFrame) -> None:
+    outputs.upsert("price_features", features.drop("is_affected"), ["listing_id"])
+    for group in _GROUP_FEATURES.values():
+        _totals(outputs, group).add(entries)

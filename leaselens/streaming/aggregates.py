@@ -9,20 +9,29 @@ from pyspark.sql import functions as F
 
 from leaselens.functions.aggregates import Stat
 from leaselens.functions.cells import named
-from leaselens.listings import MANAGERS, NEARBY, POSITION, read_table, stream_table, with_created_at, with_label
-from leaselens.operators.groups import SUPPORT
+from leaselens.listings import (
+    MANAGERS,
+    NEARBY,
+    POSITION,
+    read_table,
+    stream_table,
+    table_version,
+    with_created_at,
+    with_label,
+)
 from leaselens.operators.lookup import Lookup
 from leaselens.operators.neighbors import neighbor_stats
 from leaselens.operators.tags import tag_counts
 from leaselens.operators.temporal import trailing_stats
-from leaselens.sources.store import Store
+from leaselens.sources.buckets import BUCKET, buckets_in_reach, place_bucket
+from leaselens.sources.pooled_totals import PooledTotals
 from leaselens.storage import checkpoint
-from leaselens.streaming.runner import catch_up, first_deliveries
+from leaselens.streaming.runner import catch_up, first_deliveries, stream_outputs
 
 
 def stream_tag_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the feed's tag vocabulary with its counts. Each batch writes only the tags it has changed."""
-    outputs = Store(spark, output_dir)
+    outputs = stream_outputs(spark, data_dir, output_dir)
     counts = tag_counts(first_deliveries(spark, data_dir, "features"), "features")
     catch_up("tags", counts, outputs, lambda changed: outputs.upsert("tag_counts", changed, ["tag"]))
     return outputs.read("tag_counts")
@@ -31,38 +40,29 @@ def stream_tag_counts(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_group_encoder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the manager encoding current as labeled listings arrive.
 
-    The fallback is stored once, apart from the managers. It is pooled anew from their totals after each
-    batch, so a manager who becomes frequent takes all earlier listings out of the pool.
+    The fallback is stored once, apart from the managers. A batch changes it by the differences of the
+    managers that it touches, so a manager who becomes frequent takes all earlier listings out of the pool.
     """
-    outputs = Store(spark, output_dir)
-    measures = ("price", "label")
-
-    def update(changed: DataFrame) -> None:
-        outputs.upsert("managers", changed.withColumn("is_frequent", MANAGERS.holds()).drop(SUPPORT), [MANAGERS.key])
-        pooled = {name: F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")) for name in measures}
-        outputs.replace("fallback", outputs.read("managers").where(~F.col("is_frequent")).agg(*named(pooled)))
-
-    listings = with_label(stream_table(spark, data_dir, "train_listings"))
-    totals = listings.groupBy(MANAGERS.key).agg(
-        MANAGERS.support(listings),
-        *[F.count(name).alias(f"{name}_count") for name in measures],
-        *[F.sum(F.col(name).cast("double")).alias(f"{name}_sum") for name in measures],
+    outputs = stream_outputs(spark, data_dir, output_dir)
+    stored = PooledTotals(outputs, "managers", "fallback", MANAGERS, measures=("price", "label"))
+    totals = with_label(stream_table(spark, data_dir, "train_listings")).groupBy(MANAGERS.key).agg(
+        *[F.count(name).alias(f"{name}_count") for name in stored.measures],
+        *[F.sum(F.col(name).cast("decimal(19,0)")).alias(f"{name}_sum") for name in stored.measures],
     )
-    catch_up("managers", totals, outputs, update)
+    catch_up("managers", totals, outputs, stored.put)
 
-    fallback = outputs.read("fallback").first()
-    own = {name: F.when(F.col("is_frequent"), F.try_divide(f"{name}_sum", f"{name}_count")) for name in measures}
-    encoded = {f"encoded_{name}": F.coalesce(own[name], F.lit(fallback[name])) for name in measures}
+    encoded = {f"encoded_{name}": name for name in stored.measures}
     managers = outputs.read("managers").where(F.col(MANAGERS.key).isNotNull())
-    return managers.select(MANAGERS.key, "price_count", "is_frequent", *named(encoded))
+    return stored.mean_encoding(encoded).encode(managers.select(MANAGERS.key, "price_count", "is_frequent"))
 
 
 def stream_neighbor_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each unlabeled listing's neighborhood price current as new listings appear around it.
 
-    Only the arrivals are searched, and only the listings that gain a neighbor are written.
+    Listings are stored by grid cell. A batch reads the cells within reach of its arrivals, and writes only
+    the listings that gain a neighbor.
     """
-    outputs = Store(spark, output_dir)
+    outputs = stream_outputs(spark, data_dir, output_dir, table_version(spark, data_dir, "test_listings"))
     totals = {
         "neighbor_count": Stat("listing_id", "count"),
         "price_count": Stat("price", "count"),
@@ -70,15 +70,15 @@ def stream_neighbor_means(spark: SparkSession, data_dir: str, output_dir: str |
     }
     nothing_yet = {name: F.lit(0).cast("double" if name == "price_sum" else "long") for name in totals}
     watched = read_table(spark, data_dir, "test_listings").select("listing_id", *POSITION, *named(nothing_yet))
-    outputs.read_or_build("neighborhoods", lambda: watched)
+    outputs.read_or_build("neighborhoods", lambda: watched.withColumn(BUCKET, place_bucket(NEARBY)))
 
     def add(batch: DataFrame) -> None:
         added = {f"added_{name}": stat for name, stat in totals.items()}
         arrivals = checkpoint(batch).withColumn("price", F.col("price").cast("double"))
-        searched = neighbor_stats(outputs.read("neighborhoods"), arrivals, NEARBY, added)
-        affected = searched.where(F.col("added_neighbor_count") > 0)
+        in_reach = outputs.read("neighborhoods", buckets_in_reach(arrivals, NEARBY))
+        affected = neighbor_stats(in_reach, arrivals, NEARBY, added).where(F.col("added_neighbor_count") > 0)
         grown = affected.withColumns({name: F.col(name) + F.col(f"added_{name}") for name in totals})
-        outputs.upsert("neighborhoods", grown.drop(*added), ["listing_id"])
+        outputs.upsert("neighborhoods", checkpoint(grown.drop(*added)), ["listing_id"])
 
     catch_up("neighborhoods", first_deliveries(spark, data_dir, *POSITION, "price"), outputs, add)
     mean_price = F.try_divide("price_sum", "price_count").alias("mean_price")
@@ -87,7 +87,7 @@ def stream_neighbor_means(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_weekly_price(spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 7) -> DataFrame:
     """Keep the market price over the seven days up to each midnight. Unreadable times are quarantined."""
-    outputs = Store(spark, output_dir)
+    outputs = stream_outputs(spark, data_dir, output_dir, days)
 
     def update(batch: DataFrame) -> None:
         changed = checkpoint(batch)
@@ -115,7 +115,7 @@ def stream_trailing_day_mean(spark: SparkSession, data_dir: str, output_dir: str
     An arrival can change only listings of its own day and the next. Those days are recomputed from the
     stored feed, and all other days are left alone.
     """
-    outputs = Store(spark, output_dir)
+    outputs = stream_outputs(spark, data_dir, output_dir)
     stats = {"price_count": Stat("price", "count"), "mean_price": Stat("price", "mean")}
 
     def revise(batch: DataFrame) -> None:

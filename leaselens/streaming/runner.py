@@ -5,12 +5,16 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselens.listings import stream_table
 from leaselens.sources.store import Store
+from leaselens.storage import make_folder, qualified
 
 # With this session setting, such as "1 minute", streams keep running instead of returning once caught up.
 INTERVAL_SETTING = "spark.leaselens.streamInterval"
@@ -22,18 +26,25 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_REPEAT_SALTS = 4096
+
+
+def stream_outputs(spark: SparkSession, data_dir: str, output_dir: str | None, *inputs: object) -> Store:
+    """The outputs of a stream over ``data_dir``. With another folder or other fixed ``inputs`` it starts afresh."""
+    return Store(spark, output_dir).based_on(qualified(spark, data_dir), *inputs)
 
 
 def first_deliveries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The listing feed with each listing once, however late its repeats come, narrowed to ``columns``.
 
-    A stream drops repeats only after its shuffle. They are therefore thinned out under a salt first, so
-    that a flood of copies of one listing does not land on a single task.
+    A stream drops repeats only after its shuffle. Each Arrow batch is therefore thinned out first, which
+    needs no state, so that a flood of copies of one listing does not land on a single task.
     """
-    salt = (F.col("_metadata.row_index") % _REPEAT_SALTS).alias("_salt")
-    feed = stream_table(spark, data_dir, "listing_feed").select("listing_id", *columns, salt)
-    return feed.dropDuplicates(["listing_id", "_salt"]).drop("_salt").dropDuplicates(["listing_id"])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(np.unique(batch["listing_id"], return_index=True)[1]) for batch in batches)
+
+    feed = stream_table(spark, data_dir, "listing_feed").select("listing_id", *columns)
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["listing_id"])
 
 
 def catch_up(name: str, stream: DataFrame, outputs: Store, apply: Callable[[DataFrame], object]) -> None:
@@ -45,6 +56,10 @@ def catch_up(name: str, stream: DataFrame, outputs: Store, apply: Callable[[Data
     ``apply`` has to checkpoint a batch in order to read it more than once. If nothing has ever arrived,
     it gets an empty batch, so that its tables exist.
     """
+    # The stream is named after an empty output, which is renewed whenever the outputs have a new basis.
+    if (start := f"{name}_start") not in outputs:
+        outputs.write_files(start, partial(make_folder, outputs.spark))
+    name = f"{name}-{posixpath.basename(outputs.path(start))}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
         if number > outputs.last_batch(name):

@@ -5,25 +5,26 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from leaselens.listings import MODEL_INPUTS
+from leaselens.listings import MODEL_INPUTS, table_version
+from leaselens.ml.chains import apply_chain
 from leaselens.operators.columns import keep_features
 from leaselens.plans.features import save_feature_state
 from leaselens.plans.submission import SUBMISSION_COLUMNS
 from leaselens.plans.training import interest_run
-from leaselens.sources.store import Store
+from leaselens.sources.text_files import fingerprint
 from leaselens.storage import checkpoint
-from leaselens.streaming.runner import catch_up, first_deliveries
+from leaselens.streaming.runner import catch_up, first_deliveries, stream_outputs
 
 
 def stream_listing_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the 30 features of each arriving listing to a table. The state is fitted once, beforehand."""
-    outputs = Store(spark, output_dir)
+    outputs = stream_outputs(spark, data_dir, output_dir, table_version(spark, data_dir, "train_listings"))
     if "feature_state" not in outputs:
         save_feature_state(spark, data_dir, outputs)
     state = PipelineModel.load(outputs.path("feature_state"))
 
     def featurize(listings: DataFrame) -> None:
-        outputs.append("feed_features", keep_features(state.transform(checkpoint(listings)), ["listing_id"]))
+        outputs.append("feed_features", keep_features(apply_chain(state, checkpoint(listings)), ["listing_id"]))
 
     catch_up("features", first_deliveries(spark, data_dir, *MODEL_INPUTS), outputs, featurize)
     return outputs.read("feed_features")
@@ -31,11 +32,11 @@ def stream_listing_features(spark: SparkSession, data_dir: str, output_dir: str
 
 def score_feed(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each arriving listing's class probabilities under a saved model to a table."""
-    outputs = Store(spark, output_dir)
+    outputs = stream_outputs(spark, data_dir, output_dir, fingerprint(spark, model_dir))
     model = PipelineModel.load(model_dir)
 
     def score(listings: DataFrame) -> None:
-        outputs.append("feed_scores", model.transform(checkpoint(listings)).select(*SUBMISSION_COLUMNS))
+        outputs.append("feed_scores", apply_chain(model, checkpoint(listings)).select(*SUBMISSION_COLUMNS))
 
     catch_up("scores", first_deliveries(spark, data_dir, *MODEL_INPUTS), outputs, score)
     return outputs.read("feed_scores")

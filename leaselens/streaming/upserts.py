@@ -1,36 +1,42 @@
-"""Streams that keep a table of current listings, although changes arrive repeated and out of order."""
+"""Streams that keep a table of current listings, although changes arrive repeated and out of order.
+
+The tables are stored by bucket of the listing id, and a batch reads only the buckets that it touches.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaselens.listings import LISTING_SCHEMA, read_table, stream_table
+from leaselens.listings import LISTING_SCHEMA, read_table, stream_table, table_version
 from leaselens.operators.tables import latest_rows, update_by_key, use_all_cores
-from leaselens.plans.exports import load_exports
+from leaselens.plans.exports import parse_exports
 from leaselens.plans.preparation import latest_corrections
-from leaselens.sources.store import Store
+from leaselens.sources.buckets import BUCKET, key_bucket, touched_buckets
 from leaselens.storage import checkpoint
-from leaselens.streaming.runner import catch_up
+from leaselens.streaming.runner import catch_up, stream_outputs
 
 _RECENCY = ("received_at", "file_id", "row_key")
 
 
 def stream_upsert_listing_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each listing's most recently received row as exports arrive; the row is replaced whole."""
-    outputs = Store(spark, output_dir)
+    outputs, bucket = stream_outputs(spark, data_dir, output_dir), key_bucket("listing_id")
 
     def upsert(files: DataFrame) -> None:
-        rows, unusable = load_exports(use_all_cores(files))
+        parsed = checkpoint(parse_exports(use_all_cores(files)))
+        unusable = parsed.dropna(subset="reason").select(*files.drop("body").columns, "reason")
+        rows = parsed.where(F.col("reason").isNull()).drop("reason")
         nameless = rows.where(F.col("listing_id").isNull()).withColumn("reason", F.lit("no_listing_id"))
         winners = latest_rows(rows.where(F.col("listing_id").isNotNull()), ["listing_id"], _RECENCY)
         if "listings" in outputs:
-            stored = outputs.read("listings").select("listing_id", F.struct(*_RECENCY).alias("stored"))
+            stored = outputs.read("listings", touched_buckets(rows, bucket))
+            stored = stored.select("listing_id", F.struct(*_RECENCY).alias("stored"))
             is_newer = F.col("stored").isNull() | (F.struct(*_RECENCY) > F.col("stored"))
             winners = winners.join(stored, "listing_id", "left").where(is_newer).select(*winners.columns)
         outputs.append("quarantined_files", unusable)
         outputs.append("quarantined_rows", nameless)
-        outputs.upsert("listings", winners, ["listing_id"])
+        outputs.upsert("listings", winners.withColumn(BUCKET, bucket), ["listing_id"])
 
     catch_up("exports", stream_table(spark, data_dir, "listing_files"), outputs, upsert)
     return outputs.read("listings").select(*LISTING_SCHEMA.names, "file_id", "kind")
@@ -42,12 +48,14 @@ def stream_apply_patches(spark: SparkSession, data_dir: str, output_dir: str | N
     The stream's state remembers which patch last set each cell, so a late, older patch changes only the
     cells that no newer one has set. Each batch writes just the listings it touches.
     """
-    outputs = Store(spark, output_dir)
-    outputs.read_or_build("listings", lambda: read_table(spark, data_dir, "train_listings"))
-
-    def merge(touched: DataFrame) -> None:
-        patched = update_by_key(outputs.read("listings"), checkpoint(touched), "listing_id", only_matched=True)
-        outputs.upsert("listings", patched, ["listing_id"])
+    outputs = stream_outputs(spark, data_dir, output_dir, table_version(spark, data_dir, "train_listings"))
+    bucket = key_bucket("listing_id")
+    outputs.read_or_build("listings", lambda: read_table(spark, data_dir, "train_listings").withColumn(BUCKET, bucket))
+
+    def merge(batch: DataFrame) -> None:
+        touched = checkpoint(batch)
+        stored = outputs.read("listings", touched_buckets(touched, bucket))
+        outputs.upsert("listings", update_by_key(stored, touched, "listing_id", only_matched=True), ["listing_id"])
 
     corrections = latest_corrections(stream_table(spark, data_dir, "listing_patches"))
     catch_up("patches", corrections, outputs, merge)
