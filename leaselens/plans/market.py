@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselens.functions.aggregates import Aggregate, Stat, Stats, trimmed_mean
+from leaselens.functions.sequences import LARGEST_DROP, LAST_TEXT, MEAN_STEP
 from leaselens.functions.times import strictly_within
 from leaselens.listings import read_table, with_created_at, with_label
 from leaselens.operators import temporal
@@ -20,6 +21,12 @@ from leaselens.sources.store import Store
 SERIES_ORDER = ("created_at", "listing_id")
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
+SEQUENCE_STATS = {
+    "price_count": Stat("price", len),
+    "mean_price_step": Stat("price", MEAN_STEP),
+    "largest_price_drop": Stat("price", LARGEST_DROP),
+    "last_manager_id": Stat("manager_id", LAST_TEXT),
+}
 
 
 def price_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +69,19 @@ def trailing_day_trimmed_mean(spark: SparkSession, data_dir: str, aggregate: Agg
     return _over_prior_day(spark, data_dir, {**_price_stats(["count"]), "trimmed_price": Stat("price", aggregate)})
 
 
+def trailing_sequence_features(
+    spark: SparkSession, data_dir: str, stats: Stats = SEQUENCE_STATS, hours: float = 24.0
+) -> DataFrame:
+    """Apply order-dependent Python functions to the history of the hours before each unlabeled listing.
+
+    ``stats`` pairs columns of numbers or text with folds, which see the values by time and then listing id.
+    """
+    history = with_created_at(read_table(spark, data_dir, "train_listings"))
+    listings, length = _prices(spark, data_dir, "test_listings"), timedelta(hours=hours)
+    described = temporal.trailing_stats(listings, history, "created_at", length, stats, tie_break=["listing_id"])
+    return described.select("listing_id", *stats)
+
+
 def rolling_row_stats(spark: SparkSession, data_dir: str, rows: int = 7, min_values: int = 1) -> DataFrame:
     """Price statistics over each listing and those just before it; ``full_mean`` needs every price."""
     stats = {
