@@ -1,8 +1,9 @@
 """Scoring toxicity with a linear model on character n-grams scaled by naive Bayes log-count ratios.
 
 This is the classifier of Wang and Manning, "Baselines and Bigrams" (2012), with a logistic loss. A
-feature is an n-gram's presence times its log-count ratio, so the penalty on the weights falls lightly
-on n-grams that naive Bayes trusts and heavily on the rest.
+feature is an indicator times its n-gram's log-count ratio, so the penalty on the weights falls lightly
+on n-grams that naive Bayes trusts and heavily on the rest. Each n-gram has two indicators: that it occurs
+at all, and that it is frequent in the text. The second tells abuse from a stray word in a long text.
 """
 
 from __future__ import annotations
@@ -20,18 +21,22 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaselens.llm.arrays import run_heads
+from leaselens.llm.arrays import ranges
 from leaselens.llm.batches import Columns, lists, per_text, text_slices, utf8
 from leaselens.llm.documents import labeled_sample, with_outputs
 from leaselens.llm.scratch import scratch_space
-from leaselens.llm.words import BETWEEN_SPACES
+from leaselens.llm.words import LOWER_ALPHANUMERIC
 
-_BUCKET_BITS = 22
+_BUCKET_BITS = 23
 # Odd 32-bit multipliers with well-spread bits.
 _NEXT_CHARACTER, _FINISH = 0x9E3779B1, 0x85EBCA6B
 _SMOOTHING = 0.25
 _LEAST_RATIO = 1.0
-_FEATURES_PER_TOXIC_TEXT = 8
+_NGRAMS_PER_TOXIC_TEXT = 8
+# An n-gram is frequent in a text if it occurs once in so many bytes.
+_FREQUENT_EVERY = 2000
+# Where the examples cannot tell the two indicators apart, this puts most of the weight on mere presence.
+_INDICATOR_SCALES = (1.0, 0.5)
 
 
 @dataclass(frozen=True)
@@ -48,18 +53,21 @@ class Vocabulary:
         return numbers
 
     def present(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of a text and a feature that it has, once, in order."""
-        pairs = []
+        """Each pair of a text and an indicator that it sets, in order. N-gram i has the indicators 2i and 2i + 1."""
+        found = []
         for rows, buckets in _ngrams(texts, self.sizes):
             numbers = self._numbers.take(buckets)
             known = np.flatnonzero(numbers > 0)
-            pairs.append((rows[known], numbers[known] - 1))
-        return _distinct_pairs(pairs)
+            found.append(rows[known].astype(np.int64) * 2**_BUCKET_BITS + numbers[known] - 1)
+        pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+        rows, numbers = np.divmod(pairs, 2**_BUCKET_BITS)
+        indicators = 1 + (counts * _FREQUENT_EVERY >= np.array([len(text) for text in texts])[rows])
+        return np.repeat(rows, indicators), ranges(2 * numbers, indicators)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's log odds are ``intercept`` plus the ``weights`` of the n-grams that it contains."""
+    """A text's log odds are ``intercept`` plus the ``weights`` of the indicators that it sets."""
 
     vocabulary: Vocabulary
     weights: np.ndarray
@@ -79,15 +87,15 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    ngram_sizes: Sequence[int] = (3, 4, 5),
-    max_features: int = 2**14,
-    penalty: float = 10.0,
+    ngram_sizes: Sequence[int] = (4, 5, 6, 7, 8),
+    max_ngrams: int = 2**14,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Train on the documents that ``labels`` gives a ``label`` of 1 (toxic) or 0.
 
     At most ``max_examples`` of them are used, chosen by a hash of their id, and a text counts once per
-    label. The features are the n-grams that lean toxic most clearly by chi-square, a few for each toxic
-    example and ``max_features`` at most. Without examples of both kinds, every text gets the smoothed
+    label. The model keeps the n-grams that lean toxic most clearly by chi-square, a few for each toxic
+    example and ``max_ngrams`` at most. Without examples of both kinds, every text gets the smoothed
     share of toxic ones, which is one in three for no examples at all.
     """
     spark, sizes = documents.sparkSession, tuple(sorted(ngram_sizes))
@@ -97,8 +105,9 @@ def fit_toxicity(
         total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         counts = examples.mapInArrow(partial(_count_ngrams, sizes=sizes), "bucket bigint, clean int, toxic int")
         counts = scratch.table(counts.groupBy("bucket").agg(*[F.sum(name).alias(name) for name in ("clean", "toxic")]))
-        chosen = _choose_features(counts, total, toxic, min(max_features, _FEATURES_PER_TOXIC_TEXT * toxic))
-        vocabulary, ratios = Vocabulary(sizes, chosen["bucket"].to_numpy()), chosen["ratio"].to_numpy()
+        chosen = _choose_ngrams(counts, total, toxic, min(max_ngrams, _NGRAMS_PER_TOXIC_TEXT * toxic))
+        vocabulary = Vocabulary(sizes, chosen["bucket"].to_numpy())
+        ratios = np.outer(chosen["ratio"].to_numpy(), _INDICATOR_SCALES).ravel()
         if not len(ratios):
             return ToxicityModel(vocabulary, ratios, math.log((toxic + 1) / (total - toxic + 2)))
 
@@ -107,7 +116,7 @@ def fit_toxicity(
     return ToxicityModel(vocabulary, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
-def _choose_features(counts: DataFrame, total: int, toxic: int, at_most: int) -> pa.Table:
+def _choose_ngrams(counts: DataFrame, total: int, toxic: int, at_most: int) -> pa.Table:
     """The ``bucket`` and log-count ``ratio`` of the n-grams that speak most clearly for toxicity."""
     toxic_mass, clean_mass = counts.agg(*[F.sum(F.col(name) + _SMOOTHING) for name in ("toxic", "clean")]).first()
     ratio = F.log((F.col("toxic") + _SMOOTHING) / toxic_mass) - F.log((F.col("clean") + _SMOOTHING) / clean_mass)
@@ -127,23 +136,20 @@ def _scaled_features(examples: DataFrame, vocabulary: Vocabulary, ratios: np.nda
 
 
 def _ngrams(texts: Sequence[bytes], sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size, the text and the bucket of every n-gram. Texts are padded so that none sees its neighbor."""
-    padding = " " * (max(sizes) - 1)
-    spelled = [padding + text.translate(BETWEEN_SPACES).decode(errors="replace").lower() + " " for text in texts]
-    characters = np.frombuffer("".join([*spelled, padding]).encode("utf-32-le"), np.uint32)
+    """For each size, the text and the bucket of every n-gram within a word, where a space marks either end."""
+    spelled = [f" {text.translate(LOWER_ALPHANUMERIC).decode(errors='replace').lower()}" for text in texts]
+    characters = np.frombuffer("".join([*spelled, " " * max(sizes)]).encode("utf-32-le"), np.uint32)
     rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) for text in spelled])
-    hashes = np.zeros(len(rows), np.uint32)
+    hashes, unbroken = np.zeros(len(rows), np.uint32), np.ones(len(rows), bool)
     for size in range(1, max(sizes) + 1):
+        last = characters[size - 1 : size - 1 + len(rows)]
         hashes *= _NEXT_CHARACTER
-        hashes += characters[size - 1 : size - 1 + len(rows)]
+        hashes += last
         if size in sizes:
-            yield rows, (hashes * _FINISH) >> (32 - _BUCKET_BITS)
-
-
-def _distinct_pairs(pairs: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    packed = np.sort(np.concatenate([rows.astype(np.int64) << _BUCKET_BITS | values for rows, values in pairs]))
-    packed = packed[run_heads(packed)]
-    return packed >> _BUCKET_BITS, packed & (2**_BUCKET_BITS - 1)
+            starts = np.flatnonzero(unbroken)
+            yield rows.take(starts), (hashes.take(starts) * _FINISH) >> (32 - _BUCKET_BITS)
+        if size > 1:
+            unbroken &= last != ord(" ")
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch], sizes: Sequence[int]) -> Iterator[pa.RecordBatch]:
@@ -151,9 +157,10 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], sizes: Sequence[int]) -> It
     counts = np.zeros((2, 2**_BUCKET_BITS), np.int32)
     for batch in batches:
         for _, (texts, labels) in text_slices(batch["content"], batch["label"]):
-            for text, label in zip(texts, labels.to_pylist()):
-                # An indexed increment raises a repeated bucket only once.
-                counts[label, np.concatenate([buckets for _, buckets in _ngrams([text], sizes)])] += 1
+            for rows, buckets in _ngrams(texts, sizes):
+                for label, own in zip(labels.to_pylist(), np.split(buckets, rows.searchsorted(range(1, len(texts))))):
+                    # An indexed increment raises a repeated bucket only once.
+                    counts[label][own] += 1
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
