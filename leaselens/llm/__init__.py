@@ -3,10 +3,3 @@
 Operators on documents read the columns ``doc_id`` and ``text``. Those that annotate their input keep
 its other columns, whatever their names, and replace only the ones that they say they add.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks receive this package's functions with their code, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -64,7 +64,8 @@ class RuleMiner:
 
     A rule has to cover ``min_support`` of the blocked URLs and at least ``min_count`` of them, and
     ``min_confidence`` of the labeled URLs that it covers have to be blocked. It is dropped if a part of
-    it already qualifies.
+    it already qualifies, or if so few blocked URLs would meet by luck in some proposed rule with a chance
+    above ``max_luck``.
 
     The combinations of a basket grow exponentially with its size, so a URL proposes rules from its
     ``basket_tokens`` most telling frequent tokens. Support, confidence and matching use all tokens.
@@ -73,6 +74,7 @@ class RuleMiner:
     min_support: float = 0.01
     min_count: int = 3
     min_confidence: float = 0.95
+    max_luck: float = 0.05
     max_rule_tokens: int = 3
     basket_tokens: int = 12
 
@@ -85,7 +87,8 @@ class RuleMiner:
         distinct = labeled.select("url", "blocked").where(F.col("blocked").isNotNull()).distinct()
         with scratch_space(spark, "url-rules") as scratch:
             examples = scratch.table(distinct.withColumn("basket", url_tokens(F.col("url"))))
-            least = max(self.min_count, math.ceil(self.min_support * examples.where("blocked").count()))
+            total, blocked = examples.agg(F.count("*"), F.count_if("blocked")).first()
+            least = max(self.min_count, math.ceil(self.min_support * blocked))
             baskets = self._baskets(examples, least, scratch)
             if not (count := baskets.count()):
                 return small_table(spark, [], _MINED_RULES)
@@ -93,10 +96,14 @@ class RuleMiner:
             # FP-growth lists each combination from its rarest token to its commonest.
             frequent = FPGrowth(minSupport=(least - 0.5) / count).fit(baskets).freqItemsets
             proposed = frequent.where(F.size("items") <= self.max_rule_tokens).select(F.col("items").alias("tokens"))
-            measured = _matches(examples, scratch.table(proposed)).groupBy("tokens").agg(
+            proposed = scratch.table(proposed)
+            if blocked < total:
+                least = max(least, math.log(self.max_luck / max(proposed.count(), 1), blocked / total))
+            measured = _matches(examples, proposed).groupBy("tokens").agg(
                 F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence")
             )
-            confident = scratch.table(measured.where(F.col("confidence") >= self.min_confidence))
+            qualifies = (F.col("support") >= least) & (F.col("confidence") >= self.min_confidence)
+            confident = scratch.table(measured.where(qualifies))
             within = _matches(confident.select(F.col("tokens").alias("basket")), confident)
             redundant = within.where(F.size("tokens") < F.size("basket")).select(F.col("basket").alias("tokens"))
             return checkpoint(confident.join(redundant, "tokens", "left_anti"))
