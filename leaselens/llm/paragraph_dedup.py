@@ -4,14 +4,17 @@ Every line of enough words is a paragraph. Text is also pasted into the middle o
 break marks it, so a stretch whose word runs recur in the corpus is set apart as an inset paragraph.
 Both kinds are then treated alike: paragraphs that collide in a band are compared by exact Jaccard
 similarity, near copies are clustered by connected components, and each cluster keeps its first paragraph.
+A later inset goes together with the words around it that also stand around the first.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.llm.arrays import gram_hashes, scramble, sliding_min
-from leaselens.llm.batches import Columns, expand_texts, lists
+from leaselens.llm.batches import Columns, expand_texts, lists, per_text
 from leaselens.llm.documents import attach, digest, document_key, keyed_contents
 from leaselens.llm.linking import Linker
 from leaselens.llm.scratch import Scratch, findings, scratch_space
@@ -30,6 +33,7 @@ from leaselens.llm.spans import merge_spans, or_empty, text_outside, total_lengt
 from leaselens.llm.words import LOWER_BETWEEN_SPACES, Words
 
 _MARKER_WORDS = 3
+_SPACED_WORD = re.compile(rb"\s+\S+")
 
 
 class Banding(NamedTuple):
@@ -82,14 +86,8 @@ class ParagraphDedup:
         texts = keyed_contents(documents)
         with scratch_space(documents.sparkSession, "paragraph-dedup") as scratch:
             paragraphs = scratch.table(self._split(texts, self._insets(texts, scratch)))
-            repeated = paragraphs.join(self._clusters(paragraphs, scratch), ["digest", "is_inset"])
-            repeated = scratch.table(repeated.select("cluster", "key", "start", "stop"))
-            firsts = scratch.table(repeated.groupBy("cluster").agg(F.min(F.struct("key", "start")).alias("first")))
-            is_later = F.struct("key", "start") != F.col("first")
-            judged = repeated.join(firsts, "cluster").select(
-                "key", "first", *[F.when(is_later, F.col(end)).alias(end) for end in ("start", "stop")]
-            )
-            removals = findings(merge_spans(judged, F.sort_array(F.collect_set("first.key.doc_id")).alias("kept_in")))
+            clustered = paragraphs.join(self._clusters(paragraphs, scratch), ["digest", "is_inset"])
+            removals = findings(_later_copies(clustered, scratch))
         return attach(documents, document_key(), removals, _outputs)
 
     def _insets(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
@@ -103,7 +101,7 @@ class ParagraphDedup:
     def _split(self, texts: DataFrame, insets: DataFrame) -> DataFrame:
         banding = Banding.tune(self.similarity.threshold, self.recall, self.max_hashes)
         split = partial(_paragraphs, similarity=self.similarity, min_words=self.min_words, banding=banding)
-        fields = "start int, stop int, is_inset boolean, content binary, buckets array<bigint>"
+        fields = "start int, stop int, is_inset boolean, content binary, margins array<binary>, buckets array<bigint>"
         paragraphs = expand_texts(texts.join(insets, "key", "left"), split, fields, ("content", "spans"))
         return paragraphs.withColumns({"digest": digest(F.col("content")), "node": F.monotonically_increasing_id()})
 
@@ -123,6 +121,20 @@ class ParagraphDedup:
         return scratch.table(clustered.select("digest", "is_inset", F.coalesce("component", "node").alias("cluster")))
 
 
+def _later_copies(clustered: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each document, the ``spans`` of its paragraphs that are not the first of their cluster, and ``kept_in``."""
+    repeated = scratch.table(clustered.select("cluster", "key", "start", "stop", "margins"))
+    firsts = scratch.table(repeated.groupBy("cluster").agg(F.min(F.struct("key", "start", "margins")).alias("first")))
+    is_later = (F.col("key") != F.col("first.key")) | (F.col("start") != F.col("first.start"))
+    before, after = (
+        per_text(_shared_margins, "size int", F.col("margins")[side], F.col("first.margins")[side])["size"]
+        for side in range(2)
+    )
+    widened = {"start": F.when(is_later, F.col("start") - before), "stop": F.when(is_later, F.col("stop") + after)}
+    kept_in = F.sort_array(F.collect_set("first.key.doc_id")).alias("kept_in")
+    return merge_spans(repeated.join(firsts, "cluster").withColumns(widened), kept_in)
+
+
 def _outputs(found: Column) -> Mapping[str, Column]:
     spans = or_empty(found["spans"])
     return {
@@ -171,6 +183,12 @@ def _paragraphs(
     is_inset = chosen >= lines
     # An inset resembles the line around it, so the two kinds get buckets of their own.
     buckets = band_keys(signatures.reshape(-1, *banding)) + is_inset[:, None]
+    margin, backwards = re.compile(rb"(?:\s+\S+){0,%d}" % min_words), cache(lambda row: texts[row][::-1])
+
+    def margins(row: int, start: int, stop: int) -> list[bytes]:
+        """The words on either side of an inset, each side read away from it."""
+        return [margin.match(backwards(row), len(texts[row]) - start)[0], margin.match(texts[row], stop)[0]]
+
     rows, starts, stops = np.array(places, np.int64).reshape(-1, 3)[chosen].T
     yield {
         "row": rows,
@@ -178,10 +196,21 @@ def _paragraphs(
         "stop": stops,
         "is_inset": is_inset,
         "content": [contents[place] for place in chosen],
+        "margins": [margins(*places[place]) if place >= lines else [b"", b""] for place in chosen],
         "buckets": lists(buckets.ravel(), np.full(len(chosen), banding.bands)),
     }
 
 
+def _shared_margins(margins: Sequence[bytes], others: pa.Array) -> Columns:
+    """How many bytes of each margin are whole words with which the other margin starts too."""
+
+    def shared(margin: bytes, other: bytes) -> int:
+        pairs = zip(_SPACED_WORD.findall(margin), other.split())
+        return sum(len(word) for word, _ in takewhile(lambda pair: pair[0].lstrip() == pair[1], pairs))
+
+    return {"size": list(map(shared, margins, others.to_pylist()))}
+
+
 def _line_spans(text: bytes) -> Iterator[tuple[int, int]]:
     start = 0
     while start < len(text):

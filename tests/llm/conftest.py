@@ -1,0 +1,9 @@
+import pytest
+
+from tests.support import AS_IF_LARGE, session_with
+
+
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session in which small tables are shuffled over several tasks and never broadcast."""
+    return session_with(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "4"})
