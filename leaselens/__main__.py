@@ -5,18 +5,18 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from leaselens.catalog import find_jobs
 from leaselens.session import build_session
 from leaselens.sources.store import Store
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each folder and each plain setting of its function."""
-    parser = argparse.ArgumentParser(prog="leaselens", description="Run a rental listing job on Spark.")
+    parser = argparse.ArgumentParser(prog="leaselens", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -26,9 +26,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, deliver its result, and say where its stored outputs are."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run one of ``jobs``, by default a listing job, deliver its result, and say where its stored outputs are."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, result_dir, shown = (options.pop(name) for name in ("job", "result_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("leaselens").setLevel(logging.INFO)

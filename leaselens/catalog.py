@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +18,16 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(entry.name)).items():
-                if inspect.isfunction(member) and member.__module__ == entry.name and _is_job(member):
-                    jobs[name] = member
+            jobs.update(jobs_of(importlib.import_module(entry.name)))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that one module defines."""
+    functions = {name: member for name, member in vars(module).items() if inspect.isfunction(member)}
+    return {name: job for name, job in functions.items() if job.__module__ == module.__name__ and _is_job(job)}
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]

@@ -6,12 +6,12 @@ global window. It documents the job, and the tests hold the distributed plan to
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 
 def expected_sql(job: Callable) -> str | None:
     """The query that returns what ``job`` returns, or None for trained models, sketches and open choices."""
-    package = job.__module__.rpartition(".")[0]
-    source = resources.files(package) / "sql" / f"{job.__name__}.sql"
+    source = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return source.read_text(encoding="utf-8") if source.is_file() else None
