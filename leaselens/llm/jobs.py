@@ -69,7 +69,7 @@ def train_toxicity(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 
 def draw_mixture(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Draw as many tokens as ``documents`` hold, reweighted by domain, language and source, in up to three epochs."""
+    """Add each source's ``domain``, and draw as many tokens as there are, reweighted, in up to three epochs."""
     domains = [F.when(F.col("source").isin(sources), domain) for domain, sources in DOMAIN_SOURCES.items()]
     mixture = Mixture(MIXTURE_LEVELS, token_counter(documents.sparkSession, tokenizer_file), max_epochs=3)
     return mixture.draw(documents.withColumn("domain", F.coalesce(*domains, F.lit("web"))))
