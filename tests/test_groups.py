@@ -2,10 +2,10 @@ import math
 import random
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from leaselens.functions.aggregates import MIN, SUM, Stat, from_series_function
+from leaselens.functions.aggregates import MIN, SUM, Stat
+from leaselens.functions.folds import from_series_function
 from leaselens.operators.groups import Frequent, GroupEncoding, rare_rows, summarize_groups
 from leaselens.operators.lookup import Lookup
 from leaselens.operators.ordered import Reach, Running, number_rows, running_totals
@@ -72,7 +72,7 @@ def test_null_keys_are_rare_however_many_there_are(as_if_large):
     assert_same_rows(rare_rows(df, TWO_PRICES).groupBy("key").count().collect(), [("b", 1), ("c", 2), (None, 21)])
 
 
-def test_a_pandas_function_runs_on_bounded_groups_only(spark):
+def test_a_pandas_function_runs_on_groups_of_any_size(spark):
     df = spark.createDataFrame(HISTORY, SCHEMA)
 
     def spread(series):
@@ -80,8 +80,8 @@ def test_a_pandas_function_runs_on_bounded_groups_only(spark):
 
     result = summarize_groups(df, ["key"], {"spread": Stat("price", from_series_function(spread))})
     assert_same_rows(result.collect(), [("a", 10.0), ("b", 0.0), ("c", 0.0), (None, 0.0)])
-    with pytest.raises(PySparkException, match="more than 1 values"):
-        summarize_groups(df, ["key"], {"spread": Stat("price", from_series_function(spread, at_most=1))}).collect()
+    large = summarize_groups(spark.range(1_200_000), [], {"spread": Stat("id", from_series_function(spread, "bigint"))})
+    assert large.collect() == [(1_199_999,)]
 
 
 def test_running_totals_restart_per_partition_and_cross_slices(as_if_large):
@@ -120,3 +120,9 @@ def test_a_hot_key_is_spread_over_tasks_in_a_shuffle_join(as_if_large, hot_key):
     assert len(joined) == 8000
     assert (joined.key.fillna(-1) == joined.found.fillna(-1)).all()
     assert joined.task.value_counts().max() < 4000
+
+
+def test_a_hot_key_that_sits_in_one_partition_is_spread_too(as_if_large):
+    rows = as_if_large.range(0, 8000, 1, 1).withColumn("key", F.lit(3))
+    joined = Lookup.build(as_if_large.range(9).toDF("key"), ["key"]).join(rows)
+    assert joined.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts().max() < 4000

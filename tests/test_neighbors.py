@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from leaselens.functions.aggregates import Stat
+from leaselens.operators.backfill import Backfill
 from leaselens.operators.grid import Neighborhood, SiteGrid
-from leaselens.operators.neighbors import approximate_box_stats, neighbor_stats, radius_join
+from leaselens.operators.neighbors import approximate_box_stats, neighbor_stats, neighbor_stats_by_area, radius_join
 from tests.brute_force import EVERY_AGGREGATE, aggregated, stats_of
 from tests.support import assert_same_rows
 
@@ -147,3 +148,26 @@ def test_empty_history_keeps_every_row(spark):
 def test_impossible_neighborhoods_are_rejected(arguments):
     with pytest.raises(ValueError):
         Neighborhood(*arguments)
+
+
+def test_one_search_serves_several_metrics_and_radii_in_crowded_cells(as_if_large):
+    rows, history, names = scattered(11), scattered(12), ("count", "mean", "max")
+    shapes = [(1.0, "cityblock", False), (0.3, "chebyshev", True), (1.0, "euclidean", False)]
+    areas = [Neighborhood(["x", "y"], *shape, **EASILY_CROWDED) for shape in shapes]
+    tables = (as_if_large.createDataFrame(table, SCHEMA) for table in (rows, history))
+    result = neighbor_stats_by_area(*tables, areas, stats_of("v", names), "area")
+    expected = [
+        (row[0], number, *aggregated([other[-1] for _, other in neighbors_of(row, history, area)], names))
+        for row in rows
+        for number, area in enumerate(areas)
+    ]
+    assert_same_rows(result.select("id", "area", *names).collect(), expected)
+
+
+def test_a_backfill_sees_only_earlier_neighbors_in_crowded_cells(spark):
+    rows, area, names = scattered(13), Neighborhood(["x", "y"], 1.0, **EASILY_CROWDED), ("count", "mean", "min")
+    timed = spark.createDataFrame(rows, SCHEMA).withColumn("t", F.col("id") % 7)
+    result = Backfill(timed, "t").neighborhoods(timed, area, stats_of("v", names))
+    earlier = [[other[-1] for _, other in neighbors_of(row, rows, area) if other[0] % 7 < row[0] % 7] for row in rows]
+    expected = [(key, *aggregated(values, names)) for key, values in enumerate(earlier)]
+    assert_same_rows(result.select("id", *names).collect(), expected)

@@ -16,6 +16,7 @@ from leaselens.sources import column_json
 from leaselens.sources.csv_files import read_csv
 from leaselens.sources.discovery import discover_columns, infer_schema, read_column_json
 from leaselens.sources.store import Store
+from leaselens.sources.text_files import write_files
 from tests.support import add_rows, assert_same_rows, plan_of
 
 
@@ -103,12 +104,28 @@ def test_ingest_keeps_undeclared_columns_and_quarantines_bad_files(spark, tmp_pa
     (folder / "train.json").write_text('{"price": {"1": 5}, "area.sqft": {"1": 7.5}, "Price": {"2": ["x"]}}')
     (folder / "2-test.json").write_bytes(b'{"description": {"1": "\xff"}}')
     (folder / "3-test.json").write_text("\n")
+    (folder / "late+100%").mkdir()
+    (folder / "late+100%" / "4-test.json").touch()
+    (folder / "late+100%" / "5-tést.json").write_text("[]")
     for _ in range(2):
         listings = exports.ingest_exports(spark, str(folder), str(tmp_path / "out"))
     expected = [("train", "1", 5, {"area.sqft": "7.5"}), ("train", "2", None, {"Price": '["x"]'})]
     assert_same_rows(listings.select("kind", "row_key", "price", "undeclared").collect(), expected)
     quarantined = Store(spark, tmp_path / "out").read("quarantined_files")
-    assert_same_rows(quarantined.select("file_id", "reason").collect(), [(2, "malformed"), (3, "missing")])
+    reasons = [(2, "malformed"), (3, "missing"), (4, "missing"), (5, "wrong_shape")]
+    assert_same_rows(quarantined.select("file_id", "reason").collect(), reasons)
+    assert len(Store(spark, tmp_path / "out").superseded_paths()) == 1
+
+
+def test_many_files_are_dealt_over_subfolders(spark, tmp_path):
+    write_files(spark.range(2500).selectExpr("id || '.json' AS file_name", "string(id) AS body"), str(tmp_path))
+    assert len(list(tmp_path.iterdir())) == 3
+    assert sorted(int(path.read_text()) for path in tmp_path.glob("*/*")) == list(range(2500))
+
+
+def test_inference_takes_any_number_of_columns(spark):
+    bodies = [json.dumps({f"c{file}_{column}": {"1": 1} for column in range(101)}) for file in range(100)]
+    assert len(infer_schema(files(spark, *bodies))) == 10_100
 
 
 def test_files_that_lack_a_requested_column_are_reported(spark, tmp_path):
