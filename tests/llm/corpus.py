@@ -83,4 +83,5 @@ def similar_pairs(sets: Sequence[tuple[object, set]], percent: int) -> list[tupl
 def runs_of(places: Iterable[int]) -> list[tuple[int, int]]:
     """The maximal half-open runs among some integers."""
     places = set(places)
-    return list(zip(sorted(p for p in places if p - 1 not in places), sorted(p + 1 for p in places if p + 1 not in places)))
+    following = {place + 1 for place in places}
+    return list(zip(sorted(places - following), sorted(following - places)))

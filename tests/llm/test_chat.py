@@ -22,10 +22,14 @@ def conversations(spark, rows):
     return with_clashes(turns).withColumns({"row": F.lit(0), "tokens": F.lit(0)}).repartition(3)
 
 
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def digests(key, turns):
     said = "".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)
     learned = "".join(text or "" for role, text in turns if role == "assistant")
-    return key, len(turns), hashlib.sha256(said.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()
+    return key, len(turns), sha256(said), len(learned), sha256(learned)
 
 
 def audited(rows):
@@ -35,7 +39,8 @@ def audited(rows):
 def test_escaping_removes_all_markers_and_is_reversible(spark):
     draw = random.Random(0)
     texts = small_table(spark, [("".join(draw.choices(FRAGMENTS, k=6)),) for _ in range(3000)], "text string")
-    for text, escaped, restored in texts.select("text", escape(F.col("text")), unescape(escape(F.col("text")))).collect():
+    defused = escape(F.col("text"))
+    for text, escaped, restored in texts.select("text", defused, unescape(defused)).collect():
         assert restored == text and not re.search("<(turn|text|/turn)>", escaped)
 
 
@@ -44,7 +49,8 @@ def test_windows_keep_the_budget_the_system_turn_and_as_much_history_as_fits(clu
     draw = random.Random(1)
 
     def talk(length):
-        return [(("user", "assistant")[n % 2], str(n).ljust(draw.choice([3, 3, 9, 25, 60, 130]), "é")) for n in range(length)]
+        sizes = [draw.choice([3, 3, 9, 25, 60, 130]) for _ in range(length)]
+        return [(("user", "assistant")[n % 2], str(n).ljust(size, "é")) for n, size in enumerate(sizes)]
 
     def cost(turns):
         return sum(len(role) + len(text) + 4 for role, text in turns)

@@ -51,7 +51,7 @@ def test_every_shared_window_is_found_among_few_words_short_items_and_odd_rows(c
 
 def test_ten_shared_words_contaminate_wherever_they_start_and_nine_do_not(spark):
     item = prose(1, 40).split()
-    rows = [(100 * size + start, " ".join(["x", *item[start : start + size]])) for size in (9, 10) for start in range(30)]
+    rows = list(enumerate(" ".join(["x", *item[start : start + size]]) for size in (9, 10) for start in range(30)))
     decontaminator = Decontaminator(benchmark(spark, [(1, " ".join(item))]))
     kept = decontaminator.drop_contaminated(documents(spark, rows + odd_rows())).collect()
     assert_same_rows([row[:2] for row in kept], rows[:30] + odd_rows())
@@ -64,10 +64,12 @@ def test_empty_tables_find_nothing(spark):
 
 
 def test_the_report_equals_a_scan_for_every_window(spark):
-    rows, items = ([tuple(row.values())[:2] for row in given_rows("sf0.01", name)] for name in ("documents", "benchmark"))
+    rows = [(row["doc_id"], row["text"]) for row in given_rows("sf0.01", "documents")]
+    items = [(row["item_id"], row["text"]) for row in given_rows("sf0.01", "benchmark")]
 
     def digested(key, words, spans, found):
         listing = hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
         return key, words, sum(stop - start for start, stop in spans), len(found), listing, bool(spans)
 
-    assert_same_rows(contamination_report(spark, data_dir("sf0.01")).collect(), [digested(*row) for row in scan(rows, items)])
+    expected = [digested(*row) for row in scan(rows, items)]
+    assert_same_rows(contamination_report(spark, data_dir("sf0.01")).collect(), expected)

@@ -15,7 +15,8 @@ MIXTURE = Mixture(LEVELS, lambda text: F.length(text).cast("long"), max_epochs=2
 
 
 def corpus(spark, rows):
-    return with_clashes(small_table(spark, rows, "doc_id bigint, text string, domain string, lang string, source string"))
+    schema = "doc_id bigint, text string, domain string, lang string, source string"
+    return with_clashes(small_table(spark, rows, schema))
 
 
 def budgets(spark, sizes, total):
@@ -34,7 +35,8 @@ def pour(budget, capacities, path=()):
             room[leaf[: len(path) + 1]] = room.get(leaf[: len(path) + 1], 0) + capacity
     shares = dict.fromkeys(room, 0.0)
     for _ in room:
-        open_nodes = {node: weights.get("/".join(node), weights.get(node[-1], 1)) for node in room if shares[node] < room[node]}
+        unfilled = [node for node in room if shares[node] < room[node]]
+        open_nodes = {node: weights.get("/".join(node), weights.get(node[-1], 1)) for node in unfilled}
         rest = budget - sum(shares.values())
         for node, weight in open_nodes.items():
             shares[node] = min(room[node], shares[node] + rest * weight / sum(open_nodes.values()))
@@ -67,7 +69,7 @@ def test_budgets_equal_repeated_redistribution_and_add_up(cluster):
 
 
 def test_leaves_draw_token_prefixes_of_seeded_epochs_whatever_the_partitioning(spark, cluster):
-    rows = [(key, "x" * (1 + key % 17), "web" if key % 9 else None, "en", "hot" if key % 4 else None) for key in range(300)]
+    rows = [(n, "x" * (1 + n % 17), "web" if n % 9 else None, "en", "hot" if n % 4 else None) for n in range(300)]
     rows += [(*row, "books", None, "odd") for row in odd_rows()]
     mixture = replace(MIXTURE, total_tokens=5000)
     drawn = mixture.draw(corpus(cluster, rows).repartition(5)).toPandas()

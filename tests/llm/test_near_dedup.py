@@ -51,17 +51,19 @@ def test_groups_equal_those_of_all_pairs_in_crowds_chains_and_odd_rows(cluster):
 def test_one_bucket_is_settled_exactly_without_any_likely_pair(cluster):
     template = prose(5, 80)
     texts = [*variants(prose(1, 100), 200), *(f"{template} {prose(seed, 3 + seed % 20)}" for seed in range(100, 250))]
-    table = small_table(cluster, [(key, text.encode()) for key, text in enumerate(texts)], "node bigint, content binary")
+    table = small_table(cluster, enumerate(map(str.encode, texts)), "node bigint, content binary")
     with scratch_space(cluster, "test") as scratch:
         linker = Linker(table, STRICT, scratch, pruned_from=10)
         found = dict(linker.components(small_table(cluster, [], LINKS), table.selectExpr("0 bucket", "node")).collect())
-    assert [found.get(key, key) for key in range(len(texts))] == [row[2] for row in groups_from_all_pairs(enumerate(texts))]
+    expected = [component for _, _, component, _ in groups_from_all_pairs(enumerate(texts))]
+    assert [found.get(key, key) for key in range(len(texts))] == expected
     assert list_names(cluster, scratch.folder) == []
 
 
 def test_contraction_connects_long_chains_and_stars(cluster):
     nodes = random.Random(0).sample(range(-999, 999), 260)
-    links = [*zip(nodes[:150], nodes[1:150]), *((nodes[150], node) for node in nodes[150:250]), *[tuple(nodes[-2:])] * 2]
+    links = [*zip(nodes[:150], nodes[1:150]), *((nodes[150], node) for node in nodes[150:250])]
+    links += [tuple(nodes[-2:])] * 2
     with scratch_space(cluster, "test") as scratch:
         found = connected_components(small_table(cluster, links, LINKS), scratch, task_links=60).collect()
     assert_same_rows(found, least_linked({node for link in links for node in link}, links).items())

@@ -19,8 +19,8 @@ def write_tables(folder, rows, labels, items):
 
     number, text = pa.int64(), pa.string()
     described = [
-        (key, body, "en" if place % 5 else None, "src1" if place % 7 else None, len(body) if body else None, *EXTRA_COLUMNS)
-        for place, (key, body) in enumerate(rows)
+        (key, body, "en" if n % 5 else None, "src1" if n % 7 else None, len(body) if body else None, *EXTRA_COLUMNS)
+        for n, (key, body) in enumerate(rows)
     ]
     extra = dict.fromkeys(EXTRA_COLUMNS, text)
     write("documents", described, doc_id=number, text=text, lang=text, source=text, n_chars=number, **extra)
@@ -39,8 +39,8 @@ def stages(cluster, tmp_path_factory):
     labels = [(key, int(key in TOXIC)) for key in [*CLEAN[:50], *TOXIC[:15]]]
     write_tables(folder, rows + odd_rows(), labels, [(1, ITEM)])
     corpus_pipeline.run(cluster, str(folder), str(folder / "out"))
-    paths = {"input": folder / "documents.parquet", **{name: folder / "out" / name for name, _ in corpus_pipeline.STAGES}}
-    return {name: pq.read_table(path) for name, path in paths.items()}
+    written = {name: pq.read_table(folder / "out" / name) for name, _ in corpus_pipeline.STAGES}
+    return {"input": pq.read_table(folder / "documents.parquet"), **written}
 
 
 def ids(table):
@@ -49,7 +49,8 @@ def ids(table):
 
 def test_each_filter_drops_its_own_cases_and_nothing_else(stages):
     tables = list(stages.values())
-    assert [ids(before) - ids(after) for before, after in zip(tables, tables[1:-1])] == [set(TOXIC), {2, 3}, {7, 9007, 9008}, {6}]
+    dropped = [ids(before) - ids(after) for before, after in zip(tables, tables[1:-1])]
+    assert dropped == [set(TOXIC), {2, 3}, {7, 9007, 9008}, {6}]
     assert stages["near_dedup"]["doc_id"].to_pylist().count(8999) == 1
 
 

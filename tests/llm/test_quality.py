@@ -81,7 +81,8 @@ def test_the_content_share_decides(spark, quality):
 def test_base_counts_are_exact_on_odd_rows(spark, quality):
     eight = prose(1, 8)
     texts = ["a\n \n \na\na \na\r\n<é>#", f"{eight}\n{prose(2, 37)} {eight}", f"{eight} {prose(2, 38)} {eight}", eight]
-    rows = [*enumerate([*texts, f"{eight} {eight.upper()}", prose(3, 19), prose(3, 20), "x " * 8, "x " * 9]), *odd_rows()]
+    texts += [f"{eight} {eight.upper()}", prose(3, 19), prose(3, 20), "x " * 8, "x " * 9]
+    rows = [*enumerate(texts), *odd_rows()]
     judged = quality.judge(documents(spark, rows)).collect()
     assert_same_rows([[row[name] for name in BASE] for row in judged], [base_counts(*row) for row in rows])
     assert not any(row.kept for row in judged if row.base_failed)

@@ -3,6 +3,7 @@ import os
 import random
 import tracemalloc
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -45,7 +46,7 @@ def test_induced_sorting_gives_the_suffix_array_and_its_common_prefixes(tmp_path
     positions, shared = map(np.concatenate, zip(*descending_suffixes(np.array(text, np.uint16), 5, space)))
     expected = sorted(range(len(text)), key=lambda start: text[start:], reverse=True)
     assert positions.tolist() == expected
-    assert shared.tolist() == [0, *(len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(expected, expected[1:]))]
+    assert shared.tolist() == [0, *(len(os.path.commonprefix([text[a:], text[b:]])) for a, b in pairwise(expected))]
 
 
 def test_a_shard_far_larger_than_its_memory_is_sorted_on_disk(tmp_path):

@@ -21,7 +21,8 @@ def labels(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(cluster):
-    rows = [*((key, int(key % 4 == 0)) for key, _ in EXAMPLES), (0, 1), (1, None), (2, 7), (None, 1), (9000, 0), (-5, 1)]
+    rows = [(key, int(key % 4 == 0)) for key, _ in EXAMPLES]
+    rows += [(0, 1), (1, None), (2, 7), (None, 1), (9000, 0), (-5, 1)]
     return fit_toxicity(documents(cluster, EXAMPLES + odd_rows()), labels(cluster, rows))
 
 

@@ -28,8 +28,8 @@ def labeled(spark, rows):
 
 
 def judged(spark, urls, mined):
-    pages = with_clashes(small_table(spark, [(None, url, "x") for url in urls], "page_id bigint, url string, host string"))
-    return judge_urls(pages, small_table(spark, URL_RULES, LISTED_RULES), mined).collect()
+    pages = small_table(spark, [(None, url, "x") for url in urls], "page_id bigint, url string, host string")
+    return judge_urls(with_clashes(pages), small_table(spark, URL_RULES, LISTED_RULES), mined).collect()
 
 
 def test_the_longest_listed_rule_wins_on_odd_urls(cluster):
