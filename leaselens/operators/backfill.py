@@ -21,7 +21,7 @@ from leaselens.operators.ordered import Reach, Running, running_totals
 from leaselens.operators.ranks import attach_results
 from leaselens.storage import checkpoint
 
-_NODE = ["_site", "_sites"]
+_NODE = ["_site", "_members"]
 
 
 class Backfill:
@@ -45,7 +45,7 @@ class Backfill:
         """
         summary, time, sites, probes = self._summary(stats), self._time, area.site_columns, area.probe_columns
         instants = checkpoint(area.located(self._rows, sites).groupBy(*sites, col(time)).agg(*summary.totals_of_rows()))
-        numbered = {"_site": F.monotonically_increasing_id(), "_sites": F.lit(1).cast("long")}
+        numbered = {"_site": F.monotonically_increasing_id(), "_members": F.lit(1).cast("long")}
         grid = SiteGrid(instants.select(*sites).distinct().withColumns(numbered), area, _merge_nodes)
 
         entries = Lookup.build(grid.representatives().distinct(), sites).join(instants, "inner").drop(*sites)
@@ -108,4 +108,4 @@ class Backfill:
 
 def _merge_nodes(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Tiles are nested, so the least of its sites and their number tell which sites a tile has."""
-    return sites.groupBy(*keys).agg(F.min("_site").alias("_site"), F.sum("_sites").alias("_sites"))
+    return sites.groupBy(*keys).agg(F.min("_site").alias("_site"), F.sum("_members").alias("_members"))

@@ -53,6 +53,7 @@ def group_stats_out_of_fold(
     common = groups.narrowed(lambda table: table.where(frequent.holds()).select(*cols(keys), *results))
     rare = groups.table.where(~frequent.holds()).groupBy(col(fold).alias("_pool_fold"))
     one_pool_per_fold = rare.agg(*summary.totals_of_totals()).select("_pool_fold", F.struct(*results).alias("_pool"))
-    joined = common.join(df, census=census).join(F.broadcast(one_pool_per_fold), col(fold) == F.col("_pool_fold"), "left")
+    joined = common.join(df, census=census)
+    joined = joined.join(F.broadcast(one_pool_per_fold), col(fold) == F.col("_pool_fold"), "left")
     encoded = {name: F.coalesce(col(name), F.col("_pool")[name]) for name in stats}
     return joined.withColumns(encoded).drop("_pool_fold", "_pool")

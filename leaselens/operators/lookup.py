@@ -17,6 +17,8 @@ from leaselens.storage import checkpoint_and_measure
 
 _SALT = "_salt"
 _BYTES_PER_FIELD = 8
+# Salts are hashed to tasks, so it takes several for each task's share of a key to spread it evenly.
+_SALTS_PER_SHARE = 4
 # While a task's share of the table is this small, hashing it spares the sort of the much wider rows.
 _HASHED_BYTES_PER_TASK = 32 * 2**20
 
@@ -90,12 +92,12 @@ def _salt_hot_keys(
     counts = census.select(row_hash.alias("hash")).rollup("hash").count()
     largest = dict(counts.orderBy(F.desc("count"), "hash").limit(tasks + 1).collect())
     total = largest.pop(None, 0)
-    hot = [(key, -(-count * tasks // total)) for key, count in largest.items() if count * tasks > total]
+    hot = [(key, _SALTS_PER_SHARE * count * tasks // total) for key, count in largest.items() if count * tasks > total]
     salts = F.broadcast(small_table(rows.sparkSession, hot, "_hot_hash bigint, _salts int"))
 
     # Ids tell the rows of one partition apart. Hashing every column would keep the wide ones from being pruned.
     ids = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    identity = F.xxhash64(F.spark_partition_id(), col(rows.columns[0]).cast("string"), *cols(ids))
+    identity = F.hash(col(rows.columns[0]).cast("string"), *cols(ids)).cast("long") + F.spark_partition_id()
     salt_count = F.coalesce(F.col("_salts"), F.lit(1))
     rows = rows.join(salts, row_hash == F.col("_hot_hash"), "left")
     table = table.join(salts, F.xxhash64(*table_keys) == F.col("_hot_hash"), "left")

@@ -104,9 +104,8 @@ def _cut_into_slices(stored: DataFrame, rows: int, order_by: Sequence[str]) -> t
 
     keyed = stored.withColumn("_key", F.struct(*[col(name).alias(f"k{i}") for i, name in enumerate(order_by)]))
     sample = keyed.select("_key").sample(min(1.0, _SAMPLED_PER_SLICE * slices / rows), seed=0)
-    evenly_spaced = F.transform(
-        F.sequence(F.lit(1), F.lit(slices - 1)), lambda cut: F.get("_keys", (cut / slices * F.size("_keys")).cast("int"))
-    )
+    numbers = F.sequence(F.lit(1), F.lit(slices - 1))
+    evenly_spaced = F.transform(numbers, lambda cut: F.get("_keys", (cut / slices * F.size("_keys")).cast("int")))
     in_order = sample.agg(F.sort_array(F.collect_list("_key")).alias("_keys"))
     (written,) = in_order.select(F.to_json(evenly_spaced, _EXACT_TIMES)).first()
     cuts = F.sort_array(F.from_json(F.lit(written), in_order.schema["_keys"].dataType, _EXACT_TIMES))

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leaselens.functions.aggregates import Stat
 from leaselens.functions.cells import col
@@ -37,13 +36,13 @@ def street(address: str) -> str:
 
 def street_recipe() -> Stages:
     """A recipe written with ordinary functions: how a price compares with its street, and how prices vary."""
-    functions = (np.mean, np.median, np.std)
+    functions, compared = (np.mean, np.median, np.std), ["price", _BY_STREET["mean"], _BY_STREET["std"]]
     return [
         MapCells(columns=["street_address"], function=street, return_type="string", prefix="helper_"),
         *[GroupStats(key=_STREET, columns=["price"], aggregate=function) for function in functions],
         NeighborStats(columns=["price"], coordinates=POSITION, radius=NEARBY.radius, aggregate=np.std),
         IntervalStats(columns=["price"], time="created", hours=24, aggregate=np.std),
-        Formula(name="street_score", template="({0}-{1})/{2}", columns=["price", _BY_STREET["mean"], _BY_STREET["std"]]),
+        Formula(name="street_score", template="({0}-{1})/{2}", columns=compared),
     ]
 
 

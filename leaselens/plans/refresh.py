@@ -30,10 +30,11 @@ _GROUP_FEATURES = {"manager_price": MANAGERS, "building_price": BUILDINGS}
 def fit_price_features(outputs: Store, history: DataFrame, listings: DataFrame) -> None:
     """Store the state for ``history``, and the ``price_features`` of ``listings`` that follow from it."""
     nothing_yet = {"nearby_count": F.lit(0), "nearby_sum": F.lit(0), BUCKET: place_bucket(NEARBY)}
+    blank = listings.select("listing_id", *_PLACEMENT).withColumns(nothing_yet)
     cells = history.select("listing_id", *_HISTORY_CELLS).withColumn(BUCKET, key_bucket("listing_id"))
     with outputs.transaction():
         entries = _entries(outputs.replace("price_history", cells), sign=1)
-        _book(outputs, entries, _add_nearby(listings.select("listing_id", *_PLACEMENT).withColumns(nothing_yet), entries))
+        _book(outputs, entries, _add_nearby(blank, entries))
 
 
 def refresh_price_features(outputs: Store, patches: DataFrame) -> None:

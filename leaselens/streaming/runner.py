@@ -10,7 +10,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leaselens.listings import stream_table
 from leaselens.sources.store import Store

@@ -8,7 +8,6 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import functions as F
 
 from leaselens.functions.aggregates import Stat
 from leaselens.functions.folds import Fold, from_series_function
@@ -26,10 +25,10 @@ JOINED = Fold("joined", lambda values: "".join(f"{value} " for value in values),
 
 
 def rows(count):
-    draw = random.Random(count)
+    draw, values = random.Random(count), [None, *range(-9, 9)]
     times = [datetime(2024, 3, 9) + timedelta(hours=draw.choice([5, draw.randrange(90)])) for _ in range(count)]
     return [
-        (n, draw.choice([None, "a", "a", f"k{n % 9}"]), draw.randrange(40) / 8, time, draw.choice([None, *range(-9, 9)]))
+        (n, draw.choice([None, "a", "a", f"k{n % 9}"]), draw.randrange(40) / 8, time, draw.choice(values))
         for n, time in enumerate(times)
     ]
 
@@ -129,4 +128,5 @@ def test_a_chain_equals_a_pipeline_when_stages_read_and_overwrite_earlier_column
         Formula(name="x", template="{0}*{1}", columns=["x", "feature_v_groupby_key_mean_min_10"], prefix=""),
         NeighborStats(coordinates=["x"], radius=1.0, columns=["v"]),
     ]
-    assert_same_rows(apply_chain(fit_chain(stages, df), df).collect(), Pipeline(stages=stages).fit(df).transform(df).collect())
+    expected = Pipeline(stages=stages).fit(df).transform(df).collect()
+    assert_same_rows(apply_chain(fit_chain(stages, df), df).collect(), expected)

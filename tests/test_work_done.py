@@ -35,12 +35,17 @@ def scans_of_history(work):
 def test_the_feature_table_takes_three_scans_and_runs_each_join_once(session):
     work = work_of(session, features.training_feature_table)
     assert scans_of_history(work) == 3
-    assert [len(work.metric(ROWS_OUT, rf"^ShuffledHashJoin \[[a-z(]*{key}#")) for key in ("latitude", "manager_id")] == [1, 1]
+    for key in ("latitude", "manager_id", "building_id"):
+        assert len(work.metric(ROWS_OUT, rf"^ShuffledHashJoin \[[a-z(]*{key}#")) == 1
 
 
 @pytest.mark.parametrize(
     ("job", "scans"),
-    [(exploration.describe_numeric_columns, 1), (encodings.manager_aggregates, 1), (encodings.group_median_encoding, 2)],
+    [
+        (exploration.describe_numeric_columns, 1),
+        (encodings.manager_aggregates, 1),
+        (encodings.group_median_encoding, 2),
+    ],
 )
 def test_exact_statistics_scan_once_per_key(session, job, scans):
     assert scans_of_history(work_of(session, job)) == scans
@@ -62,7 +67,8 @@ def test_top_tags_of_a_flat_vocabulary_are_found_without_counting_it(session):
     tags = session.range(0, 400_000, 1, 2).select(F.array(F.col("id").cast("string")).alias("features"))
     with recorded(session) as work:
         estimates = dict(estimate_most_frequent(tags, "features", 30).collect())
-    assert len(estimates) == 30 and all(int(tag) < 400_000 and abs(count - 1) <= 400 for tag, count in estimates.items())
+    assert len(estimates) == 30
+    assert all(int(tag) < 400_000 and abs(count - 1) <= 400 for tag, count in estimates.items())
     assert sum(work.metric(ROWS_SHUFFLED, "^Exchange")) < 21_000
 
 
@@ -108,7 +114,7 @@ def one_more(rows, table):
 )
 def test_a_batch_of_one_row_reads_a_few_pages(session, tmp_path, job, tables, stored):
     for table in tables:
-        add_rows(tmp_path, table, given_rows("sf0.1" if table in ("train_listings", "test_listings") else "sf0.01", table))
+        add_rows(tmp_path, table, given_rows("sf0.1" if table.endswith("_listings") else "sf0.01", table))
     job(session, str(tmp_path), str(tmp_path / "out"))
     add_rows(tmp_path, tables[0], [one_more(given_rows("sf0.01", tables[0]), tables[0])])
     with recorded(session) as work:
@@ -129,7 +135,8 @@ def test_one_correction_refreshes_a_few_pages(session, tmp_path):
     outputs = Store(session, tmp_path)
     tables = [read_table(session, data_dir("sf0.01"), name) for name in ("train_listings", "test_listings")]
     refresh.fit_price_features(outputs, *tables)
-    add_rows(tmp_path, "listing_patches", [{**one_more(given_rows("sf0.01", "listing_patches"), "listing_patches"), "price": 1}])
+    patch = one_more(given_rows("sf0.01", "listing_patches"), "listing_patches")
+    add_rows(tmp_path, "listing_patches", [{**patch, "price": 1}])
     with recorded(session) as work:
         refresh.refresh_price_features(outputs, read_table(session, str(tmp_path), "listing_patches"))
     assert 0 < max(work.metric(ROWS_OUT, "^FileScan")) <= 5 * 128
