@@ -4,6 +4,8 @@ from leaselens.session import build_session
 from tests import odd_tables
 from tests.support import AS_IF_LARGE, session_with
 
+pytest_plugins = ["tests.side_by_side"]
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -25,6 +27,12 @@ def as_if_large(spark):
     return session_with(spark, AS_IF_LARGE)
 
 
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """The same with fewer tasks, for operators that take many steps."""
+    return session_with(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "4"})
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
