@@ -1,10 +1,12 @@
 import pytest
 
 from leaselens.session import build_session
-from tests import odd_tables
+from tests import odd_tables, side_by_side
 from tests.support import AS_IF_LARGE, session_with
 
-pytest_plugins = ["tests.side_by_side"]
+
+def pytest_configure(config):
+    config.pluginmanager.register(side_by_side)
 
 
 @pytest.fixture(scope="session")
