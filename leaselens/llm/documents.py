@@ -57,5 +57,7 @@ def labeled_sample(documents: DataFrame, labels: DataFrame, at_most: int) -> Dat
     """
     usable = labels.where(F.col("label").isin(0, 1)).join(documents.select("doc_id"), "doc_id", "left_semi")
     by_id = usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    chosen = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most)
+    # Without a filter that leaves about twice the sample, every task would send a whole sample to be merged.
+    draw, share = F.xxhash64("doc_id"), (2 * at_most + 100) / max(by_id.count(), 1)
+    chosen = by_id.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "doc_id").limit(at_most)
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

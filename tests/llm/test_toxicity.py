@@ -4,7 +4,9 @@ import zlib
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from leaselens.llm.documents import labeled_sample
 from leaselens.llm.jobs import toxicity_scores, training_labels
 from leaselens.llm.toxicity import fit_toxicity
 from leaselens.session import small_table
@@ -60,3 +62,11 @@ def test_held_out_documents_are_classified_well(spark):
     held_out = scores[scores.held_out].merge(pd.DataFrame(given_rows("sf0.1", "labels")))
     assert held_out.predicted[held_out.toxic == 1].mean() >= 0.85
     assert held_out.predicted[held_out.toxic == 0].mean() <= 0.01
+
+
+def test_the_sample_is_the_labeled_documents_with_the_least_hashes(spark):
+    ids = spark.range(6000).toDF("doc_id")
+    present = ids.where("doc_id < 5000")
+    sample = labeled_sample(present.withColumn("text", F.lit("")), ids.withColumn("label", F.lit(1)), 30)
+    expected = present.orderBy(F.xxhash64("doc_id")).take(30)
+    assert sorted(sample.select("doc_id").collect()) == sorted(expected)
