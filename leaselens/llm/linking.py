@@ -67,8 +67,9 @@ class Linker:
         layouts = self._lay_out(crowds)
         large = layouts.where(F.col("texts") > self._pruned_from)
         if not large.isEmpty():
+            crowds = crowds.withColumn("text", F.xxhash64("content"))
             hopeless = self._hopeless(crowds.join(large, "crowd", "left_semi"))
-            crowds = self._scratch.table(crowds.join(hopeless, ["crowd", "node"], "left_anti"))
+            crowds = self._scratch.table(crowds.join(hopeless, ["crowd", "text"], "left_anti"))
             layouts = self._lay_out(crowds)
 
         block, other, outer, inner = map(F.col, ("block", "other_block", "outer_blocks", "inner_blocks"))
@@ -103,21 +104,16 @@ class Linker:
         return self._scratch.table(layouts.where(F.col("outer_blocks") > 0))
 
     def _hopeless(self, crowds: DataFrame) -> DataFrame:
-        """The nodes that would miss the threshold even if one text had all of their shingles that recur."""
+        """The texts that would miss the threshold even if one small set had all of their shingles that recur."""
         explode = partial(_each_shingle, similarity=self._similarity)
-        shingles = expand_texts(crowds.select("crowd", "node", "content"), explode, "size bigint, shingle bigint")
-        owners = shingles.groupBy("crowd", "shingle").agg(
-            F.min("node").alias("node"), F.min("size").alias("size"), F.count("*").alias("texts")
-        )
-        own = owners.where(F.col("texts") == 1).groupBy("crowd", "node", "size").agg(F.count("*").alias("own"))
-        sizes = per_text(partial(_set_sizes, similarity=self._similarity), "size bigint", F.col("content"))
-        sized = self._scratch.table(crowds.select("crowd", "node", sizes["size"].alias("size")))
-        least = self._scratch.table(sized.groupBy("crowd").agg(F.min("size").alias("least_size")))
-
-        recurring = F.col("size") - F.coalesce("own", F.lit(0))
-        hopeful = self._similarity.holds(recurring, F.col("size"), F.greatest(recurring, "least_size"))
-        judged = sized.join(least, "crowd").join(own, ["crowd", "node", "size"], "left").groupBy("crowd", "node")
-        return judged.agg((~F.bool_or(hopeful) & (F.count("*") == 1)).alias("hopeless")).where("hopeless")
+        shingles = expand_texts(crowds.select("crowd", "text", "content"), explode, "size bigint, shingle bigint")
+        only_owner = F.when(F.count("*") == 1, F.min("text")).alias("text")
+        owners = shingles.groupBy("crowd", "shingle").agg(only_owner, F.min("size").alias("size"))
+        owned = self._scratch.table(owners.groupBy("crowd", "text", "size").count())
+        least = self._scratch.table(owned.groupBy("crowd").agg(F.min("size").alias("least_size")))
+        recurring = F.col("size") - F.col("count")
+        is_hopeful = self._similarity.holds(recurring, F.col("size"), F.greatest(recurring, "least_size"))
+        return owned.join(least, "crowd").where(~is_hopeful)
 
 
 def _is_outsider() -> Column:
@@ -130,10 +126,6 @@ def _judge_pairs(texts: Sequence[bytes], others: pa.Array, similarity: Similarit
     return {"similar": similarity.holds(np.array(shared), left.sizes, right.sizes)}
 
 
-def _set_sizes(texts: Sequence[bytes], similarity: Similarity) -> Columns:
-    return {"size": similarity.shingles(texts).distinct().sizes}
-
-
 def _each_shingle(texts: Sequence[bytes], similarity: Similarity) -> Iterator[Columns]:
     hashes, sizes = similarity.shingles(texts).distinct()
     yield {"row": np.repeat(np.arange(len(texts)), sizes), "size": np.repeat(sizes, sizes), "shingle": hashes}
