@@ -85,8 +85,10 @@ class Linker:
             "component",
             "content",
         )
-        similarity = self._similarity
-        return tiles.groupBy("crowd", "row", "column").applyInArrow(lambda tile: _link_tile(tile, similarity), LINKS)
+        # Tiles are few bytes but much work, which Spark's own sizing of tasks misses.
+        keys, similarity = ("crowd", "row", "column"), self._similarity
+        spread = tiles.repartition(shuffle_tasks(crowds.sparkSession), *keys)
+        return spread.groupBy(*keys).applyInArrow(lambda tile: _link_tile(tile, similarity), LINKS)
 
     def _lay_out(self, crowds: DataFrame) -> DataFrame:
         """For each crowd, enough blocks to bound a task's memory and, if it is large, to keep all tasks busy."""
