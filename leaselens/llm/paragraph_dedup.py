@@ -93,10 +93,11 @@ class ParagraphDedup:
     def _insets(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
         """The stretches of each text that are covered by marked word runs that occur more than once."""
         mark = partial(_marked_runs, length=self.min_words)
-        runs = scratch.table(expand_texts(texts, mark, "run bigint, start int, size int"))
-        recurring = scratch.table(runs.groupBy("run").count().where(F.col("count") > 1).select("run"))
-        covered = runs.join(recurring, "run").select("key", "start", (F.col("start") + F.col("size")).alias("stop"))
-        return scratch.table(merge_spans(covered))
+        with scratch_space(texts.sparkSession, "word-runs") as briefly:
+            runs = briefly.table(expand_texts(texts, mark, "run bigint, start int, size int"))
+            recurring = briefly.table(runs.groupBy("run").count().where(F.col("count") > 1).select("run"))
+            covered = runs.join(recurring, "run").withColumn("stop", F.col("start") + F.col("size"))
+            return scratch.table(merge_spans(covered))
 
     def _split(self, texts: DataFrame, insets: DataFrame) -> DataFrame:
         banding = Banding.tune(self.similarity.threshold, self.recall, self.max_hashes)
@@ -108,10 +109,12 @@ class ParagraphDedup:
     def _clusters(self, paragraphs: DataFrame, scratch: Scratch) -> DataFrame:
         """The ``cluster`` of each distinct paragraph that has a copy or a near copy."""
         by_content = paragraphs.groupBy("digest", "is_inset", "buckets")
-        distinct = scratch.table(by_content.agg(F.min("node").alias("node"), F.count("*").alias("copies")))
-        banded = distinct.select("node", F.explode("buckets").alias("bucket"))
-        colliding = banded.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
-        members = scratch.table(banded.join(scratch.table(colliding.where(F.col("size") > 1)), "bucket"))
+        with scratch_space(paragraphs.sparkSession, "bands") as briefly:
+            signed = briefly.table(by_content.agg(F.min("node").alias("node"), F.count("*").alias("copies")))
+            banded = signed.select("node", F.explode("buckets").alias("bucket"))
+            colliding = banded.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
+            members = scratch.table(banded.join(briefly.table(colliding.where(F.col("size") > 1)), "bucket"))
+            distinct = scratch.table(signed.drop("buckets"))
 
         involved = paragraphs.select("node", "content").join(members.select("node").distinct(), "node", "left_semi")
         with_first_of_bucket = members.where(F.col("node") != F.col("other")).select("node", "other").distinct()
