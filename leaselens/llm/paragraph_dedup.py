@@ -62,7 +62,8 @@ class ParagraphDedup:
 
     Lines of fewer than ``min_words`` words, such as headings, are never compared by themselves. A run
     of twice as many words that recurs always yields an inset. A pair right at the threshold collides
-    with a chance of ``recall``, and more similar pairs with a higher one.
+    with a chance of ``recall``, and more similar pairs with a higher one. Paragraphs are compared whole, so
+    a repeat within one of them, or of a small part of one, stays.
 
     Null and empty texts stay as they are, and texts of any length are read whole. Null ids come first.
     Rows equal in id and text are one document and get the same result. No rows give no rows.
