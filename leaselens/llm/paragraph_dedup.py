@@ -5,6 +5,9 @@ break marks it, so a stretch whose word runs recur in the corpus is set apart as
 Both kinds are then treated alike: paragraphs that collide in a band are compared by exact Jaccard
 similarity, near copies are clustered by connected components, and each cluster keeps its first paragraph.
 A later inset goes together with the words around it that also stand around the first.
+
+A passage can hide inside a longer inset, as when it is quoted from a document that also has a copy. What
+still recurs after the first cuts is therefore divided by the documents that share it, and compared again.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaselens.llm.arrays import gram_hashes, scramble, sliding_min
@@ -62,8 +65,8 @@ class ParagraphDedup:
 
     Lines of fewer than ``min_words`` words, such as headings, are never compared by themselves. A run
     of twice as many words that recurs always yields an inset. A pair right at the threshold collides
-    with a chance of ``recall``, and more similar pairs with a higher one. Paragraphs are compared whole, so
-    a repeat within one of them, or of a small part of one, stays.
+    with a chance of ``recall``, and more similar pairs with a higher one. A short phrase that is
+    merely said over and over in one place forms a single inset, and stays.
 
     Null and empty texts stay as they are, and texts of any length are read whole. Null ids come first.
     Rows equal in id and text are one document and get the same result. No rows give no rows.
@@ -86,27 +89,41 @@ class ParagraphDedup:
         """
         texts = keyed_contents(documents)
         with scratch_space(documents.sparkSession, "paragraph-dedup") as scratch:
-            paragraphs = scratch.table(self._split(texts, self._insets(texts, scratch)))
-            clustered = paragraphs.join(self._clusters(paragraphs, scratch), ["digest", "is_inset"])
-            removals = findings(_later_copies(clustered, scratch))
+            runs = self._recurring_runs(texts, scratch)
+            insets = scratch.table(merge_spans(runs))
+            cuts = self._cuts(self._split(texts.join(insets, "key", "left"), with_lines=True), scratch)
+            nested = _nested_insets(runs, cuts, scratch)
+            if not nested.isEmpty():
+                cuts = cuts.union(self._cuts(self._split(texts.join(nested, "key"), with_lines=False), scratch))
+            removals = findings(merge_spans(cuts, F.sort_array(F.collect_set("kept_in")).alias("kept_in")))
         return attach(documents, document_key(), removals, _outputs)
 
-    def _insets(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
-        """The stretches of each text that are covered by marked word runs that occur more than once."""
+    def _recurring_runs(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        """Every occurrence of the marked word runs that occur more than once."""
         mark = partial(_marked_runs, length=self.min_words)
         with scratch_space(texts.sparkSession, "word-runs") as briefly:
             runs = briefly.table(expand_texts(texts, mark, "run bigint, start int, size int"))
             recurring = briefly.table(runs.groupBy("run").count().where(F.col("count") > 1).select("run"))
-            covered = runs.join(recurring, "run").withColumn("stop", F.col("start") + F.col("size"))
-            return scratch.table(merge_spans(covered))
+            stored = scratch.table(runs.join(recurring, "run"))
+        return stored.select("key", "run", "start", (F.col("start") + F.col("size")).alias("stop"))
 
-    def _split(self, texts: DataFrame, insets: DataFrame) -> DataFrame:
+    def _split(self, texts: DataFrame, with_lines: bool) -> DataFrame:
+        """From texts with the ``spans`` of their insets to one row per paragraph."""
         banding = Banding.tune(self.similarity.threshold, self.recall, self.max_hashes)
-        split = partial(_paragraphs, similarity=self.similarity, min_words=self.min_words, banding=banding)
+        split = partial(
+            _paragraphs, similarity=self.similarity, min_words=self.min_words, banding=banding, with_lines=with_lines
+        )
         fields = "start int, stop int, is_inset boolean, content binary, margins array<binary>, buckets array<bigint>"
-        paragraphs = expand_texts(texts.join(insets, "key", "left"), split, fields, ("content", "spans"))
+        paragraphs = expand_texts(texts, split, fields, ("content", "spans"))
         return paragraphs.withColumns({"digest": digest(F.col("content")), "node": F.monotonically_increasing_id()})
 
+    def _cuts(self, paragraphs: DataFrame, scratch: Scratch) -> DataFrame:
+        """Cluster the paragraphs, and list what has to be cut."""
+        with scratch_space(paragraphs.sparkSession, "paragraphs") as briefly:
+            paragraphs = briefly.table(paragraphs)
+            clustered = paragraphs.join(self._clusters(paragraphs, briefly), ["digest", "is_inset"])
+            return scratch.table(_later_copies(clustered, briefly))
+
     def _clusters(self, paragraphs: DataFrame, scratch: Scratch) -> DataFrame:
         """The ``cluster`` of each distinct paragraph that has a copy or a near copy."""
         by_content = paragraphs.groupBy("digest", "is_inset", "buckets")
@@ -126,7 +143,7 @@ class ParagraphDedup:
 
 
 def _later_copies(clustered: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each document, the ``spans`` of its paragraphs that are not the first of their cluster, and ``kept_in``."""
+    """Each paragraph's ``key`` and ``kept_in``. All but the first of a cluster have a ``start`` and a ``stop``."""
     repeated = scratch.table(clustered.select("cluster", "key", "start", "stop", "margins"))
     firsts = scratch.table(repeated.groupBy("cluster").agg(F.min(F.struct("key", "start", "margins")).alias("first")))
     is_later = (F.col("key") != F.col("first.key")) | (F.col("start") != F.col("first.start"))
@@ -135,8 +152,21 @@ def _later_copies(clustered: DataFrame, scratch: Scratch) -> DataFrame:
         for side in range(2)
     )
     widened = {"start": F.when(is_later, F.col("start") - before), "stop": F.when(is_later, F.col("stop") + after)}
-    kept_in = F.sort_array(F.collect_set("first.key.doc_id")).alias("kept_in")
-    return merge_spans(repeated.join(firsts, "cluster").withColumns(widened), kept_in)
+    cuts = repeated.join(firsts, "cluster").withColumns(widened)
+    return cuts.select("key", "start", "stop", F.col("first.key.doc_id").alias("kept_in"))
+
+
+def _nested_insets(runs: DataFrame, cuts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``spans`` of each text whose runs still recur after the cuts, and all in the same documents."""
+    marks = runs.distinct().unionByName(cuts.drop("kept_in").dropna().distinct(), allowMissingColumns=True)
+    is_cut, up_to_here = F.col("run").isNull(), Window.partitionBy("key").orderBy("start")
+    swept = marks.withColumn("cut_until", F.max(F.when(is_cut, F.col("stop")).otherwise(0)).over(up_to_here))
+    left = scratch.table(swept.where(F.col("stop") > F.col("cut_until")).drop("cut_until"))
+
+    owners = left.groupBy("run").agg(F.count("*").alias("copies"), F.sum(F.hash("key")).alias("owners"))
+    shared = left.join(scratch.table(owners.where(F.col("copies") > 1)), "run")
+    stretches = merge_spans(shared.withColumn("key", F.struct("key", "copies", "owners"))).select("key.key", "spans")
+    return scratch.table(stretches.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
 def _outputs(found: Column) -> Mapping[str, Column]:
@@ -171,10 +201,15 @@ def _marked_runs(texts: Sequence[bytes], length: int) -> Iterator[Columns]:
 
 
 def _paragraphs(
-    texts: Sequence[bytes], insets: pa.ListArray, similarity: Similarity, min_words: int, banding: Banding
+    texts: Sequence[bytes],
+    insets: pa.ListArray,
+    similarity: Similarity,
+    min_words: int,
+    banding: Banding,
+    with_lines: bool,
 ) -> Iterator[Columns]:
-    """Each long line, with its line feed, and each inset, with the keys of their bands."""
-    places = [(row, *span) for row, text in enumerate(texts) for span in _line_spans(text)]
+    """Each inset and, if asked, each long line with its line feed, with the keys of their bands."""
+    places = [(row, *span) for row, text in enumerate(texts) if with_lines for span in _line_spans(text)]
     lines = len(places)
     inset_rows = np.repeat(np.arange(len(texts)), pc.list_value_length(insets).fill_null(0).to_numpy())
     places += zip(inset_rows.tolist(), *(end.to_pylist() for end in insets.flatten().flatten()))

@@ -18,10 +18,11 @@ from tests.llm.corpus import (
 from tests.support import assert_same_rows, data_dir, given_rows
 
 PARAGRAPH, PASSAGE, HEADING = prose(1, 120), prose(2, 51), prose(3, 12)
+QUOTED, BORROWED, REFRAIN = prose(5, 51), prose(6, 51), prose(7, 70)
 
 
-def pasted(seed):
-    return f"{prose(seed, 80)} {PASSAGE} {prose(-seed - 500, 80)}"
+def pasted(seed, passage=PASSAGE):
+    return f"{prose(seed, 80)} {passage} {prose(-seed - 500, 80)}"
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,9 @@ def results(cluster):
         (4, f"chained\n{edited(PARAGRAPH, [10, 30, 50, 90])}"),
         (5, edited(PARAGRAPH, range(5, 120, 12))),
         (6, f"{prose(4, 40)}\nagain:\n{prose(4, 40)}"),
+        *[(10, pasted(10, QUOTED)), (11, pasted(10, QUOTED)), (12, pasted(12, QUOTED))],
+        *[(13, pasted(13, BORROWED)), (14, pasted(14, BORROWED)), (15, pasted(14, BORROWED))],
+        (16, pasted(16, " ".join([REFRAIN] * 4))),
         *[(key, pasted(key)) for key in range(20, 30)],
         *odd_rows(),
     ]
@@ -63,6 +67,20 @@ def test_a_passage_inside_other_paragraphs_is_cut_from_all_but_the_first(by_id):
         assert (by_id[key].text, by_id[key].kept_in) == (pasted(key).replace(PASSAGE, ""), [20])
 
 
+def test_a_passage_taken_from_a_document_that_has_a_copy_is_cut(by_id):
+    assert [by_id[key].text for key in (10, 11, 12)] == [pasted(10, QUOTED), "", pasted(12, "")]
+    assert by_id[12].kept_in == [10]
+
+
+def test_a_passage_pasted_into_a_document_that_has_a_copy_is_cut(by_id):
+    assert [by_id[key].text for key in (13, 14, 15)] == [pasted(13, BORROWED), pasted(14, ""), ""]
+    assert by_id[14].kept_in == [13, 14]
+
+
+def test_a_passage_repeated_back_to_back_stays_once(by_id):
+    assert by_id[16].text.split() == pasted(16, REFRAIN).split()
+
+
 def test_odd_rows_pass_unchanged(results):
     assert_same_rows([row[:2] for row in results if row.doc_id not in range(30)], odd_rows())
     assert_clashes_survive(results)
