@@ -7,18 +7,21 @@ backslashes there gets one more, which makes the escaping reversible.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaselens.functions.aggregates import MIN, SUM
+from leaselens.llm.scratch import findings
 from leaselens.llm.tokens import TokenCounter, estimate_tokens
-from leaselens.operators.ordered import Running, running_totals
+from leaselens.operators.ordered import Running, running_totals, window_totals
 from leaselens.storage import checkpoint
 
 _OPEN, _BODY, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _MARKER_TOKENS = 4
+_BYTES_PER_TURN = 128
 _MARKER_END = r"(\\*(?:turn|text|/turn)>)"
 _ORDER = ["is_unnumbered", "turn", "role", "opening", "checksum", "row"]
 
@@ -35,12 +38,16 @@ class ChatFormat:
     Null roles and texts are empty, and rows with a null ``conv_id`` form one conversation. Turns without
     a number come last. Equal numbers are ordered by role, by the first 32 characters and then by a hash of
     the text. Repeated rows are separate turns, other columns are ignored, and no rows give no rows.
+
+    A conversation of up to ``task_bytes`` is formatted by one task, so its text is shuffled once. A larger
+    one is spread over many tasks, at the cost of more steps. The windows are the same either way.
     """
 
     max_tokens: int = 1024
     history_tokens: int = 256
     history_turns: int = 4
     count_tokens: TokenCounter = estimate_tokens
+    task_bytes: int = 2**23
 
     def __post_init__(self) -> None:
         if self.max_tokens < 1 or min(self.history_tokens, self.history_turns) < 0:
@@ -51,33 +58,74 @@ class ChatFormat:
 
         A window has its ``conv_id``, the place ``first_turn`` of its first new turn counted from 1, the
         number ``n_repeated`` of turns before that one, ``n_tokens``, the formatted ``text`` and its
-        ``loss_spans`` in code points. No task holds more of a conversation than one window.
+        ``loss_spans`` in code points.
         """
         role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-        turns = conversations.select(
-            F.struct("conv_id").alias("conversation"),
-            F.monotonically_increasing_id().alias("row"),
-            "turn",
-            escape(role).alias("role"),
-            escape(text).alias("text"),
+        turns = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+        size = F.sum(F.octet_length("role") + F.octet_length("text") + _BYTES_PER_TURN)
+        sizes = turns.groupBy("conv_id").agg(size.alias("size"))
+        large = findings(sizes.where(F.col("size") > self.task_bytes).select(F.struct("conv_id").alias("key")))
+        if large.isEmpty():
+            return self._format_whole(turns)
+        is_large = F.struct("conv_id") == F.col("key")
+        spread = self._format_spread(turns.join(large, is_large, "left_semi"))
+        return self._format_whole(turns.join(large, is_large, "left_anti")).union(spread)
+
+    def _format_whole(self, turns: DataFrame) -> DataFrame:
+        """With its conversation in one task, a turn can look ahead for the windows that repeat it."""
+        placed = self._place(self._measure(turns.repartition("conv_id"), F.lit(0)), window_totals)
+        own = Window.partitionBy("conv_id", "window").orderBy("place")
+        own = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        history_from = F.greatest(F.max("fits_from").over(own), F.col("start") - self.history_tokens)
+        opened = F.when(F.col("place") == F.min("place").over(own), F.struct("window", history_from.alias("from")))
+
+        in_order = Window.partitionBy("conv_id").orderBy("window", "place")
+        is_system = (F.col("place") == 1) & (F.col("role") == "system")
+        turn = F.struct("place", "role", "text", "tokens")
+        around = placed.withColumn("opened", opened).withColumns(
+            {
+                "ahead": F.collect_list("opened").over(in_order.rowsBetween(0, self.history_turns)),
+                "system": F.first(F.when(is_system, turn)).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+            }
         )
-        tokens = self.count_tokens(F.col("role")) + self.count_tokens(F.col("text")) + _MARKER_TOKENS
-        turns = checkpoint(turns.withColumn("tokens", tokens))
-        return _render(self._uses(checkpoint(self._place(turns))).join(turns, "row"))
 
-    def _place(self, turns: DataFrame) -> DataFrame:
-        """Give each turn its token range after the system turn, and from that the window in which it is new.
+        def use(window: Column, used: Column, is_new: bool) -> Column:
+            return F.struct(window.alias("window"), used.alias("used"), F.lit(is_new).alias("is_new"))
 
-        Window k has room for the tokens from k strides on. A turn belongs to the first window that holds
-        its end. If it starts before that window does, it gets an extra window just before it.
-        """
-        narrow = turns.withColumns(
+        def repeats(later: Column) -> Column:
+            return ~is_system & (later["window"] > F.col("window")) & (later["from"] <= F.col("start"))
+
+        as_history = F.transform(F.filter("ahead", repeats), lambda later: use(later["window"], turn, False))
+        retained = F.when(F.col("opened").isNotNull(), F.col("system"))
+        here = F.array(use(F.col("window"), turn, True), use(F.col("window"), retained, False))
+        uses = around.select("conv_id", F.inline(F.concat(here, as_history))).dropna(subset="used")
+        return _render(uses.select("conv_id", "window", "is_new", "used.*"))
+
+    def _format_spread(self, turns: DataFrame) -> DataFrame:
+        """Place the turns without their texts, so that no task holds more of a conversation than one window."""
+        turns = checkpoint(self._measure(turns, F.monotonically_increasing_id()))
+        placed = self._place(turns.drop("text"), running_totals).withColumn("conversation", F.struct("conv_id"))
+        placed = checkpoint(placed.select("conversation", "row", "place", "start", "window", "fits_from", "system_row"))
+        return _render(self._uses(placed).join(turns, "row"))
+
+    def _measure(self, turns: DataFrame, row: Column) -> DataFrame:
+        """Escape each turn, count its tokens and add what it is ordered by, of which ``row`` comes last."""
+        return turns.withColumns({name: escape(F.col(name)) for name in ("role", "text")}).withColumns(
             {
+                "tokens": self.count_tokens(F.col("role")) + self.count_tokens(F.col("text")) + _MARKER_TOKENS,
                 "is_unnumbered": F.col("turn").isNull(),
                 "opening": F.substring("text", 1, 32),
                 "checksum": F.xxhash64("text"),
+                "row": row,
             }
-        ).drop("text")
+        )
+
+    def _place(self, turns: DataFrame, add_totals: Callable[..., DataFrame]) -> DataFrame:
+        """Give each turn its token range after the system turn, and from that the window in which it is new.
+
+        Window k has room for the tokens from k strides on. A turn belongs to the first window that holds
+        its end. If it starts before that window does, it gets an extra window just before it.
+        """
         sums = {
             "place": Running(F.lit(1), SUM),
             "through": Running(F.col("tokens"), SUM),
@@ -90,9 +138,8 @@ class ChatFormat:
         stop = F.col("through") - reserved
         start = F.greatest(stop - F.col("tokens"), F.lit(0))
         number = F.greatest(F.floor((stop - 1 - overlap) / (room - overlap)), F.lit(0))
-        return running_totals(narrow, _ORDER, sums, ["conversation"]).select(
-            "conversation",
-            "row",
+        return add_totals(turns, _ORDER, sums, ["conv_id"]).select(
+            *turns.columns,
             "place",
             start.alias("start"),
             (2 * number - (start < number * (room - overlap)).cast("int")).alias("window"),
@@ -145,15 +192,15 @@ def loss_texts(formatted: Column, loss_spans: Column) -> Column:
 
 def _render(uses: DataFrame) -> DataFrame:
     block = F.concat(F.lit(_OPEN), "role", F.lit(_BODY), "text", F.lit(_CLOSE))
-    in_order = Window.partitionBy("conversation", "window").orderBy("place")
+    in_order = Window.partitionBy("conv_id", "window").orderBy("place")
     written = uses.withColumn("stop", F.sum(F.length(block)).over(in_order) - len(_CLOSE))
     span = F.struct((F.col("stop") - F.length("text")).alias("start"), "stop")
     is_target = F.col("is_new") & (F.col("role") == "assistant")
-    windows = written.groupBy("conversation", "window").agg(
+    windows = written.groupBy("conv_id", "window").agg(
         F.min(F.when(F.col("is_new"), F.col("place"))).alias("first_turn"),
         F.count_if(~F.col("is_new")).alias("n_repeated"),
         F.sum("tokens").alias("n_tokens"),
         F.array_join(F.sort_array(F.collect_list(F.struct("place", block.alias("block"))))["block"], "").alias("text"),
         F.sort_array(F.collect_list(F.when(is_target, span))).alias("loss_spans"),
     )
-    return windows.select("conversation.conv_id", "first_turn", "n_repeated", "n_tokens", "text", "loss_spans")
+    return windows.drop("window")

@@ -44,8 +44,9 @@ def test_escaping_removes_all_markers_and_is_reversible(spark):
         assert restored == text and not re.search("<(turn|text|/turn)>", escaped)
 
 
+@pytest.mark.parametrize("task_bytes", [0, ChatFormat.task_bytes])
 @pytest.mark.parametrize("history_turns", [0, 2])
-def test_windows_keep_the_budget_the_system_turn_and_as_much_history_as_fits(cluster, history_turns):
+def test_windows_keep_the_budget_the_system_turn_and_as_much_history_as_fits(cluster, history_turns, task_bytes):
     draw = random.Random(1)
 
     def talk(length):
@@ -57,7 +58,7 @@ def test_windows_keep_the_budget_the_system_turn_and_as_much_history_as_fits(clu
 
     talks = {1: [("system", "be kind"), *talk(300)], 2: talk(40), 3: [("user", "x" * 40), ("assistant", "y" * 39)]}
     rows = [(key, 10 * place, *turn) for key, turns in talks.items() for place, turn in enumerate(turns)]
-    windows = ChatFormat(100, 35, history_turns, F.length).windows(conversations(cluster, rows))
+    windows = ChatFormat(100, 35, history_turns, F.length, task_bytes).windows(conversations(cluster, rows))
     read = {"turns": parse_turns(F.col("text")), "learned": loss_texts(F.col("text"), F.col("loss_spans"))}
 
     done = dict.fromkeys(talks, 0)
@@ -75,7 +76,8 @@ def test_windows_keep_the_budget_the_system_turn_and_as_much_history_as_fits(clu
     assert done == {key: len(turns) for key, turns in talks.items()}
 
 
-def test_odd_turns_read_back_exactly(cluster):
+@pytest.mark.parametrize("task_bytes", [0, 1000, ChatFormat.task_bytes])
+def test_odd_turns_read_back_exactly(cluster, task_bytes):
     rows = [
         *[(1, 0, "system", "long " * 300), (1, 1, None, "no role"), (1, 2, "assistant", None), (1, 3, "user", "")],
         *[(2, 0, "assistant", "a"), (2, 0, "assistant", "b"), (2, 0, "user", "a"), (2, None, "assistant", "last")],
@@ -83,7 +85,8 @@ def test_odd_turns_read_back_exactly(cluster):
         *[(4, 0, "".join(FRAGMENTS), "".join(FRAGMENTS)), (4, 1, "assistant", "".join(FRAGMENTS) * 20_000)],
         *[(5, 0, "system", "alone"), (None, 0, "user", "whose?"), (None, 1, "assistant", "nobody's")],
     ]
-    audit = audit_chat_windows(ChatFormat(max_tokens=40).windows(conversations(cluster, rows[::-1])))
+    chat_format = ChatFormat(max_tokens=40, task_bytes=task_bytes)
+    audit = audit_chat_windows(chat_format.windows(conversations(cluster, rows[::-1])))
     assert_same_rows(audit.drop("formatted_chars").collect(), audited(rows))
 
 
@@ -91,6 +94,11 @@ def test_no_turns_give_no_windows(spark):
     assert ChatFormat().windows(conversations(spark, [])).collect() == []
 
 
+def test_ordinary_conversations_are_formatted_and_audited_with_one_shuffle(spark):
+    audit = audit_chat_windows(chat_windows(spark, data_dir("sf0.001")))
+    assert plan_of(audit).count("hashpartitioning") == 1
+
+
 def test_the_job_reads_back_exactly_and_runs_no_python(spark, monkeypatch):
     plans, frame_class = [], type(spark.range(1))
     checkpoint = frame_class.checkpoint
