@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -67,8 +68,9 @@ class RuleMiner:
     it already qualifies, or if so few blocked URLs would meet by luck in some proposed rule with a chance
     above ``max_luck``.
 
-    The combinations of a basket grow exponentially with its size, so a URL proposes rules from its
-    ``basket_tokens`` most telling frequent tokens. Support, confidence and matching use all tokens.
+    FP-growth lists combinations of any size, whose number grows exponentially with a basket. It gets the
+    URLs with up to ``basket_tokens`` frequent tokens, and the combinations of longer ones are grown one
+    token at a time instead. All tokens of all URLs count, so no rule is lost to that setting.
     """
 
     min_support: float = 0.01
@@ -89,14 +91,16 @@ class RuleMiner:
             examples = scratch.table(distinct.withColumn("basket", url_tokens(F.col("url"))))
             total, blocked = examples.agg(F.count("*"), F.count_if("blocked")).first()
             least = max(self.min_count, math.ceil(self.min_support * blocked))
-            baskets = self._baskets(examples, least, scratch)
-            if not (count := baskets.count()):
+            occurrences = examples.select("url", "blocked", F.explode("basket").alias("token"))
+            supports = occurrences.where("blocked").groupBy("token").count()
+            frequent = scratch.table(supports.where(F.col("count") >= least))
+            if frequent.isEmpty():
                 return small_table(spark, [], _MINED_RULES)
 
-            # FP-growth lists each combination from its rarest token to its commonest.
-            frequent = FPGrowth(minSupport=(least - 0.5) / count).fit(baskets).freqItemsets
-            proposed = frequent.where(F.size("items") <= self.max_rule_tokens).select(F.col("items").alias("tokens"))
-            proposed = scratch.table(proposed)
+            rarest_first = F.sort_array(F.collect_list(F.struct("count", "token"))).alias("basket")
+            baskets = occurrences.join(frequent, "token").groupBy("url", "blocked").agg(rarest_first).drop("url")
+            proposed = reduce(DataFrame.union, self._proposals(baskets, least, scratch))
+            proposed = scratch.table(proposed.select(F.col("tokens.token").alias("tokens")).distinct())
             if blocked < total:
                 least = max(least, math.log(self.max_luck / max(proposed.count(), 1), blocked / total))
             measured = _matches(examples, proposed).groupBy("tokens").agg(
@@ -108,14 +112,39 @@ class RuleMiner:
             redundant = within.where(F.size("tokens") < F.size("basket")).select(F.col("basket").alias("tokens"))
             return checkpoint(confident.join(redundant, "tokens", "left_anti"))
 
-    def _baskets(self, examples: DataFrame, least: int, scratch: Scratch) -> DataFrame:
-        """The frequent tokens of each blocked URL that most often go with blocking."""
-        occurrences = examples.select("url", "blocked", F.explode("basket").alias("token"))
-        counts = occurrences.groupBy("token").agg(F.count_if("blocked").alias("support"), F.count("*").alias("urls"))
-        frequent = scratch.table(counts.where(F.col("support") >= least))
-        ranked = F.sort_array(F.collect_list(F.struct(F.col("urls") / F.col("support"), "token")))["token"]
-        by_url = occurrences.where("blocked").join(frequent, "token").groupBy("url")
-        return scratch.table(by_url.agg(F.slice(ranked, 1, self.basket_tokens).alias("items")).select("items"))
+    def _proposals(self, baskets: DataFrame, least: int, scratch: Scratch) -> Iterator[DataFrame]:
+        """Frequent combinations. Each is frequent in the short baskets alone, or else lies in a long one."""
+        baskets = baskets.withColumn("is_long", F.col("blocked") & (F.size("basket") > self.basket_tokens))
+        blocked = scratch.table(baskets.where("blocked"))
+        short, long = blocked.agg(F.count_if(~F.col("is_long")), F.count_if("is_long")).first()
+        if short >= least:
+            model = FPGrowth(itemsCol="basket", minSupport=(least - 0.5) / short).fit(blocked.where("NOT is_long"))
+            small = model.freqItemsets.where(F.size("items") <= self.max_rule_tokens)
+            yield small.select(F.sort_array("items").alias("tokens"))
+        if long:
+            yield from self._grow(scratch.table(baskets), least, scratch)
+
+    def _grow(self, baskets: DataFrame, least: int, scratch: Scratch) -> Iterator[DataFrame]:
+        """The frequent combinations of the long baskets, size by size, each counted over all baskets.
+
+        One stops growing when it is confident, or when its last token has ruled out no URL. Either way,
+        any longer rule would have a part that qualifies.
+        """
+        reached = baskets.withColumns({"tokens": F.slice("basket", 1, 0), "urls": F.lit(0)})
+        last = F.try_element_at("tokens", F.lit(-1))
+        for _ in range(self.max_rule_tokens):
+            longer = reached.withColumn("next", F.explode("basket")).where(last.isNull() | (F.col("next") > last))
+            counted = longer.groupBy(F.array_append("tokens", F.col("next")).alias("tokens")).agg(
+                F.count_if("blocked").alias("support"),
+                F.max("urls").alias("urls_before"),
+                F.count("*").alias("urls"),
+                F.bool_or("is_long").alias("in_long"),
+            )
+            found = scratch.table(counted.where(F.col("in_long") & (F.col("support") >= least)))
+            yield found.select("tokens")
+            is_doubtful = F.col("support") / F.col("urls") < self.min_confidence
+            growing = found.where(is_doubtful & (F.col("urls") != F.col("urls_before")))
+            reached = _matches(baskets, growing.select("tokens", "urls"))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:

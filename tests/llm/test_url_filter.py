@@ -4,6 +4,8 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from leaselens.llm.jobs import URL_RULES, url_verdicts
 from leaselens.llm.url_filter import LISTED_RULES, RuleMiner, judge_urls
 from leaselens.session import small_table
@@ -45,12 +47,14 @@ def test_the_longest_listed_rule_wins_on_odd_urls(cluster):
     assert_clashes_survive(rows)
 
 
-def test_mined_rules_are_the_smallest_confident_combinations_and_yield_to_the_list(cluster):
+@pytest.mark.parametrize("basket_tokens", [2, 12])
+def test_mined_rules_are_the_smallest_confident_combinations_and_yield_to_the_list(cluster, basket_tokens):
     draw, words = random.Random(0), ["free", "prize", "news", "casino", "blog", "win", "now"]
     baskets = [set(draw.sample(words, draw.randint(1, 4))) for _ in range(400)]
     is_bad = [{"free", "prize"} <= basket or "casino" in basket or draw.random() < 0.1 for basket in baskets]
     rows = [(f"http://h{n}/{'-'.join(sorted(basket))}", bad) for n, (basket, bad) in enumerate(zip(baskets, is_bad))]
-    mined = RuleMiner(min_count=8).mine(labeled(cluster, [*rows, *rows[:50], ("http://h/news", None), (None, False)]))
+    miner = RuleMiner(min_count=8, basket_tokens=basket_tokens)
+    mined = miner.mine(labeled(cluster, [*rows, *rows[:50], ("http://h/news", None), (None, False)]))
 
     confident = {}
     for rule in (frozenset(rule) for size in (1, 2, 3) for rule in combinations(words, size)):
@@ -65,6 +69,15 @@ def test_mined_rules_are_the_smallest_confident_combinations_and_yield_to_the_li
     assert judged(cluster, [], mined) == []
 
 
+def test_a_rule_of_the_least_telling_tokens_of_long_urls_is_found(spark):
+    padding, rule = "/".join(f"p{n}" for n in range(40)), ["free", "prize", "win"]
+    paths = [(f"{padding}/{'/'.join(rule)}", True)] * 30 + [(padding, False)] * 2
+    for pair in map("/".join, combinations(rule, 2)):
+        paths += [(f"{padding}/{pair}", False)] * 2 + [(pair, False)] * 20
+    mined = RuleMiner().mine(labeled(spark, [(f"http://h{n}/{path}", bad) for n, (path, bad) in enumerate(paths)]))
+    assert [(sorted(tokens), *rest) for tokens, *rest in mined.collect()] == [([f"path:{w}" for w in rule], 30, 1.0)]
+
+
 def test_urls_with_thousands_of_common_tokens_are_mined(spark):
     path = "/".join(map(str, range(3000)))
     mined = RuleMiner().mine(labeled(spark, [(f"http://h{n}/{path}", True) for n in range(4)]))
