@@ -36,6 +36,12 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def recurs(values: np.ndarray) -> np.ndarray:
+    """Mark each value that equals the one before it or the one after it."""
+    heads = run_heads(values)
+    return ~(heads & np.roll(heads, -1))
+
+
 def true_runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and stops of the maximal runs of true values."""
     edges = np.flatnonzero(np.diff(marks, prepend=False, append=False))

@@ -30,9 +30,10 @@ from leaselens.llm.arrays import gram_hashes, scramble, sliding_min
 from leaselens.llm.batches import Columns, expand_texts, lists, per_text
 from leaselens.llm.documents import attach, digest, document_key, keyed_contents
 from leaselens.llm.linking import Linker
+from leaselens.llm.recurrence import keep_recurring
 from leaselens.llm.scratch import Scratch, findings, scratch_space
 from leaselens.llm.shingles import Shingles, Similarity, band_keys
-from leaselens.llm.spans import merge_spans, or_empty, text_outside, total_length
+from leaselens.llm.spans import maximal_spans, merge_spans, or_empty, text_outside, total_length
 from leaselens.llm.words import LOWER_BETWEEN_SPACES, Words
 
 _MARKER_WORDS = 3
@@ -90,7 +91,7 @@ class ParagraphDedup:
         texts = keyed_contents(documents)
         with scratch_space(documents.sparkSession, "paragraph-dedup") as scratch:
             runs = self._recurring_runs(texts, scratch)
-            insets = scratch.table(merge_spans(runs))
+            insets = runs.select("key", maximal_spans("starts", "stops").alias("spans"))
             cuts = self._cuts(self._split(texts.join(insets, "key", "left"), with_lines=True), scratch)
             nested = _nested_insets(runs, cuts, scratch)
             if not nested.isEmpty():
@@ -99,13 +100,14 @@ class ParagraphDedup:
         return attach(documents, document_key(), removals, _outputs)
 
     def _recurring_runs(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
-        """Every occurrence of the marked word runs that occur more than once."""
+        """For each ``key``, the ``hashes``, ``starts`` and ``stops`` of its marked word runs that recur, in order."""
         mark = partial(_marked_runs, length=self.min_words)
+        runs = per_text(mark, "hashes array<bigint>, starts array<int>, stops array<int>", F.col("content"))
+        numbered = texts.select("key", runs.alias("runs")).withColumn("owner", F.monotonically_increasing_id())
         with scratch_space(texts.sparkSession, "word-runs") as briefly:
-            runs = briefly.table(expand_texts(texts, mark, "run bigint, start int, size int"))
-            recurring = briefly.table(runs.groupBy("run").count().where(F.col("count") > 1).select("run"))
-            stored = scratch.table(runs.join(recurring, "run"))
-        return stored.select("key", "run", "start", (F.col("start") + F.col("size")).alias("stop"))
+            marked = briefly.table(numbered.select("key", "owner", "runs.*"))
+            owners = marked.groupBy("key").agg(F.min("owner").alias("owner"))
+            return scratch.table(owners.join(keep_recurring(marked.drop("key")), "owner").drop("owner"))
 
     def _split(self, texts: DataFrame, with_lines: bool) -> DataFrame:
         """From texts with the ``spans`` of their insets to one row per paragraph."""
@@ -129,9 +131,10 @@ class ParagraphDedup:
         by_content = paragraphs.groupBy("digest", "is_inset", "buckets")
         with scratch_space(paragraphs.sparkSession, "bands") as briefly:
             signed = briefly.table(by_content.agg(F.min("node").alias("node"), F.count("*").alias("copies")))
-            banded = signed.select("node", F.explode("buckets").alias("bucket"))
-            colliding = banded.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
-            members = scratch.table(banded.join(briefly.table(colliding.where(F.col("size") > 1)), "bucket"))
+            colliding = keep_recurring(signed.select(F.col("node").alias("owner"), F.col("buckets").alias("hashes")))
+            banded = briefly.table(colliding.select(F.col("owner").alias("node"), F.explode("hashes").alias("bucket")))
+            buckets = banded.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
+            members = scratch.table(banded.join(briefly.table(buckets), "bucket"))
             distinct = scratch.table(signed.drop("buckets"))
 
         involved = paragraphs.select("node", "content").join(members.select("node").distinct(), "node", "left_semi")
@@ -158,10 +161,11 @@ def _later_copies(clustered: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _nested_insets(runs: DataFrame, cuts: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``spans`` of each text whose runs still recur after the cuts, and all in the same documents."""
-    marks = runs.distinct().unionByName(cuts.drop("kept_in").dropna().distinct(), allowMissingColumns=True)
-    is_cut, up_to_here = F.col("run").isNull(), Window.partitionBy("key").orderBy("start")
-    swept = marks.withColumn("cut_until", F.max(F.when(is_cut, F.col("stop")).otherwise(0)).over(up_to_here))
-    left = scratch.table(swept.where(F.col("stop") > F.col("cut_until")).drop("cut_until"))
+    of_texts = cuts.dropna(subset="start").groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))
+    is_left = F.arrow_udf(_outside_cuts, "array<boolean>")("starts", "stops", F.sort_array(or_empty(F.col("cuts"))))
+    judged = runs.join(of_texts, "key", "left").withColumn("is_left", is_left)
+    each_run = judged.select("key", F.inline(F.arrays_zip("hashes", "starts", "stops", "is_left")))
+    left = scratch.table(each_run.where("is_left").drop("is_left").toDF("key", "run", "start", "stop"))
 
     owners = left.groupBy("run").agg(F.count("*").alias("copies"), F.sum(F.hash("key")).alias("owners"))
     shared = left.join(scratch.table(owners.where(F.col("copies") > 1)), "run")
@@ -169,6 +173,18 @@ def _nested_insets(runs: DataFrame, cuts: DataFrame, scratch: Scratch) -> DataFr
     return scratch.table(stretches.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
+def _outside_cuts(starts: pa.Array, stops: pa.Array, cuts: pa.Array) -> pa.Array:
+    """For each text, which of its runs lie within none of its ordered cuts."""
+
+    def through_all_texts(of_texts: pa.Array, places: pa.Array) -> np.ndarray:
+        return (pc.list_parent_indices(of_texts).to_numpy() << 32) + places.to_numpy()
+
+    cut_starts, cut_stops = (through_all_texts(cuts, ends) for ends in cuts.flatten().flatten())
+    run_starts, run_stops = (through_all_texts(ends, ends.flatten()) for ends in (starts, stops))
+    cut_until = np.maximum.accumulate(np.append(0, cut_stops))[cut_starts.searchsorted(run_starts, "right")]
+    return lists(run_stops > cut_until, pc.list_value_length(starts).to_numpy())
+
+
 def _outputs(found: Column) -> Mapping[str, Column]:
     spans = or_empty(found["spans"])
     return {
@@ -179,7 +195,7 @@ def _outputs(found: Column) -> Mapping[str, Column]:
     }
 
 
-def _marked_runs(texts: Sequence[bytes], length: int) -> Iterator[Columns]:
+def _marked_runs(texts: Sequence[bytes], length: int) -> Columns:
     """The runs of ``length`` words whose least short run, by hash, is their first or their last.
 
     Such runs (closed syncmers) are chosen by their own words alone, and each overlaps the next. They
@@ -192,11 +208,11 @@ def _marked_runs(texts: Sequence[bytes], length: int) -> Iterator[Columns]:
     rows, firsts = words.windows(length)
     marked = np.flatnonzero(is_marked.take(firsts))
     rows, firsts = rows[marked], firsts[marked]
-    yield {
-        "row": rows,
-        "run": gram_hashes(short, length, _MARKER_WORDS)[firsts],
-        "start": words.starts[firsts] - words.text_offsets[rows],
-        "size": words.stops[firsts + length - 1] - words.starts[firsts],
+    counts = np.bincount(rows, minlength=len(texts))
+    return {
+        "hashes": lists(gram_hashes(short, length, _MARKER_WORDS)[firsts], counts),
+        "starts": lists(words.starts[firsts] - words.text_offsets[rows], counts),
+        "stops": lists(words.stops[firsts + length - 1] - words.text_offsets[rows], counts),
     }
 
 

@@ -14,16 +14,22 @@ from leaselens.llm.batches import Columns, per_text, utf8
 def merge_spans(spans: DataFrame, *aggregates: Column) -> DataFrame:
     """From rows of ``key``, ``start`` and ``stop`` to one row per key, with its maximal ``spans`` in order.
 
-    Spans that overlap or touch become one. Sorted separately, the starts and the stops show a gap
-    wherever a start lies beyond the stop before it. A row without a start only counts towards ``aggregates``.
+    A row without a start only counts towards ``aggregates``.
     """
     span = F.when(F.col("start").isNotNull(), F.struct("start", "stop"))
     gathered = spans.groupBy("key").agg(F.collect_set(span).alias("spans"), *aggregates)
     ends = gathered.withColumns({end: F.sort_array(F.col("spans")[end]) for end in ("start", "stop")})
-    opening = F.filter("start", lambda start, i: F.coalesce(start > F.get("stop", i - 1), F.lit(True)))
-    closing = F.filter("stop", lambda stop, i: F.coalesce(F.get("start", i + 1) > stop, F.lit(True)))
-    merged = F.zip_with(opening, closing, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
-    return ends.withColumn("spans", merged).drop("start", "stop")
+    return ends.withColumn("spans", maximal_spans("start", "stop")).drop("start", "stop")
+
+
+def maximal_spans(starts: str, stops: str) -> Column:
+    """Join the spans that overlap or touch, given the columns of their separately sorted starts and stops.
+
+    There is a gap wherever a start lies beyond the stop before it.
+    """
+    opening = F.filter(starts, lambda start, i: F.coalesce(start > F.get(stops, i - 1), F.lit(True)))
+    closing = F.filter(stops, lambda stop, i: F.coalesce(F.get(starts, i + 1) > stop, F.lit(True)))
+    return F.zip_with(opening, closing, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
 
 
 def or_empty(items: Column) -> Column:
