@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby, islice
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaselens.llm.batches import Columns, expand_texts, per_text
+from leaselens.llm.batches import Columns, expand_texts, per_text, text_slices
 from leaselens.llm.components import LINKS, connected_components, least_reachable
 from leaselens.llm.scratch import Scratch
-from leaselens.llm.shingles import Similarity
+from leaselens.llm.shingles import Shingles, Similarity
 from leaselens.session import shuffle_tasks
 
 # A block has about this much text at most. The charge per text also limits it to about 1,024 texts.
 _BLOCK_BYTES, _BYTES_PER_TEXT = 2**22, 2**12
 _LEAST_BLOCK_TEXTS = 128
+_TILE = ("crowd", "row", "column")
+_TILES_PER_BATCH = 256
 
 
 class Linker:
@@ -86,9 +91,8 @@ class Linker:
             "content",
         )
         # Tiles are few bytes but much work, which Spark's own sizing of tasks misses.
-        keys, similarity = ("crowd", "row", "column"), self._similarity
-        spread = tiles.repartition(shuffle_tasks(crowds.sparkSession), *keys)
-        return spread.groupBy(*keys).applyInArrow(lambda tile: _link_tile(tile, similarity), LINKS)
+        spread = tiles.repartition(shuffle_tasks(crowds.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
+        return spread.mapInArrow(partial(_link_tiles, similarity=self._similarity), LINKS)
 
     def _lay_out(self, crowds: DataFrame) -> DataFrame:
         """For each crowd, enough blocks to bound a task's memory and, if it is large, to keep all tasks busy."""
@@ -133,8 +137,36 @@ def _each_shingle(texts: Sequence[bytes], similarity: Similarity) -> Iterator[Co
     yield {"row": np.repeat(np.arange(len(texts)), sizes), "size": np.repeat(sizes, sizes), "shingle": hashes}
 
 
-def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    sets = similarity.shingles(tile["content"].to_pylist()).distinct()
-    left, right, components = (tile[name].to_numpy() for name in ("left", "right", "component"))
-    rows, columns = np.nonzero(similarity.holds(sets.overlaps(left, right), sets.sizes[left, None], sets.sizes[right]))
+class _Member(NamedTuple):
+    """A text in a tile, with the sides of the comparison on which it stands."""
+
+    tile: tuple[int, ...]
+    left: bool
+    right: bool
+    component: int
+    shingles: np.ndarray
+
+
+def _link_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Link the texts of each tile. Most tiles are tiny, so many are read and answered at a time."""
+    tiles = groupby(_members(batches, similarity), attrgetter("tile"))
+    links = (_link_tile(members, similarity) for _, members in tiles)
+    while some := list(islice(links, _TILES_PER_BATCH)):
+        yield from pa.concat_tables(some).combine_chunks().to_batches()
+
+
+def _members(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[_Member]:
+    for batch in batches:
+        columns = batch.select(["content", "left", "right", "component", *_TILE]).columns
+        for _, (texts, *others) in text_slices(*columns):
+            left, right, components, *tile = (column.to_numpy(zero_copy_only=False).tolist() for column in others)
+            yield from map(_Member, zip(*tile), left, right, components, similarity.shingles(texts).distinct().split())
+
+
+def _link_tile(members: Iterable[_Member], similarity: Similarity) -> pa.Table:
+    _, *marks, shingles = zip(*members)
+    left, right, components = map(np.array, marks)
+    sets = Shingles(np.concatenate(shingles), np.array([len(part) for part in shingles]))
+    is_similar = similarity.holds(sets.overlaps(left, right), sets.sizes[left, None], sets.sizes[right])
+    rows, columns = np.nonzero(is_similar & (components[left, None] != components[right]))
     return least_reachable(components[left][rows], components[right][columns])

@@ -106,6 +106,13 @@ def test_a_crowd_of_near_copies_is_clustered_as_by_all_pairs(cluster):
     assert_same_rows(cleaned.select("doc_id", "text").collect(), expected)
 
 
+def test_paragraphs_that_collide_without_being_near_copies_form_no_cluster(cluster):
+    texts = [edited(prose(9, 150), range(10, 150, 35), f"v{key}") for key in range(30)]
+    assert not list(similar_pairs([(key, shingle_set(text, 5)) for key, text in enumerate(texts)], 80))
+    cleaned = ParagraphDedup(min_words=150).remove(documents(cluster, list(enumerate(texts))))
+    assert [(row.n_removed, row.kept_in) for row in cleaned.collect()] == [(0, [])] * len(texts)
+
+
 def test_the_job_removes_every_line_that_has_an_earlier_near_copy(spark):
     texts = {row["doc_id"]: row["text"] for row in given_rows("sf0.001", "documents")}
     lines = {(key, place): line for key, text in texts.items() for place, line in enumerate(text.split("\n"))}
