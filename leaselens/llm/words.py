@@ -49,9 +49,16 @@ class Words:
 
 def _hash_spans(content: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Hash each span as the sum of its scrambled eight-byte pieces, each tagged with its place."""
+    eights = eight_bytes(content)
+
+    def hash_pieces(places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        left = (ends - places).view(np.uint64)
+        return scramble((eights[places] << (64 - 8 * np.minimum(left, 8))) + left * GOLDEN)
+
+    hashes = hash_pieces(starts, stops)
+    longer = np.flatnonzero(stops - starts > 8)
+    starts, stops = starts[longer] + 8, stops[longer]
     pieces = (stops - starts + 7) >> 3
-    places = ranges(starts, pieces, step=8)
-    left = (np.repeat(stops, pieces) - places).view(np.uint64)
-    values = eight_bytes(content)[places] << (64 - 8 * np.minimum(left, 8))
-    totals = np.cumsum(scramble(values + left * GOLDEN)).take(np.cumsum(pieces) - 1)
-    return np.diff(totals, prepend=np.uint64(0))
+    totals = np.cumsum(hash_pieces(ranges(starts, pieces, step=8), np.repeat(stops, pieces)))
+    hashes[longer] += np.diff(totals.take(np.cumsum(pieces) - 1), prepend=np.uint64(0))
+    return hashes
