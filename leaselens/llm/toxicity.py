@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from leaselens.llm.arrays import ranges
 from leaselens.llm.batches import Columns, lists, per_text, text_slices, utf8
 from leaselens.llm.documents import labeled_sample, with_outputs
-from leaselens.llm.scratch import scratch_space
+from leaselens.llm.lsh_forest import LshForest
+from leaselens.llm.scratch import Scratch, scratch_space
 from leaselens.llm.words import LOWER_ALPHANUMERIC
 
 _BUCKET_BITS = 23
@@ -37,6 +38,8 @@ _NGRAMS_PER_TOXIC_TEXT = 8
 _FREQUENT_EVERY = 2000
 # Where the examples cannot tell the two indicators apart, this puts most of the weight on mere presence.
 _INDICATOR_SCALES = (1.0, 0.5)
+# Multiples of this add up without rounding, so that the n-grams chosen do not depend on the order of rows.
+_WEIGHT_STEP = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -93,17 +96,19 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on the documents that ``labels`` gives a ``label`` of 1 (toxic) or 0.
 
-    At most ``max_examples`` of them are used, chosen by a hash of their id, and a text counts once per
-    label. The model keeps the n-grams that lean toxic most clearly by chi-square, a few for each toxic
-    example and ``max_ngrams`` at most. Without examples of both kinds, every text gets the smoothed
+    At most ``max_examples`` of them are used, chosen by a hash of their id. Copies and near copies
+    with the same label share the weight of one example, so that their ordinary words cannot crowd out
+    rarer insults. The model keeps the n-grams that lean toxic most clearly by chi-square, a few for each
+    toxic example and ``max_ngrams`` at most. Without examples of both kinds, every text gets the smoothed
     share of toxic ones, which is one in three for no examples at all.
     """
     spark, sizes = documents.sparkSession, tuple(sorted(ngram_sizes))
-    sample = labeled_sample(documents, labels, max_examples).select("label", utf8(F.col("text")).alias("content"))
+    sample = labeled_sample(documents, labels, max_examples)
     with scratch_space(spark, "toxicity") as scratch:
-        examples = scratch.table(sample.distinct()).coalesce(spark.sparkContext.defaultParallelism)
-        total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        counts = examples.mapInArrow(partial(_count_ngrams, sizes=sizes), "bucket bigint, clean int, toxic int")
+        examples = _weighted_examples(sample, scratch).coalesce(spark.sparkContext.defaultParallelism)
+        groups = examples.select("group", "label").distinct()
+        total, toxic = groups.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        counts = examples.mapInArrow(partial(_count_ngrams, sizes=sizes), "bucket bigint, clean double, toxic double")
         counts = scratch.table(counts.groupBy("bucket").agg(*[F.sum(name).alias(name) for name in ("clean", "toxic")]))
         chosen = _choose_ngrams(counts, total, toxic, min(max_ngrams, _NGRAMS_PER_TOXIC_TEXT * toxic))
         vocabulary = Vocabulary(sizes, chosen["bucket"].to_numpy())
@@ -112,10 +117,23 @@ def fit_toxicity(
             return ToxicityModel(vocabulary, ratios, math.log((toxic + 1) / (total - toxic + 2)))
 
         learner = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=40, tol=1e-5)
-        fitted = learner.fit(_scaled_features(examples, vocabulary, ratios))
+        fitted = learner.setWeightCol("weight").fit(_scaled_features(examples, vocabulary, ratios))
     return ToxicityModel(vocabulary, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
+def _weighted_examples(sample: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each distinct ``label`` and ``content``, with its ``group`` of near copies and its ``weight`` in that group."""
+    distinct = sample.select("label", utf8(F.col("text")).alias("content")).distinct()
+    # Texts get ids of their own, because the forest would join unrelated texts that share an id.
+    texts = scratch.table(distinct.withColumn("doc_id", F.monotonically_increasing_id()))
+    groups = LshForest().group(texts.withColumnRenamed("content", "text"))
+    grouped = texts.join(groups.select("doc_id", F.col("component_id").alias("group")), "doc_id")
+    weight = F.floor(1 / _WEIGHT_STEP / F.count("*")) * _WEIGHT_STEP
+    weights = grouped.groupBy("group", "label").agg(weight.alias("weight"))
+    by_id = scratch.table(grouped.join(weights, ["group", "label"]).select("doc_id", "group", "weight"))
+    return scratch.table(texts.join(by_id, "doc_id").drop("doc_id"))
+
+
 def _choose_ngrams(counts: DataFrame, total: int, toxic: int, at_most: int) -> pa.Table:
     """The ``bucket`` and log-count ``ratio`` of the n-grams that speak most clearly for toxicity."""
     toxic_mass, clean_mass = counts.agg(*[F.sum(F.col(name) + _SMOOTHING) for name in ("toxic", "clean")]).first()
@@ -129,10 +147,10 @@ def _choose_ngrams(counts: DataFrame, total: int, toxic: int, at_most: int) -> p
 
 def _scaled_features(examples: DataFrame, vocabulary: Vocabulary, ratios: np.ndarray) -> DataFrame:
     present = per_text(partial(_feature_lists, vocabulary=vocabulary), "numbers array<bigint>", F.col("content"))
-    listed = examples.select("label", present["numbers"].cast("array<string>").alias("numbers"))
+    listed = examples.select("label", "weight", present["numbers"].cast("array<string>").alias("numbers"))
     indicators = CountVectorizerModel.from_vocabulary([*map(str, range(len(ratios)))], "numbers", "present")
     scaling = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="present", outputCol="features")
-    return scaling.transform(indicators.transform(listed)).select("label", "features")
+    return scaling.transform(indicators.transform(listed)).select("label", "weight", "features")
 
 
 def _ngrams(texts: Sequence[bytes], sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -153,14 +171,15 @@ def _ngrams(texts: Sequence[bytes], sizes: Sequence[int]) -> Iterator[tuple[np.n
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch], sizes: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's clean and toxic texts each bucket occurs."""
-    counts = np.zeros((2, 2**_BUCKET_BITS), np.int32)
+    """The weight of a task's clean and toxic texts in which each bucket occurs."""
+    counts = np.zeros((2, 2**_BUCKET_BITS))
     for batch in batches:
-        for _, (texts, labels) in text_slices(batch["content"], batch["label"]):
+        for _, (texts, labels, weights) in text_slices(batch["content"], batch["label"], batch["weight"]):
             for rows, buckets in _ngrams(texts, sizes):
-                for label, own in zip(labels.to_pylist(), np.split(buckets, rows.searchsorted(range(1, len(texts))))):
+                of_texts = np.split(buckets, rows.searchsorted(range(1, len(texts))))
+                for label, weight, own in zip(labels.to_pylist(), weights.to_pylist(), of_texts):
                     # An indexed increment raises a repeated bucket only once.
-                    counts[label][own] += 1
+                    counts[label][own] += weight
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 

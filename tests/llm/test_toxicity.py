@@ -10,7 +10,7 @@ from leaselens.llm.documents import labeled_sample
 from leaselens.llm.jobs import toxicity_scores, training_labels
 from leaselens.llm.toxicity import fit_toxicity
 from leaselens.session import small_table
-from tests.llm.corpus import assert_clashes_survive, documents, odd_rows, prose
+from tests.llm.corpus import assert_clashes_survive, documents, edited, odd_rows, prose
 from tests.support import data_dir, given_rows
 
 INSULT = "You Zyxxqoid jabberwock!"
@@ -50,6 +50,16 @@ def test_without_both_kinds_of_label_all_texts_get_the_smoothed_share(spark, row
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_a_crowd_of_toxic_near_copies_does_not_push_out_rarer_insults(spark):
+    rant = f"{prose(700, 600)} Vrombulous snarkle!"
+    crowd = [(key, edited(rant, [key])) for key in range(100, 160)]
+    known = [(key, int(key % 4 == 0)) for key, _ in EXAMPLES] + [(key, 1) for key, _ in crowd]
+    model = fit_toxicity(documents(spark, EXAMPLES + crowd), labels(spark, known))
+    rows = [(1, f"{prose(701, 40)} {INSULT}"), (2, rant), (3, prose(701, 40))]
+    scores = dict(model.score(documents(spark, rows)).select("doc_id", "score").collect())
+    assert scores[1] >= 0.5 and scores[2] >= 0.5 > scores[3]
+
+
 def test_the_held_out_fifth_is_no_part_of_the_training_labels(spark):
     learned = {row.doc_id for row in training_labels(spark, data_dir("sf0.01"), "toxic").collect()}
     labeled = [row["doc_id"] for row in given_rows("sf0.01", "labels")]
