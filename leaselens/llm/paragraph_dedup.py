@@ -1,7 +1,7 @@
 """Removing paragraphs that repeat, exactly or nearly, across a corpus, by MinHash banding.
 
-Every line of enough words is a paragraph. Text is also pasted into the middle of lines, where no line
-break marks it, so a stretch whose word runs recur in the corpus is set apart as an inset paragraph.
+Every line of enough words is a paragraph, and so is a whole text of fewer. Text is also pasted into the middle of
+lines, where no line break marks it, so a stretch whose word runs recur is set apart as an inset paragraph.
 Both kinds are then treated alike: paragraphs that collide in a band are compared by exact Jaccard
 similarity, near copies are clustered by connected components, and each cluster keeps its first paragraph.
 A later inset goes together with the words around it that also stand around the first.
@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaselens.llm.arrays import gram_hashes, scramble, sliding_min
+from leaselens.llm.arrays import gram_hashes, run_heads, scramble, sliding_min
 from leaselens.llm.batches import Columns, expand_texts, lists, per_text
 from leaselens.llm.documents import attach, digest, document_key, keyed_contents
 from leaselens.llm.linking import Linker
@@ -36,7 +36,7 @@ from leaselens.llm.shingles import Shingles, Similarity, band_keys
 from leaselens.llm.spans import maximal_spans, merge_spans, or_empty, text_outside, total_length
 from leaselens.llm.words import LOWER_BETWEEN_SPACES, Words
 
-_MARKER_WORDS = 3
+_LEAST_ANCHOR_WORDS = 3
 _SPACED_WORD = re.compile(rb"\s+\S+")
 
 
@@ -64,10 +64,11 @@ class Banding(NamedTuple):
 class ParagraphDedup:
     """Removes each paragraph that has an earlier near copy, by id and then by place in the text.
 
-    Lines of fewer than ``min_words`` words, such as headings, are never compared by themselves. A run
-    of twice as many words that recurs always yields an inset. A pair right at the threshold collides
-    with a chance of ``recall``, and more similar pairs with a higher one. A short phrase that is
-    merely said over and over in one place forms a single inset, and stays.
+    Lines of fewer than ``min_words`` words, such as headings, are not compared by themselves, but a text
+    that short is compared whole. Every run of ``min_words`` words that recurs yields an inset, also across
+    lines. A pair of paragraphs right at the threshold collides with a chance of ``recall``, and more similar
+    pairs with a higher one. A near copy inside a longer line loses its unedited stretches of ``min_words``
+    words or more. A short phrase that is merely said over and over in one place forms a single inset, and stays.
 
     Null and empty texts stay as they are, and texts of any length are read whole. Null ids come first.
     Rows equal in id and text are one document and get the same result. No rows give no rows.
@@ -79,7 +80,7 @@ class ParagraphDedup:
     max_hashes: int = 64
 
     def __post_init__(self) -> None:
-        if self.min_words <= max(self.similarity.shingle_words, _MARKER_WORDS):
+        if self.min_words <= max(self.similarity.shingle_words, _LEAST_ANCHOR_WORDS):
             raise ValueError("A paragraph has to be longer than a shingle")
 
     def remove(self, documents: DataFrame) -> DataFrame:
@@ -100,14 +101,14 @@ class ParagraphDedup:
         return attach(documents, document_key(), removals, _outputs)
 
     def _recurring_runs(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
-        """For each ``key``, the ``hashes``, ``starts`` and ``stops`` of its marked word runs that recur, in order."""
-        mark = partial(_marked_runs, length=self.min_words)
-        runs = per_text(mark, "hashes array<bigint>, starts array<int>, stops array<int>", F.col("content"))
-        numbered = texts.select("key", runs.alias("runs")).withColumn("owner", F.monotonically_increasing_id())
-        with scratch_space(texts.sparkSession, "word-runs") as briefly:
-            marked = briefly.table(numbered.select("key", "owner", "runs.*"))
-            owners = marked.groupBy("key").agg(F.min("owner").alias("owner"))
-            return scratch.table(owners.join(keep_recurring(marked.drop("key")), "owner").drop("owner"))
+        """For each ``key``, the ``hashes``, ``starts`` and ``stops`` of all its word runs that recur, in order.
+
+        A run can only recur if its anchor does. Anchors are far fewer than runs, so they are compared first.
+        """
+        anchors = per_text(partial(_anchors, length=self.min_words), "hashes array<bigint>", F.col("content"))
+        fields = "hashes array<bigint>, starts array<int>, stops array<int>"
+        runs = per_text(partial(_anchored_runs, length=self.min_words), fields, F.col("content"), F.col("hashes"))
+        return _recurring(texts.join(_recurring(texts, anchors, scratch), "key"), runs, scratch)
 
     def _split(self, texts: DataFrame, with_lines: bool) -> DataFrame:
         """From texts with the ``spans`` of their insets to one row per paragraph."""
@@ -145,6 +146,15 @@ class ParagraphDedup:
         return scratch.table(clustered.select("digest", "is_inset", F.coalesce("component", "node").alias("cluster")))
 
 
+def _recurring(texts: DataFrame, entries: Column, scratch: Scratch) -> DataFrame:
+    """For each ``key``, the lists in the struct ``entries``, reduced to the places whose ``hashes`` recur."""
+    numbered = texts.select("key", entries.alias("entries")).withColumn("owner", F.monotonically_increasing_id())
+    with scratch_space(texts.sparkSession, "word-runs") as briefly:
+        listed = briefly.table(numbered.select("key", "owner", "entries.*"))
+        owners = listed.groupBy("key").agg(F.min("owner").alias("owner"))
+        return scratch.table(owners.join(keep_recurring(listed.drop("key")), "owner").drop("owner"))
+
+
 def _later_copies(clustered: DataFrame, scratch: Scratch) -> DataFrame:
     """Each paragraph's ``key`` and ``kept_in``. All but the first of a cluster have a ``start`` and a ``stop``."""
     repeated = scratch.table(clustered.select("cluster", "key", "start", "stop", "margins"))
@@ -195,22 +205,37 @@ def _outputs(found: Column) -> Mapping[str, Column]:
     }
 
 
-def _marked_runs(texts: Sequence[bytes], length: int) -> Columns:
-    """The runs of ``length`` words whose least short run, by hash, is their first or their last.
+class _Runs:
+    """Every run of ``length`` words in several texts. Run i lies in text ``rows[i]`` from word ``firsts[i]`` on.
 
-    Such runs (closed syncmers) are chosen by their own words alone, and each overlaps the next. They
-    therefore cover the same stretch of a passage wherever it is pasted.
+    A run's anchor is the least hash of the short runs within it. It depends on the run's own words alone,
+    and neighbors mostly share it. ``is_new`` marks the runs with which another occurrence of an anchor comes.
     """
-    words = Words(texts, LOWER_BETWEEN_SPACES)
-    short = scramble(gram_hashes(words.hashes, _MARKER_WORDS))
-    least = sliding_min(short, length - _MARKER_WORDS + 1)
-    is_marked = (short[: len(least)] == least) | (short[length - _MARKER_WORDS :] == least)
-    rows, firsts = words.windows(length)
-    marked = np.flatnonzero(is_marked.take(firsts))
-    rows, firsts = rows[marked], firsts[marked]
+
+    def __init__(self, texts: Sequence[bytes], length: int) -> None:
+        self.words = Words(texts, LOWER_BETWEEN_SPACES)
+        self.rows, self.firsts = self.words.windows(length)
+        anchor_words = max(length // 3, _LEAST_ANCHOR_WORDS)
+        short = scramble(gram_hashes(self.words.hashes, anchor_words)).view(np.int64)
+        self.anchors = sliding_min(short, length - anchor_words + 1).take(self.firsts)
+        ends_with_anchor = short.take(self.firsts + length - anchor_words) == self.anchors
+        self.is_new = run_heads(self.rows) | run_heads(self.anchors) | ends_with_anchor
+
+
+def _anchors(texts: Sequence[bytes], length: int) -> Columns:
+    """The anchors of each text. Two equal runs never share an entry, even if they overlap."""
+    runs = _Runs(texts, length)
+    return {"hashes": lists(runs.anchors[runs.is_new], np.bincount(runs.rows[runs.is_new], minlength=len(texts)))}
+
+
+def _anchored_runs(texts: Sequence[bytes], anchors: pa.ListArray, length: int) -> Columns:
+    """The runs of ``length`` words that have one of the given anchors."""
+    runs = _Runs(texts, length)
+    is_wanted = np.isin(runs.anchors[runs.is_new], anchors.flatten().to_numpy())[np.cumsum(runs.is_new) - 1]
+    words, rows, firsts = runs.words, runs.rows[is_wanted], runs.firsts[is_wanted]
     counts = np.bincount(rows, minlength=len(texts))
     return {
-        "hashes": lists(gram_hashes(short, length, _MARKER_WORDS)[firsts], counts),
+        "hashes": lists(gram_hashes(words.hashes, length)[firsts], counts),
         "starts": lists(words.starts[firsts] - words.text_offsets[rows], counts),
         "stops": lists(words.stops[firsts + length - 1] - words.text_offsets[rows], counts),
     }
@@ -224,17 +249,20 @@ def _paragraphs(
     banding: Banding,
     with_lines: bool,
 ) -> Iterator[Columns]:
-    """Each inset and, if asked, each long line with its line feed, with the keys of their bands."""
-    places = [(row, *span) for row, text in enumerate(texts) if with_lines for span in _line_spans(text)]
+    """Each inset and, if asked, each short text and each long line with its line feed, with their band keys."""
+    is_short = {row: len(text.split(None, min_words)) < min_words for row, text in enumerate(texts) if with_lines}
+    places = [(row, 0, len(texts[row])) for row, short in is_short.items() if short]
+    short_texts = len(places)
+    places += [(row, *span) for row, short in is_short.items() if not short for span in _line_spans(texts[row])]
     lines = len(places)
     inset_rows = np.repeat(np.arange(len(texts)), pc.list_value_length(insets).fill_null(0).to_numpy())
     places += zip(inset_rows.tolist(), *(end.to_pylist() for end in insets.flatten().flatten()))
     contents = [texts[row][start:stop].strip() for row, start, stop in places]
 
     hashes, sizes = similarity.shingles(contents)
-    is_long = sizes > min_words - similarity.shingle_words
-    chosen = np.flatnonzero(is_long)
-    signatures = Shingles(hashes[np.repeat(is_long, sizes)], sizes[chosen]).minhashes(banding.bands * banding.rows)
+    is_chosen = sizes > np.where(np.arange(len(sizes)) < short_texts, 0, min_words - similarity.shingle_words)
+    chosen = np.flatnonzero(is_chosen)
+    signatures = Shingles(hashes[np.repeat(is_chosen, sizes)], sizes[chosen]).minhashes(banding.bands * banding.rows)
     is_inset = chosen >= lines
     # An inset resembles the line around it, so the two kinds get buckets of their own.
     buckets = band_keys(signatures.reshape(-1, *banding)) + is_inset[:, None]

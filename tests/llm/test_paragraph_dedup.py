@@ -81,6 +81,28 @@ def test_a_passage_repeated_back_to_back_stays_once(by_id):
     assert by_id[16].text.split() == pasted(16, REFRAIN).split()
 
 
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_every_repeat_of_the_least_length_is_cut_and_no_shorter_one(cluster, space):
+    rows, expected = [], []
+    for key, words in enumerate([24, 25, 25, 25, *range(25, 46)], 100):
+        passage = prose(key + 1000, words).replace(" ", space)
+        first, later = (key, pasted(key, passage)), (key + 100, pasted(key + 100, passage))
+        rows += [first, later]
+        expected += [first, (key + 100, pasted(key + 100, "")) if words >= 25 else later]
+        if key % 2:
+            rows.append((key + 200, pasted(key, passage)))
+            expected.append((key + 200, ""))
+    assert_same_rows(ParagraphDedup().remove(documents(cluster, rows)).select("doc_id", "text").collect(), expected)
+
+
+def test_a_short_text_goes_only_if_it_copies_a_whole_text(cluster):
+    note = f"{HEADING}\n{prose(8, 6)}"
+    texts = [note, note, "word", "word", HEADING, f"{HEADING}\n{PARAGRAPH}", " \n", " \n"]
+    cleaned = ParagraphDedup().remove(documents(cluster, list(enumerate(texts))))
+    expected = [(key, "" if key in (1, 3) else text) for key, text in enumerate(texts)]
+    assert_same_rows(cleaned.select("doc_id", "text").collect(), expected)
+
+
 def test_odd_rows_pass_unchanged(results):
     assert_same_rows([row[:2] for row in results if row.doc_id not in range(30)], odd_rows())
     assert_clashes_survive(results)
