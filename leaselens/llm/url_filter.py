@@ -61,7 +61,7 @@ def listed_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RuleMiner:
-    """Finds combinations of up to ``max_rule_tokens`` URL tokens that go with blocking.
+    """Finds combinations of any number of URL tokens that go with blocking.
 
     A rule has to cover ``min_support`` of the blocked URLs and at least ``min_count`` of them, and
     ``min_confidence`` of the labeled URLs that it covers have to be blocked. It is dropped if a part of
@@ -77,7 +77,6 @@ class RuleMiner:
     min_count: int = 3
     min_confidence: float = 0.95
     max_luck: float = 0.05
-    max_rule_tokens: int = 3
     basket_tokens: int = 12
 
     def mine(self, labeled: DataFrame) -> DataFrame:
@@ -119,8 +118,7 @@ class RuleMiner:
         short, long = blocked.agg(F.count_if(~F.col("is_long")), F.count_if("is_long")).first()
         if short >= least:
             model = FPGrowth(itemsCol="basket", minSupport=(least - 0.5) / short).fit(blocked.where("NOT is_long"))
-            small = model.freqItemsets.where(F.size("items") <= self.max_rule_tokens)
-            yield small.select(F.sort_array("items").alias("tokens"))
+            yield model.freqItemsets.select(F.sort_array("items").alias("tokens"))
         if long:
             yield from self._grow(scratch.table(baskets), least, scratch)
 
@@ -132,7 +130,7 @@ class RuleMiner:
         """
         reached = baskets.withColumns({"tokens": F.slice("basket", 1, 0), "urls": F.lit(0)})
         last = F.try_element_at("tokens", F.lit(-1))
-        for _ in range(self.max_rule_tokens):
+        while True:
             longer = reached.withColumn("next", F.explode("basket")).where(last.isNull() | (F.col("next") > last))
             counted = longer.groupBy(F.array_append("tokens", F.col("next")).alias("tokens")).agg(
                 F.count_if("blocked").alias("support"),
@@ -144,6 +142,8 @@ class RuleMiner:
             yield found.select("tokens")
             is_doubtful = F.col("support") / F.col("urls") < self.min_confidence
             growing = found.where(is_doubtful & (F.col("urls") != F.col("urls_before")))
+            if growing.isEmpty():
+                return
             reached = _matches(baskets, growing.select("tokens", "urls"))
 
 

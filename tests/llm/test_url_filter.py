@@ -78,6 +78,17 @@ def test_a_rule_of_the_least_telling_tokens_of_long_urls_is_found(spark):
     assert [(sorted(tokens), *rest) for tokens, *rest in mined.collect()] == [([f"path:{w}" for w in rule], 30, 1.0)]
 
 
+@pytest.mark.parametrize("basket_tokens", [2, 12])
+def test_a_rule_that_needs_five_tokens_is_found(spark, basket_tokens):
+    rule = ["claim", "free", "now", "prize", "win"]
+    paths = [(rule, True)] * 20 + [(part, False) for part in combinations(rule, 4)] * 5
+    rows = [(f"http://h{n}/{'/'.join(words)}", bad) for n, (words, bad) in enumerate(paths)]
+    mined = RuleMiner(basket_tokens=basket_tokens).mine(labeled(spark, rows))
+    assert [(sorted(tokens), *rest) for tokens, *rest in mined.collect()] == [([f"path:{w}" for w in rule], 20, 1.0)]
+    verdicts = {f"http://a.net/{'-'.join(rule)}": "block", f"http://a.net/{'-'.join(rule[1:])}": "allow"}
+    assert {row.url: row.verdict for row in judged(spark, verdicts, mined)} == verdicts
+
+
 def test_urls_with_thousands_of_common_tokens_are_mined(spark):
     path = "/".join(map(str, range(3000)))
     mined = RuleMiner().mine(labeled(spark, [(f"http://h{n}/{path}", True) for n in range(4)]))
