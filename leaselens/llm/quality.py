@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from leaselens.llm.arrays import GOLDEN, gram_hashes, offsets_of, run_heads
 from leaselens.llm.batches import Columns, expand_texts, lists, per_text, utf8
 from leaselens.llm.crf import ChainCrf
-from leaselens.llm.documents import labeled_sample, with_outputs
+from leaselens.llm.documents import digest, labeled_sample, with_outputs
 from leaselens.llm.words import BETWEEN_SPACES, Words
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content_words")
@@ -39,7 +39,6 @@ _IS_KIND = {
 _FEATURES = 15
 _REPEAT_WINDOW_WORDS = 8
 _CHAIN_LINES = 16
-_LONGEST_COMMON_LINE = 120
 
 
 @dataclass(frozen=True)
@@ -97,13 +96,14 @@ def label_lines(
     """Derive line labels where only whole documents have a ``label``, 1 for good and 0 for poor.
 
     All lines of a poor document are boilerplate. In a good one, those are that repeat an earlier line,
-    and short ones that make up ``common_share`` of the short lines of the whole corpus and occur in at
-    least five documents. At most ``max_examples`` documents are labeled, chosen by a hash of their id.
+    and those of any length that make up ``common_share`` of the non-empty lines of the whole corpus and
+    occur in at least five texts. Equal texts count once, so copying an article does not make its lines
+    common. At most ``max_examples`` documents are labeled, chosen by a hash of their id.
     """
     lines = F.split("text", "\n")
-    short = F.filter(lines, lambda line: F.length(line).between(1, _LONGEST_COMMON_LINE))
-    distinct = documents.select(F.explode(F.array_distinct(short)).alias("line"))
-    counts = distinct.select(F.xxhash64("line").alias("line")).rollup("line").count()
+    hashes = F.transform(F.array_remove(lines, ""), lambda line: F.xxhash64(line))
+    texts = documents.select(digest(F.col("text")), F.array_distinct(hashes).alias("lines")).distinct()
+    counts = texts.select(F.explode("lines").alias("line")).rollup("line").count()
     largest = dict(counts.orderBy(F.desc("count")).limit(int(1 / common_share) + 1).collect())
     least = max(5, common_share * largest.pop(None, 0))
     common = [line for line, count in largest.items() if count >= least]

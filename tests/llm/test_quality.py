@@ -78,6 +78,14 @@ def test_the_content_share_decides(spark, quality):
     assert (mostly_menu.base_failed, mostly_menu.kept) == (False, False)
 
 
+def test_a_long_shared_line_is_boilerplate_but_a_copied_article_is_not(spark):
+    # The notice is made up for the test.
+    notice = f"This site uses cookies: {prose(-7, 60)}."
+    rows = [(key, f"{article(key)}\n{notice}") for key in range(6)] + [(key, article(50)) for key in range(6, 12)]
+    labeled = label_lines(documents(spark, rows), labels(spark, [(key, 1) for key, _ in rows]))
+    assert dict(labeled.collect()) == {text: [line != notice for line in text.split("\n")] for _, text in rows}
+
+
 def test_base_counts_are_exact_on_odd_rows(spark, quality):
     eight = prose(1, 8)
     texts = ["a\n \n \na\na \na\r\n<é>#", f"{eight}\n{prose(2, 37)} {eight}", f"{eight} {prose(2, 38)} {eight}", eight]
