@@ -1,11 +1,13 @@
 """How often jobs scan, join and shuffle, and how little a small change reads."""
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from leaselens.functions.aggregates import SUM
 from leaselens.listings import read_table
 from leaselens.ml import BoostedRegressor, boosting
+from leaselens.ml.tuning import search_grid
 from leaselens.operators.ordered import Running, running_totals
 from leaselens.operators.tags import estimate_most_frequent
 from leaselens.plans import encodings, exploration, exports, features, neighborhoods, refresh
@@ -93,6 +95,32 @@ def test_large_histograms_stay_on_the_executors_and_give_the_same_trees(spark, m
     assert sent[1] < sent[0] / 8 and (trees[0].leaf_value == trees[1].leaf_value).all()
 
 
+def drawn_table(spark, rows, features):
+    draws = [F.pmod(F.hash("id", F.lit(n)), F.lit(64)).alias(f"feature_{n}") for n in range(features)]
+    return spark.range(rows).select("id", *draws, (F.hash("id") % 9).alias("label"))
+
+
+@pytest.fixture
+def tasks_per_pass(monkeypatch):
+    """The number of tasks in each boosting pass, as if the cluster had four cores."""
+    counts, measure = set(), boosting._Blocks.measure
+
+    def count_and_measure(blocks, numbers):
+        counts.add(blocks._rdd.getNumPartitions())
+        return measure(blocks, numbers)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    monkeypatch.setattr(boosting, "_FEWEST_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(boosting._Blocks, "measure", count_and_measure)
+    return counts
+
+
+def test_the_folds_of_a_search_divide_the_cores_among_them(spark, tasks_per_pass):
+    table, learner = drawn_table(spark, 100, 2), BoostedRegressor(max_depth=1, validation="held_out")
+    search_grid(spark, learner, {"rounds": [1]}, 2, lambda fold: table.withColumn("held_out", F.col("id") % 2 == fold))
+    assert tasks_per_pass == {2}
+
+
 def one_more(rows, table):
     """A new row that changes a stored listing, neighborhood or manager."""
     if table == "listing_files":
