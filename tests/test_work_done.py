@@ -121,6 +121,13 @@ def test_the_folds_of_a_search_divide_the_cores_among_them(spark, tasks_per_pass
     assert tasks_per_pass == {2}
 
 
+def test_the_small_histograms_of_many_passes_are_not_all_fetched(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_MOST_ROWS_PER_TASK", 1000)
+    with recorded(spark) as work:
+        BoostedRegressor(rounds=48, max_depth=5, learning_rate=0.05).fit(drawn_table(spark, 8000, 40))
+    assert work.result_bytes() < 30e6
+
+
 def one_more(rows, table):
     """A new row that changes a stored listing, neighborhood or manager."""
     if table == "listing_files":
