@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 from itertools import takewhile
@@ -26,17 +26,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaselens.llm.arrays import gram_hashes, run_heads, scramble, sliding_min
+from leaselens.llm.arrays import gram_hashes, ranges, run_heads, scramble, sliding_min
 from leaselens.llm.batches import Columns, expand_texts, lists, per_text
 from leaselens.llm.documents import attach, digest, document_key, keyed_contents
 from leaselens.llm.linking import Linker
-from leaselens.llm.recurrence import keep_recurring
+from leaselens.llm.recurrence import keep_recurring, recurring_ranges
 from leaselens.llm.scratch import Scratch, findings, scratch_space
 from leaselens.llm.shingles import Shingles, Similarity, band_keys
 from leaselens.llm.spans import maximal_spans, merge_spans, or_empty, text_outside, total_length
 from leaselens.llm.words import LOWER_BETWEEN_SPACES, Words
 
 _LEAST_ANCHOR_WORDS = 3
+_EXCERPT = "content binary, starts array<int>, stops array<int>, run_count int"
 _SPACED_WORD = re.compile(rb"\s+\S+")
 
 
@@ -91,24 +92,57 @@ class ParagraphDedup:
         """
         texts = keyed_contents(documents)
         with scratch_space(documents.sparkSession, "paragraph-dedup") as scratch:
-            runs = self._recurring_runs(texts, scratch)
-            insets = runs.select("key", maximal_spans("starts", "stops").alias("spans"))
+            repeats = self._repeats(texts, scratch)
+            insets = repeats.select("key", maximal_spans("starts", "stops").alias("spans"))
             cuts = self._cuts(self._split(texts.join(insets, "key", "left"), with_lines=True), scratch)
-            nested = _nested_insets(runs, cuts, scratch)
+            nested = self._nested_insets(repeats, cuts, scratch)
             if not nested.isEmpty():
                 cuts = cuts.union(self._cuts(self._split(texts.join(nested, "key"), with_lines=False), scratch))
             removals = findings(merge_spans(cuts, F.sort_array(F.collect_set("kept_in")).alias("kept_in")))
         return attach(documents, document_key(), removals, _outputs)
 
-    def _recurring_runs(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
-        """For each ``key``, the ``hashes``, ``starts`` and ``stops`` of all its word runs that recur, in order.
+    def _repeats(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        """For each ``key``, the excerpt of all its word runs that recur.
 
         A run can only recur if its anchor does. Anchors are far fewer than runs, so they are compared first.
         """
         anchors = per_text(partial(_anchors, length=self.min_words), "hashes array<bigint>", F.col("content"))
-        fields = "hashes array<bigint>, starts array<int>, stops array<int>"
-        runs = per_text(partial(_anchored_runs, length=self.min_words), fields, F.col("content"), F.col("hashes"))
-        return _recurring(texts.join(_recurring(texts, anchors, scratch), "key"), runs, scratch)
+        with scratch_space(texts.sparkSession, "anchors") as briefly:
+            anchored = texts.join(_recurring(texts, anchors, briefly), "key")
+            return self._recurring_runs(self._excerpts(anchored, _anchored_runs, "hashes"), scratch)
+
+    def _excerpts(self, texts: DataFrame, choose: Callable[..., Columns], *others: Column | str) -> DataFrame:
+        """For each ``key``, the excerpt of the runs that ``choose`` picks from ``content``, if there are any."""
+        excerpt = per_text(partial(choose, length=self.min_words), _EXCERPT, F.col("content"), *others)
+        return texts.select("key", excerpt.alias("excerpt")).select("key", "excerpt.*").where(F.col("run_count") > 0)
+
+    def _recurring_runs(self, excerpts: DataFrame, scratch: Scratch) -> DataFrame:
+        """Reduce excerpts to the runs that occur twice or more among them, and to one row for each ``key``."""
+        with scratch_space(excerpts.sparkSession, "excerpts") as briefly:
+            stored = briefly.table(excerpts.withColumn("owner", F.monotonically_increasing_id()))
+            hashes = stored.select("owner", self._listed_runs("hashes array<bigint>")["hashes"].alias("hashes"))
+            found = briefly.table(recurring_ranges(hashes, stored.agg(F.sum("run_count")).first()[0] or 0))
+            owners = stored.groupBy("key").agg(F.min("owner").alias("owner")).select("owner")
+            placed = stored.join(owners.join(found, "owner"), "owner")
+            return scratch.table(self._excerpts(placed, _runs_at, "starts", "stops", "places", "sizes"))
+
+    def _listed_runs(self, fields: str) -> Column:
+        return per_text(partial(_list_runs, length=self.min_words), fields, *map(F.col, ("content", "starts", "stops")))
+
+    def _nested_insets(self, repeats: DataFrame, cuts: DataFrame, scratch: Scratch) -> DataFrame:
+        """The ``spans`` of each text whose runs still recur after the cuts, and all in the same documents."""
+        in_order = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("cuts")
+        with_cuts = repeats.join(cuts.dropna(subset="start").groupBy("key").agg(in_order), "key", "left")
+        uncut = self._excerpts(with_cuts, _runs_outside, "starts", "stops", or_empty(F.col("cuts")))
+        listed = self._listed_runs("hashes array<bigint>, starts array<int>, stops array<int>").alias("runs")
+        runs = self._recurring_runs(uncut, scratch).select("key", listed).select("key", "runs.*")
+        each_run = runs.select("key", F.inline(F.arrays_zip("hashes", "starts", "stops")))
+        left = scratch.table(each_run.toDF("key", "run", "start", "stop"))
+
+        owners = left.groupBy("run").agg(F.count("*").alias("copies"), F.sum(F.hash("key")).alias("owners"))
+        shared = left.join(scratch.table(owners), "run").withColumn("key", F.struct("key", "copies", "owners"))
+        stretches = merge_spans(shared).select("key.key", "spans")
+        return scratch.table(stretches.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
     def _split(self, texts: DataFrame, with_lines: bool) -> DataFrame:
         """From texts with the ``spans`` of their insets to one row per paragraph."""
@@ -169,32 +203,6 @@ def _later_copies(clustered: DataFrame, scratch: Scratch) -> DataFrame:
     return cuts.select("key", "start", "stop", F.col("first.key.doc_id").alias("kept_in"))
 
 
-def _nested_insets(runs: DataFrame, cuts: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``spans`` of each text whose runs still recur after the cuts, and all in the same documents."""
-    of_texts = cuts.dropna(subset="start").groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))
-    is_left = F.arrow_udf(_outside_cuts, "array<boolean>")("starts", "stops", F.sort_array(or_empty(F.col("cuts"))))
-    judged = runs.join(of_texts, "key", "left").withColumn("is_left", is_left)
-    each_run = judged.select("key", F.inline(F.arrays_zip("hashes", "starts", "stops", "is_left")))
-    left = scratch.table(each_run.where("is_left").drop("is_left").toDF("key", "run", "start", "stop"))
-
-    owners = left.groupBy("run").agg(F.count("*").alias("copies"), F.sum(F.hash("key")).alias("owners"))
-    shared = left.join(scratch.table(owners.where(F.col("copies") > 1)), "run")
-    stretches = merge_spans(shared.withColumn("key", F.struct("key", "copies", "owners"))).select("key.key", "spans")
-    return scratch.table(stretches.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
-
-
-def _outside_cuts(starts: pa.Array, stops: pa.Array, cuts: pa.Array) -> pa.Array:
-    """For each text, which of its runs lie within none of its ordered cuts."""
-
-    def through_all_texts(of_texts: pa.Array, places: pa.Array) -> np.ndarray:
-        return (pc.list_parent_indices(of_texts).to_numpy() << 32) + places.to_numpy()
-
-    cut_starts, cut_stops = (through_all_texts(cuts, ends) for ends in cuts.flatten().flatten())
-    run_starts, run_stops = (through_all_texts(ends, ends.flatten()) for ends in (starts, stops))
-    cut_until = np.maximum.accumulate(np.append(0, cut_stops))[cut_starts.searchsorted(run_starts, "right")]
-    return lists(run_stops > cut_until, pc.list_value_length(starts).to_numpy())
-
-
 def _outputs(found: Column) -> Mapping[str, Column]:
     spans = or_empty(found["spans"])
     return {
@@ -228,17 +236,90 @@ def _anchors(texts: Sequence[bytes], length: int) -> Columns:
     return {"hashes": lists(runs.anchors[runs.is_new], np.bincount(runs.rows[runs.is_new], minlength=len(texts)))}
 
 
+class _ChosenRuns(NamedTuple):
+    """Some runs of ``length`` words, in order. Run i lies in text ``rows[i]`` from word ``firsts[i]`` on.
+
+    A list of runs is several times as large as their text, so they are stored as excerpts. An excerpt has the
+    ``starts`` and ``stops`` of each stretch of consecutive runs, and a ``content`` that is blank outside them.
+    """
+
+    words: Words
+    rows: np.ndarray
+    firsts: np.ndarray
+    length: int
+
+    @classmethod
+    def of_excerpts(cls, texts: Sequence[bytes], starts: pa.Array, stops: pa.Array, length: int) -> _ChosenRuns:
+        words, rows = Words(texts, LOWER_BETWEEN_SPACES), _rows_of(starts)
+        firsts, beyond = (
+            words.starts.searchsorted(words.text_offsets[rows] + ends.flatten().to_numpy()) for ends in (starts, stops)
+        )
+        counts = beyond - firsts - length + 1
+        return cls(words, np.repeat(rows, counts), ranges(firsts, counts), length)
+
+    def pick(self, chosen: np.ndarray) -> _ChosenRuns:
+        return self._replace(rows=self.rows[chosen], firsts=self.firsts[chosen])
+
+    def counts(self) -> np.ndarray:
+        return np.bincount(self.rows, minlength=len(self.words.counts))
+
+    def starts(self) -> np.ndarray:
+        return self.words.starts[self.firsts] - self.words.text_offsets[self.rows]
+
+    def stops(self) -> np.ndarray:
+        return self.words.stops[self.firsts + self.length - 1] - self.words.text_offsets[self.rows]
+
+    def excerpts(self, texts: Sequence[bytes]) -> Columns:
+        is_head = run_heads(self.firsts - np.arange(len(self.firsts)))
+        heads = self.pick(is_head)
+        starts, stops = heads.starts(), self.pick(np.roll(is_head, -1)).stops()
+        contents = [bytearray() for _ in texts]
+        for row, start, stop in zip(heads.rows.tolist(), starts.tolist(), stops.tolist()):
+            contents[row] += b" " * (start - len(contents[row]))
+            contents[row][start:] = texts[row][start:stop]
+        return {
+            "content": list(map(bytes, contents)),
+            "starts": lists(starts, heads.counts()),
+            "stops": lists(stops, heads.counts()),
+            "run_count": self.counts(),
+        }
+
+
 def _anchored_runs(texts: Sequence[bytes], anchors: pa.ListArray, length: int) -> Columns:
-    """The runs of ``length`` words that have one of the given anchors."""
+    """The excerpts of the runs of ``length`` words that have one of the given anchors."""
     runs = _Runs(texts, length)
     is_wanted = np.isin(runs.anchors[runs.is_new], anchors.flatten().to_numpy())[np.cumsum(runs.is_new) - 1]
-    words, rows, firsts = runs.words, runs.rows[is_wanted], runs.firsts[is_wanted]
-    counts = np.bincount(rows, minlength=len(texts))
-    return {
-        "hashes": lists(gram_hashes(words.hashes, length)[firsts], counts),
-        "starts": lists(words.starts[firsts] - words.text_offsets[rows], counts),
-        "stops": lists(words.stops[firsts + length - 1] - words.text_offsets[rows], counts),
-    }
+    return _ChosenRuns(runs.words, runs.rows, runs.firsts, length).pick(is_wanted).excerpts(texts)
+
+
+def _runs_at(
+    texts: Sequence[bytes], starts: pa.Array, stops: pa.Array, places: pa.Array, sizes: pa.Array, length: int
+) -> Columns:
+    """Reduce excerpts to the given ranges of their runs."""
+    runs = _ChosenRuns.of_excerpts(texts, starts, stops, length)
+    firsts = runs.rows.searchsorted(_rows_of(places)) + places.flatten().to_numpy()
+    return runs.pick(ranges(firsts, sizes.flatten().to_numpy())).excerpts(texts)
+
+
+def _runs_outside(texts: Sequence[bytes], starts: pa.Array, stops: pa.Array, cuts: pa.Array, length: int) -> Columns:
+    """Reduce excerpts to the runs that lie within none of their text's ordered cuts."""
+    runs = _ChosenRuns.of_excerpts(texts, starts, stops, length)
+    cut_starts, cut_stops = ((_rows_of(cuts) << 32) + ends.to_numpy() for ends in cuts.flatten().flatten())
+    run_starts, run_stops = ((runs.rows << 32) + ends for ends in (runs.starts(), runs.stops()))
+    cut_until = np.maximum.accumulate(np.append(0, cut_stops))[cut_starts.searchsorted(run_starts, "right")]
+    return runs.pick(run_stops > cut_until).excerpts(texts)
+
+
+def _list_runs(texts: Sequence[bytes], starts: pa.Array, stops: pa.Array, length: int) -> Columns:
+    """The hash and both ends of every run in some excerpts."""
+    runs = _ChosenRuns.of_excerpts(texts, starts, stops, length)
+    hashes, counts = gram_hashes(runs.words.hashes, length)[runs.firsts], runs.counts()
+    listed = {"hashes": hashes, "starts": runs.starts(), "stops": runs.stops()}
+    return {name: lists(values, counts) for name, values in listed.items()}
+
+
+def _rows_of(items: pa.ListArray) -> np.ndarray:
+    return np.repeat(np.arange(len(items)), pc.list_value_length(items).fill_null(0).to_numpy())
 
 
 def _paragraphs(
@@ -255,8 +336,7 @@ def _paragraphs(
     short_texts = len(places)
     places += [(row, *span) for row, short in is_short.items() if not short for span in _line_spans(texts[row])]
     lines = len(places)
-    inset_rows = np.repeat(np.arange(len(texts)), pc.list_value_length(insets).fill_null(0).to_numpy())
-    places += zip(inset_rows.tolist(), *(end.to_pylist() for end in insets.flatten().flatten()))
+    places += zip(_rows_of(insets).tolist(), *(end.to_pylist() for end in insets.flatten().flatten()))
     contents = [texts[row][start:stop].strip() for row, start, stop in places]
 
     hashes, sizes = similarity.shingles(contents)

@@ -7,7 +7,7 @@ dropped, and then to the shard of their owner. The number of shards grows with t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -16,11 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from leaselens.llm.arrays import recurs, run_heads, scramble
+from leaselens.llm.arrays import offsets_of, recurs, run_heads, scramble
 from leaselens.llm.batches import lists
 
 _PARCELS = "shard bigint, entries binary"
+_ORIGIN = [("owner", np.int64), ("place", np.int32), ("settled", bool)]
+_RANGE = np.dtype([("owner", np.int64), ("place", np.int32), ("size", np.int32)])
 
 
 def keep_recurring(owned: DataFrame, shard_entries: int = 2**19) -> DataFrame:
@@ -34,35 +37,77 @@ def keep_recurring(owned: DataFrame, shard_entries: int = 2**19) -> DataFrame:
     """
     owned = owned.select("owner", *owned.drop("owner").columns)
     listed = [(field.name, field.type.value_type.to_pandas_dtype()) for field in to_arrow_schema(owned.schema[1:])]
-    layout = np.dtype([("owner", np.int64), ("place", np.int32), ("settled", bool), *listed])
+    layout = np.dtype([*_ORIGIN, *listed])
     shards = 1 + (owned.agg(F.sum(F.size("hashes"))).first()[0] or 0) // shard_entries
+    names = [name for name, _ in listed]
+    return _exchange(owned, layout, shards, lambda parcels: _rows(_unpack(parcels, layout), names), owned.schema)
+
+
+def recurring_ranges(owned: DataFrame, hash_count: int, shard_entries: int = 2**19) -> DataFrame:
+    """Where each ``owner`` has ``hashes`` that recur, as the ``places`` and ``sizes`` of maximal ranges in order.
+
+    This suits hashes that recur in long stretches: ``owned`` is read once and need not be stored, and no hash
+    travels back. ``hash_count`` is about their number, and only sets the number of shards.
+    """
+    layout, shards = np.dtype([*_ORIGIN, ("hashes", np.int64)]), 1 + hash_count // shard_entries
+    schema = StructType.fromDDL("owner bigint, places array<int>, sizes array<int>")
+
+    def finish(parcels: pa.Table) -> pa.Table:
+        return _rows(_ranges(_unpack(parcels, np.dtype(_ORIGIN))), ["place", "size"]).rename_columns(schema.names)
+
+    return _exchange(owned.select("owner", "hashes"), layout, shards, finish, schema, _origins)
 
+
+def _exchange(
+    owned: DataFrame,
+    layout: np.dtype,
+    shards: int,
+    finish: Callable[[pa.Table], pa.Table],
+    schema: StructType,
+    answer: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> DataFrame:
+    """Send entries to their hash's shard, and the ``answer`` about the recurring ones to their owner's."""
     by_hash = owned.mapInArrow(partial(_send_by_hash, layout=layout, shards=shards), _PARCELS).groupBy("shard")
-    by_owner = by_hash.applyInArrow(lambda parcels: _send_back(_unpack(parcels, layout), shards), _PARCELS)
-    names = [name for name, _ in listed]
-    return by_owner.groupBy("shard").applyInArrow(lambda parcels: _rows(_unpack(parcels, layout), names), owned.schema)
+    by_owner = by_hash.applyInArrow(lambda parcels: _send_back(_unpack(parcels, layout), shards, answer), _PARCELS)
+    return by_owner.groupBy("shard").applyInArrow(finish, schema)
 
 
 def _send_by_hash(batches: Iterator[pa.RecordBatch], layout: np.dtype, shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = pc.list_parent_indices(batch["hashes"]).to_numpy()
         entries = np.zeros(len(rows), layout)
-        entries["owner"], entries["place"] = batch["owner"].to_numpy()[rows], np.arange(len(rows))
+        offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
+        entries["owner"], entries["place"] = batch["owner"].to_numpy()[rows], np.arange(len(rows)) - offsets[rows]
         for name in batch.schema.names[1:]:
             entries[name] = batch[name].flatten().to_numpy()
         # The sort is stable so that a task which runs again sends every entry the same way.
-        entries = entries.take(np.argsort(entries["hashes"], kind="stable"))
-        entries["settled"] = recurs(entries["hashes"])
-        salts = np.where(run_heads(entries["hashes"]), 0, entries["owner"] + entries["place"])
+        order = np.argsort(entries["hashes"], kind="stable")
+        in_order, is_first = entries["hashes"][order], np.empty(len(rows), bool)
+        entries["settled"][order], is_first[order] = recurs(in_order), run_heads(in_order)
+        salts = np.where(is_first, 0, entries["owner"] + np.arange(len(rows)))
+        # Entries stay in the order of their owners, in which parcels compress best.
         yield from _pack(entries, entries["hashes"] + salts, shards).to_batches()
 
 
-def _send_back(entries: np.ndarray, shards: int) -> pa.Table:
-    order = np.argsort(entries["hashes"])
-    kept = entries.take(order[recurs(entries["hashes"][order]) | entries["settled"][order]])
+def _send_back(entries: np.ndarray, shards: int, answer: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+    order, is_kept = np.argsort(entries["hashes"]), entries["settled"].copy()
+    is_kept[order[recurs(entries["hashes"][order])]] = True
+    kept = answer(entries.take(np.flatnonzero(is_kept)))
     return _pack(kept, kept["owner"], shards)
 
 
+def _origins(entries: np.ndarray) -> np.ndarray:
+    return entries[[name for name, _ in _ORIGIN]].astype(_ORIGIN)
+
+
+def _ranges(entries: np.ndarray) -> np.ndarray:
+    """Join each owner's consecutive places."""
+    entries = entries.take(np.lexsort((entries["place"], entries["owner"])))
+    heads = np.flatnonzero(run_heads(entries["owner"]) | run_heads(entries["place"] - np.arange(len(entries))))
+    sizes = np.diff(heads, append=len(entries))
+    return np.rec.fromarrays([entries["owner"][heads], entries["place"][heads], sizes], _RANGE)
+
+
 def _rows(entries: np.ndarray, names: list[str]) -> pa.Table:
     entries = entries.take(np.lexsort((entries["place"], entries["owner"])))
     owners, sizes = np.unique(entries["owner"], return_counts=True)

@@ -37,6 +37,17 @@ class Work:
         """How much the tasks sent back."""
         return sum(task["Task Metrics"]["Result Size"] for task in self._tasks())
 
+    def most_written_bytes(self) -> int:
+        """The most that the tasks of one query wrote to shuffles and tables. Queries must have run in turn."""
+        totals = [0]
+        for event in self.events:
+            if event["Event"].endswith("SQLExecutionStart"):
+                totals.append(0)
+            elif metrics := event.get("Task Metrics"):
+                totals[-1] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                totals[-1] += metrics["Output Metrics"]["Bytes Written"]
+        return max(totals)
+
     def _tasks(self) -> list[dict]:
         return [event for event in self.events if event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event]
 

@@ -4,6 +4,7 @@ import pytest
 
 from leaselens.llm.jobs import deduplicated_paragraphs
 from leaselens.llm.paragraph_dedup import Banding, ParagraphDedup
+from tests.event_log import recorded
 from tests.llm.corpus import (
     assert_clashes_survive,
     documents,
@@ -103,6 +104,15 @@ def test_a_short_text_goes_only_if_it_copies_a_whole_text(cluster):
     assert_same_rows(cleaned.select("doc_id", "text").collect(), expected)
 
 
+def test_copied_texts_take_little_room_in_shuffles_and_scratch_tables(spark, tmp_path):
+    texts = [prose(seed, 4000) for seed in range(100)] * 2
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents"))
+    with recorded(spark) as work:
+        cleaned = ParagraphDedup().remove(spark.read.parquet(str(tmp_path / "documents")))
+    assert_same_rows(cleaned.select("doc_id", "text").collect(), list(enumerate(texts[:100] + [""] * 100)))
+    assert work.most_written_bytes() < 4 * sum(len(text.encode()) for text in texts)
+
+
 def test_odd_rows_pass_unchanged(results):
     assert_same_rows([row[:2] for row in results if row.doc_id not in range(30)], odd_rows())
     assert_clashes_survive(results)

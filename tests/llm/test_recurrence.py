@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from leaselens.llm.recurrence import _send_by_hash, keep_recurring
+from leaselens.llm.recurrence import _send_by_hash, keep_recurring, recurring_ranges
 from leaselens.session import small_table
 
 SCHEMA = "owner bigint, hashes array<bigint>, places array<int>"
@@ -30,6 +30,13 @@ def test_without_recurring_hashes_no_row_is_left(cluster, rows):
     assert keep_recurring(small_table(cluster, rows, SCHEMA)).collect() == []
 
 
+@pytest.mark.parametrize("shard_entries", [2, 2**19])
+def test_recurring_hashes_are_reported_as_maximal_ranges(cluster, shard_entries):
+    rows = [(1, [1, 2, 3, 4, 5]), (2, [10, 11, 12, 13, 14, 1, 2, 3, 5]), (3, [6, 7, 6]), (4, [8]), (5, [])]
+    found = recurring_ranges(small_table(cluster, rows, "owner bigint, hashes array<bigint>"), 18, shard_entries)
+    assert sorted(map(tuple, found.collect())) == [(1, [0, 4], [3, 1]), (2, [5], [4]), (3, [0, 2], [1, 1])]
+
+
 def test_a_hot_hash_is_spread_over_all_shards():
     layout = np.dtype([("owner", np.int64), ("place", np.int32), ("settled", bool), ("hashes", np.int64)])
     batch = pa.record_batch({"owner": range(8000), "hashes": [[42]] * 8000})
