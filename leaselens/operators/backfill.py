@@ -40,21 +40,23 @@ class Backfill:
     def neighborhoods(self, df: DataFrame, area: Neighborhood, stats: Stats) -> DataFrame:
         """Append statistics of the earlier rows in each row's neighborhood.
 
-        Every position, and every tile of a crowded cell, has a time line of running totals. A row asks
-        the lines that the radius search matches it with, so it is never paired with single rows.
+        A grid cell with at most ``area.crowded_cell`` instants is searched directly, and its matches are added up
+        where they are found. Busier cells answer from running totals, so no row is paired with all of theirs.
         """
         summary, time, sites, probes = self._summary(stats), self._time, area.site_columns, area.probe_columns
-        instants = checkpoint(area.located(self._rows, sites).groupBy(*sites, col(time)).agg(*summary.totals_of_rows()))
-        numbered = {"_site": F.monotonically_increasing_id(), "_members": F.lit(1).cast("long")}
-        grid = SiteGrid(instants.select(*sites).distinct().withColumns(numbered), area, _merge_nodes)
-
-        entries = Lookup.build(grid.representatives().distinct(), sites).join(instants, "inner").drop(*sites)
-        reached = grid.matches(grid.sites.select(*sites).toDF(*probes)).select(*probes, *_NODE)
-        asks = Lookup.build(reached, probes).join(instants.select(*sites, col(time)).toDF(*probes, time), "inner")
-        events = entries.withColumn("_enters", F.lit(True)).unionByName(asks, allowMissingColumns=True)
-        answered = self._before(events, summary, _NODE, ["_enters"]).where(F.col("_enters").isNull())
-        answers = answered.groupBy(*probes, col(time).alias("_at")).agg(*summary.totals_of_totals())
-        lookup = Lookup.build(answers, [*probes, "_at"])
+        instants = area.located(self._rows, sites).groupBy(*sites, col(time)).agg(*summary.totals_of_rows())
+        cell = {f"_home{i}": number for i, number in enumerate(area.cell(cols(sites)))}
+        instants = checkpoint(instants.withColumns(cell))
+        sizes = instants.groupBy(*cell).count()
+        busy = Lookup.build(sizes.where(F.col("count") > area.crowded_cell).select(*cell), list(cell))
+        askers = instants.select(*sites, col(time)).toDF(*probes, "_at")
+
+        quiet = SiteGrid(busy.join(instants, "left_anti").drop(*cell), area)
+        found = quiet.matches(askers).where(col(time) < F.col("_at")).select(*askers.columns, *summary.totals)
+        if not busy.table.isEmpty():
+            from_lines = self._ask_time_lines(askers, busy.join(instants, "left_semi").drop(*cell), area, summary)
+            found = found.unionByName(from_lines)
+        lookup = Lookup.build(found.groupBy(*askers.columns).agg(*summary.totals_of_totals()), askers.columns)
         return attach_results(df, [*area.point(), col(time)], lookup, summary, self._rows)
 
     def group_means(self, df: DataFrame, frequent: Frequent, columns: Mapping[str, str]) -> DataFrame:
@@ -96,6 +98,24 @@ class Backfill:
             raise ValueError("Point-in-time features take statistics made of totals")
         return summary
 
+    def _ask_time_lines(
+        self, askers: DataFrame, instants: DataFrame, area: Neighborhood, summary: Summary
+    ) -> DataFrame:
+        """For each asker, the earlier totals of every time line that the radius search matches it with.
+
+        Every position of ``instants``, and every tile of a crowded cell, has such a line of running totals.
+        """
+        time, sites, probes = self._time, area.site_columns, area.probe_columns
+        numbered = {"_site": F.monotonically_increasing_id(), "_members": F.lit(1).cast("long")}
+        grid = SiteGrid(instants.select(*sites).distinct().withColumns(numbered), area, _merge_nodes)
+
+        entries = Lookup.build(grid.representatives().distinct(), sites).join(instants, "inner").drop(*sites)
+        reached = grid.matches(askers.select(*probes).distinct()).select(*probes, *_NODE)
+        asks = Lookup.build(reached, probes).join(askers.toDF(*probes, time), "inner")
+        events = entries.withColumn("_enters", F.lit(True)).unionByName(asks, allowMissingColumns=True)
+        answered = self._before(events, summary, _NODE, ["_enters"]).where(F.col("_enters").isNull())
+        return answered.select(*probes, col(time).alias("_at"), *summary.totals)
+
     def _before(
         self, events: DataFrame, summary: Summary, line: Sequence[str], tie_break: Sequence[str] = ()
     ) -> DataFrame:

@@ -4,10 +4,12 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from leaselens.functions.aggregates import SUM
+from leaselens.functions.aggregates import SUM, Stat
 from leaselens.listings import read_table
 from leaselens.ml import BoostedRegressor, boosting
 from leaselens.ml.tuning import search_grid
+from leaselens.operators.backfill import Backfill
+from leaselens.operators.grid import Neighborhood
 from leaselens.operators.ordered import Running, running_totals
 from leaselens.operators.tags import estimate_most_frequent
 from leaselens.plans import encodings, exploration, exports, features, neighborhoods, refresh
@@ -65,6 +67,14 @@ def test_running_totals_shuffle_their_rows_once(session):
     assert 9000 <= sum(work.metric(ROWS_SHUFFLED, "^Exchange")) < 9100
 
 
+def test_a_backfill_of_quiet_cells_shuffles_no_pairs_of_neighbors(session):
+    rows = session.range(300).select("id", (F.col("id") / 1000).alias("x"), F.lit(0.0).alias("y"))
+    with recorded(session) as work:
+        found = Backfill(rows, "id").neighborhoods(rows, Neighborhood(["x", "y"], 1.0), {"n": Stat("id", "count")})
+    assert sorted(found.select("id", "n").collect()) == [(n, n) for n in range(300)]
+    assert max(work.metric(ROWS_SHUFFLED, "^Exchange")) < 300 * 20
+
+
 def test_top_tags_of_a_flat_vocabulary_are_found_without_counting_it(session):
     tags = session.range(0, 400_000, 1, 2).select(F.array(F.col("id").cast("string")).alias("features"))
     with recorded(session) as work:
