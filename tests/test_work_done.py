@@ -131,6 +131,12 @@ def test_the_folds_of_a_search_divide_the_cores_among_them(spark, tasks_per_pass
     assert tasks_per_pass == {2}
 
 
+def test_the_tasks_of_a_large_table_come_in_full_waves(spark, tasks_per_pass, monkeypatch):
+    monkeypatch.setattr(boosting, "_MOST_ROWS_PER_TASK", 20)
+    BoostedRegressor(rounds=1, max_depth=1).fit(drawn_table(spark, 100, 2))
+    assert tasks_per_pass == {8}
+
+
 def test_the_small_histograms_of_many_passes_are_not_all_fetched(spark, monkeypatch):
     monkeypatch.setattr(boosting, "_MOST_ROWS_PER_TASK", 1000)
     with recorded(spark) as work:
