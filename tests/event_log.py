@@ -33,6 +33,10 @@ class Work:
         numbers = {metric["accumulatorId"] for node in matching for metric in node["metrics"]}
         return [totals[number] for number in sorted(numbers & totals.keys())]
 
+    def task_count(self) -> int:
+        """How many tasks ran."""
+        return len(self._tasks())
+
     def result_bytes(self) -> int:
         """How much the tasks sent back."""
         return sum(task["Task Metrics"]["Result Size"] for task in self._tasks())

@@ -14,6 +14,7 @@ from leaselens.operators.ordered import Running, running_totals
 from leaselens.operators.tags import estimate_most_frequent
 from leaselens.plans import encodings, exploration, exports, features, neighborhoods, refresh
 from leaselens.sources.store import Store
+from leaselens.sources.text_files import fingerprint
 from leaselens.streaming import aggregates, upserts
 from tests.event_log import WHOLE_PATHS, recorded
 from tests.support import AS_IF_LARGE, add_rows, assert_matches_sql, data_dir, given_rows, session_with
@@ -144,6 +145,20 @@ def test_the_small_histograms_of_many_passes_are_not_all_fetched(spark, monkeypa
     assert work.result_bytes() < 30e6
 
 
+def test_small_exports_share_their_tasks(session, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    for number in range(2000):
+        (folder / f"{number}-test.json").write_text(f'{{"listing_id": {{"1": {number}}}}}')
+    narrow = session_with(session, {"spark.sql.leafNodeDefaultParallelism": "2", "spark.sql.shuffle.partitions": "2"})
+    with recorded(narrow) as work:
+        fingerprint(narrow, str(folder))
+        listings = exports.ingest_exports(narrow, str(folder), str(tmp_path / "out"))
+    assert sorted(row.listing_id for row in listings.collect()) == list(range(2000))
+    assert work.task_count() < 40
+    assert narrow.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def one_more(rows, table):
     """A new row that changes a stored listing, neighborhood or manager."""
     if table == "listing_files":
